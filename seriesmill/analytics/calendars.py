@@ -13,11 +13,11 @@ CADENCES = ("daily", "weekly", "monthly", "quarterly", "annual")
 
 def resample_series(points: DataFrame) -> DataFrame:
     """Count, mean, range and closing value of each series per month, quarter and year that holds a point."""
-    periods = (F.struct(F.lit(grain).alias("grain"), F.trunc("obs_date", grain).alias("period_start")) for grain in GRAINS)
+    periods = F.array(*(F.struct(F.lit(grain), F.trunc("obs_date", grain)) for grain in GRAINS))
     # Points are shuffled once, before they are tripled; the grouping then stays within each task.
     return (
         points.repartition("series_id")
-        .select("*", F.inline(F.array(*periods)))
+        .select("*", F.inline(periods).alias("grain", "period_start"))
         .groupBy("series_id", "grain", "period_start")
         .agg(
             F.count("*").alias("point_count"),
@@ -39,7 +39,7 @@ def fill_missing_values(dated: DataFrame) -> DataFrame:
         return F.last(known, ignorenulls=True).over(so_far)
 
     before, after = F.col("before"), F.col("after")
-    progress = F.try_divide(F.datediff("obs_date", before["obs_date"]), F.datediff(after["obs_date"], before["obs_date"]))
+    progress = F.try_divide(F.datediff("obs_date", "before.obs_date"), F.datediff("after.obs_date", "before.obs_date"))
     on_line = before["value"] + (after["value"] - before["value"]) * progress
     return (
         dated.withColumns({"before": nearest_known(F.asc("obs_date")), "after": nearest_known(F.desc("obs_date"))})

@@ -70,13 +70,12 @@ def similar_series_pairs(points: DataFrame, last_month: date, months: int = 24,
     # A pair is reported by the first band in which it meets. Copies meet in every band, and the first test,
     # which the last one implies, turns them away at the cost of one comparison.
     met_at_once = F.coalesce(F.get(a["earlier"], 0) == F.get(b["earlier"], 0), F.lit(False))
-    is_new_pair = F.when((a["series_id"] < b["series_id"]) & ~met_at_once, correlation >= threshold) & ~F.arrays_overlap(
-        a["earlier"], b["earlier"]
-    )
+    met_before = F.arrays_overlap(a["earlier"], b["earlier"])
     return (
         left.join(right, ["bucket", "row", "column"])
-        .where(is_new_pair)
-        .select(a["series_id"].alias("series_a"), b["series_id"].alias("series_b"), F.least(correlation, F.lit(1.0)).alias("correlation"))
+        .where(~met_at_once & (a["series_id"] < b["series_id"]) & (correlation >= threshold) & ~met_before)
+        .select(a["series_id"], b["series_id"], F.least(correlation, F.lit(1.0)))
+        .toDF("series_a", "series_b", "correlation")
     )
 
 

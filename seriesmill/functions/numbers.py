@@ -45,13 +45,13 @@ def exact_text(value: Column) -> Column:
 
     Only magnitudes below 1e-4 or from 1e16 up take an exponent. Null unless the value is finite.
     """
-    text, magnitude = value.cast("string"), F.abs(value)
-    positional = F.regexp_replace(_shortest(value).cast("decimal(38,21)").cast("string"), r"(?<=\d)0++\z", "")
+    text, magnitude, scientific = value.cast("string"), F.abs(value), _scientific(value)
+    positional = F.regexp_replace(_fixed_point(text, scientific, 21), r"(?<=\d)0++\z", "")
     return F.when(
         is_finite(value),
         F.when(_is_short(text) & ~text.contains("E"), text)
         .when((magnitude >= 1e-4) & (magnitude < 1e16), positional)
-        .otherwise(F.regexp_replace(_scientific(value), r"\.?0*e", "e")),
+        .otherwise(F.regexp_replace(scientific, r"\.?0*e", "e")),
     )
 
 
@@ -60,8 +60,9 @@ def display_text(value: Column) -> Column:
 
     Its shortest decimal form is rounded half away from zero to three places. Null unless the value is finite.
     """
-    rounded = F.when(F.abs(value) < 1e34, _shortest(value).cast("decimal(38,3)").cast("string")).when(
-        is_finite(value), let(_scientific(value), _written_out)
+    scientific = _scientific(value)
+    rounded = F.when(F.abs(value) < 1e34, _fixed_point(value.cast("string"), scientific, 3)).when(
+        is_finite(value), let(scientific, _written_out)
     )
     grouped = F.regexp_replace(rounded, r"(?<=\d)(?=(?:\d{3})++\.)", ",")
     return F.rtrim(F.rtrim(grouped, F.lit("0")), F.lit("."))
@@ -71,22 +72,32 @@ def _is_short(text: Column) -> Column:
     return F.length(text) <= _SAFE_DIGITS + len(".")
 
 
-def _shortest(value: Column) -> Column:
-    """The value's fewest digits in any notation. Before Java 19 a cast can print more than it needs."""
-    text = value.cast("string")
-    return F.when(_is_short(text), text).otherwise(_scientific(value))
+def _fixed_point(text: Column, scientific: Column, places: int) -> Column:
+    """The value's fewest digits with so many decimals. Before Java 19 a long ``text`` may have too many."""
+    return F.when(_is_short(text), text).otherwise(scientific).cast(f"decimal(38,{places})").cast("string")
 
 
 def _scientific(value: Column) -> Column:
     """``d.ddde+XX`` at the first precision that reads back as the value; it may end in zeros."""
     fewest = F.when(F.abs(value) < sys.float_info.min, 1).otherwise(_SAFE_DIGITS)
-    attempts = F.transform(
-        F.sequence(fewest - 1, F.lit(_ENOUGH_DIGITS - 1)),
-        lambda places: F.printf(F.concat(F.lit("%."), places.cast("string"), F.lit("e")), value),
-    )
+    attempts = F.transform(F.sequence(fewest - 1, F.lit(_ENOUGH_DIGITS - 1)), lambda places: _rounded(value, places))
     return F.get(F.filter(attempts, lambda text: text.try_cast("double") == value), 0)
 
 
+def _rounded(value: Column, places: Column) -> Column:
+    """The value in scientific notation with so many decimals.
+
+    Java rounds twice when it prints whole numbers of 17 to 19 digits, so those are rounded as integers.
+    """
+    whole = F.abs(value).try_cast("bigint")
+    dropped = F.length(whole.cast("string")) - 1 - places
+    digits = F.bround(whole.cast("decimal(19,0)") / F.pow(10, dropped).cast("decimal(5,0)")).cast("string")
+    sign, mantissa = F.when(value < 0, "-").otherwise(""), F.overlay(digits, F.lit("."), 2, 0)
+    by_integers = F.format_string("%s%se+%d", sign, mantissa, F.length(digits) - 1 + dropped)
+    by_java = F.printf(F.format_string("%%.%de", places), value)
+    return F.when(whole >= 10**16, by_integers).otherwise(by_java)
+
+
 def _written_out(scientific: Column) -> Column:
     """All digits of a whole number too large for Spark's decimal type, followed by a point."""
     mantissa = F.substring_index(scientific, "e", 1)

@@ -13,7 +13,7 @@ from seriesmill.limits import PREVIEW_ROWS
 from seriesmill.operators.observations import last_points
 from seriesmill.storage.scratch import checkpointed_with
 
-_SEEDS = (1, 2, 3)
+_SEEDS = (1, 2)
 _SHAPES_PER_PARTITION = 100_000
 
 
@@ -21,7 +21,7 @@ def cluster_series_shapes(points: DataFrame, clusters: int = 8, length: int = PR
     """Each series' k-means ``cluster`` and its ``distance`` from that cluster's mean shape.
 
     A shape is the last ``length`` values, standardised so that level and scale don't matter. Series that are
-    shorter or constant there have none. The best of a few seeded runs is kept.
+    shorter or constant there have none. The better of two seeded runs is kept.
     """
     values = F.sort_array(F.collect_list(F.struct("obs_date", "value")))["value"]
     shapes, size = checkpointed_with(
@@ -31,6 +31,7 @@ def cluster_series_shapes(points: DataFrame, clusters: int = 8, length: int = PR
         .where((F.size("values") == length) & (F.array_max("values") > F.array_min("values")))
         .select("series_id", standardized(F.col("values")).alias("shape")),
         series=F.count("*"),
+        different=F.approx_count_distinct(F.xxhash64("shape")),
     )
     # Seeding samples each partition, so the layout is made to depend on the data alone.
     examples = (
@@ -38,7 +39,8 @@ def cluster_series_shapes(points: DataFrame, clusters: int = 8, length: int = PR
         .sortWithinPartitions("series_id")
         .withColumn("features", array_to_vector("shape"))
     )
-    if size["series"]:
+    clusters = min(clusters, size["different"])
+    if clusters > 1:
         assigned = _best_model(examples, clusters).transform(examples)
     else:
         assigned = examples.withColumn("cluster", F.lit(0))
@@ -52,7 +54,8 @@ def cluster_series_shapes(points: DataFrame, clusters: int = 8, length: int = PR
 def _best_model(examples: DataFrame, clusters: int) -> KMeansModel:
     @inheritable_thread_target(examples.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(examples)
+        # The fit fails unless seeding finds k different centres, and each step is good for at least one.
+        return KMeans(k=clusters, initSteps=clusters, seed=seed, predictionCol="cluster").fit(examples)
 
     with ThreadPoolExecutor(len(_SEEDS)) as pool:
         models = list(pool.map(fit, _SEEDS))

@@ -10,10 +10,12 @@ class TextModel:
 
     ``connect`` is called once per task and returns that function, so clients and weights are set up where they
     are used. Stored answers are reused only under the same ``name``. Each task keeps ``concurrency`` calls in
-    flight, and ``tasks``, if given, fixes the number of tasks; together they bound the load on a service.
+    flight, and ``tasks``, if given, fixes the number of tasks; together they bound the load on a service. A
+    run's answers are stored in ``instalments`` parts, so that a stop forfeits at most one of them.
     """
 
     name: str
     connect: Callable[[], Callable[[str], str | None]]
     concurrency: int = 1
     tasks: int | None = None
+    instalments: int = 1

@@ -41,7 +41,7 @@ def resolve_series_aliases(catalog: DataFrame) -> DataFrame:
         if counts["open"] in (0, open_before):
             break
         open_before = counts["open"]
-        onward = walks.select(F.col("series_id").alias("final_id"), F.struct("status", "final_id", "hops").alias("next"))
+        onward = walks.select("series_id", F.struct("status", "final_id", "hops")).toDF("final_id", "next")
         jumped = lookup(walks.where(is_open), onward, "final_id", ["series_id"], "inner", open_before).select(
             "series_id", "next.status", "next.final_id", (F.col("hops") + F.col("next.hops")).alias("hops")
         )
@@ -92,9 +92,7 @@ def suggest_series_ids(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     length, no_gap = F.length(unknown_id), F.lit(0)
 
     def probes(edit: str, places: Column, pattern_at: Callable[[Column], Column]) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), places), lambda at: F.struct(F.lit(edit).alias("edit"), pattern_at(at).alias("pattern"))
-        )
+        return F.transform(F.sequence(F.lit(1), places), lambda at: F.struct(F.lit(edit), pattern_at(at)))
 
     asked = F.concat(
         probes("insert", length + 1, lambda at: _pattern(at, unknown_id)),
@@ -108,7 +106,7 @@ def suggest_series_ids(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("gap", F.explode(F.sequence(no_gap, F.length(series_id))))
         .withColumn("pattern", _pattern(gap, F.when(gap == no_gap, series_id).otherwise(_without(series_id, gap))))
     )
-    matches = unknown.select("unknown_id", F.inline(asked)).join(index, "pattern")
+    matches = unknown.select("unknown_id", F.inline(asked).alias("edit", "pattern")).join(index, "pattern")
     pairs = matches.select("unknown_id", "series_id", "edit").distinct()
     return pairs.join(catalog, "series_id").select("unknown_id", "series_id", "edit", "title")
 

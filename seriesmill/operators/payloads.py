@@ -56,6 +56,11 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
     ).drop(PARSED, "passes", "first_bad_pos", "entries")
 
 
+def sound_payloads(payloads: DataFrame) -> DataFrame:
+    """The payloads whose envelope and records all pass, unchanged."""
+    return _parsed_and_sound(payloads).select(*payloads.columns)
+
+
 def sort_out_payloads(payloads: DataFrame) -> DataFrame:
     """:func:`judge_payloads` with each payload once, keeping the body only of those bound for quarantine."""
     return _without_repeats(judge_payloads(payloads))
@@ -63,7 +68,12 @@ def sort_out_payloads(payloads: DataFrame) -> DataFrame:
 
 def ready_for_quarantine(judged: DataFrame) -> DataFrame:
     """Keep the body only of payloads that failed, and mask the credentials in their errors."""
-    return judged.withColumns({"body": F.when(~status.is_ok(), F.col("body")), "error_text": redacted("error_text")})
+    return without_credentials(judged).withColumn("body", F.when(~status.is_ok(), F.col("body")))
+
+
+def without_credentials(payloads: DataFrame) -> DataFrame:
+    """Mask the keys that error messages quote as part of an address."""
+    return payloads.withColumn("error_text", redacted("error_text"))
 
 
 def decode_series_metadata(payloads: DataFrame) -> DataFrame:
@@ -73,15 +83,13 @@ def decode_series_metadata(payloads: DataFrame) -> DataFrame:
 
 def metadata_rows(judged: DataFrame) -> DataFrame:
     """The catalog fields of the sound metadata among payloads that are already judged."""
-    return judged.where(status.is_ok() & _is_metadata()).select(
-        "payload_id", "series_id", "fetched_at", "series_info.*"
-    ).withColumnRenamed("id", "reported_id")
+    sound = judged.where(status.is_ok() & _is_metadata())
+    return sound.select("payload_id", "series_id", "fetched_at", "series_info.*").withColumnRenamed("id", "reported_id")
 
 
 def decode_observations(payloads: DataFrame) -> DataFrame:
     """One row per record of each sound observations payload, with its list position ``src_pos`` from 1."""
-    distinct = payloads.where(F.col("kind") == OBSERVATIONS).dropDuplicates(["payload_id"])
-    sound = _with_record_verdict(_with_envelope_verdict(distinct)).where(status.is_ok())
+    sound = _parsed_and_sound(payloads.where(F.col("kind") == OBSERVATIONS).dropDuplicates(["payload_id"]))
     records = parsed_body()[OBSERVATIONS_KEY].read("array<struct<date: string, value: variant>>")
     value = Json(F.col("record.value"))
     return sound.select("payload_id", "series_id", F.posexplode(records).alias("index", "record")).select(
@@ -101,16 +109,21 @@ def top_records(observations: Column, limit: int = FETCH_LIMIT, sort_order: str
     """
     check_selection(limit, sort_order)
     descending = sort_order == NEWEST_FIRST
-    keyed = F.transform(
-        observations, lambda entry, index: F.struct(entry["date"], -index if descending else index, entry.alias("entry"))
-    )
-    return F.slice(F.sort_array(keyed, asc=not descending), 1, limit)["entry"]
+
+    def with_sort_key(entry: Column, index: Column) -> Column:
+        return F.struct(entry["date"], -index if descending else index, entry.alias("entry"))
+
+    return F.slice(F.sort_array(F.transform(observations, with_sort_key), asc=not descending), 1, limit)["entry"]
 
 
 def _is_metadata() -> Column:
     return F.col("kind") == METADATA
 
 
+def _parsed_and_sound(payloads: DataFrame) -> DataFrame:
+    return _with_record_verdict(_with_envelope_verdict(payloads)).where(status.is_ok())
+
+
 def _with_envelope_verdict(payloads: DataFrame) -> DataFrame:
     body, entries = parsed_body(), F.col("entries")
     series, observations = body[SERIES_KEY], body[OBSERVATIONS_KEY]

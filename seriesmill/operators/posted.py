@@ -31,10 +31,9 @@ def read_json_documents(requests: DataFrame) -> DataFrame:
         .when(data.is_absent(), "missing_data")
         .otherwise("not_an_object")
     )
-    kind = F.when(data["series_info"].is_absent(), GENERIC).when(
-        data["observations"].length().isNull() & data["observations"].is_absent(), GENERIC
-    ).otherwise(SERIES)
-    route = F.struct(reason.alias("reason"), F.when(data.is_object(), kind).alias("kind"))
+    keys = F.map_keys(data.read("map<string, boolean>"))
+    kind = F.when(F.array_contains(keys, "series_info") & F.array_contains(keys, "observations"), SERIES)
+    route = F.struct(reason.alias("reason"), F.when(data.is_object(), kind.otherwise(GENERIC)).alias("kind"))
     accepted, is_series = F.col("reason").isNull(), F.col("kind") == SERIES
     return (
         with_computed(with_parsed_body(requests), "route", route)
@@ -42,7 +41,7 @@ def read_json_documents(requests: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "status": F.when(accepted, status.OK).otherwise(status.INVALID_REQUEST),
-                "key_count": F.array_size(F.map_keys(data.read("map<string, boolean>"))),
+                "key_count": F.array_size(keys),
                 "data_json": F.when(accepted, _data_text()),
                 "series_info": F.when(is_series, data["series_info"].read(SERIES_INFO)),
                 "observations": F.when(is_series, _summary_entries()),
@@ -78,9 +77,12 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
 
 
 def _data_text() -> Column:
-    """The ``data`` object as JSON: the sender's own text if the body holds nothing else, else written anew."""
+    """The ``data`` object as JSON: the sender's own text if the body holds nothing else.
+
+    Otherwise Spark writes it anew, with fractions at the precision and within the range of a double.
+    """
     verbatim = F.when(F.size(F.json_object_keys("body")) == 1, F.regexp_extract("body", _ONLY_DATA, 1))
-    return F.coalesce(F.nullif(verbatim, F.lit("")), parsed_body()["data"].read("string"))
+    return F.coalesce(F.nullif(verbatim, F.lit("")), F.from_json("body", "data string")["data"])
 
 
 def _summary_entries() -> Column:

@@ -11,6 +11,7 @@ from seriesmill.operators.documents import first_entries, summary_window
 from seriesmill.operators.posted import GENERIC, SERIES
 
 NO_VALUE = "No data available"
+INCOMPLETE_SERIES = "A series needs an object as series_info and a list of objects as observations"
 
 # The label of each metadata field in a prompt, in the order shown.
 HEADER_LABELS = {
@@ -31,7 +32,9 @@ SERIES_TEMPLATE = (
 )
 
 # This one takes the document as JSON.
-GENERIC_TEMPLATE = "Write a summary of this JSON document.\n\n%s\n\nSet out its key insights and trends in 2-3 paragraphs."
+GENERIC_TEMPLATE = (
+    "Write a summary of this JSON document.\n\n%s\n\nSet out its key insights and trends in 2-3 paragraphs."
+)
 
 
 def observation_digests(documents: DataFrame) -> DataFrame:
@@ -42,9 +45,11 @@ def observation_digests(documents: DataFrame) -> DataFrame:
 def build_series_prompts(documents: DataFrame, template: str = SERIES_TEMPLATE) -> DataFrame:
     """Add ``header``, ``shown`` and ``prompt``; a document too incomplete for them is a ``bad_payload``."""
     parts = {"header": _header(), "shown": F.size(first_entries(SUMMARY_ROWS)), "prompt": series_prompt(template)}
-    return documents.withColumn(
-        "status", F.when(_is_complete(), status.OK).otherwise(status.BAD_PAYLOAD)
-    ).withColumns({name: F.when(status.is_ok(), part) for name, part in parts.items()})
+    return (
+        documents.withColumn("status", F.when(_is_complete(), status.OK).otherwise(status.BAD_PAYLOAD))
+        .withColumns({name: F.when(status.is_ok(), part) for name, part in parts.items()})
+        .withColumn("detail", F.when(~status.is_ok(), INCOMPLETE_SERIES))
+    )
 
 
 def build_generic_prompts(posted: DataFrame, template: str = GENERIC_TEMPLATE) -> DataFrame:
@@ -59,9 +64,8 @@ def build_prompts(
     is_series = F.col("kind") == SERIES
     broken = is_series & ~_is_complete()
     prompt = F.when(is_series, series_prompt(series_template)).otherwise(F.format_string(generic_template, "data_json"))
-    detail = F.when(broken, "A series needs an object series_info and a list of objects as observations").otherwise(
-        F.concat(F.lit("Invalid request: "), F.translate("reason", "_", " "))
-    )
+    rejection = F.concat(F.lit("Invalid request: "), F.translate("reason", "_", " "))
+    detail = F.when(broken, INCOMPLETE_SERIES).otherwise(rejection)
     return (
         posted.withColumns({"detail": detail, "status": F.when(broken, status.BAD_PAYLOAD).otherwise(F.col("status"))})
         .withColumn("shown", F.when(status.is_ok(), F.array_size("observations")))

@@ -50,8 +50,11 @@ def preview_observations(documents: DataFrame, rows: int = PREVIEW_ROWS) -> Data
 
 def preview_text(rows: int = PREVIEW_ROWS) -> Column:
     """A document's preview as lines of ``DATE: VALUE``."""
-    lines = F.transform(first_entries(rows), lambda entry: F.concat_ws(": ", entry["date"], _value_text(entry["value"])))
-    return F.array_join(lines, "\n")
+
+    def line(entry: Column) -> Column:
+        return F.concat_ws(": ", entry["date"], _value_text(entry["value"]))
+
+    return F.array_join(F.transform(first_entries(rows), line), "\n")
 
 
 def preview_note(rows: int = PREVIEW_ROWS) -> Column:

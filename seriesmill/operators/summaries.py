@@ -14,6 +14,8 @@ from seriesmill.functions.text import non_empty, redacted
 from seriesmill.limits import SUMMARY_ROWS
 from seriesmill.models.base import TextModel
 from seriesmill.operators.documents import first_entries
+from seriesmill.session import shuffle_partitions
+from seriesmill.skew.dividing import in_instalments
 from seriesmill.skew.joins import lookup
 from seriesmill.storage.scratch import checkpointed_with
 from seriesmill.storage.tables import KeyedTable
@@ -42,8 +44,8 @@ def classify_model_failures(calls: DataFrame) -> DataFrame:
     error = F.col("error_text")
     # The wordings by which a model service is taken to blame the credential.
     blames_key = F.upper(error).contains("API_KEY") | error.contains("API key") | F.lower(error).contains("invalid")
-    outcome = F.when(call_succeeded(), status.OK).when(blames_key, status.MODEL_AUTH_ERROR).otherwise(status.MODEL_ERROR)
-    return calls.withColumn("status", outcome).withColumns(
+    failure = F.when(blames_key, status.MODEL_AUTH_ERROR).otherwise(status.MODEL_ERROR)
+    return calls.withColumn("status", F.when(call_succeeded(), status.OK).otherwise(failure)).withColumns(
         {
             "ref_code": status.response_code(F.col("status")),
             "summary": F.when(status.is_ok(), F.col("reply_text")),
@@ -69,10 +71,11 @@ def generate_summaries(prompts: DataFrame, key: str, model: TextModel, folder: s
         .dropDuplicates(["prompt_hash"])
         .join(answers.read().where(by_model & call_succeeded()), "prompt_hash", "left_anti")
     )
-    if model.tasks:
-        unanswered = unanswered.repartition(model.tasks, "prompt_hash")
-    replies = unanswered.mapInArrow(partial(_ask_model, model), _ANSWER)
-    answers.commit(replies.withColumns({"model_name": F.lit(model.name), "error_text": redacted("error_text")}))
+    # Left to itself, Spark would size the tasks by bytes and put thousands of slow calls into one.
+    tasks = model.tasks or shuffle_partitions(prompts.sparkSession)
+    for part in in_instalments(unanswered, "prompt_hash", model.instalments):
+        replies = part.repartition(tasks, "prompt_hash").mapInArrow(partial(_ask_model, model), _ANSWER)
+        answers.commit(replies.withColumns({"model_name": F.lit(model.name), "error_text": redacted("error_text")}))
 
     outcome = ("status", "summary", "detail")
     judged = classify_model_failures(answers.read().where(by_model))
@@ -88,7 +91,11 @@ def last_call_summaries(subjects: DataFrame, calls: DataFrame, key: str) -> Data
     call = F.struct("finished_at", "call_id", F.when(call_succeeded(), F.col("reply_text")).alias("summary"))
     last = calls.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(call).alias("call"))
     summary = F.col("call.summary")
-    outcome = F.when(F.col("call").isNull(), status.UNANSWERED).when(summary.isNull(), status.FAILED).otherwise(status.OK)
+    outcome = (
+        F.when(summary.isNotNull(), status.OK)
+        .when(F.col("call").isNotNull(), status.FAILED)
+        .otherwise(status.UNANSWERED)
+    )
     return subjects.join(last, key, "left").withColumns({"status": outcome, "summary": summary}).drop("call")
 
 

@@ -2,25 +2,26 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill import status
-from seriesmill.functions.text import redacted
 from seriesmill.limits import FETCH_LIMIT, NEWEST_FIRST, check_selection
 from seriesmill.operators.documents import attach_metadata, nest_observations
 from seriesmill.operators.observations import current_rows, top_observations
-from seriesmill.operators.payloads import judge_payloads, top_records
+from seriesmill.operators.payloads import judge_payloads, sound_payloads, top_records, without_credentials
 from seriesmill.operators.requests import request_outcomes, requested_series, select_series, validate_requests
-from seriesmill.schemas import DOCUMENT_COLUMNS, METADATA, OBSERVATIONS, PAYLOAD
+from seriesmill.schemas import DOCUMENT_COLUMNS, METADATA, OBSERVATIONS
+from seriesmill.skew.dividing import spread_out
 from seriesmill.sources.replies import ReplySource
 from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.files import JSON, write_records
 from seriesmill.storage.scratch import checkpointed
-from seriesmill.storage.tables import AppendTable
 
 Source = ReplySource | StoredSource
 
+REQUEST_STAGE = "request"
+
 _VERDICT = ("status", "ref_code", "stage", "payload_id", "detail")
 
 
@@ -39,9 +40,9 @@ def fetch_series(
     Writes ``documents``, ``failures`` with one row per request that got none, and any raw ``replies``.
     """
     results = checkpointed(fetch_results(requested_series(requests), source, f"{folder}/replies", limit, sort_order))
-    documents = results.where(status.is_ok()).select(*DOCUMENT_COLUMNS)
-    failures = _outcomes(requests, results).where(~status.is_ok())
-    return Fetched(write_records(documents, f"{folder}/documents", JSON), write_records(failures, f"{folder}/failures"))
+    documents = write_records(results.where(status.is_ok()).select(*DOCUMENT_COLUMNS), f"{folder}/documents", JSON)
+    failures = write_records(_outcomes(requests, results).where(~status.is_ok()), f"{folder}/failures")
+    return Fetched(documents, failures)
 
 
 def account_for_requests(requests: DataFrame, source: Source, folder: str) -> DataFrame:
@@ -53,27 +54,16 @@ def account_for_requests(requests: DataFrame, source: Source, folder: str) -> Da
 def fetch_results(
     wanted: DataFrame, source: Source, folder: str, limit: int = FETCH_LIMIT, sort_order: str = NEWEST_FIRST
 ) -> DataFrame:
-    """One row per wanted series that the source knows of: a verdict and, if that is ok, the document.
+    """Per wanted series a verdict and, if that is ok, the document. A stored source omits unknown series.
 
     Raw replies are landed in ``folder`` before anything reads them, so no call is made twice.
     """
     check_selection(limit, sort_order)
     if isinstance(source, StoredSource):
-        return _stored_results(checkpointed(wanted.select("series_id")), source, limit, sort_order)
-    metadata = scan_series_metadata(wanted, source, folder)
-    observations = scan_observations(metadata, source, folder, limit, sort_order)
-
-    failure = F.when(~status.is_ok(), F.struct("status", "ref_code", F.col("kind").alias("stage"), "payload_id", "detail"))
-    described = judge_payloads(metadata).select("series_id", "series_info", failure.alias("early"))
-    filled = judge_payloads(observations).select(
-        "series_id", top_records(F.col("observations"), limit, sort_order).alias("observations"), failure.alias("late")
-    )
-    return (
-        described.join(filled, "series_id", "left")
-        .withColumn("observation_count", F.array_size("observations").cast("bigint"))
-        .withColumn("verdict", F.coalesce("early", "late", _success()))
-        .select(*DOCUMENT_COLUMNS, "verdict.*")
-    )
+        documents = _stored_documents(wanted, source, limit, sort_order).withColumn("verdict", _success())
+    else:
+        documents = _requested_documents(wanted, source, folder, limit, sort_order)
+    return documents.select(*DOCUMENT_COLUMNS, "verdict.*")
 
 
 def scan_series_metadata(wanted: DataFrame, source: ReplySource, folder: str) -> DataFrame:
@@ -86,84 +76,52 @@ def scan_observations(
 ) -> DataFrame:
     """Ask for the observations of the series whose metadata reply is sound, landing ``folder/observations``."""
     check_selection(limit, sort_order)
-    wanted = _sound(metadata).select("series_id", "account_id")
+    wanted = sound_payloads(metadata).select("series_id", "account_id")
     return _land(source.ask(wanted, OBSERVATIONS, limit=limit, sort_order=sort_order), f"{folder}/{OBSERVATIONS}")
 
 
-def land_replies(replies: DataFrame, folder: str) -> DataFrame:
-    """Add replies to the folder from which :func:`resume_fetch` works, and return them as landed."""
-    return AppendTable(replies.sparkSession, folder, PAYLOAD).commit(_without_credentials(replies))
-
+def _stored_documents(wanted: DataFrame, source: StoredSource, limit: int, sort_order: str) -> DataFrame:
+    known = checkpointed(source.catalog.join(wanted, "series_id", "left_semi"))
+    current = current_rows(select_series(source.history, known)).select("series_id", "date", "value")
+    return attach_metadata(known, nest_observations(top_observations(current, limit, sort_order)))
 
-def resume_fetch(
-    requests: DataFrame, source: ReplySource, folder: str, limit: int = FETCH_LIMIT, sort_order: str = NEWEST_FIRST
-) -> DataFrame:
-    """Make only the calls for which ``folder`` holds no sound reply yet, and add their replies to it.
 
-    Run it on an empty folder to start a fetch, and again as often as it is stopped. Returns, per requested
-    series, the ``calls`` made this time, the payloads now held, and whether the series is ``complete``.
-    """
-    check_selection(limit, sort_order)
-    landed = AppendTable(requests.sparkSession, folder, PAYLOAD).read()
-    progress = requested_series(requests).join(_held(landed), "series_id", "left").withColumn("calls", F.lit(0))
-    progress = checkpointed(progress)
-    has_metadata, has_observations = (F.col(_held_id(kind)).isNotNull() for kind in (METADATA, OBSERVATIONS))
-    stages = (
-        (METADATA, ~has_metadata, {}),
-        (OBSERVATIONS, has_metadata & ~has_observations, {"limit": limit, "sort_order": sort_order}),
+def _requested_documents(wanted: DataFrame, source: ReplySource, folder: str, limit: int, sort_order: str) -> DataFrame:
+    metadata = scan_series_metadata(wanted, source, folder)
+    observations = scan_observations(metadata, source, folder, limit, sort_order)
+    judged = judge_payloads(spread_out(metadata.unionByName(observations), "series_id")).withColumns(
+        {"stage": F.col("kind"), "observations": top_records(F.col("observations"), limit, sort_order)}
     )
-    for kind, is_due, parameters in stages:
-        replies = source.ask(progress.where(is_due).select("series_id", "account_id"), kind, **parameters)
-        gained = _sound(land_replies(replies.where(F.col("payload_id").isNotNull()), folder))
-        advanced = {"calls": F.col("calls") + is_due.cast("int"), _held_id(kind): F.coalesce(_held_id(kind), "payload_id")}
-        progress = (
-            progress.join(gained.select("series_id", "payload_id"), "series_id", "left")
-            .withColumns(advanced)
-            .drop("payload_id")
+    # A series has at most two replies, and at most one that failed, since a failure ends its calls.
+    failure = F.when(~status.is_ok(), F.struct(*_VERDICT))
+    return (
+        judged.groupBy("series_id")
+        .agg(
+            F.first("series_info", ignorenulls=True).alias("series_info"),
+            F.first("observations", ignorenulls=True).alias("observations"),
+            F.coalesce(F.first(failure, ignorenulls=True), _success()).alias("verdict"),
         )
-    complete = (has_metadata & has_observations).alias("complete")
-    return progress.select("series_id", "calls", _held_id(METADATA), _held_id(OBSERVATIONS), complete)
-
-
-def _stored_results(wanted: DataFrame, source: StoredSource, limit: int, sort_order: str) -> DataFrame:
-    current = current_rows(select_series(source.history, wanted)).select("series_id", "date", "value")
-    nested = nest_observations(top_observations(current, limit, sort_order))
-    documents = attach_metadata(source.catalog.join(wanted, "series_id", "left_semi"), nested)
-    return documents.withColumn("verdict", _success()).select(*DOCUMENT_COLUMNS, "verdict.*")
+        .withColumn("observation_count", F.array_size("observations").cast("bigint"))
+    )
 
 
-def _success():
-    values = F.lit(status.OK), F.lit(status.RESPONSE_CODES[status.OK]), F.lit(None), F.lit(None), F.lit(None)
-    return F.struct(*values).cast("struct<status: string, ref_code: int, stage: string, payload_id: bigint, detail: string>")
+def _success() -> Column:
+    known = {"status": status.OK, "ref_code": status.RESPONSE_CODES[status.OK]}
+    types = {"ref_code": "int", "payload_id": "bigint"}
+    return F.struct(*(F.lit(known.get(name)).cast(types.get(name, "string")).alias(name) for name in _VERDICT))
 
 
 def _outcomes(requests: DataFrame, results: DataFrame) -> DataFrame:
-    outcomes = request_outcomes(validate_requests(requests), results.select("series_id", *_VERDICT))
-    stage = F.when(F.col("status") == status.INVALID_REQUEST, "request").when(
-        ~status.is_ok(), F.coalesce("stage", F.lit(METADATA))
+    validated = validate_requests(requests.select("request_id", "series_id"))
+    stage = (
+        F.when(F.col("status") == status.INVALID_REQUEST, REQUEST_STAGE)
+        .when(F.col("status") == status.NOT_FOUND, METADATA)
+        .otherwise(F.col("stage"))
     )
-    return outcomes.withColumn("stage", stage).select("request_id", "requested_id", "series_id", *_VERDICT)
+    outcomes = request_outcomes(validated, results.select("series_id", *_VERDICT)).withColumn("stage", stage)
+    return outcomes.select("request_id", "requested_id", "series_id", *_VERDICT)
 
 
 def _land(replies: DataFrame, folder: str) -> DataFrame:
     reached = F.when(status.http_succeeded(), status.OK).otherwise(status.SOURCE_ERROR)
-    return write_records(_without_credentials(replies), folder).withColumn("status", reached)
-
-
-def _without_credentials(replies: DataFrame) -> DataFrame:
-    return replies.withColumn("error_text", redacted("error_text"))
-
-
-def _sound(replies: DataFrame) -> DataFrame:
-    return judge_payloads(replies).where(status.is_ok())
-
-
-def _held_id(kind: str) -> str:
-    return f"{kind}_payload_id"
-
-
-def _held(landed: DataFrame) -> DataFrame:
-    """Per series, the ID of its newest sound payload of each kind."""
-    age = F.struct("fetched_at", "payload_id")
-    newest = (F.max(F.when(F.col("kind") == kind, age))["payload_id"].alias(_held_id(kind)) for kind in (METADATA, OBSERVATIONS))
-    return _sound(landed).groupBy("series_id").agg(*newest)
+    return write_records(without_credentials(replies), folder).withColumn("status", reached)

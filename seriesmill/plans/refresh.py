@@ -21,12 +21,12 @@ from seriesmill.storage.tables import AppendTable, KeyedTable
 
 def history_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The cleaned history, one row per series and date, that :func:`merge_observations` keeps in ``folder``."""
-    return KeyedTable(spark, f"{folder}/history", HISTORY_LAYOUT.schema, HISTORY_LAYOUT.keys)
+    return KeyedTable(spark, f"{folder}/history", f"{HISTORY_LAYOUT.schema}, action string", HISTORY_LAYOUT.keys)
 
 
 def catalog_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The catalog that :func:`upsert_catalog` keeps in ``folder``."""
-    return KeyedTable(spark, f"{folder}/catalog", CATALOG_LAYOUT.schema, CATALOG_LAYOUT.keys)
+    return KeyedTable(spark, f"{folder}/catalog", f"{CATALOG_LAYOUT.schema}, action string", CATALOG_LAYOUT.keys)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -42,8 +42,8 @@ def merge_observations(history: DataFrame, payloads: DataFrame, folder: str) ->
     """
     table = history_table(history.sparkSession, folder)
     if table.is_new():
-        table.commit(current_rows(history))
-    return _refresh(table, HISTORY_LAYOUT, merging.observation_updates, payloads, OBSERVATIONS, folder)
+        table.commit(_as_kept(current_rows(history)))
+    return _refresh(table, HISTORY_LAYOUT, merging.observation_updates, _other_than(METADATA, payloads), folder)
 
 
 def upsert_catalog(catalog: DataFrame, payloads: DataFrame, folder: str) -> DataFrame:
@@ -53,24 +53,26 @@ def upsert_catalog(catalog: DataFrame, payloads: DataFrame, folder: str) -> Data
     """
     table = catalog_table(catalog.sparkSession, folder)
     if table.is_new():
-        table.commit(catalog)
-    return _refresh(table, CATALOG_LAYOUT, merging.catalog_updates, payloads, METADATA, folder)
+        table.commit(_as_kept(catalog))
+    return _refresh(table, CATALOG_LAYOUT, merging.catalog_updates, _other_than(OBSERVATIONS, payloads), folder)
+
+
+def _other_than(kind: str, payloads: DataFrame) -> DataFrame:
+    """Each refresh leaves the other's kind alone. Payloads of no known kind are for either to quarantine."""
+    return payloads.where(F.col("kind") != kind)
 
 
 def _refresh(
-    table: KeyedTable,
-    layout: Layout,
-    updates_from: Callable[[DataFrame], DataFrame],
-    payloads: DataFrame,
-    kind: str,
-    folder: str,
+    table: KeyedTable, layout: Layout, updates_from: Callable[[DataFrame], DataFrame], payloads: DataFrame, folder: str
 ) -> DataFrame:
-    judged = checkpointed(sort_out_payloads(payloads.where(F.col("kind") == kind)))
+    judged = checkpointed(sort_out_payloads(payloads))
     quarantine = quarantine_table(table.spark, folder)
     quarantine.commit(judged.where(~status.is_ok()).join(quarantine.read(), "payload_id", "left_anti"))
 
     stored = table.read()
-    changes = checkpointed(merging.effective_updates(stored, updates_from(judged), layout))
-    table.commit(changes)
-    kept = stored.join(changes, list(layout.keys), "left_anti").withColumn("action", F.lit(merging.KEPT))
-    return kept.unionByName(changes)
+    changes = table.commit(merging.effective_updates(stored, updates_from(judged), layout))
+    return _as_kept(stored.join(changes, list(layout.keys), "left_anti")).unionByName(changes)
+
+
+def _as_kept(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("action", F.lit(merging.KEPT))

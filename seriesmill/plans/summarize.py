@@ -36,7 +36,7 @@ def summary_outcomes(requests: DataFrame, model: TextModel, answers_folder: str)
 
 def summarize_series(documents: DataFrame, model: TextModel, folder: str, key: str = "document_id") -> DataFrame:
     """Summarise series documents that are already typed, and write one outcome each to ``folder/outcomes``."""
-    prompts = build_series_prompts(documents).select(*dict.fromkeys([key, "series_id"]), "status", "prompt")
+    prompts = build_series_prompts(documents).select(*dict.fromkeys([key, "series_id"]), "status", "detail", "prompt")
     outcomes = generate_summaries(prompts, key, model, f"{folder}/answers")
     return write_records(outcomes.drop("prompt").withColumn("model_name", F.lit(model.name)), f"{folder}/outcomes")
 
@@ -48,7 +48,8 @@ def resume_summaries(requests: DataFrame, calls: DataFrame, model: TextModel, fo
     recorded ``calls`` is ``reused``, and only failing that is the model asked: ``retried`` or ``new``.
     """
     table = KeyedTable(requests.sparkSession, f"{folder}/summaries", _RESUMED, ["summary_id"])
-    waiting = requests.dropDuplicates(["summary_id"]).join(table.read().where(status.is_ok()), "summary_id", "left_anti")
+    finished = table.read().where(status.is_ok())
+    waiting = requests.dropDuplicates(["summary_id"]).join(finished, "summary_id", "left_anti")
     success = F.when(call_succeeded(), F.struct("finished_at", "call_id", "reply_text"))
     recorded = calls.groupBy("summary_id").agg(F.count("*").alias("earlier_calls"), F.min(success).alias("paid"))
     is_paid = F.col("paid").isNotNull()

@@ -9,7 +9,7 @@ from seriesmill import status
 from seriesmill.functions.dates import utc_moment
 from seriesmill.operators import requests
 from seriesmill.operators.documents import flatten_documents
-from seriesmill.plans import fetch
+from seriesmill.plans import fetch, landing
 from seriesmill.schemas import CATALOG_FIELDS
 from seriesmill.sources.replies import RecordedSource
 from seriesmill.sources.tables import Tables
@@ -87,5 +87,5 @@ def resume_fetch(spark: SparkSession, data_dir: str, stopped_at: datetime = date
     """A fetch restarted after a stop: earlier payloads count as landed, and later ones answer the calls left."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "landed")
     payloads, had_landed = tables.payloads(), F.col("fetched_at") < utc_moment(stopped_at)
-    fetch.land_replies(payloads.where(had_landed), folder)
-    return fetch.resume_fetch(tables.requests(), RecordedSource(payloads.where(~had_landed)), folder)
+    landing.land_replies(payloads.where(had_landed), folder)
+    return landing.resume_fetch(tables.requests(), RecordedSource(payloads.where(~had_landed)), folder)

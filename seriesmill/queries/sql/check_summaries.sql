@@ -3,7 +3,8 @@ WITH figures AS (
     SELECT call_id, NOT EXISTS (
         FROM document_entries e
         WHERE e.document_id = f.document_id AND pos <= 10
-            AND abs(replace(figure, ',', '')::DOUBLE - finite_value) <= 0.50001 * pow(10, -len(split_part(figure, '.', 2)))
+            AND abs(replace(figure, ',', '')::DOUBLE - finite_value)
+                <= 0.50001 * pow(10, -len(split_part(figure, '.', 2)))
     ) AS is_unsupported
     FROM (SELECT *, unnest(regexp_extract_all(reply_text, '-?\d[\d,]*\.\d+')) AS figure FROM judged_calls) f
 )

@@ -8,7 +8,8 @@ WITH RECURSIVE described AS (
     SELECT a.series_id, b.series_id FROM described a JOIN described b ON a.reported_id = b.series_id
     UNION SELECT a.series_id, b.series_id FROM described a JOIN described b ON a.series_id = b.reported_id
     UNION SELECT a.series_id, b.series_id FROM described a JOIN described b USING (reported_id) WHERE reported_id <> ''
-    UNION SELECT a.series_id, b.series_id FROM described a JOIN described b USING (description) WHERE description[1] <> ''
+    UNION SELECT a.series_id, b.series_id FROM described a JOIN described b USING (description)
+    WHERE description[1] <> ''
 ), reach AS (
     SELECT series_id, series_id AS reached FROM series_catalog
     UNION

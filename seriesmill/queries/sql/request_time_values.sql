@@ -1,7 +1,8 @@
 -- uses: valid_requests, typed_rows
 WITH holdings AS (
     SELECT DISTINCT series_id, fetched_at AS since,
-        max(struct_pack(obs_date, fetched_at, record_id, value)) OVER (PARTITION BY series_id ORDER BY fetched_at) AS held
+        max(struct_pack(obs_date, fetched_at, record_id, value))
+            OVER (PARTITION BY series_id ORDER BY fetched_at) AS held
     FROM typed_rows
     WHERE obs_date IS NOT NULL
 )

@@ -1,6 +1,7 @@
 -- uses: current_rows
 WITH pairs AS (
-    SELECT series_id, lag(obs_date) OVER (PARTITION BY series_id ORDER BY obs_date) AS gap_after, obs_date AS gap_before,
+    SELECT series_id, lag(obs_date) OVER (PARTITION BY series_id ORDER BY obs_date) AS gap_after,
+        obs_date AS gap_before,
         regexp_extract(lower(frequency), '^(daily|weekly|monthly|quarterly|annual)') AS cadence
     FROM current_rows JOIN series_catalog USING (series_id)
     WHERE obs_date IS NOT NULL

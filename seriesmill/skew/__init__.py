@@ -1 +1 @@
-"""Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
+"""Keeping work spread over tasks, also when one key holds a large share of the rows."""

@@ -9,41 +9,46 @@ from pyspark.sql import functions as F
 from seriesmill.session import shuffle_partitions
 
 HOT_KEY_ROWS = "spark.seriesmill.hotKeyRows"
+HOT_KEY_SHARE = "spark.seriesmill.hotKeyShare"
 
 _DEFAULT_HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_PIECES_PER_PARTITION = 4
 
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows below which a key is never worth splitting."""
-    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    return int(spark.conf.get(HOT_KEY_ROWS, None) or _DEFAULT_HOT_KEY_ROWS)
+
+
+def hot_key_share(spark: SparkSession) -> float:
+    """The share of all rows from which a key is hot: by default half of one task's fair share."""
+    return float(spark.conf.get(HOT_KEY_SHARE, None) or 0.5 / shuffle_partitions(spark))
 
 
 def pieces_per_key(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Column | None:
     """An expression over ``keys`` for the number of pieces to cut a key into, or None if no key is hot.
 
     Keys are counted now, on a sample drawn by hashing ``identity``, the columns that tell a key's rows apart.
-    The sample decides only how work is divided and never what a result holds. The key at rank ``r`` has at
-    most ``1/r`` of all rows, so no more keys than there are shuffle partitions can exceed a task's fair share,
-    and only that many hashes are collected.
+    The sample decides only how work is divided, never what a result holds. At most ``1 / share`` keys can be
+    hot, and only their hashes are collected.
     """
-    floor, partitions = hot_key_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
-    stride = max(1, floor // _SAMPLED_ROWS_PER_HOT_KEY)
+    fewest_rows, share = hot_key_rows(rows.sparkSession), hot_key_share(rows.sparkSession)
+    stride = max(1, fewest_rows // _SAMPLED_ROWS_PER_HOT_KEY)
     key_hash = F.xxhash64(*keys)
-    heaviest = (
+    sizes = dict(
         rows.where(F.pmod(F.xxhash64(*identity), F.lit(stride)) == 0)
-        .groupBy(key_hash.alias("key_hash"))
+        .rollup(key_hash.alias("key_hash"))
         .agg((F.count("*") * stride).alias("size"))
-        .where(F.col("size") >= floor)
+        .where(F.col("size") >= fewest_rows)
         .orderBy(F.desc("size"))
-        .take(partitions)
+        .take(int(1 / share) + 1)
     )
-    if not heaviest:
-        return None
-    # Rounding to powers of two leaves a few set lookups per row, however many keys are hot.
+    piece_size = share * sizes.pop(None, 0)
+    # Rounding up to powers of two leaves a few set lookups per row, however many keys are hot.
     tiers = defaultdict(list)
-    for rank, key in enumerate(heaviest, start=1):
-        pieces = _PIECES_PER_PARTITION * min(key.size // floor, partitions // rank)
-        tiers[1 << (pieces - 1).bit_length()].append(key.key_hash)
+    for hashed, size in sizes.items():
+        if size >= piece_size:
+            tiers[4 << int(size / piece_size).bit_length()].append(hashed)
+    if not tiers:
+        return None
     return F.coalesce(*(F.when(key_hash.isin(hashes), pieces) for pieces, hashes in tiers.items()), F.lit(1))

@@ -75,8 +75,12 @@ class RemoteSource:
     sleep: Callable[[float], None] = time.sleep
 
     def __post_init__(self):
-        if not 1 <= self.lanes <= self.calls_per_minute:
-            raise ValueError("lanes must lie between 1 and calls_per_minute")
+        if self._lane_count < 1:
+            raise ValueError("calls_per_minute and lanes must be at least 1")
+
+    @property
+    def _lane_count(self) -> int:
+        return min(self.lanes, self.calls_per_minute)
 
     def ask(self, wanted: DataFrame, kind: str, **parameters: object) -> DataFrame:
         spark = wanted.sparkSession
@@ -84,7 +88,7 @@ class RemoteSource:
             raise ValueError("Turn spark.speculation off: twin tasks would exceed the source's allowance")
         lane = ("account_id", "lane")
         calls = (
-            wanted.select("series_id", "account_id", F.pmod(F.xxhash64("series_id"), self.lanes).alias("lane"))
+            wanted.select("series_id", "account_id", F.pmod(F.xxhash64("series_id"), self._lane_count).alias("lane"))
             .repartition(shuffle_partitions(spark), *lane)
             # Lanes that share a task take turns, so that one's pause is spent on the others' calls.
             .withColumn("turn", F.row_number().over(Window.partitionBy(*lane).orderBy("series_id")))
@@ -99,7 +103,7 @@ class RemoteSource:
     def _call_all(
         self, kind: str, parameters: Mapping[str, object], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        pause = 60 / (self.calls_per_minute // self.lanes)
+        pause = 60 / (self.calls_per_minute // self._lane_count)
         # A lane also pauses before its first call, in case an earlier stage or attempt has just used it.
         started, last_call = time.monotonic(), {}
         for batch in batches:

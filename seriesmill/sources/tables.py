@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill import schemas
-from seriesmill.functions.text import or_empty
+from seriesmill.skew.dividing import spread_out
 from seriesmill.sources.replies import RecordedSource
 from seriesmill.sources.stored import StoredSource
 
@@ -52,28 +52,28 @@ class Tables:
         return self._read("fetch_requests")
 
     def payloads(self) -> DataFrame:
-        return self._spread(self._read("source_payloads"), "payload_id")
+        return spread_out(self._read("source_payloads"), "payload_id")
 
     def catalog(self) -> DataFrame:
         return self._read("series_catalog")
 
     def history(self) -> DataFrame:
-        return self._spread(self._read("raw_observations"), "series_id", or_empty("date_raw"))
+        return self._read("raw_observations")
 
     def documents(self) -> DataFrame:
-        return self._spread(self._read("series_documents"), "document_id")
+        return self._read("series_documents")
 
     def summary_requests(self) -> DataFrame:
-        return self._spread(self._read("summary_requests"), "summary_id")
+        return self._read("summary_requests")
 
     def model_calls(self) -> DataFrame:
         return self._read("model_calls")
 
     def responses(self) -> DataFrame:
-        return self._spread(self._read("api_responses"), "response_id")
+        return self._read("api_responses")
 
     def recorded_source(self) -> RecordedSource:
-        return RecordedSource(self.payloads())
+        return RecordedSource(self._read("source_payloads"))
 
     def stored_source(self) -> StoredSource:
         return StoredSource(self.catalog(), self.history())
@@ -83,11 +83,3 @@ class Tables:
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{name}.parquet", name)
-
-    def _spread(self, scan: DataFrame, *keys: Column | str) -> DataFrame:
-        """Give every core a part of a table that has too few splits to occupy them; leave others alone.
-
-        The keys are those that the table is grouped by first, so this shuffle takes the place of that one.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() * 2 < cores else scan

@@ -40,7 +40,7 @@ class AppendTable:
         """The table as it stands, or as it stood before the commit numbered ``before``."""
         commits = self._commits(before)
         if not commits:
-            return self.spark.range(0).select(F.inline(F.array().cast(f"array<{self.schema.simpleString()}>")))
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self._combine(commits).select(*self.schema.names)
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:

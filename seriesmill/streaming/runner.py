@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -44,23 +47,17 @@ def first_deliveries(stream: DataFrame, keys: list[str], options: StreamOptions)
     return remembered.dropDuplicatesWithinWatermark(keys).drop("_arrived_at")
 
 
-def start(
-    stream: DataFrame, on_batch: Callable[[DataFrame, int], object], options: StreamOptions, mode: str = "append"
-) -> StreamingQuery:
-    """Hand each batch and its number to ``on_batch``, which may read the batch as often as it likes.
+def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], options: StreamOptions) -> StreamingQuery:
+    """Hand each batch and its number to ``on_batch``, which should read a stateful batch exactly once.
 
     Spark replays a batch that was cut short. ``on_batch`` stays exact by reading tables as they stood before
     that number and committing under it.
     """
-
-    def run(batch: DataFrame, number: int) -> None:
-        try:
-            # Every state partition must be read to be committed, even if ``on_batch`` turns out to need none.
-            batch.persist().count()
-            on_batch(batch, number)
-        finally:
-            batch.unpersist()
-
+    settings = stream.sparkSession.conf
+    if settings.get(_STATE_STORE, None) is None:
+        # Spark's default store would hold every remembered ID on the executors' heaps.
+        settings.set(_STATE_STORE, _ROCKSDB)
+        settings.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(run).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{options.folder}/checkpoint").start()

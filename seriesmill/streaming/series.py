@@ -50,9 +50,10 @@ def answer_requests(
     results = checkpointed(known.fillna(0, ["observation_count"])).withColumns(verdict)
 
     def answer(batch: DataFrame, number: int) -> None:
-        table.commit(request_outcomes(validate_requests(batch), results), number)
+        table.commit(request_outcomes(checkpointed(validate_requests(batch)), results), number)
 
-    return RunningJob(start(first_deliveries(requests, ["request_id"], options), answer, options), table.read)
+    arrivals = first_deliveries(requests.select("request_id", "series_id"), ["request_id"], options)
+    return RunningJob(start(arrivals, answer, options), table.read)
 
 
 def documents_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -73,7 +74,8 @@ def ingest_payloads(payloads: DataFrame, options: StreamOptions, limit: int = FE
     complete = metadata.isNotNull() & observations.isNotNull()
     count = F.array_size(observations["content"]).cast("bigint").alias("observation_count")
 
-    def ingest(judged: DataFrame, number: int) -> None:
+    def ingest(batch: DataFrame, number: int) -> None:
+        judged = checkpointed(ready_for_quarantine(judge_payloads(batch)))
         quarantine.commit(judged.where(~status.is_ok()), number)
         contents = {METADATA: F.col("series_info"), OBSERVATIONS: top_records(F.col("observations"), limit)}
         offers = (
@@ -103,8 +105,7 @@ def ingest_payloads(payloads: DataFrame, options: StreamOptions, limit: int = FE
             "rejected",
         )
 
-    arrivals = ready_for_quarantine(judge_payloads(first_deliveries(payloads, ["payload_id"], options)))
-    return RunningJob(start(arrivals, ingest, options), progress)
+    return RunningJob(start(first_deliveries(payloads, ["payload_id"], options), ingest, options), progress)
 
 
 def track_latest_observations(history: DataFrame, options: StreamOptions, limit: int = FETCH_LIMIT) -> RunningJob:

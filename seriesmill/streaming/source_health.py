@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesmill import status
 from seriesmill.limits import CALLS_PER_MINUTE
 from seriesmill.skew.joins import lookup
+from seriesmill.storage.scratch import checkpointed, checkpointed_with
 from seriesmill.storage.tables import AppendTable, KeyedTable
 from seriesmill.streaming.runner import RunningJob, StreamOptions, first_deliveries, start
 
@@ -38,7 +39,7 @@ def track_source_rate(
     }
 
     def add(batch: DataFrame, number: int) -> None:
-        arrived = (
+        arrived = checkpointed(
             batch.withColumn("window_start", F.window("fetched_at", "60 seconds", "30 seconds")["start"])
             .groupBy(*keys)
             .agg(*(count.alias(name) for name, count in counts.items()))
@@ -97,7 +98,7 @@ def _incidents(failures: DataFrame, gap: timedelta) -> DataFrame:
 
     An account has at most one row per slot there, however many of its calls fail.
     """
-    placed = failures.withColumn("place", F.struct("account_id", "slot"))
+    placed, size = checkpointed_with(failures.withColumn("place", F.struct("account_id", "slot")), rows=F.count("*"))
     span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     in_order = Window.partitionBy("place.account_id").orderBy("place.slot")
     opens = F.col("first_at") > F.lag("last_at").over(in_order) + gap
@@ -108,7 +109,7 @@ def _incidents(failures: DataFrame, gap: timedelta) -> DataFrame:
         .select("place", F.count_if("opens").over(in_order).alias("incident_no"))
     )
     return (
-        lookup(placed, numbered, "place", ["series_id"], "inner")
+        lookup(placed, numbered, "place", ["series_id"], "inner", size["rows"])
         .groupBy("account_id", "incident_no")
         .agg(
             *span,

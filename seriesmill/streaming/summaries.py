@@ -11,6 +11,7 @@ from seriesmill.models.base import TextModel
 from seriesmill.operators.summaries import call_succeeded
 from seriesmill.plans.summarize import summary_outcomes
 from seriesmill.skew.joins import lookup
+from seriesmill.storage.scratch import checkpointed
 from seriesmill.storage.tables import AppendTable, KeyedTable
 from seriesmill.streaming.runner import RunningJob, StreamOptions, first_deliveries, start
 
@@ -55,6 +56,7 @@ def track_summary_waits(
     is_call, received_at, answer = F.col("call_id").isNotNull(), F.col("received_at"), F.col("answer")
 
     def tally(batch: DataFrame, number: int) -> None:
+        batch = checkpointed(batch)
         new_calls = batch.where(is_call).select(*early_calls.schema.names)
         new_requests = batch.where(~is_call).select("summary_id", "received_at", F.lit(0).alias("call_count"))
         called = waits.read(before=number).join(new_calls.select("summary_id").distinct(), "summary_id", "left_semi")
@@ -62,7 +64,8 @@ def track_summary_waits(
         arrival = ("summary_id", "received_at")
 
         matched = lookup(new_calls, tallies.select(*arrival), "summary_id", ["call_id"])
-        released = lookup(early_calls.read(before=number), new_requests.select(*arrival), "summary_id", ["call_id"], "inner")
+        parked = early_calls.read(before=number)
+        released = lookup(parked, new_requests.select(*arrival), "summary_id", ["call_id"], "inner")
         timely = (
             matched.unionByName(released)
             .where(F.col("finished_at").between(received_at, received_at + patience))

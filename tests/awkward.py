@@ -13,7 +13,8 @@ HOT = "HOT"
 SERIES = ["DAY", "WEEK", "MONTH", "MONTH_2", "QUARTER", "YEAR", "FLAT", "ONE", "ZERO", "ÉTÉ", "物価1", "𝐀𝐁", "OLD"]
 
 TYPED_IDS = [None, "", " ", "\t\n", "\xa0", "\x85", "--", " hot", "HOT\n", "\ufeffday\u3000", "a\u200b", "é", "e\u0301"]
-TYPED_IDS += ["hot", "été", "A" * 100, "A" * 101, " " * 101, "HOT@1", "HO", "HOOT", "OHT", "HAT", "MONTH_", "𝐁𝐀", "NONE"]
+TYPED_IDS += ["hot", "été", "A" * 100, "A" * 101, " " * 101, "HOT@1", "NONE"]
+TYPED_IDS += ["HO", "HOOT", "OHT", "HAT", "MONTH_", "𝐁𝐀"]
 
 ODD_DATES = [None, "", "2024-3-7", "2024-10", " 2024-01-01", "2024-01-01\n", "2023-02-29", "0000-01-01", "2024-13-01"]
 ODD_DATES += ["2024-01-01T00:00:00", "２０２４-01-01", "😀", "￮"]
@@ -23,7 +24,8 @@ ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, 0.0625, 2.0005, 999.999
 ODD_DOUBLES += [0.0001, 1e7, 31415926.5, 9999999999999998.0, 1e16, 2.5e16, 2e23, -1.5e300, 5e-324, 0.1 + 0.2]
 
 UNREADABLE = [None, "", "<html>", '{"seriess": [', '{"data": {}} x', "{'data': {}}", "[]", '"text"', "null", "7"]
-ERRORS = [None, "", "reset", "GET /series?API_KEY=made-up_1&x=1 api_key=madeup2", "api_key=", "api key", "Invalid", "API key"]
+ERRORS = [None, "", "reset", "GET /series?API_KEY=made-up_1&x=1 api_key=madeup2", "api_key="]
+ERRORS += ["api key", "Invalid", "API key"]
 
 
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -60,7 +62,7 @@ def _requests(random: Random) -> list[tuple]:
 
 
 def _payloads(random: Random) -> list[tuple]:
-    entries = [{}, {"id": ""}, {"id": "X", "title": 'A "b"\n\\é', "units": None}, {"title": "T", "units": "", "more": [1]}]
+    entries = [{}, {"id": ""}, {"id": "X", "title": 'A "b"\n\\é', "units": None}, {"units": "", "more": [1]}]
     bad_entries = [{"title": None}, {"id": 1}, {"units": 3}, {"frequency": []}, None, "x", []]
     good_metadata = [json.dumps({"seriess": [entry, {"title": None}]}, indent=1) for entry in entries]
     metadata = good_metadata + [json.dumps({"seriess": [entry]}) for entry in bad_entries]
@@ -69,7 +71,8 @@ def _payloads(random: Random) -> list[tuple]:
     def sound_records() -> list[dict]:
         days = [f"2024-{month:02d}-01" for month in range(1, 13)] + ODD_DATES[1:]
         values = [*ODD_VALUES, 1, 2.5, 12345678.9, 1e22, True, [1], {"a": 1}]
-        records = [{"date": random.choice(days), "value": random.choice(values)} for _ in range(random.choice([3, 130]))]
+        length = random.choice([3, 130])
+        records = [{"date": random.choice(days), "value": random.choice(values)} for _ in range(length)]
         return [*records, {"value": "1"}]
 
     bad_records = [[{"date": "x"}], [{"date": None, "value": "1"}, {}], [{"date": 5, "value": 1}], [None], ["x"], [[]]]
@@ -113,7 +116,7 @@ def _history(random: Random) -> list[tuple]:
         "OLD": [(date(1, 1, 1), 1.0), (date(1582, 10, 10), 3.0), (date(9999, 12, 31), 2.0)],
         "UNLISTED": walk(months[:5]),
     }
-    rows = [(series_id, day.isoformat(), f"{value:.3f}") for series_id, points in series.items() for day, value in points]
+    rows = [(name, day.isoformat(), f"{value:.3f}") for name, points in series.items() for day, value in points]
     revisable = [row for row in rows if row[0] in (HOT, "DAY", "WEEK")]
     rows += [(*row[:2], random.choice([row[2], ".", "1.5"])) for row in random.sample(revisable, 90)]
     rows += [(HOT, "2024-03-19", random.choice(["1", "1.0", "2", ".", "junk"])) for _ in range(60)]
@@ -134,7 +137,8 @@ def _catalog() -> list[tuple]:
     renames = [*pairwise([*chain, HOT]), *pairwise(["L0", "L1", "L2", "L3", "L1"]), *pairwise(["M1", "M2", "M1"])]
     renames += [("D1", "D2"), ("D2", "AWAY"), ("D3", "AWAY")]
     rows += [(old, new, " ", "Ratio", None, "Adjusted") for old, new in renames]
-    twins = [("T1", "T1", "Twin", None), ("T2", "L0", "\ufeffTWIN\xa0", ""), ("T3", "", "twin ", " "), ("T4", "", "Twin", "x")]
+    twins = [("T1", "T1", "Twin", None), ("T2", "L0", "\ufeffTWIN\xa0", ""), ("T3", "", "twin ", " ")]
+    twins.append(("T4", "", "Twin", "other units"))
     rows += [(*twin, None, None) for twin in twins]
     return [(*row, datetime(2025, 6, 8)) for row in rows]
 
@@ -160,7 +164,8 @@ def _summary_requests(random: Random) -> list[tuple]:
     lists = [[], entries, odd_entries, [*entries[:10], None], [*entries[:9], None], [1.5], None, {}, "x"]
     data = [{"series_info": info, "observations": listed} for listed in lists]
     data += [{"series_info": odd, "observations": []} for odd in ({}, None, [], "x")]
-    data += [{}, {"series_info": {}}, {"observations": None}, {"Series_Info": {}, "observations": []}, None, [], "{}", 1]
+    data += [{}, {"series_info": {}}, {"observations": None}, {"Series_Info": {}, "observations": []}]
+    data += [None, [], "{}", 1]
     data += [{"inner": data[0], "text": 'a "}" \n 📈 %s', "none": None, "numbers": [25000.0, 1e-7, 10**30]}]
     bodies = [json.dumps({"data": item}, indent=random.choice([None, 1]), ensure_ascii=False) for item in data]
     bodies += [json.dumps({"data": item, "also": {"a": 1}}) for item in data] + ['{"Data": {}}', *UNREADABLE]

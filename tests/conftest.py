@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from seriesmill.session import build_session
-from seriesmill.skew.hot_keys import HOT_KEY_ROWS
+from seriesmill.skew.hot_keys import HOT_KEY_ROWS, HOT_KEY_SHARE
 from tests import awkward
-from tests.support import write_tables
+from tests.support import CallLog, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,17 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture
+def log(tmp_path) -> CallLog:
+    return CallLog(tmp_path / "calls.log")
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    """An output folder that doesn't exist yet."""
+    return str(tmp_path / "out")
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""
@@ -54,6 +65,7 @@ def setting(spark):
 def hot_keys(setting):
     """Treat any key with a few rows as hot, so that small tables take the paths meant for huge ones."""
     setting(HOT_KEY_ROWS, 3)
+    setting(HOT_KEY_SHARE, 0.04)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
 

@@ -1,9 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from seriesmill.models.base import TextModel
 from seriesmill.queries.statements import with_shared_steps
 from seriesmill.schemas import TABLES
 
@@ -67,6 +71,12 @@ def tuples(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return [tuple(row) for row in table]
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def by_key(result: DataFrame, key: str) -> dict:
     """The rows under a column that must be unique."""
     rows = result.collect()
@@ -91,3 +101,33 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"got {got}\nnot {wanted}"
     assert len(actual) == len(expected)
+
+
+class CallLog:
+    """Counts calls made on the executors, through a file that they all append to."""
+
+    def __init__(self, path: Path):
+        self.path = path
+        path.touch()
+
+    def recorder(self) -> Callable[[object], None]:
+        path = self.path
+
+        def record(call: object) -> None:
+            with path.open("a") as log:
+                log.write(json.dumps(call) + "\n")
+
+        return record
+
+    def calls(self) -> list:
+        return [json.loads(line) for line in self.path.read_text().splitlines()]
+
+    def model(self, answer: Callable[[str], object] = str.upper, **settings) -> TextModel:
+        """A model that logs each prompt before it answers."""
+        record = self.recorder()
+
+        def complete(prompt: str):
+            record(prompt)
+            return answer(prompt)
+
+        return TextModel("logged", lambda: complete, **settings)
