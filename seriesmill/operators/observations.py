@@ -42,23 +42,25 @@ def clean_observations(history: DataFrame) -> DataFrame:
 
 def current_rows(history: DataFrame) -> DataFrame:
     """Per series and date text, the row fetched last. It replaces the others even if its value is missing."""
-    newest = _fetched_last(history.withColumn("date", or_empty("date_raw")))
-    return newest.withColumn("value", decimal_number(F.col("value_raw")))
+    return _fetched_last(history.withColumn("date", or_empty("date_raw")), "date")
+
+
+def with_real_dates(history: DataFrame) -> DataFrame:
+    """The stored rows whose date is a calendar day, with that day as ``obs_date``."""
+    date_raw = F.col("date_raw")
+    return history.where(is_real_date(date_raw)).withColumn("obs_date", date_raw.try_cast("date"))
 
 
 def dated_rows(history: DataFrame) -> DataFrame:
     """``(series_id, obs_date, value)`` of the current rows with a real date; the value may be null."""
-    dated = current_rows(history).where(is_real_date(F.col("date")))
-    return dated.select("series_id", F.col("date").try_cast("date").alias("obs_date"), "value")
+    return _fetched_last(with_real_dates(history), "obs_date").select("series_id", "obs_date", "value")
 
 
 def points(history: DataFrame) -> DataFrame:
     """``(series_id, obs_date, value)`` of the current rows with a real date and a number."""
-    date, value_raw = F.col("date"), F.col("value_raw")
-    usable = current_rows(history).where(is_real_date(date) & is_decimal_number(value_raw))
-    return usable.select(
-        "series_id", date.try_cast("date").alias("obs_date"), value_raw.try_cast("double").alias("value")
-    )
+    value_raw = F.col("value_raw")
+    numbers = _fetched_last(with_real_dates(history), "obs_date").where(is_decimal_number(value_raw))
+    return numbers.select("series_id", "obs_date", value_raw.try_cast("double").alias("value"))
 
 
 def along_series() -> WindowSpec:
@@ -125,6 +127,7 @@ def count_observations(catalog: DataFrame, current: DataFrame, limit: int = FETC
     return catalog.select("series_id", "title").join(per_series, "series_id", "left").fillna(0, list(counts))
 
 
-def _fetched_last(rows: DataFrame) -> DataFrame:
+def _fetched_last(rows: DataFrame, date: str) -> DataFrame:
     newest = F.max(F.struct("fetched_at", "record_id", "value_raw"))
-    return rows.groupBy("series_id", "date").agg(newest.alias("newest")).select("series_id", "date", "newest.*")
+    per_date = rows.groupBy("series_id", date).agg(newest.alias("newest")).select("series_id", date, "newest.*")
+    return per_date.withColumn("value", decimal_number(F.col("value_raw")))

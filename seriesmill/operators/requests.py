@@ -6,11 +6,7 @@ from pyspark.sql import functions as F
 from seriesmill import status
 from seriesmill.functions.ids import id_rejection, is_valid_id, normalized_id, not_found_detail
 from seriesmill.functions.text import or_empty
-from seriesmill.skew.joins import lookup
-
-MAX_BROADCAST_ID_BYTES = 32 << 20
-
-_BYTES_PER_BROADCAST_ROW = 48
+from seriesmill.skew.joins import keep_matching, lookup
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
@@ -45,16 +41,8 @@ def requested_series(requests: DataFrame) -> DataFrame:
 
 
 def select_series(history: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The stored observations whose ``series_id`` occurs in ``wanted``, a list of any size.
-
-    The list is measured first. A short one is broadcast and filters the scan without any shuffle; a long one
-    is joined with the hot series salted.
-    """
-    ids = wanted.select("series_id")
-    size = ids.agg(F.sum(F.octet_length("series_id") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
-    if size <= MAX_BROADCAST_ID_BYTES:
-        return history.join(F.broadcast(ids), "series_id", "left_semi")
-    return lookup(history, ids, "series_id", ["record_id"], "left_semi")
+    """The stored observations whose ``series_id`` occurs in ``wanted``, a list of any size."""
+    return keep_matching(history, wanted.select("series_id"), identity=["record_id"])
 
 
 def find_unknown_series(requests: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from seriesmill.models.base import TextModel
 from seriesmill.operators.documents import first_entries
 from seriesmill.session import shuffle_partitions
 from seriesmill.skew.dividing import in_instalments
-from seriesmill.skew.joins import lookup
+from seriesmill.skew.joins import lookup, narrowed
 from seriesmill.storage.scratch import checkpointed_with
 from seriesmill.storage.tables import KeyedTable
 
@@ -62,14 +62,18 @@ def generate_summaries(prompts: DataFrame, key: str, model: TextModel, folder: s
     calls that failed. A row whose prompt is null costs no call and keeps the status and detail it came with.
     """
     answers = KeyedTable(prompts.sparkSession, folder, f"model_name string, {_ANSWER}", ["model_name", "prompt_hash"])
-    by_model = F.col("model_name") == model.name
     hashed, size = checkpointed_with(prompts.withColumn("prompt_hash", F.sha2("prompt", 256)), rows=F.count("*"))
+    has_earlier_answers = not answers.is_new()
+
+    def stored_answers() -> DataFrame:
+        stored = answers.read().where(F.col("model_name") == model.name)
+        return narrowed(stored, hashed.select("prompt_hash")) if has_earlier_answers else stored
 
     unanswered = (
         hashed.where(F.col("prompt").isNotNull())
         .select("prompt_hash", "prompt")
         .dropDuplicates(["prompt_hash"])
-        .join(answers.read().where(by_model & call_succeeded()), "prompt_hash", "left_anti")
+        .join(stored_answers().where(call_succeeded()), "prompt_hash", "left_anti")
     )
     # Left to itself, Spark would size the tasks by bytes and put thousands of slow calls into one.
     tasks = model.tasks or shuffle_partitions(prompts.sparkSession)
@@ -78,7 +82,7 @@ def generate_summaries(prompts: DataFrame, key: str, model: TextModel, folder: s
         answers.commit(replies.withColumns({"model_name": F.lit(model.name), "error_text": redacted("error_text")}))
 
     outcome = ("status", "summary", "detail")
-    judged = classify_model_failures(answers.read().where(by_model))
+    judged = classify_model_failures(stored_answers())
     table = judged.select("prompt_hash", F.struct(*outcome).alias("answer"))
     answered = lookup(hashed, table, "prompt_hash", [key], row_count=size["rows"])
     earlier = {name: F.col(name) if name in prompts.columns else F.lit(None) for name in outcome}

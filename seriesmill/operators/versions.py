@@ -6,17 +6,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.dates import is_real_date, utc_moment
+from seriesmill.functions.dates import utc_moment
 from seriesmill.functions.numbers import decimal_number
+from seriesmill.operators.observations import with_real_dates
 from seriesmill.operators.payloads import judge_payloads, metadata_rows
 from seriesmill.operators.requests import valid_requests
-from seriesmill.schemas import CATALOG_FIELDS
+from seriesmill.schemas import CATALOG_FIELDS, METADATA
 from seriesmill.skew.ordering import OrderedGroups, following, previous, running_count, running_max
+from seriesmill.storage.scratch import checkpointed
 
 
 def revision_history(history: DataFrame) -> DataFrame:
     """One row per published value of each dated observation, with the time span in which it stood."""
-    readings = _with_real_dates(history).select(
+    readings = with_real_dates(history).select(
         "series_id",
         "obs_date",
         "fetched_at",
@@ -36,10 +38,10 @@ def revision_history(history: DataFrame) -> DataFrame:
 
 def metadata_history(payloads: DataFrame) -> DataFrame:
     """One row per version of each series' metadata, from its sound payloads, with the span in which it stood."""
-    readings = metadata_rows(judge_payloads(payloads)).select(
+    readings = metadata_rows(judge_payloads(payloads.where(F.col("kind") == METADATA))).select(
         "series_id", "fetched_at", "payload_id", F.struct(*CATALOG_FIELDS).alias("state")
     )
-    versions = _versions(readings, ["series_id"], "payload_id")
+    versions = _versions(checkpointed(readings), ["series_id"], "payload_id")
     return versions.select("series_id", "version_no", "state.*", "valid_from", "valid_to")
 
 
@@ -57,13 +59,13 @@ def request_time_values(requests: DataFrame, history: DataFrame) -> DataFrame:
     """
     observation = F.struct("obs_date", "fetched_at", "record_id", "value_raw")
     fetches = (
-        _with_real_dates(history)
+        with_real_dates(history)
         .groupBy("series_id", F.col("fetched_at").alias("moment"))
         .agg(F.max(observation).alias("observation"))
     )
     asked = valid_requests(requests).select("series_id", F.col("requested_at").alias("moment"), "request_id")
     # A fetch has a null request_id, which puts it before the requests of the same instant.
-    timeline = fetches.unionByName(asked, allowMissingColumns=True)
+    timeline = checkpointed(fetches.unionByName(asked, allowMissingColumns=True))
     groups = OrderedGroups.of(timeline, ["series_id"], ["moment", "request_id"])
     return (
         groups.scan(held=running_max(F.col("observation")))
@@ -80,18 +82,11 @@ def request_time_values(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _with_real_dates(history: DataFrame) -> DataFrame:
-    date_raw = F.col("date_raw")
-    return history.where(is_real_date(date_raw)).withColumn("obs_date", date_raw.try_cast("date"))
-
-
 def _versions(readings: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
     """Keep the readings at which a key's ``state`` changed; of those at one instant only the last counts."""
-    per_instant = readings.groupBy(*keys, F.col("fetched_at").alias("valid_from")).agg(
-        F.max_by("state", tie_break).alias("state")
-    )
+    last_state = F.max_by("state", tie_break).alias("state")
     return (
-        OrderedGroups.of(per_instant, keys, ["valid_from"])
+        OrderedGroups.of(readings.withColumnRenamed("fetched_at", "valid_from"), keys, ["valid_from"], last_state)
         .scan(state_before=previous(F.col("state")))
         .where(~F.col("state").eqNullSafe(F.col("state_before")))
         .scan(version_no=running_count(), valid_to=following(F.col("valid_from")))

@@ -15,6 +15,7 @@ from seriesmill.operators.merging import CATALOG_LAYOUT, HISTORY_LAYOUT, Layout
 from seriesmill.operators.observations import current_rows
 from seriesmill.operators.payloads import sort_out_payloads
 from seriesmill.schemas import METADATA, OBSERVATIONS, PAYLOAD
+from seriesmill.skew.joins import narrowed
 from seriesmill.storage.scratch import checkpointed
 from seriesmill.storage.tables import AppendTable, KeyedTable
 
@@ -70,7 +71,8 @@ def _refresh(
     quarantine.commit(judged.where(~status.is_ok()).join(quarantine.read(), "payload_id", "left_anti"))
 
     stored = table.read()
-    changes = table.commit(merging.effective_updates(stored, updates_from(judged), layout))
+    concerned = narrowed(stored, judged.select("series_id"))
+    changes = table.commit(merging.effective_updates(concerned, updates_from(judged), layout))
     return _as_kept(stored.join(changes, list(layout.keys), "left_anti")).unionByName(changes)
 
 

@@ -25,19 +25,20 @@ def hot_key_share(spark: SparkSession) -> float:
     return float(spark.conf.get(HOT_KEY_SHARE, None) or 0.5 / shuffle_partitions(spark))
 
 
-def pieces_per_key(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Column | None:
+def pieces_per_key(rows: DataFrame, keys: Sequence[str], identity: Sequence[str] | None) -> Column | None:
     """An expression over ``keys`` for the number of pieces to cut a key into, or None if no key is hot.
 
-    Keys are counted now, on a sample drawn by hashing ``identity``, the columns that tell a key's rows apart.
-    The sample decides only how work is divided, never what a result holds. At most ``1 / share`` keys can be
-    hot, and only their hashes are collected.
+    Keys are counted now, on a sample that decides only how work is divided, never what a result holds. Given
+    ``identity``, the columns that tell a key's rows apart, the sample is drawn by their hash, which Spark can
+    do before any aggregation that makes the rows. At most ``1 / share`` keys can be hot, and only their
+    hashes are collected.
     """
     fewest_rows, share = hot_key_rows(rows.sparkSession), hot_key_share(rows.sparkSession)
     stride = max(1, fewest_rows // _SAMPLED_ROWS_PER_HOT_KEY)
+    sample = rows.where(F.pmod(F.xxhash64(*identity), stride) == 0) if identity else rows.sample(1 / stride, seed=0)
     key_hash = F.xxhash64(*keys)
     sizes = dict(
-        rows.where(F.pmod(F.xxhash64(*identity), F.lit(stride)) == 0)
-        .rollup(key_hash.alias("key_hash"))
+        sample.rollup(key_hash.alias("key_hash"))
         .agg((F.count("*") * stride).alias("size"))
         .where(F.col("size") >= fewest_rows)
         .orderBy(F.desc("size"))

@@ -1,4 +1,4 @@
-"""Many-to-one joins that salt their hot keys."""
+"""Joins that salt their hot keys, and that spare a large table the shuffle when the other side is measured small."""
 
 from collections.abc import Sequence
 
@@ -7,27 +7,62 @@ from pyspark.sql import functions as F
 
 from seriesmill.skew.hot_keys import hot_key_rows, pieces_per_key
 
+MAX_BROADCAST_BYTES = 32 << 20
+
+_BYTES_PER_BROADCAST_ROW = 48
 _SALT = "_salt"
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     identity: Sequence[str],
     how: str = "left",
     row_count: int | None = None,
 ) -> DataFrame:
-    """``rows.join(table, key, how)`` for a ``table`` with few rows per key; ``how`` is inner or a left join.
+    """``rows.join(table, on, how)`` for a ``table`` with few rows per key; ``how`` is inner or a left join.
 
     The rows of a hot key, null included, are scattered by the hash of their ``identity`` columns, and only
     that key's rows of ``table`` are copied to meet them. A caller that knows ``row_count`` spares small
     inputs the search for hot keys.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     too_few = row_count is not None and row_count < hot_key_rows(rows.sparkSession)
-    pieces = None if too_few else pieces_per_key(rows, [key], identity)
+    pieces = None if too_few else pieces_per_key(rows, keys, identity)
     if pieces is None:
-        return rows.join(table, key, how)
+        return rows.join(table, keys, how)
     scattered = rows.withColumn(_SALT, F.pmod(F.hash(*identity), pieces))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return scattered.join(copied, [key, _SALT], how).drop(_SALT)
+    return scattered.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def keep_matching(rows: DataFrame, wanted: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
+    """The rows that agree with some row of ``wanted``, a list of any size, in all of its columns.
+
+    A short list filters the scan without any shuffle. A long one is joined, salted by ``identity`` if given.
+    """
+    if (filtered := _filter_by_short_list(rows, wanted)) is not None:
+        return filtered
+    if identity:
+        return lookup(rows, wanted.distinct(), wanted.columns, identity, "left_semi")
+    return rows.join(wanted.distinct(), wanted.columns, "left_semi")
+
+
+def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A table about to be joined to ``wanted``: cut down to its keys if that takes no shuffle, else whole."""
+    filtered = _filter_by_short_list(table, wanted)
+    return table if filtered is None else filtered
+
+
+def _filter_by_short_list(rows: DataFrame, wanted: DataFrame) -> DataFrame | None:
+    """Measure the list now and broadcast it if it fits. Its range of keys also lets Parquet skip whole files."""
+    keys = wanted.columns
+    text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
+    ranges = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)
+    size, *bounds = wanted.agg(F.sum(F.octet_length(text) + _BYTES_PER_BROADCAST_ROW), *ranges).first()
+    if (size or 0) > MAX_BROADCAST_BYTES:
+        return None
+    for key, ends in zip(keys, bounds):
+        rows = rows.where(F.col(key).between(*(F.lit(end).cast(wanted.schema[key].dataType) for end in ends)))
+    return rows.join(F.broadcast(wanted), keys, "left_semi")

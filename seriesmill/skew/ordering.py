@@ -18,7 +18,7 @@ from seriesmill.skew.hot_keys import pieces_per_key
 from seriesmill.storage.scratch import checkpointed
 
 _BLOCK = "_block"
-_UNSPLIT = -1
+_CARRY = "_carry"
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,51 +83,68 @@ def following(value: Column) -> Scan:
 
 @dataclass(frozen=True, eq=False)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered by ``order``. The keys are never null and the order has no ties."""
+    """Rows grouped by ``keys``, which are never null, and ordered by ``order``."""
 
-    blocks: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_split: bool
+    cold: DataFrame
+    blocks: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Group the rows, cutting hot keys into blocks of about equal size."""
-        unsplit = rows.withColumn(_BLOCK, F.lit(_UNSPLIT))
-        pieces = pieces_per_key(rows, keys, identity=[*keys, *order])
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], merge_ties: Column | None = None
+    ) -> OrderedGroups:
+        """Group the rows, cutting hot keys into blocks of about equal size.
+
+        If rows can tie in ``order``, ``merge_ties`` must be the aggregate that makes one row of them. Hot keys
+        are merged before they are cut, and the others in the one shuffle that their window needs anyway.
+        """
+
+        def merged(part: DataFrame) -> DataFrame:
+            return part if merge_ties is None else part.groupBy(*keys, *order).agg(merge_ties)
+
+        pieces = pieces_per_key(rows, keys, identity=[*keys, *order] if merge_ties is None else None)
         if pieces is None:
-            return cls(unsplit, keys, order, is_split=False)
-        ranges = rows.where(pieces > 1).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+            return cls(keys, order, merged(rows.repartition(*keys)), None)
+        ranges = merged(rows.where(pieces > 1)).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
         # Range boundaries come from a random sample, so the blocks are fixed before anything reads them twice.
-        split = checkpointed(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(unsplit.where(pieces == 1).unionByName(split), keys, order, is_split=True)
+        blocks = checkpointed(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        return cls(keys, order, merged(rows.where(pieces == 1).repartition(*keys)), blocks)
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan."""
-        in_block = Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
-        blocks = self.blocks.withColumns({name: scan.within(in_block) for name, scan in scans.items()})
-        if self.is_split:
-            combined = {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
-            carries = F.broadcast(self._carries(scans))
-            blocks = blocks.join(carries, [*self.keys, _BLOCK], "left").withColumns(combined).drop("_carry")
-        return replace(self, blocks=blocks)
+
+        def within(*groups: str) -> dict[str, Column]:
+            window = Window.partitionBy(*groups).orderBy(*self.order)
+            return {name: scan.within(window) for name, scan in scans.items()}
+
+        cold = self.cold.withColumns(within(*self.keys))
+        if self.blocks is None:
+            return replace(self, cold=cold)
+        blocks = (
+            self.blocks.withColumns(within(*self.keys, _BLOCK))
+            .join(F.broadcast(self._carries(scans)), [*self.keys, _BLOCK], "left")
+            .withColumns({name: scan.combine(F.col(name), F.col(_CARRY)[name]) for name, scan in scans.items()})
+        )
+        return replace(self, cold=cold, blocks=blocks.drop(_CARRY))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later scans see only those."""
-        return replace(self, blocks=self.blocks.where(condition))
+        blocks = None if self.blocks is None else self.blocks.where(condition)
+        return replace(self, cold=self.cold.where(condition), blocks=blocks)
 
     def rows(self) -> DataFrame:
-        return self.blocks.drop(_BLOCK)
+        """All rows with the columns scanned so far."""
+        return self.cold if self.blocks is None else self.cold.unionByName(self.blocks.drop(_BLOCK))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """One row per block of a hot key: fewer than twice the number of shuffle partitions."""
+        """One row per block, so no more rows than there are hot keys and shuffle partitions together."""
         of_key = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         carry = F.struct(*(scan.across(name, of_key).alias(name) for name, scan in scans.items()))
         return (
-            self.blocks.where(F.col(_BLOCK) != _UNSPLIT)
-            .groupBy(*self.keys, _BLOCK)
+            self.blocks.groupBy(*self.keys, _BLOCK)
             .agg(*(scan.per_block(F.struct(*self.order)).alias(name) for name, scan in scans.items()))
-            .select(*self.keys, _BLOCK, carry.alias("_carry"))
+            .select(*self.keys, _BLOCK, carry.alias(_CARRY))
         )
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seriesmill.skew.joins import keep_matching
+
 _COMMIT = "_commit"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _COMMITS_BEFORE_COMPACTING = 16
@@ -36,12 +38,16 @@ class AppendTable:
         """Whether nothing has been committed yet."""
         return not self._commits()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the commit numbered ``before``."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the commit numbered ``before``.
+
+        With ``matching``, only the rows that agree with one of its rows in all of its columns.
+        """
         commits = self._commits(before)
         if not commits:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self._combine(commits).select(*self.schema.names)
+        rows = self._combine(commits)
+        return (rows if matching is None else keep_matching(rows, matching)).select(*self.schema.names)
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Write rows under ``number``, by default the next one, and return them as written."""

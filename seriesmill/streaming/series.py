@@ -10,6 +10,7 @@ from seriesmill.operators.payloads import judge_payloads, ready_for_quarantine,
 from seriesmill.operators.requests import request_outcomes, validate_requests
 from seriesmill.plans.refresh import quarantine_table
 from seriesmill.schemas import DOCUMENT, METADATA, OBSERVATION_LIST, OBSERVATIONS, SERIES_INFO
+from seriesmill.skew.joins import narrowed
 from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.scratch import checkpointed
 from seriesmill.storage.tables import AppendTable, KeyedTable
@@ -50,7 +51,8 @@ def answer_requests(
     results = checkpointed(known.fillna(0, ["observation_count"])).withColumns(verdict)
 
     def answer(batch: DataFrame, number: int) -> None:
-        table.commit(request_outcomes(checkpointed(validate_requests(batch)), results), number)
+        validated = checkpointed(validate_requests(batch))
+        table.commit(request_outcomes(validated, narrowed(results, validated.select("series_id"))), number)
 
     arrivals = first_deliveries(requests.select("request_id", "series_id"), ["request_id"], options)
     return RunningJob(start(arrivals, answer, options), table.read)
@@ -86,7 +88,7 @@ def ingest_payloads(payloads: DataFrame, options: StreamOptions, limit: int = FE
         )
         offered = judged.select("series_id", *offers, (~status.is_ok()).cast("bigint").alias("rejected"))
         merged = (
-            offered.unionByName(_touched(holdings, judged, number))
+            offered.unionByName(holdings.read(before=number, matching=judged.select("series_id")))
             .groupBy("series_id")
             .agg(*(F.max(kind).alias(kind) for kind in contents), F.sum("rejected").alias("rejected"))
         )
@@ -117,12 +119,8 @@ def track_latest_observations(history: DataFrame, options: StreamOptions, limit:
     table = KeyedTable(history.sparkSession, f"{options.folder}/latest", _LATEST, ["series_id"])
 
     def merge(batch: DataFrame, number: int) -> None:
-        held = _touched(table, batch, number).withColumnRenamed("date", "date_raw").select(*batch.columns)
-        table.commit(top_observations(current_rows(batch.union(held)), limit), number)
+        held = table.read(before=number, matching=batch.select("series_id").distinct())
+        candidates = batch.union(held.withColumnRenamed("date", "date_raw").select(*batch.columns))
+        table.commit(top_observations(current_rows(candidates), limit), number)
 
     return RunningJob(start(history, merge, options), lambda: table.read().drop("value_raw"))
-
-
-def _touched(table: KeyedTable, batch: DataFrame, number: int) -> DataFrame:
-    """The rows that the table held, before this batch, for the series that occur in it."""
-    return table.read(before=number).join(batch.select("series_id").distinct(), "series_id", "left_semi")

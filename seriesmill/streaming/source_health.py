@@ -44,7 +44,7 @@ def track_source_rate(
             .groupBy(*keys)
             .agg(*(count.alias(name) for name, count in counts.items()))
         )
-        earlier = table.read(before=number).join(arrived, keys, "left_semi").select(*arrived.columns)
+        earlier = table.read(before=number, matching=arrived.select(*keys)).select(*arrived.columns)
         totals = arrived.union(earlier).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
         table.commit(totals.withColumn("over_limit", F.col("call_count") > calls_per_minute), number)
 
@@ -70,8 +70,11 @@ def track_source_outages(payloads: DataFrame, options: StreamOptions, gap: timed
         arrived = failures.commit(_per_slot_and_series(batch, gap), number)
         earliest = arrived.groupBy("account_id").agg(F.min("first_at").alias("since"))
         reopened = standing(number).join(earliest, "account_id").where(F.col("last_at") + gap >= F.col("since"))
-        starts = earliest.union(reopened.select(*keys)).groupBy("account_id").agg(F.min("since").alias("since"))
-        logged = lookup(failures.read(), starts, "account_id", ["slot", "series_id"], "inner")
+        starts = checkpointed(
+            earliest.union(reopened.select(*keys)).groupBy("account_id").agg(F.min("since").alias("since"))
+        )
+        recent = failures.read().where(F.col("first_at") >= starts.agg(F.min("since")).scalar())
+        logged = lookup(recent, starts, "account_id", ["slot", "series_id"], "inner")
         rebuilt = _incidents(logged.where(F.col("first_at") >= F.col("since")), gap)
         incidents.commit(rebuilt.join(reopened.select(*keys), keys, "full"), number)
 
@@ -98,18 +101,18 @@ def _incidents(failures: DataFrame, gap: timedelta) -> DataFrame:
 
     An account has at most one row per slot there, however many of its calls fail.
     """
-    placed, size = checkpointed_with(failures.withColumn("place", F.struct("account_id", "slot")), rows=F.count("*"))
+    failures, size = checkpointed_with(failures, rows=F.count("*"))
+    place = ("account_id", "slot")
     span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    in_order = Window.partitionBy("place.account_id").orderBy("place.slot")
-    opens = F.col("first_at") > F.lag("last_at").over(in_order) + gap
+    in_order = Window.partitionBy("account_id").orderBy("slot")
     numbered = (
-        placed.groupBy("place")
+        failures.groupBy(*place)
         .agg(*span)
-        .withColumn("opens", opens)
-        .select("place", F.count_if("opens").over(in_order).alias("incident_no"))
+        .withColumn("opens", F.col("first_at") > F.lag("last_at").over(in_order) + gap)
+        .select(*place, F.count_if("opens").over(in_order).alias("incident_no"))
     )
     return (
-        lookup(placed, numbered, "place", ["series_id"], "inner", size["rows"])
+        lookup(failures, numbered, place, ["series_id"], "inner", size["rows"])
         .groupBy("account_id", "incident_no")
         .agg(
             *span,

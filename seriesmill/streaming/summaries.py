@@ -59,12 +59,12 @@ def track_summary_waits(
         batch = checkpointed(batch)
         new_calls = batch.where(is_call).select(*early_calls.schema.names)
         new_requests = batch.where(~is_call).select("summary_id", "received_at", F.lit(0).alias("call_count"))
-        called = waits.read(before=number).join(new_calls.select("summary_id").distinct(), "summary_id", "left_semi")
+        called = waits.read(before=number, matching=new_calls.select("summary_id"))
         tallies = new_requests.unionByName(called, allowMissingColumns=True)
         arrival = ("summary_id", "received_at")
 
         matched = lookup(new_calls, tallies.select(*arrival), "summary_id", ["call_id"])
-        parked = early_calls.read(before=number)
+        parked = early_calls.read(before=number, matching=new_requests.select("summary_id"))
         released = lookup(parked, new_requests.select(*arrival), "summary_id", ["call_id"], "inner")
         timely = (
             matched.unionByName(released)

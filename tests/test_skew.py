@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmill.operators import requests
+from seriesmill.skew import joins
 from seriesmill.skew.dividing import in_instalments
 from seriesmill.skew.hot_keys import pieces_per_key
 from seriesmill.skew.joins import lookup
@@ -75,7 +76,7 @@ def test_scans_across_blocks_equal_a_loop(spark, hot_keys):
         items = [row[2] for row in group]
         columns = zip(group, accumulate(items, max), [None, *items], [*items[1:], None])
         expected += [(*row, position, len(group), *rest) for position, (row, *rest) in enumerate(columns, start=1)]
-    assert groups.is_split
+    assert groups.blocks is not None
     assert_same_rows(scanned.rows(), expected)
 
 
@@ -83,7 +84,7 @@ def test_a_request_list_too_long_to_broadcast_selects_the_same_rows(spark, awkwa
     tables = Tables(spark, awkward_dir)
     wanted = requests.requested_series(tables.requests())
     broadcast = requests.select_series(tables.history(), wanted)
-    monkeypatch.setattr(requests, "MAX_BROADCAST_ID_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     joined = requests.select_series(tables.history(), wanted)
 
     assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(joined)
