@@ -37,13 +37,11 @@ def headline_correlations(history: DataFrame, max_lag_months: int = 3, fewest_pa
         .withColumn("lag_months", F.explode(F.sequence(F.lit(0), F.lit(max_lag_months))))
         .select((F.col("month") + F.col("lag_months")).alias("month"), "lag_months", F.col("change").alias("lead"))
     )
-    # Spark's corr raises on a constant side instead of giving null.
-    correlation = F.try_divide(F.covar_pop("change", "lead"), F.stddev_pop("change") * F.stddev_pop("lead"))
     return (
         monthly_changes(observations.points(history.where(~is_headline)))
         .join(F.broadcast(leads), "month")
         .groupBy("series_id", "lag_months", headline_id.alias("headline_id"))
-        .agg(F.count("*").alias("pair_count"), correlation.alias("correlation"))
+        .agg(F.count("*").alias("pair_count"), _correlation("change", "lead").alias("correlation"))
         .where(F.col("pair_count") >= fewest_pairs)
     )
 
@@ -79,6 +77,12 @@ def similar_series_pairs(points: DataFrame, last_month: date, months: int = 24,
     )
 
 
+def _correlation(one: str, other: str) -> Column:
+    """Pearson's correlation, null if either side is constant. Spark's ``corr`` raises an error then."""
+    both_vary = (F.min(one) < F.max(one)) & (F.min(other) < F.max(other))
+    return F.when(both_vary, F.try_divide(F.covar_pop(one, other), F.stddev_pop(one) * F.stddev_pop(other)))
+
+
 def _change_vectors(points: DataFrame, last_month: date, months: int) -> DataFrame:
     """The standardised changes of the series that have a level in every month and don't move in equal steps."""
     span = F.trunc(F.add_months(F.lit(last_month), -months), "month"), F.last_day(F.lit(last_month))

@@ -16,8 +16,10 @@ from seriesmill.models.hosted import hosted_model
 from seriesmill.plans import fetch, landing, publish, refresh, reports, summarize
 from seriesmill.queries.listing import all_queries
 from seriesmill.session import build_session
+from seriesmill.sources.json_files import read_payload_files, read_request_files
 from seriesmill.sources.remote import HttpTransport, RemoteSource
-from seriesmill.sources.tables import Tables, read_request_files
+from seriesmill.sources.replies import RecordedSource
+from seriesmill.sources.tables import Tables
 from seriesmill.storage.files import FILE_FORMATS, PARQUET, write_records
 from seriesmill.streaming import series, source_health, summaries
 from seriesmill.streaming.runner import StreamOptions
@@ -25,7 +27,7 @@ from seriesmill.streaming.runner import StreamOptions
 SOURCE_KEY = "SERIESMILL_SOURCE_KEY"
 MODEL_KEY = "SERIESMILL_MODEL_KEY"
 
-RECORDED, STORED = "recorded", "stored"
+RECORDED, STORED, SAVED = "recorded", "stored", "saved:"
 STREAMS = ("requests", "payloads", "observations", "summaries", "waits", "rate", "outages")
 
 
@@ -133,8 +135,10 @@ def _source(args: Namespace, tables: Tables) -> fetch.Source:
         return tables.stored_source()
     if args.source == RECORDED:
         return tables.recorded_source()
+    if args.source.startswith(SAVED):
+        return RecordedSource(read_payload_files(tables.spark, args.source.removeprefix(SAVED)))
     if not args.source.startswith(("https://", "http://")):
-        raise ValueError(f"--source must be {RECORDED}, {STORED} or a web address")
+        raise ValueError(f"--source must be {RECORDED}, {STORED}, {SAVED}FOLDER or a web address")
     named = (re.fullmatch(rf"{SOURCE_KEY}_(\d+)", variable) for variable in os.environ)
     account_keys = {int(match[1]): os.environ[match[0]] for match in named if match}
     transport = HttpTransport(args.source, os.environ.get(SOURCE_KEY), account_keys)
@@ -159,7 +163,7 @@ def _parser() -> ArgumentParser:
     source.add_argument(
         "--source",
         default=RECORDED,
-        help=f"{RECORDED}, {STORED}, or a live source's base address, with the key in {SOURCE_KEY}[_ACCOUNT]",
+        help=f"{RECORDED}, {STORED}, {SAVED}FOLDER, or a live source's address with the key in {SOURCE_KEY}[_ACCOUNT]",
     )
     source.add_argument("--calls-per-minute", type=int, default=CALLS_PER_MINUTE, help="a live account's allowance")
     selection.add_argument("--limit", type=int, default=FETCH_LIMIT, help="observations per series")

@@ -45,7 +45,7 @@ def resolve_series_aliases(catalog: DataFrame) -> DataFrame:
         jumped = lookup(walks.where(is_open), onward, "final_id", ["series_id"], "inner", open_before).select(
             "series_id", "next.status", "next.final_id", (F.col("hops") + F.col("next.hops")).alias("hops")
         )
-        walks = walks.where(~is_open).unionByName(jumped).hint("rebalance")
+        walks = walks.where(~is_open).unionByName(jumped).repartition("series_id")
 
     ended = walks.select(
         "series_id",

@@ -52,6 +52,12 @@ def read_json_documents(requests: DataFrame) -> DataFrame:
     )
 
 
+def rows_as_requests(rows: DataFrame, key: str) -> DataFrame:
+    """Post each row of any table as a document of its own, under the whole number in ``key``."""
+    body = F.to_json(F.struct(F.struct("*").alias("data")), {"ignoreNullFields": "false"})
+    return rows.select(F.col(key).cast("bigint").alias("summary_id"), body.alias("body"))
+
+
 def unwrap_responses(responses: DataFrame) -> DataFrame:
     """Reduce each stored response to what a client would show: ``ok``, the ``form`` it had, and ``content``."""
     body, succeeded = parsed_body(), status.http_succeeded()

@@ -40,8 +40,10 @@ def requested_series(requests: DataFrame) -> DataFrame:
     return _accepted(requests).groupBy("series_id").agg(first_account.alias("account_id"))
 
 
-def select_series(history: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The stored observations whose ``series_id`` occurs in ``wanted``, a list of any size."""
+def select_series(history: DataFrame, wanted: DataFrame | list[str]) -> DataFrame:
+    """The stored observations of a few named series, or of those in a table of ``series_id`` of any size."""
+    if isinstance(wanted, list):
+        return history.where(F.col("series_id").isin(wanted))
     return keep_matching(history, wanted.select("series_id"), identity=["record_id"])
 
 

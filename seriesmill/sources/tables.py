@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seriesmill import schemas
 from seriesmill.skew.dividing import spread_out
@@ -26,21 +25,6 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
     return reader.parquet(f"{parent}{slash}{{{last}}}")
 
 
-def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of ``.json`` files, one request body each, in the shape of ``summary_requests``.
-
-    A file named by a number, such as ``17.json``, takes that as its ID; any other takes a hash of its name.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    name = F.substring_index("path", "/", -1)
-    number = F.regexp_substr(name, F.lit(r"\A(?:0|[1-9]\d*)(?=\.json\z)")).try_cast("bigint")
-    return files.select(
-        F.coalesce(number, F.xxhash64(name)).alias("summary_id"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("received_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each input table as ``NAME.parquet``, itself a file or a folder."""

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote_plus
 from urllib.request import HTTPHandler, HTTPSHandler, OpenerDirector, ProxyHandler, Request, UnknownHandler
 
@@ -11,21 +12,18 @@ Exchange = Callable[[Request, float], tuple[int, str]]
 
 
 def exchange(request: Request, timeout: float) -> tuple[int, str]:
-    """Send a request and return the status and body of its reply, whatever the status.
+    """Send a request and return the status and body of its reply, whatever the status, within ``timeout`` seconds.
 
-    Redirects are not followed, since they would hand the credential to another address.
+    A socket's timeout applies to each read, not to their sum, so the exchange runs in a thread that is left
+    behind when the time is up.
     """
-    opener = OpenerDirector()
-    for handler in (ProxyHandler(), HTTPHandler(), HTTPSHandler(), UnknownHandler()):
-        opener.add_handler(handler)
-    deadline = time.monotonic() + timeout
-    with opener.open(request, timeout=timeout) as reply:
-        body = bytearray()
-        while chunk := reply.read1():
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"no complete reply within {timeout:g} s")
-            body += chunk
-        return reply.status, body.decode("utf-8", errors="replace")
+    worker = ThreadPoolExecutor(1)
+    try:
+        return worker.submit(_send, request, timeout).result(timeout)
+    except TimeoutError:
+        raise TimeoutError(f"no reply within {timeout:g} s") from None
+    finally:
+        worker.shutdown(wait=False)
 
 
 def exchange_in_confidence(send: Exchange, request: Request, timeout: float, key: str) -> tuple[int, str]:
@@ -39,3 +37,18 @@ def exchange_in_confidence(send: Exchange, request: Request, timeout: float, key
     except Exception as error:
         raise ConnectionError(masked(str(error) or type(error).__name__)) from None
     return http_status, masked(body)
+
+
+def _send(request: Request, timeout: float) -> tuple[int, str]:
+    """Redirects are not followed, since they would hand the credential to another address."""
+    opener = OpenerDirector()
+    for handler in (ProxyHandler(), HTTPHandler(), HTTPSHandler(), UnknownHandler()):
+        opener.add_handler(handler)
+    deadline = time.monotonic() + timeout
+    with opener.open(request, timeout=timeout) as reply:
+        body = bytearray()
+        while chunk := reply.read1():
+            if time.monotonic() > deadline:
+                raise TimeoutError
+            body += chunk
+        return reply.status, body.decode("utf-8", errors="replace")

@@ -15,6 +15,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Hundreds of tiny jobs spend their time compiling, not running.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone with daylight saving shows up any arithmetic that depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }

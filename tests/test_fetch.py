@@ -13,6 +13,7 @@ from seriesmill.operators.observations import current_rows, top_observations
 from seriesmill.operators.requests import requested_series
 from seriesmill.plans.fetch import fetch_series, scan_series_metadata
 from seriesmill.plans.landing import landed_replies, resume_fetch
+from seriesmill.sources.json_files import read_payload_files
 from seriesmill.sources.remote import HttpTransport, RemoteSource
 from seriesmill.sources.replies import RecordedSource
 from seriesmill.sources.stored import StoredSource
@@ -127,6 +128,17 @@ def test_documents_are_ordered_limited_and_keep_null_fields(spark, out, sort_ord
     }
 
 
+def test_replies_saved_as_files_can_be_fetched_from(spark, tmp_path, out):
+    for kind, body in {"metadata": {"seriess": [INFO]}, "observations": {"observations": RECORDS}}.items():
+        (tmp_path / kind).mkdir()
+        (tmp_path / kind / "OUTPUT.json").write_text(json.dumps(body, indent=2))
+    source = RecordedSource(read_payload_files(spark, str(tmp_path)))
+    fetched = fetch_series(requests_for(spark, "output", "unsaved"), source, out)
+
+    assert tuples(fetched.documents.select("series_info.title", "observation_count")) == [("Total Output", 4)]
+    assert tuples(fetched.failures.select("series_id", "status")) == [("UNSAVED", "source_error")]
+
+
 def test_a_stored_fetch_reports_unknown_and_invalid_requests(spark, out):
     catalog = frame(spark, "series_catalog", [(name, "ALIAS", "", None, None, None, at(0)) for name in ("A", "BARE")])
     history = frame(spark, "raw_observations", [(day, "A", f"2024-01-0{day}", str(day), at(0)) for day in (1, 2, 3)])

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from seriesmill.operators.requests import select_series
 from seriesmill.queries.listing import all_queries
+from seriesmill.sources.tables import Tables
+from seriesmill.storage.tables import KeyedTable
 from tests.support import plan_of
 
 
@@ -59,3 +62,16 @@ def test_scans_read_only_what_is_used(plan, setting):
     assert "observations:array" not in plan("series_cards")
     assert "value_raw" not in plan("series_gaps")
     assert "EqualTo(kind,observations)" in plan("decode_observations")
+
+
+def test_named_series_are_pushed_into_the_scan(spark, sample_dir):
+    assert "In(series_id, [A,B])" in plan_of(select_series(Tables(spark, sample_dir).history(), ["A", "B"]))
+
+
+def test_reading_a_few_keys_filters_every_commit_at_its_scan(spark, out, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    table = KeyedTable(spark, out, "id bigint", ["id"])
+    for start in (0, 10, 20):
+        table.commit(spark.range(start, start + 15))
+    scans = re.findall("FileScan.*", plan_of(table.read(matching=spark.range(12, 14))))
+    assert scans and all("GreaterThanOrEqual(id,12)" in scan for scan in scans)

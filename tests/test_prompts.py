@@ -6,10 +6,10 @@ import math
 
 import pytest
 
-from seriesmill.operators.posted import read_json_documents
+from seriesmill.operators.posted import read_json_documents, rows_as_requests
 from seriesmill.operators.prompts import GENERIC_TEMPLATE, HEADER_LABELS
 from seriesmill.queries import streams, summarizing
-from seriesmill.sources.tables import read_request_files
+from seriesmill.sources.json_files import read_request_files
 from tests.support import at, by_key, frame, sql_rows
 
 
@@ -136,3 +136,10 @@ def test_requests_can_come_as_a_folder_of_files(spark, tmp_path):
     assert json.loads(read.pop(7).data_json) == {"é": 1}
     assert [read.pop(number).reason for number in (8, 9)] == ["unreadable"] * 2
     assert [row.reason for row in read.values()] == ["missing_data"]
+
+
+def test_rows_of_any_table_can_be_posted(spark):
+    table = frame(spark, "firm int, trade string, takings array<double>", [(4, None, [1.5])])
+    row = read_json_documents(rows_as_requests(table, "firm")).first()
+    assert (row.summary_id, row.kind) == (4, "generic")
+    assert json.loads(row.data_json) == {"firm": 4, "trade": None, "takings": [1.5]}
