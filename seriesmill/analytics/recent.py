@@ -124,19 +124,15 @@ def _narrative() -> Column:
         when = F.coalesce(F.concat(F.lit("on "), non_empty(F.col(fact)["date"])), F.lit("with no date"))
         return F.concat_ws(" ", exact_text(F.col(fact)["value"]), when)
 
-    subject = F.concat_ws(
-        "",
-        F.coalesce(non_empty(F.col("title")), "series_id"),
-        F.concat(F.lit(", measured in "), non_empty(F.col("units")), F.lit(",")),
-    )
+    name = F.concat(F.lit("For "), F.coalesce(non_empty(F.col("title")), "series_id"))
     verdict = (
-        F.when(values + missing == 0, "has no observations, so there is insufficient data for a trend.")
-        .when(direction == INSUFFICIENT_DATA, "has insufficient data for a trend.")
-        .otherwise(F.format_string("has trended %s over its most recent observations.", direction))
+        F.when(values + missing == 0, "there are no observations, and so insufficient data for a trend.")
+        .when(direction == INSUFFICIENT_DATA, "there is insufficient data for a trend.")
+        .otherwise(F.format_string("the recent trend is %s.", direction))
     )
+    opening = F.concat_ws(", ", name, F.concat(F.lit("measured in "), non_empty(F.col("units"))), verdict)
     latest = F.format_string("The latest value is %s.", reading("latest"))
     extremes = F.format_string("The recent high is %s and the recent low is %s.", reading("high"), reading("low"))
     holes = F.format_string("A value is missing for %d of the recent observations.", missing)
-    return F.concat_ws(
-        " ", subject, verdict, F.when(values > 0, latest), F.when(values > 1, extremes), F.when(missing > 0, holes)
-    )
+    details = F.when(values > 0, latest), F.when(values > 1, extremes), F.when(missing > 0, holes)
+    return F.concat_ws(" ", opening, *details)

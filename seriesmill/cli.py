@@ -1,4 +1,4 @@
-"""The command line: ``python -m seriesmill COMMAND``, or the same through ``spark-submit``.
+"""The command line: ``python -m seriesmill COMMAND``.
 
 Keys are read from the environment, never from arguments, which other users of a machine can see.
 """
@@ -13,7 +13,7 @@ from pkgutil import resolve_name
 from seriesmill.limits import CALLS_PER_MINUTE, FETCH_LIMIT, NEWEST_FIRST, SORT_ORDERS
 from seriesmill.models.base import TextModel
 from seriesmill.models.hosted import hosted_model
-from seriesmill.plans import fetch, landing, publish, refresh, reports, summarize
+from seriesmill.plans import fetch, landing, publish, refresh, reports, screening, summarize
 from seriesmill.queries.listing import all_queries
 from seriesmill.session import build_session
 from seriesmill.sources.json_files import read_payload_files, read_request_files
@@ -48,7 +48,7 @@ def _list(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run one query, and write its result or show the first rows."""
-    result = all_queries()[args.name](build_session(args.master), args.data)
+    result = all_queries()[args.name](_tables(args).spark, args.data)
     if args.out:
         write_records(result, args.out, args.format)
     else:
@@ -92,6 +92,15 @@ def _describe(args: Namespace) -> None:
     summarize.summarize_series(_tables(args).documents(), _model(args), args.out)
 
 
+def _screen(args: Namespace) -> None:
+    """Sort requests, payloads and posted documents into accepted and quarantined ones."""
+    tables = _tables(args)
+    screening.screen_requests(tables.requests(), f"{args.out}/requests")
+    screening.screen_envelopes(tables.payloads(), f"{args.out}/envelopes")
+    screening.screen_records(tables.payloads(), f"{args.out}/records")
+    screening.screen_documents(tables.summary_requests(), f"{args.out}/posted")
+
+
 def _refresh(args: Namespace) -> None:
     """Merge the landed payloads into the catalog and history tables of the output folder."""
     tables = _tables(args)
@@ -127,7 +136,7 @@ def _stream(args: Namespace) -> None:
 
 
 def _tables(args: Namespace) -> Tables:
-    return Tables(build_session(args.master), args.data)
+    return Tables(build_session(args.master, dict(args.conf)), args.data)
 
 
 def _source(args: Namespace, tables: Tables) -> fetch.Source:
@@ -158,7 +167,8 @@ def _model(args: Namespace) -> TextModel:
 def _parser() -> ArgumentParser:
     inputs, output, source, selection, model = (ArgumentParser(add_help=False) for _ in range(5))
     inputs.add_argument("--data", required=True, help="folder with the input tables")
-    inputs.add_argument("--master", help="Spark master, unless spark-submit sets one")
+    inputs.add_argument("--master", help="Spark master, if not the one in Spark's own configuration")
+    inputs.add_argument("--conf", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="Spark setting")
     output.add_argument("--out", required=True, help="folder to write to")
     source.add_argument(
         "--source",
@@ -194,6 +204,7 @@ def _parser() -> ArgumentParser:
     summary.add_argument("--json-folder", help="read the requests from JSON files instead of the table")
     summary.add_argument("--resume", action="store_true", help="reuse the answers recorded in model_calls")
     command(_describe, inputs, output, model)
+    command(_screen, inputs, output)
     merge = command(_refresh, inputs, output)
     merge.add_argument("--landed", help="take the payloads from this folder, as written by the land command")
     command(_export, inputs, output)

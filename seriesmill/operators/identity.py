@@ -70,7 +70,8 @@ def duplicate_series_groups(catalog: DataFrame) -> DataFrame:
         .where(F.col("size") > 1)
     )
     alike = lookup(described, shared, "description", ["series_id"], "inner").select("series_id", "least_id")
-    renames = catalog.where(_is_renamed()).select("series_id", "reported_id")
+    names_something = (F.col("reported_id") != "") | catalog.where(F.col("series_id") == "").exists()
+    renames = catalog.where(names_something).select("series_id", "reported_id")
     components = connected_components(renames.union(alike)).withColumnRenamed("node", "series_id")
 
     # A component may be named after a reported ID that is in no catalog row, so it is named anew.

@@ -64,7 +64,11 @@ def points(history: DataFrame) -> DataFrame:
 
 
 def along_series() -> WindowSpec:
-    """A series' points, or other rows that are one to a real date, from oldest to newest."""
+    """A series' points, or other rows that are one to a real date, from oldest to newest.
+
+    The calendar bounds such a group. A series with a third of the stored rows has that many repeats and
+    revisions, which are gone by now, but still only 36,525 days per century.
+    """
     return Window.partitionBy("series_id").orderBy("obs_date")
 
 

@@ -14,7 +14,6 @@ from seriesmill.functions.text import non_empty, redacted
 from seriesmill.limits import SUMMARY_ROWS
 from seriesmill.models.base import TextModel
 from seriesmill.operators.documents import first_entries
-from seriesmill.session import shuffle_partitions
 from seriesmill.skew.dividing import in_instalments
 from seriesmill.skew.joins import lookup, narrowed
 from seriesmill.storage.scratch import checkpointed_with
@@ -26,6 +25,7 @@ EMPTY_RESPONSE = "Empty response"
 SHORTEST_SUMMARY = 50
 TOPIC_WORDS = ("economic", "data")
 
+_CALLS_PER_TASK = 10_000
 _ANSWER = "prompt_hash string, reply_text string, error_text string"
 _ANSWER_BATCH = pa.schema({"prompt_hash": pa.string(), "reply_text": pa.string(), "error_text": pa.string()})
 
@@ -75,8 +75,8 @@ def generate_summaries(prompts: DataFrame, key: str, model: TextModel, folder: s
         .dropDuplicates(["prompt_hash"])
         .join(stored_answers().where(call_succeeded()), "prompt_hash", "left_anti")
     )
-    # Left to itself, Spark would size the tasks by bytes and put thousands of slow calls into one.
-    tasks = model.tasks or shuffle_partitions(prompts.sparkSession)
+    # Left to itself, Spark would size the tasks by bytes and leave cores idle while one task makes slow calls.
+    tasks = model.tasks or max(prompts.sparkSession.sparkContext.defaultParallelism, size["rows"] // _CALLS_PER_TASK)
     for part in in_instalments(unanswered, "prompt_hash", model.instalments):
         replies = part.repartition(tasks, "prompt_hash").mapInArrow(partial(_ask_model, model), _ANSWER)
         answers.commit(replies.withColumns({"model_name": F.lit(model.name), "error_text": redacted("error_text")}))

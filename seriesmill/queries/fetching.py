@@ -5,15 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill import status
 from seriesmill.functions.dates import utc_moment
 from seriesmill.operators import requests
 from seriesmill.operators.documents import flatten_documents
-from seriesmill.plans import fetch, landing
+from seriesmill.plans import fetch, landing, screening
 from seriesmill.schemas import CATALOG_FIELDS
 from seriesmill.sources.replies import RecordedSource
 from seriesmill.sources.tables import Tables
-from seriesmill.storage.files import write_with_quarantine
 from seriesmill.storage.scratch import scratch_folder
 
 DOCUMENT_ROW = ("series_id", "pos", *CATALOG_FIELDS, "observation_count", "date", "value")
@@ -28,8 +26,7 @@ def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request accepted, or quarantined with the reason why its ID is invalid."""
-    validated = requests.validate_requests(Tables(spark, data_dir).requests())
-    written = write_with_quarantine(validated, status.is_ok(), scratch_folder(spark, "requests"))
+    written = screening.screen_requests(Tables(spark, data_dir).requests(), scratch_folder(spark, "requests"))
     return written.select("request_id", "series_id", "status", "reason")
 
 

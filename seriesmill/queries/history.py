@@ -1,6 +1,8 @@
 """The stored observations: cleaned, ordered, limited, nested and versioned."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +25,16 @@ def order_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.select("series_id", "date", "value", "pos_desc", "pos_asc")
 
 
-def top_observations(spark: SparkSession, data_dir: str, limit: int = FETCH_LIMIT) -> DataFrame:
+def top_observations(
+    spark: SparkSession, data_dir: str, limit: int = FETCH_LIMIT, sort_orders: Sequence[str] = SORT_ORDERS
+) -> DataFrame:
     """Every series' latest and earliest ``limit`` current rows."""
     current = _current(spark, data_dir)
-    latest, earliest = (
+    ends = (
         observations.top_observations(current, limit, order).withColumn("sort_order", F.lit(order))
-        for order in SORT_ORDERS
+        for order in sort_orders
     )
-    return latest.union(earliest).select("series_id", "sort_order", "pos", "date", "value")
+    return reduce(DataFrame.union, ends).select("series_id", "sort_order", "pos", "date", "value")
 
 
 def count_observations(spark: SparkSession, data_dir: str) -> DataFrame:

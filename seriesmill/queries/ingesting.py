@@ -2,25 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill import status
 from seriesmill.operators import payloads, versions
-from seriesmill.plans import refresh
+from seriesmill.plans import refresh, screening
 from seriesmill.sources.tables import Tables
-from seriesmill.storage.files import write_with_quarantine
 from seriesmill.storage.scratch import scratch_folder
 
 
 def check_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each payload's envelope; those that fail are quarantined."""
-    checked = payloads.check_payloads(Tables(spark, data_dir).payloads())
-    written = write_with_quarantine(checked, status.is_ok(), scratch_folder(spark, "envelopes"))
+    written = screening.screen_envelopes(Tables(spark, data_dir).payloads(), scratch_folder(spark, "envelopes"))
     return written.select("payload_id", "series_id", "kind", "status", "reason", "entries")
 
 
 def check_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on the records of each payload with a good envelope; those that fail are quarantined whole."""
-    checked = payloads.check_records(Tables(spark, data_dir).payloads())
-    written = write_with_quarantine(checked, status.is_ok(), scratch_folder(spark, "records"))
+    written = screening.screen_records(Tables(spark, data_dir).payloads(), scratch_folder(spark, "records"))
     return written.select("payload_id", "series_id", "kind", "checked", "violations", "first_bad_pos", "status")
 
 

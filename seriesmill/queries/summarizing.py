@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from seriesmill import status
 from seriesmill.models.stand_ins import checksum_model, fixed_model, unreliable_model
 from seriesmill.operators import documents, posted, prompts, summaries
-from seriesmill.plans import publish, summarize
+from seriesmill.plans import publish, screening, summarize
+from seriesmill.sources.json_files import read_request_files
 from seriesmill.sources.tables import Tables
-from seriesmill.storage.files import write_with_quarantine
 from seriesmill.storage.scratch import scratch_folder
 
 
-def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every posted body, written by kind if it holds a data object and quarantined if not."""
-    read = _posted(spark, data_dir).drop("series_info", "observations")
-    written = write_with_quarantine(read, status.is_ok(), scratch_folder(spark, "posted"), partition_by=("kind",))
+def read_json_documents(spark: SparkSession, data_dir: str, json_folder: str | None = None) -> DataFrame:
+    """Every posted body, from the table or a folder of JSON files, filed by kind or quarantined."""
+    requests = read_request_files(spark, json_folder) if json_folder else Tables(spark, data_dir).summary_requests()
+    written = screening.screen_documents(requests, scratch_folder(spark, "posted"))
     return written.select("summary_id", "status", "reason", "kind", "key_count", "data_json")
 
 

@@ -14,7 +14,7 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave ``master`` out to take the one given to ``spark-submit``."""
+    """Start or join a session. Leave ``master`` out to take the one in Spark's own configuration."""
     builder = SparkSession.builder.appName("seriesmill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

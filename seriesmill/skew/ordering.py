@@ -20,6 +20,9 @@ from seriesmill.storage.scratch import checkpointed
 _BLOCK = "_block"
 _CARRY = "_carry"
 
+# Blocks reach their tasks by hash, which evens out only if there are several to a task.
+_RANGES_PER_TASK = 4
+
 
 @dataclass(frozen=True, eq=False)
 class Scan:
@@ -106,7 +109,8 @@ class OrderedGroups:
         pieces = pieces_per_key(rows, keys, identity=[*keys, *order] if merge_ties is None else None)
         if pieces is None:
             return cls(keys, order, merged(rows.repartition(*keys)), None)
-        ranges = merged(rows.where(pieces > 1)).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        range_count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        ranges = merged(rows.where(pieces > 1)).repartitionByRange(range_count, *keys, *order)
         # Range boundaries come from a random sample, so the blocks are fixed before anything reads them twice.
         blocks = checkpointed(ranges.withColumn(_BLOCK, F.spark_partition_id()))
         return cls(keys, order, merged(rows.where(pieces == 1).repartition(*keys)), blocks)
@@ -138,7 +142,7 @@ class OrderedGroups:
         return self.cold if self.blocks is None else self.cold.unionByName(self.blocks.drop(_BLOCK))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """One row per block, so no more rows than there are hot keys and shuffle partitions together."""
+        """One row per block, so no more rows than there are hot keys and ranges together, whatever the data."""
         of_key = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         carry = F.struct(*(scan.across(name, of_key).alias(name) for name, scan in scans.items()))
         return (

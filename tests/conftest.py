@@ -21,7 +21,8 @@ def spark():
         # A zone with daylight saving shows up any arithmetic that depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # The 2 lets a failed task be tried again, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -177,3 +177,9 @@ def test_a_long_chain_of_renames_is_followed_to_its_end(spark):
     catalog = spark.range(3000).select(number.cast("string"), successor.cast("string")).toDF("series_id", "reported_id")
     expected = [(str(n), "resolved", "999", 999 - n) if n < 1000 else (str(n), "loop", None, None) for n in range(3000)]
     assert_same_rows(identity.resolve_series_aliases(catalog), expected)
+
+
+@pytest.mark.parametrize(("third", "sizes"), [("C", [1, 1, 1]), ("", [3, 3, 3])])
+def test_an_empty_reported_id_links_only_to_a_series_of_that_name(spark, third, sizes):
+    catalog = frame(spark, "series_catalog", [(name, "", "", None, None, None, at(0)) for name in ("A", "B", third)])
+    assert [row.group_size for row in identity.duplicate_series_groups(catalog).collect()] == sizes

@@ -13,7 +13,7 @@ MODEL = "--model seriesmill.models.stand_ins:checksum_model"
 
 @pytest.fixture
 def run(spark, awkward_dir, out, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     for variable in (cli.SOURCE_KEY, cli.MODEL_KEY):
         monkeypatch.delenv(variable, raising=False)
     return lambda command, folder=out: cli.main([*command.split(), "--data", awkward_dir, "--out", folder])
@@ -35,6 +35,7 @@ def test_list_describes_every_query(capsys):
         (f"summarize --instalments 2 {MODEL}", "outcomes/verdict=accepted/*.parquet"),
         (f"summarize --resume {MODEL}", "summaries/*/*.parquet"),
         (f"describe {MODEL}", "outcomes/*.parquet"),
+        ("screen", "posted/verdict=accepted/kind=series/*.parquet"),
         ("export", "summaries/json/*.json"),
         ("stream rate --files-per-batch 1", "rates/*/*.parquet"),
     ],

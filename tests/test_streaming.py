@@ -58,11 +58,13 @@ def crash_after_first_commit(monkeypatch, start) -> None:
 
 
 def run_with_restarts(inbox, monkeypatch, start):
+    """Four batches over three runs: the second batch is cut short once, and the last holds only redeliveries."""
     inbox.deliver_awkward(0)
     start().finish()
     inbox.deliver_awkward(1)
     crash_after_first_commit(monkeypatch, start)
     inbox.deliver_awkward(2)
+    inbox.deliver_awkward(0)
     return start().finish()
 
 

@@ -1,6 +1,7 @@
 """Calling models in bulk, and the reports built on their answers. All keys here are made up for the tests."""
 
 import json
+import os
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -53,6 +54,21 @@ def test_each_failure_is_a_row_and_only_failures_are_retried(spark, out, log):
     assert len(log.calls()) == 2 * len(outcomes) - 1
 
 
+def test_a_worker_that_dies_loses_and_doubles_no_answer(spark, tmp_path, out, log):
+    died = tmp_path / "died"
+
+    def answer(prompt):
+        if prompt == "p7" and not died.exists():
+            died.touch()
+            os._exit(1)
+        return prompt.upper()
+
+    prompts = frame(spark, PROMPTS, [(number, f"p{number}") for number in range(20)])
+    answered = generate_summaries(prompts, "number", log.model(answer), out)
+    assert died.exists()
+    assert_same_rows(answered.select("number", "summary"), [(number, f"P{number}") for number in range(20)])
+
+
 def test_rejected_requests_cost_no_call_and_are_set_aside_with_failed_ones(spark, out, log):
     bodies = ['{"data": {"fine": 1}}', '{"data": {"fails": 1}}', "{"]
     bodies.append('{"data": {"series_info": 1, "observations": []}}')
