@@ -1,18 +1,19 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from seriesmill.session import build_session
-from seriesmill.skew.hot_keys import HOT_KEY_ROWS, HOT_KEY_SHARE
 from tests import awkward
-from tests.support import CallLog, write_tables
+from tests.support import AS_IF_HUGE, CallLog, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # Hundreds of tiny jobs spend their time compiling, not running.
@@ -37,6 +38,18 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start ``work(**parameters)`` for every selected case of a module, since one tiny job leaves cores idle.
+
+    Returns the futures by test ID.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield lambda work: {case.nodeid: pool.submit(work, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def log(tmp_path) -> CallLog:
     return CallLog(tmp_path / "calls.log")
@@ -67,11 +80,8 @@ def setting(spark):
 
 @pytest.fixture
 def hot_keys(setting):
-    """Treat any key with a few rows as hot, so that small tables take the paths meant for huge ones."""
-    setting(HOT_KEY_ROWS, 3)
-    setting(HOT_KEY_SHARE, 0.04)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    for name, value in AS_IF_HUGE.items():
+        setting(name, value)
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -19,6 +19,15 @@ from pyspark.sql.types import StructType
 from seriesmill.models.base import TextModel
 from seriesmill.queries.statements import with_shared_steps
 from seriesmill.schemas import TABLES
+from seriesmill.skew.hot_keys import HOT_KEY_ROWS, HOT_KEY_SHARE
+
+# Settings under which small tables take the paths meant for huge ones.
+AS_IF_HUGE = {
+    HOT_KEY_ROWS: "3",
+    HOT_KEY_SHARE: "0.04",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+}
 
 
 def at(seconds: float) -> datetime:

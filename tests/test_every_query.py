@@ -7,10 +7,11 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def results(spark, tmp_path_factory, side_by_side):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return side_by_side(lambda name: all_queries()[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(request, results, name):
+    assert results[request.node.nodeid].result() == []

@@ -4,15 +4,28 @@ import pytest
 
 from seriesmill.queries.listing import all_queries
 from seriesmill.queries.statements import statements
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_HUGE, assert_same_rows, run_sql
 
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir, awkward_dir, side_by_side):
+    as_if_huge = spark.newSession()
+    for name, value in AS_IF_HUGE.items():
+        as_if_huge.conf.set(name, value)
+
+    def run_both(tables: str, name: str):
+        session, folder = (spark, sample_dir) if tables == "sample" else (as_if_huge, awkward_dir)
+        return all_queries()[name](session, folder).toArrow(), run_sql(folder, STATEMENTS[name])
+
+    return side_by_side(run_both)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
-    actual = all_queries()[name](spark, data_dir).toArrow()
+def test_query_matches_its_sql(request, results, name, tables):
+    actual, expected = results[request.node.nodeid].result()
 
     assert expected.num_rows > 0
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
