@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.numbers import relative_change
@@ -22,7 +22,7 @@ def period_changes(points: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("series_id").orderBy("day")
 
     # The same day a year earlier is 365 or 366 days back, so two range frames stand in for a self-join.
-    def days_back(days: int):
+    def days_back(days: int) -> Column:
         return F.last(F.struct("obs_date", "value")).over(by_day.rangeBetween(-days - _YEAR_AGO_SLACK_DAYS, -days))
 
     spans_leap_day = F.datediff("obs_date", F.add_months("obs_date", -12)) == 366

@@ -70,7 +70,8 @@ def similar_series_pairs(points: DataFrame, last_month: date, months: int = 24,
     met_at_once = F.coalesce(F.get(a["earlier"], 0) == F.get(b["earlier"], 0), F.lit(False))
     met_before = F.arrays_overlap(a["earlier"], b["earlier"])
     return (
-        left.join(right, ["bucket", "row", "column"])
+        # Spark's size estimates ignore explode, so it might try to broadcast a side that is far too large.
+        left.join(right.hint("merge"), ["bucket", "row", "column"])
         .where(~met_at_once & (a["series_id"] < b["series_id"]) & (correlation >= threshold) & ~met_before)
         .select(a["series_id"], b["series_id"], F.least(correlation, F.lit(1.0)))
         .toDF("series_a", "series_b", "correlation")

@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pkgutil import resolve_name
 
+from pyspark.sql import DataFrame
+
 from seriesmill.limits import CALLS_PER_MINUTE, FETCH_LIMIT, NEWEST_FIRST, SORT_ORDERS
 from seriesmill.models.base import TextModel
 from seriesmill.models.hosted import hosted_model
@@ -120,7 +122,7 @@ def _stream(args: Namespace) -> None:
     """Run a streaming job on the files that arrive in the input tables."""
     tables, options = _tables(args), StreamOptions(args.out, args.every, args.redelivery_horizon)
 
-    def arriving(name: str):
+    def arriving(name: str) -> DataFrame:
         return tables.stream(name, args.files_per_batch)
 
     jobs = {

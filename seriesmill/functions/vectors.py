@@ -1,5 +1,7 @@
 """Arithmetic on short lists of doubles."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def distance(one: Column, other: Column) -> Column:
     return F.sqrt(_total(F.zip_with(one, other, lambda left, right: _square(left - right))))
 
 
-def _each(values: Column, shared: Column, combine) -> Column:
+def _each(values: Column, shared: Column, combine: Callable[[Column, Column], Column]) -> Column:
     return let(shared, lambda bound: F.transform(values, lambda value: combine(value, bound)))
 
 

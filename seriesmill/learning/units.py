@@ -31,8 +31,9 @@ def predict_missing_units(catalog: DataFrame) -> DataFrame:
             F.max(F.struct("titles", "label"))["label"].alias("vote"),
         )
     )
+    # There are many more rules than Spark estimates from the catalog, so it must not try to broadcast them.
     return (
-        lookup(mentions, rules, "phrase", ["series_id"])
+        lookup(mentions, rules.hint("merge"), "phrase", ["series_id"])
         .groupBy("series_id", "label", "held_out")
         .agg(F.max(F.struct("reliability", "vote"))["vote"].alias("predicted"))
     )

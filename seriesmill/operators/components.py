@@ -5,10 +5,11 @@ number of passes logarithmic in practice, even for long chains, and never holds
 A node's neighbours are reduced by aggregation and a salted join, so a hub is never gathered in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.skew.joins import lookup
+from seriesmill.skew.hot_keys import pieces_per_key
+from seriesmill.skew.joins import salted_join
 from seriesmill.storage.scratch import checkpointed_with
 
 
@@ -26,22 +27,23 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         if now == before or not now["count"]:
             return links.withColumnRenamed("parent", "component")
         before = now
-        links = _small_star(_large_star(links, now["count"]), now["count"])
+        ends = links.select(F.explode(F.array("node", "parent")).alias("end"))
+        hubs = pieces_per_key(ends, ["end"], row_count=now["count"])
+        links = _small_star(_large_star(links, hubs), hubs)
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
-
-
-def _large_star(links: DataFrame, count: int) -> DataFrame:
+def _large_star(links: DataFrame, hubs: Column | None) -> DataFrame:
     """Point each link past its parent, at that parent's own least parent."""
-    onward = _least_parents(links).withColumnRenamed("node", "parent")
-    joined = lookup(links, onward, "parent", ["node"], row_count=count)
-    return joined.select("node", F.coalesce("least", "parent").alias("parent"))
+    return _with_least_parent(links, "parent", hubs).select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame, count: int) -> DataFrame:
+def _small_star(links: DataFrame, hubs: Column | None) -> DataFrame:
     """Leave each node its least parent only, and hang its other parents on that one."""
-    joined = lookup(links, _least_parents(links), "node", ["parent"], "inner", row_count=count)
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return joined.select(moved.alias("node"), F.col("least").alias("parent"))
+    return _with_least_parent(links, "node", hubs).select(moved.alias("node"), F.col("least").alias("parent"))
+
+
+def _with_least_parent(links: DataFrame, end: str, hubs: Column | None) -> DataFrame:
+    """Add ``least``, the least parent of the node at one end of each link."""
+    least = links.groupBy(F.col("node").alias("end")).agg(F.min("parent").alias("least"))
+    return salted_join(links.withColumn("end", F.col(end)), least, ["end"], ["node", "parent"], hubs, "left")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.binding import let
 from seriesmill.functions.numbers import finite
+from seriesmill.functions.text import or_empty
 from seriesmill.limits import SUMMARY_ROWS
 from seriesmill.schemas import ATTRIBUTES, CATALOG_FIELDS, INFO_FIELDS, OBSERVATION_LIST
 from seriesmill.skew.ordering import OrderedGroups, previous
@@ -70,7 +71,6 @@ def document_changes(documents: DataFrame) -> DataFrame:
     sequence = OrderedGroups.of(saved, ["series_id"], ["saved_at", "document_id"])
     links = sequence.scan(previous_id=previous(F.col("document_id"))).rows()
     content = documents.select("document_id", _comparable_content().alias("new"))
-    earlier = content.toDF("previous_id", "old")
     new, old = F.col("new"), F.col("old")
 
     # A first document is joined on its own ID: a null key would send all of them to one task.
@@ -78,7 +78,7 @@ def document_changes(documents: DataFrame) -> DataFrame:
     paired = (
         links.join(content, "document_id")
         .withColumn("partner_id", F.coalesce("previous_id", "document_id"))
-        .join(earlier.withColumnRenamed("previous_id", "partner_id"), "partner_id")
+        .join(content.toDF("partner_id", "old"), "partner_id")
     )
     added = F.size(F.array_except(new["dated"]["date"], old["dated"]["date"]))
     differences = {
@@ -97,14 +97,18 @@ def document_changes(documents: DataFrame) -> DataFrame:
 
 
 def _comparable_content() -> Column:
-    """A document's metadata, its summary window, and the first entry of each date as text."""
+    """A document's metadata, its summary window, and the first entry of each date.
+
+    Entries become text, since Spark takes the difference of lists of text by hashing, but of structs pairwise.
+    """
     info = F.struct(*(F.col("series_info")[name].alias(name) for name in INFO_FIELDS))
     window = F.transform(first_entries(SUMMARY_ROWS), lambda entry: F.struct(entry["date"], finite(entry["value"])))
 
     def placed(entry: Column, index: Column) -> Column:
-        # Adding zero makes -0.0 read like 0.0. Spark compares lists of text by hashing, lists of structs pairwise.
-        value = F.coalesce((finite(entry["value"]) + 0.0).cast("string"), F.lit(""))
-        return F.struct(entry["date"].alias("date"), index, F.concat(value, F.lit("@"), entry["date"]).alias("reading"))
+        # Adding zero makes -0.0 read like 0.0.
+        value = or_empty((finite(entry["value"]) + 0.0).cast("string"))
+        reading = F.concat(value, F.lit("@"), entry["date"])
+        return F.struct(entry["date"].alias("date"), index, reading.alias("reading"))
 
     def first_of_each_date(by_date: Column) -> Column:
         return F.filter(by_date, lambda entry, index: ~entry["date"].eqNullSafe(F.get(by_date, index - 1)["date"]))

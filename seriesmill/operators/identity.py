@@ -107,8 +107,9 @@ def suggest_series_ids(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("gap", F.explode(F.sequence(no_gap, F.length(series_id))))
         .withColumn("pattern", _pattern(gap, F.when(gap == no_gap, series_id).otherwise(_without(series_id, gap))))
     )
-    matches = unknown.select("unknown_id", F.inline(asked).alias("edit", "pattern")).join(index, "pattern")
-    pairs = matches.select("unknown_id", "series_id", "edit").distinct()
+    probed = unknown.select("unknown_id", F.inline(asked).alias("edit", "pattern"))
+    # Spark's size estimates ignore explode, so it might try to broadcast a side that is far too large.
+    pairs = probed.join(index.hint("merge"), "pattern").select("unknown_id", "series_id", "edit").distinct()
     return pairs.join(catalog, "series_id").select("unknown_id", "series_id", "edit", "title")
 
 

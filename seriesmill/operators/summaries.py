@@ -146,6 +146,7 @@ def _ask_model(model: TextModel, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _ask_once(complete: Callable[[str], str | None], row: dict) -> dict:
+    """The row with its reply or error. Text is encoded here so that a stray surrogate can't fail the task."""
     try:
         reply = complete(row["prompt"])
         if reply is not None and not isinstance(reply, str):

@@ -27,17 +27,24 @@ def series_reports(
     tidied = normalize_requests(requests).select(*requests.columns)
     results = fetch_results(requested_series(tidied), source, f"{folder}/replies")
     data = {**card_columns(), "preview": preview_text(), "note": preview_note()}
-    shown = [F.when(status.is_ok(), column).alias(name) for name, column in data.items()]
-    verdict = ("series_id", "status", "detail", F.when(~status.is_ok(), F.col("ref_code")).alias("ref_code"))
-
-    if model:
-        prompts = results.select(*verdict, *shown, F.when(status.is_ok(), series_prompt()).alias("prompt"))
-        summarized = generate_summaries(prompts, "series_id", model, f"{folder}/answers").drop("prompt")
-    else:
-        results = checkpointed(results)
-        narratives = narrate_documents(results.where(status.is_ok()))
-        summarized = results.select(*verdict, *shown).join(narratives, "series_id", "left")
-
-    reports = request_outcomes(validate_requests(tidied), withhold_failed(summarized, list(data), keep_partial))
-    columns = ("request_id", F.col("requested_id").alias("series_id"), "status", "ref_code", "detail", *data, "summary")
-    return write_records(reports.select(*columns), f"{folder}/reports")
+    presented = results.withColumns({name: F.when(status.is_ok(), column) for name, column in data.items()})
+    summarized = _with_model_summary(presented, model, f"{folder}/answers") if model else _with_narrative(presented)
+
+    content = ("status", "ref_code", "detail", *data, "summary")
+    per_series = withhold_failed(summarized, list(data), keep_partial).select("series_id", *content)
+    reports = request_outcomes(validate_requests(tidied), per_series)
+    return write_records(
+        reports.select("request_id", F.col("requested_id").alias("series_id"), *content), f"{folder}/reports"
+    )
+
+
+def _with_model_summary(results: DataFrame, model: TextModel, answers_folder: str) -> DataFrame:
+    """Summarise what was fetched. A failed fetch keeps its own verdict; otherwise the model's counts."""
+    prompts = results.withColumn("prompt", F.when(status.is_ok(), series_prompt())).drop("series_info", "observations")
+    code = F.when(F.col("prompt").isNull(), F.col("ref_code")).otherwise(status.response_code(F.col("status")))
+    return generate_summaries(prompts, "series_id", model, answers_folder).withColumn("ref_code", code)
+
+
+def _with_narrative(results: DataFrame) -> DataFrame:
+    results = checkpointed(results)
+    return results.join(narrate_documents(results.where(status.is_ok())), "series_id", "left")

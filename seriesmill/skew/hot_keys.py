@@ -13,27 +13,22 @@ HOT_KEY_SHARE = "spark.seriesmill.hotKeyShare"
 
 _DEFAULT_HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_PIECES_PER_SHARE = 4
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows below which a key is never worth splitting."""
-    return int(spark.conf.get(HOT_KEY_ROWS, None) or _DEFAULT_HOT_KEY_ROWS)
-
-
-def hot_key_share(spark: SparkSession) -> float:
-    """The share of all rows from which a key is hot: by default half of one task's fair share."""
-    return float(spark.conf.get(HOT_KEY_SHARE, None) or 0.5 / shuffle_partitions(spark))
-
-
-def pieces_per_key(rows: DataFrame, keys: Sequence[str], identity: Sequence[str] | None) -> Column | None:
+def pieces_per_key(
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str] | None = None, row_count: int | None = None
+) -> Column | None:
     """An expression over ``keys`` for the number of pieces to cut a key into, or None if no key is hot.
 
     Keys are counted now, on a sample that decides only how work is divided, never what a result holds. Given
     ``identity``, the columns that tell a key's rows apart, the sample is drawn by their hash, which Spark can
     do before any aggregation that makes the rows. At most ``1 / share`` keys can be hot, and only their
-    hashes are collected.
+    hashes are collected. If ``row_count`` is known and too low for any key to be hot, nothing is run.
     """
-    fewest_rows, share = hot_key_rows(rows.sparkSession), hot_key_share(rows.sparkSession)
+    fewest_rows, share = _hot_key_rows(rows.sparkSession), _hot_key_share(rows.sparkSession)
+    if row_count is not None and row_count < fewest_rows:
+        return None
     stride = max(1, fewest_rows // _SAMPLED_ROWS_PER_HOT_KEY)
     sample = rows.where(F.pmod(F.xxhash64(*identity), stride) == 0) if identity else rows.sample(1 / stride, seed=0)
     key_hash = F.xxhash64(*keys)
@@ -44,12 +39,22 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]
         .orderBy(F.desc("size"))
         .take(int(1 / share) + 1)
     )
-    piece_size = share * sizes.pop(None, 0)
+    total = sizes.pop(None, 0)
     # Rounding up to powers of two leaves a few set lookups per row, however many keys are hot.
     tiers = defaultdict(list)
     for hashed, size in sizes.items():
-        if size >= piece_size:
-            tiers[4 << int(size / piece_size).bit_length()].append(hashed)
+        if shares := int(size / (share * total)):
+            tiers[_PIECES_PER_SHARE * 2 ** shares.bit_length()].append(hashed)
     if not tiers:
         return None
     return F.coalesce(*(F.when(key_hash.isin(hashes), pieces) for pieces, hashes in tiers.items()), F.lit(1))
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows below which a key is never worth splitting."""
+    return int(spark.conf.get(HOT_KEY_ROWS, None) or _DEFAULT_HOT_KEY_ROWS)
+
+
+def _hot_key_share(spark: SparkSession) -> float:
+    """The share of all rows from which a key is hot: by default half of one task's fair share."""
+    return float(spark.conf.get(HOT_KEY_SHARE, None) or 0.5 / shuffle_partitions(spark))

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.skew.hot_keys import hot_key_rows, pieces_per_key
+from seriesmill.skew.hot_keys import pieces_per_key
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -28,8 +28,13 @@ def lookup(
     inputs the search for hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    too_few = row_count is not None and row_count < hot_key_rows(rows.sparkSession)
-    pieces = None if too_few else pieces_per_key(rows, keys, identity)
+    return salted_join(rows, table, keys, identity, pieces_per_key(rows, keys, identity, row_count), how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], identity: Sequence[str], pieces: Column | None, how: str
+) -> DataFrame:
+    """:func:`lookup` for a caller that has found the hot keys already."""
     if pieces is None:
         return rows.join(table, keys, how)
     scattered = rows.withColumn(_SALT, F.pmod(F.hash(*identity), pieces))

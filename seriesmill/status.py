@@ -11,6 +11,7 @@ BAD_PAYLOAD = "bad_payload"
 MODEL_AUTH_ERROR = "model_auth_error"
 MODEL_ERROR = "model_error"
 
+# What became of a request's recorded model calls.
 ANSWERED = "answered"
 FAILED = "failed"
 UNANSWERED = "unanswered"

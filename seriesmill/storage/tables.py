@@ -5,6 +5,7 @@ write that was cut short is ignored, and of several writes under one number only
 numbers its writes by batch may replay a batch. A table takes one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -17,7 +18,9 @@ from seriesmill.skew.joins import keep_matching
 
 _COMMIT = "_commit"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+_MARKER = re.compile(rf"/((\d+)-({_CHANGES}|{_SNAPSHOT})-\w+)/_SUCCESS")
 _COMMITS_BEFORE_COMPACTING = 16
+_MOST_COMMITS_TO_READ = 512
 
 
 class _Commit(NamedTuple):
@@ -75,22 +78,25 @@ class AppendTable:
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The last snapshot and one finished write for each later number, oldest first."""
         file_system, pattern = self._locate(f"{self.folder}/*-*-*/_SUCCESS")
-        finished = []
-        for marker in file_system.globStatus(pattern) or ():
-            path = marker.getPath().getParent().toString()
-            number, kind, _ = path.rpartition("/")[2].split("-")
-            if before is None or int(number) < before:
-                finished.append(_Commit(int(number), kind, path))
+        # The listing crosses from the JVM as one text; entry by entry it would take minutes for an old stream.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+        markers = apache.commons.lang3.ArrayUtils.toString(paths)
+        finished = [
+            _Commit(int(number), kind, f"{self.folder}/{name}")
+            for name, number, kind in _MARKER.findall(markers)
+            if before is None or int(number) < before
+        ]
         start = max((commit.number for commit in finished if commit.kind == _SNAPSHOT), default=0)
         return list({commit.number: commit for commit in sorted(finished) if commit.number >= start}.values())
 
     def _worth_compacting(self, commits: Sequence[_Commit]) -> bool:
-        """Rewrite the table only once the later commits outweigh the first, which keeps the cost amortised."""
+        """Rewrite the table once the later commits outweigh the first, which amortises the cost, or are too many."""
         if len(commits) <= _COMMITS_BEFORE_COMPACTING or (len(commits) - 1) % _COMMITS_BEFORE_COMPACTING:
             return False
         located = (self._locate(commit.path) for commit in commits)
         first, *later = (file_system.getContentSummary(path).getLength() for file_system, path in located)
-        return sum(later) >= first
+        return sum(later) >= first or len(later) >= _MOST_COMMITS_TO_READ
 
     def _locate(self, location: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(location)

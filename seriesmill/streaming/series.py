@@ -1,6 +1,6 @@
 """Serving and maintaining series as requests, payloads and observations arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill import status
@@ -79,19 +79,10 @@ def ingest_payloads(payloads: DataFrame, options: StreamOptions, limit: int = FE
     def ingest(batch: DataFrame, number: int) -> None:
         judged = checkpointed(ready_for_quarantine(judge_payloads(batch)))
         quarantine.commit(judged.where(~status.is_ok()), number)
-        contents = {METADATA: F.col("series_info"), OBSERVATIONS: top_records(F.col("observations"), limit)}
-        offers = (
-            F.when(
-                status.is_ok() & (F.col("kind") == kind), F.struct("fetched_at", "payload_id", content.alias("content"))
-            ).alias(kind)
-            for kind, content in contents.items()
-        )
-        offered = judged.select("series_id", *offers, (~status.is_ok()).cast("bigint").alias("rejected"))
-        merged = (
-            offered.unionByName(holdings.read(before=number, matching=judged.select("series_id")))
-            .groupBy("series_id")
-            .agg(*(F.max(kind).alias(kind) for kind in contents), F.sum("rejected").alias("rejected"))
-        )
+        held = holdings.read(before=number, matching=judged.select("series_id"))
+        newest = (F.max(kind).alias(kind) for kind in (METADATA, OBSERVATIONS))
+        candidates = _as_holdings(judged, limit).unionByName(held)
+        merged = candidates.groupBy("series_id").agg(*newest, F.sum("rejected").alias("rejected"))
         ready = holdings.commit(merged, number).where(complete)
         parts = metadata["content"].alias("series_info"), observations["content"].alias("observations"), count
         documents.commit(ready.select("series_id", *parts), number)
@@ -124,3 +115,18 @@ def track_latest_observations(history: DataFrame, options: StreamOptions, limit:
         table.commit(top_observations(current_rows(candidates), limit), number)
 
     return RunningJob(start(history, merge, options), lambda: table.read().drop("value_raw"))
+
+
+def _as_holdings(judged: DataFrame, limit: int) -> DataFrame:
+    """Each payload as what its series would hold if it had no other."""
+
+    def offer(kind: str, content: Column) -> Column:
+        reply = F.struct("fetched_at", "payload_id", content.alias("content"))
+        return F.when(status.is_ok() & (F.col("kind") == kind), reply).alias(kind)
+
+    return judged.select(
+        "series_id",
+        offer(METADATA, F.col("series_info")),
+        offer(OBSERVATIONS, top_records(F.col("observations"), limit)),
+        (~status.is_ok()).cast("bigint").alias("rejected"),
+    )
