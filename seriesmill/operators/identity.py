@@ -35,7 +35,8 @@ def resolve_series_aliases(catalog: DataFrame) -> DataFrame:
         "series_id", ending.alias("status"), "final_id", F.lit(1).cast("bigint").alias("hops")
     )
 
-    is_open, open_before = F.col("status").isNull(), None
+    is_open = F.col("status").isNull()
+    open_before = None
     while True:
         walks, counts = checkpointed_with(walks, open=F.count_if(is_open))
         if counts["open"] in (0, open_before):

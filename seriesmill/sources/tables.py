@@ -9,6 +9,8 @@ from seriesmill.skew.dividing import spread_out
 from seriesmill.sources.replies import RecordedSource
 from seriesmill.sources.stored import StoredSource
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet file or folder at ``path``, with the schema of the table ``name``."""
@@ -16,10 +18,16 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive at ``path``, as a stream with the schema of the table ``name``."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    """The Parquet files that arrive at ``path``, as a stream with the schema of the table ``name``.
+
+    A backlog is worked off in batches of ``files_per_batch``, or else of a size that suits the cluster.
+    """
+    # By default Spark skips a file whose modification time is a week behind the newest it has seen.
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source takes a folder or a pattern but not a single file, so the last step is made a pattern.
     parent, slash, last = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{last}}}")
@@ -33,27 +41,35 @@ class Tables:
     folder: str
 
     def requests(self) -> DataFrame:
+        """Series IDs as callers typed them."""
         return self._read("fetch_requests")
 
     def payloads(self) -> DataFrame:
+        """The source's raw replies, spread over the cores for parsing."""
         return spread_out(self._read("source_payloads"), "payload_id")
 
     def catalog(self) -> DataFrame:
+        """Stored metadata, one row per series."""
         return self._read("series_catalog")
 
     def history(self) -> DataFrame:
+        """Stored observations as text, with all their repeats and revisions."""
         return self._read("raw_observations")
 
     def documents(self) -> DataFrame:
+        """Saved series documents."""
         return self._read("series_documents")
 
     def summary_requests(self) -> DataFrame:
+        """JSON bodies posted for a summary."""
         return self._read("summary_requests")
 
     def model_calls(self) -> DataFrame:
+        """Recorded calls to a language model."""
         return self._read("model_calls")
 
     def responses(self) -> DataFrame:
+        """What callers got back from the service."""
         return self._read("api_responses")
 
     def recorded_source(self) -> RecordedSource:

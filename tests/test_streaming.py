@@ -1,5 +1,6 @@
 """The streaming jobs give the batch result whatever the batches, the order of arrival and the restarts."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -130,6 +131,15 @@ def test_a_document_appears_once_both_replies_are_sound_and_follows_newer_ones(s
     assert tuples(series.quarantine_table(spark, out).read().select("body", "reason")) == [("<html>", "unreadable")]
 
 
+def test_a_file_written_long_before_it_arrives_is_still_read(inbox, out):
+    for number in (1, 2):
+        inbox.deliver(raw_observations=[(number, "A", f"2024-01-0{number}", "1", at(0))])
+        if number == 2:
+            os.utime(inbox.folder / "raw_observations.parquet" / "2.parquet", (1e9, 1e9))
+        latest = series.track_latest_observations(inbox.stream("raw_observations"), StreamOptions(out)).finish()
+        assert latest.count() == number
+
+
 def test_a_continuous_job_picks_up_files_as_they_arrive(inbox, out):
     job = source_health.track_source_rate(inbox.stream("source_payloads"), StreamOptions(out, every="1 second"), 1)
     try:
