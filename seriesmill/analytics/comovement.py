@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.functions.numbers import is_finite
 from seriesmill.functions.vectors import standardized
 from seriesmill.operators import observations
 from seriesmill.operators.observations import monthly_changes
@@ -51,30 +52,27 @@ def similar_series_pairs(points: DataFrame, last_month: date, months: int = 24,
 
     Correlation is the cosine between standardised vectors, so random hyperplanes (Charikar, 2002) send
     correlated series to a common bucket in one of several bands, and only those are compared. Every pair
-    reported is true, and a true pair is missed at most once in 200 times. Buckets get finer as the number of
-    series grows, so that chance meetings per series and band stay about constant.
+    reported is true, and the chance of missing a true pair is below 1 in 200. Buckets get finer as the number
+    of series grows, so that chance meetings per series and band stay about constant.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
     vectors, size = checkpointed_with(_change_vectors(points, last_month, months), series=F.count("*"))
     hashed = checkpointed(vectors.withColumn("buckets", _bucket_keys(months, size["series"], threshold)))
-    members = hashed.select("*", F.posexplode("buckets").alias("band", "bucket")).select(
-        "bucket", "series_id", "vector", F.slice("buckets", 1, F.col("band")).alias("earlier")
-    )
+    members = hashed.select("*", F.get("buckets", 0).alias("first_bucket"), F.explode("buckets").alias("bucket"))
     left, right = _tiled_sides(members, size["series"])
 
     a, b = F.col("a"), F.col("b")
     correlation = reduce(add, (a["vector"][month] * b["vector"][month] for month in range(months))) / months
-    # A pair is reported by the first band in which it meets. Copies meet in every band, and the first test,
-    # which the last one implies, turns them away at the cost of one comparison.
-    met_at_once = F.coalesce(F.get(a["earlier"], 0) == F.get(b["earlier"], 0), F.lit(False))
-    met_before = F.arrays_overlap(a["earlier"], b["earlier"])
+    # Copies meet in every band, so a pair that meets in the first band is skipped in all others.
+    is_due = (F.col("bucket") == a["first_bucket"]) | (a["first_bucket"] != b["first_bucket"])
     return (
         # Spark's size estimates ignore explode, so it might try to broadcast a side that is far too large.
         left.join(right.hint("merge"), ["bucket", "row", "column"])
-        .where(~met_at_once & (a["series_id"] < b["series_id"]) & (correlation >= threshold) & ~met_before)
+        .where(is_due & (a["series_id"] < b["series_id"]) & (correlation >= threshold))
         .select(a["series_id"], b["series_id"], F.least(correlation, F.lit(1.0)))
         .toDF("series_a", "series_b", "correlation")
+        .distinct()
     )
 
 
@@ -88,13 +86,13 @@ def _change_vectors(points: DataFrame, last_month: date, months: int) -> DataFra
     """The standardised changes of the series that have a level in every month and don't move in equal steps."""
     span = F.trunc(F.add_months(F.lit(last_month), -months), "month"), F.last_day(F.lit(last_month))
     changes = F.sort_array(F.collect_list(F.struct("month", "change")))["change"]
+    lowest, highest = F.array_min("changes"), F.array_max("changes")
     return (
         monthly_changes(points.where(F.col("obs_date").between(*span)))
         .groupBy("series_id")
         .agg(changes.alias("changes"))
-        .where((F.size("changes") == months) & (F.array_max("changes") - F.array_min("changes") > 1e-6))
+        .where((F.size("changes") == months) & (highest - lowest > 1e-6) & is_finite(highest) & is_finite(lowest))
         .select("series_id", standardized(F.col("changes")).alias("vector"))
-        .where(~F.isnan(F.array_max("vector")))
     )
 
 
@@ -123,6 +121,6 @@ def _tiled_sides(members: DataFrame, series: int) -> tuple[DataFrame, DataFrame]
         "bucket",
         F.pmod(F.xxhash64("series_id"), F.col("tiles")).cast("int"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
-        F.struct("series_id", "vector", "earlier"),
+        F.struct("series_id", "vector", "first_bucket"),
     )
     return tiled.toDF("bucket", "row", "column", "a"), tiled.toDF("bucket", "column", "row", "b")

@@ -14,6 +14,7 @@ from seriesmill.operators.observations import last_points
 from seriesmill.storage.scratch import checkpointed_with
 
 _SEEDS = (1, 2)
+_FEWEST_PARTITIONS = 8
 _SHAPES_PER_PARTITION = 100_000
 
 
@@ -35,7 +36,7 @@ def cluster_series_shapes(points: DataFrame, clusters: int = 8, length: int = PR
     )
     # Seeding samples each partition, so the layout is made to depend on the data alone.
     examples = (
-        shapes.repartition(2 + size["series"] // _SHAPES_PER_PARTITION, "series_id")
+        shapes.repartition(_FEWEST_PARTITIONS + size["series"] // _SHAPES_PER_PARTITION, "series_id")
         .sortWithinPartitions("series_id")
         .withColumn("features", array_to_vector("shape"))
     )
@@ -46,6 +47,7 @@ def cluster_series_shapes(points: DataFrame, clusters: int = 8, length: int = PR
         assigned = examples.withColumn("cluster", F.lit(0))
     mean_shape = F.array(*(F.avg(F.col("shape")[index]) for index in range(length)))
     means = assigned.groupBy("cluster").agg(mean_shape.alias("mean_shape"))
+    # One row per cluster bounds the broadcast.
     return assigned.join(F.broadcast(means), "cluster").select(
         "series_id", "cluster", distance(F.col("shape"), F.col("mean_shape")).alias("distance")
     )
@@ -59,5 +61,6 @@ def _best_model(examples: DataFrame, clusters: int) -> KMeansModel:
 
     with ThreadPoolExecutor(len(_SEEDS)) as pool:
         models = list(pool.map(fit, _SEEDS))
+    # Costs that differ only by rounding count as equal, so that the same run wins every time.
     lowest = min(model.summary.trainingCost for model in models)
     return next(model for model in models if model.summary.trainingCost <= lowest * (1 + 1e-9) + 1e-9)

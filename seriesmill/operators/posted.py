@@ -13,6 +13,7 @@ from seriesmill.schemas import SERIES_INFO
 SERIES = "series"
 GENERIC = "generic"
 
+# The object in a body that is already known to be valid JSON with a single key.
 _ONLY_DATA = r'(?s)\A\s*+\{\s*+"data"\s*+:\s*+(.*\})\s*+\}\s*+\z'
 
 
