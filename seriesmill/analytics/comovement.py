@@ -2,18 +2,18 @@
 
 import math
 from datetime import date
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.functions.binding import with_computed
 from seriesmill.functions.numbers import is_finite
 from seriesmill.functions.vectors import standardized
 from seriesmill.operators import observations
 from seriesmill.operators.observations import monthly_changes
+from seriesmill.session import shuffle_partitions
 from seriesmill.skew.joins import lookup
 from seriesmill.storage.scratch import checkpointed, checkpointed_with
 
@@ -63,14 +63,17 @@ def similar_series_pairs(points: DataFrame, last_month: date, months: int = 24,
     left, right = _tiled_sides(members, size["series"])
 
     a, b = F.col("a"), F.col("b")
-    correlation = reduce(add, (a["vector"][month] * b["vector"][month] for month in range(months))) / months
+    correlation = sum(F.get(a["vector"], month) * F.get(b["vector"], month) for month in range(months)) / months
     # Copies meet in every band, so a pair that meets in the first band is skipped in all others.
     is_due = (F.col("bucket") == a["first_bucket"]) | (a["first_bucket"] != b["first_bucket"])
+    # Spark's size estimates ignore explode, so it might try to broadcast a side that is far too large.
+    meetings = left.join(right.hint("merge"), ["bucket", "row", "column"])
+    candidates = meetings.where(is_due & (a["series_id"] < b["series_id"]))
+    # The long sum is kept out of the join condition, where it would slow down every meeting.
     return (
-        # Spark's size estimates ignore explode, so it might try to broadcast a side that is far too large.
-        left.join(right.hint("merge"), ["bucket", "row", "column"])
-        .where(is_due & (a["series_id"] < b["series_id"]) & (correlation >= threshold))
-        .select(a["series_id"], b["series_id"], F.least(correlation, F.lit(1.0)))
+        with_computed(candidates, "correlation", correlation)
+        .where(F.col("correlation") >= threshold)
+        .select(a["series_id"], b["series_id"], F.least("correlation", F.lit(1.0)))
         .toDF("series_a", "series_b", "correlation")
         .distinct()
     )
@@ -123,4 +126,8 @@ def _tiled_sides(members: DataFrame, series: int) -> tuple[DataFrame, DataFrame]
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
         F.struct("series_id", "vector", "first_bucket"),
     )
-    return tiled.toDF("bucket", "row", "column", "a"), tiled.toDF("bucket", "column", "row", "b")
+    sides = tiled.toDF("bucket", "row", "column", "a"), tiled.toDF("bucket", "column", "row", "b")
+    # Copies compress to almost nothing, so Spark would merge their tiles into a few tasks unless given a number.
+    tasks = shuffle_partitions(members.sparkSession)
+    left, right = (side.repartition(tasks, "bucket", "row", "column") for side in sides)
+    return left, right
