@@ -19,13 +19,13 @@ class Automaton:
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
         self.lengths = np.diff(offsets)
-        self._depth = int(self.lengths.max(initial=1))
+        self.depth = int(self.lengths.max(initial=1))
         # State s + 1 is reached by edge s. States are numbered level by level, which keeps the edges sorted.
         self._edges = np.zeros(0, np.int64)
         self._fail = np.zeros(1, np.int32)
         self._output = np.full(1, NO_PATTERN, np.int32)
         states = np.zeros(len(self.lengths), np.int64)
-        for level in range(self._depth):
+        for level in range(self.depth):
             alive = np.flatnonzero(self.lengths > level)
             edges, edge_of = np.unique(_edge(states[alive], symbols[offsets[alive] + level]), return_inverse=True)
             parent, symbol = _ends_of(edges)
@@ -47,7 +47,7 @@ class Automaton:
         A state depends on no more symbols than the longest pattern has, so a lane that starts that much early
         is in step with a scan from the very beginning.
         """
-        lead, lanes = self._depth - 1, -(-len(symbols) // _LANE)
+        lead, lanes = self.depth - 1, -(-len(symbols) // _LANE)
         padded = np.full(lead + lanes * _LANE, (1 << _SYMBOL_BITS) - 1, np.uint32)
         padded[lead : lead + len(symbols)] = symbols
         states = np.zeros((lead + _LANE + 1, lanes), np.int32)
@@ -63,9 +63,9 @@ class Automaton:
         """The longest pattern that ends in each state, or ``NO_PATTERN``."""
         return self._output[states]
 
-    def matches(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the last symbol and the pattern of every occurrence, in no particular order."""
-        patterns, positions = self.longest(self.scan(symbols)), np.arange(len(symbols))
+    def matches(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last position and the pattern of every occurrence in a scan. Of two that end alike the longer is first."""
+        patterns, positions = self.longest(states), np.arange(len(states))
         found = [np.zeros((2, 0), np.int64)]
         while (matched := patterns != NO_PATTERN).any():
             positions, patterns = positions[matched], patterns[matched]

@@ -85,7 +85,7 @@ class _BenchmarkIndex:
         """Add this index's findings to the ``item_ids`` and ``spans`` found so far."""
         words = Words.of(texts, BETWEEN_PUNCTUATION)
         symbols = pc.index_in(words.strings(), self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
-        last, patterns = self._automaton.matches(symbols)
+        last, patterns = self._automaton.matches(self._automaton.scan(symbols))
         text, lengths = words.text_of(last), self._automaton.lengths[patterns]
         first = last + 1 - lengths
         inside = first >= words.offsets[text]

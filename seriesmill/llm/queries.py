@@ -4,9 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.llm.decontamination import find_contamination
+from seriesmill.llm.embedding_dedup import embedding_duplicates
+from seriesmill.llm.language import identify_languages, train_language_models
+from seriesmill.llm.licenses import scan_licenses
 from seriesmill.llm.line_dedup import dedup_lines
 from seriesmill.llm.near_dedup import near_duplicates
-from seriesmill.llm.tables import read_corpus_table
+from seriesmill.llm.pieces import encode_pieces
+from seriesmill.llm.tables import PIECE_MODEL, WORD_TOKENIZER, read_corpus_table, tokenizer_file
+from seriesmill.llm.token_counts import count_tokens
+from seriesmill.llm.toxicity import Chain, score_toxicity, train_chain
+
+CONTEXT_TOKENS = 2048
+TOXIC_THRESHOLD = 0.5
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language, by models that never saw the ``held_out`` quarter of the documents."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return identify_languages(documents, train_language_models(documents.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("best_language").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        "cross_entropy",
+        "rejected",
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece IDs, and whether decoding them gives its text back."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_pieces(documents, tokenizer_file(PIECE_MODEL, tokenizer_dir), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +44,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes, and where."""
+    licenses = F.array_sort(F.array_distinct("license_matches.license"))
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", (F.size(licenses) > 0).alias("has_license"), licenses.alias("licenses"), "license_matches"
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and how much of it fits into a context of 2,048 tokens."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return count_tokens(documents, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), CONTEXT_TOKENS).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+        "fit_chars",
+        "fit_tokens",
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when lines found in ten or more documents go, and a digest of what stays."""
     deduplicated = dedup_lines(read_corpus_table(spark, data_dir, "documents"), min_documents=10)
@@ -21,6 +72,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to others of its label at a cosine of 0.98, and its group."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word windows of benchmark items, of which items, and where."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -33,3 +89,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document is toxic, with the probabilities along the chain."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_chain(spark, data_dir))
+    return scored.select("doc_id", (F.col("p_toxic") > TOXIC_THRESHOLD).alias("toxic"), "p_toxic", "p_junk")
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> Chain:
+    """The chain for the two kinds of unwanted text that ``labels`` marks: junk first, then toxic text."""
+    labels = read_corpus_table(spark, data_dir, "labels").withColumn("junk", F.col("quality") == 0)
+    return train_chain(read_corpus_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
