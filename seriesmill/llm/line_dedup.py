@@ -40,6 +40,19 @@ def dedup_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool
     return apply_keep_bitmaps(documents, keep_bitmaps(documents, min_documents, keep_first, min_chars))
 
 
+def drop_shared_lines(documents: DataFrame, **options) -> DataFrame:
+    """:func:`dedup_lines` without the added columns, and without the documents that it leaves blank.
+
+    A document that loses no line is untouched. In the others ``n_chars``, if there is such a column, is recounted.
+    """
+    rows = dedup_lines(documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")), **options)
+    untouched = F.col("n_dropped") == 0
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in documents.columns:
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text")))
+    return rows.where(untouched | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+
+
 def keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first: bool = False, min_chars: int = 1) -> DataFrame:
     """``(doc_id, text_hash, keep_bitmap)`` for the documents that lose a line under :func:`dedup_lines`.
 
