@@ -19,11 +19,11 @@ from seriesmill.llm.arrays import as_lists, distinct_runs, elements_of, mix, off
 from seriesmill.llm.logistic import fit_logistic, sigmoid
 from seriesmill.llm.tasks import share, with_fields
 from seriesmill.llm.words import BETWEEN_PUNCTUATION, Words
-from seriesmill.storage.scratch import checkpointed_with
+from seriesmill.storage.scratch import checkpointed, checkpointed_with
 
 _STEM_BYTES = (4, 6)
-# G-statistics: what a feature needs on the whole sample to be collected, and on a model's own rows to enter it.
-_SHORTLISTED, _SIGNIFICANT = 5.0, 8.0
+# The shortlist sees all rows, so it is lenient, and leaves the real choice to each model's own rows.
+_SHORTLIST_LENIENCY = 0.5
 
 
 @dataclass(frozen=True)
@@ -31,11 +31,13 @@ class Training:
     """Bounds and penalties for :func:`train_chain`.
 
     The chain is fitted on at most ``max_rows`` labelled documents, drawn by a hash of their IDs. Spark shortlists up to
-    ``max_features`` features per category, and only the sample's shortlisted features are collected.
+    ``max_features`` features per category, and only the sample's shortlisted features are collected. A feature enters a
+    model if its G-statistic on that model's rows reaches ``min_statistic``; the default is a p-value of 1 in 10,000.
     """
 
     max_rows: int = 20_000
     max_features: int = 2048
+    min_statistic: float = 15.0
     folds: int = 3
     l1: float = 0.1
     l2: float = 0.05
@@ -79,7 +81,7 @@ def train_chain(
     """
     names = [f"label_{index}" for index in range(len(categories))]
     sample, totals = _sample(documents, labels, dict(zip(names, categories)), training)
-    vocabulary = _shortlist(sample, names, totals, training.max_features)
+    vocabulary = _shortlist(sample, names, totals, training)
 
     def shortlisted(lists: pa.Array) -> list:
         features, offsets = elements_of(lists)
@@ -153,7 +155,7 @@ def _class_sizes(names: Sequence[str]) -> dict[str, Column]:
     return {f"{name}_{value}": F.count_if(F.col(name) == value) for name in names for value in (True, False)}
 
 
-def _shortlist(sample: DataFrame, names: list[str], totals: dict[str, int], max_features: int) -> pa.Array:
+def _shortlist(sample: DataFrame, names: list[str], totals: dict[str, int], training: Training) -> pa.Array:
     """The sorted hashes of the features that tell most about any category."""
     counts = sample.select(F.explode("features").alias("feature"), *names).groupBy("feature")
     counts = counts.agg(*(count.alias(name) for name, count in _class_sizes(names).items()))
@@ -162,8 +164,8 @@ def _shortlist(sample: DataFrame, names: list[str], totals: dict[str, int], max_
         classes = [f"{name}_{value}" for value in (True, False)]
         statistics[name] = _g_statistic(*map(F.col, classes), *(F.lit(totals[one] or 0) for one in classes), F.log)
     telling = counts.select("feature", *(value.alias(name) for name, value in statistics.items()))
-    telling = telling.where(F.array_max(F.array(*names)) >= _SHORTLISTED).checkpoint()
-    best = [telling.where(F.col(name) >= _SHORTLISTED).orderBy(F.desc(name), "feature").take(max_features) for name in names]
+    telling = checkpointed(telling.where(F.array_max(F.array(*names)) >= _SHORTLIST_LENIENCY * training.min_statistic))
+    best = [telling.orderBy(F.desc(name), "feature").take(training.max_features) for name in names]
     return pa.array(sorted({row.feature for rows in best for row in rows}), pa.int64())
 
 
@@ -194,7 +196,7 @@ class _Design:
         rows_with = [renumbered[rows[used[rows]]] for rows in self._rows_with]
         positive, present = np.array([truth[rows].sum() for rows in rows_with]), np.array(list(map(len, rows_with)))
         statistic = _g_statistic(positive, present - positive, truth.sum(), (1 - truth).sum(), np.log)
-        chosen = np.argsort(-statistic, kind="stable")[: np.count_nonzero(statistic >= _SIGNIFICANT)]
+        chosen = np.argsort(-statistic, kind="stable")[: np.count_nonzero(statistic >= self._training.min_statistic)]
         columns = [(rows_with[feature], np.ones(present[feature])) for feature in chosen]
         columns += [(np.arange(len(truth)), likely) for likely in earlier[used].T]
         fitted, intercept = fit_logistic(columns, truth, self._training.l1, self._training.l2)
