@@ -197,8 +197,8 @@ class _Design:
         positive, present = np.array([truth[rows].sum() for rows in rows_with]), np.array(list(map(len, rows_with)))
         statistic = _g_statistic(positive, present - positive, truth.sum(), (1 - truth).sum(), np.log)
         chosen = np.argsort(-statistic, kind="stable")[: np.count_nonzero(statistic >= self._training.min_statistic)]
-        columns = [(rows_with[feature], np.ones(present[feature])) for feature in chosen]
-        columns += [(np.arange(len(truth)), likely) for likely in earlier[used].T]
+        columns = [(np.arange(len(truth)), likely) for likely in earlier[used].T]
+        columns += [(rows_with[feature], np.ones(present[feature])) for feature in chosen]
         fitted, intercept = fit_logistic(columns, truth, self._training.l1, self._training.l2)
-        weights[chosen] = fitted[: len(chosen)]
-        return Link(weights, fitted[len(chosen) :], intercept)
+        weights[chosen] = fitted[earlier.shape[1] :]
+        return Link(weights, fitted[: earlier.shape[1]], intercept)

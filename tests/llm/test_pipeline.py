@@ -22,7 +22,7 @@ def document(doc_id, text):
 
 TEXTS = {
     **{number: f"{line(number)}\nAccept cookies" for number in range(40)},
-    **{number: f"{line(number)} snorp" for number in range(40, 61)},
+    **{number: f"{line(number)} snorp\nAccept cookies" for number in range(40, 61)},
     70: line(70),
     71: f"{line(70)} more",
     72: f"{line(72)} {QUESTION.title()}?",
