@@ -6,12 +6,14 @@ bodies are parsed to Spark's variant type instead.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.binding import let, with_computed
+from seriesmill.functions.large_json import SMALLEST_LIMIT, parse_large
 from seriesmill.functions.numbers import decimal_number
 
 PARSED = "_parsed"
@@ -56,18 +58,22 @@ class Json:
         return decimal_number(self.read("string"))
 
 
-def with_parsed_body(rows: DataFrame) -> DataFrame:
+def with_parsed_body(rows: DataFrame, keys: Collection[str] | None = None) -> DataFrame:
     """Parse ``body`` once into the column ``PARSED``, to be read through :func:`parsed_body`.
 
     Spark's parser ignores whatever follows the first value. So the body is parsed as the first entry of a list
     whose second entry is the body's own hash, and counts only if that hash comes out in its place.
+
+    Only a refused body that is long enough to have met one of that parser's limits goes on to Python. ``keys``
+    names the keys whose values the caller reads, at any level, so that the rest of such a body can be left out.
     """
     # JSON allows a key to be repeated, and this setting is the only way to tell the variant parser so.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64("body").cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))
     intact = let(sealed, lambda pair: F.when(Json(pair)[1].read("string") == seal, pair))
-    return with_computed(rows, PARSED, intact)
+    refused = F.when(F.col(PARSED).isNull() & (F.octet_length("body") > SMALLEST_LIMIT), F.col("body"))
+    return with_computed(with_computed(rows, PARSED, intact), PARSED, F.coalesce(PARSED, parse_large(refused, keys)))
 
 
 def parsed_body() -> Json:

@@ -1,0 +1,105 @@
+"""A second, strict reading of the bodies that the JVM's parser refuses, since it also refuses valid large ones.
+
+It stops at strings of 20 million characters, keys of 50,000, numbers of 1,000 digits and 1,000 levels of nesting.
+"""
+
+import json
+import re
+import struct
+from collections.abc import Collection, Iterable
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType
+
+SMALLEST_LIMIT = 1_000
+
+_LEVELS = 64
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
+
+# Header bytes of the Parquet variant encoding, with all counts and offsets four bytes wide.
+_CONSTANTS = {None: b"\x00", True: b"\x04", False: b"\x08"}
+_DOUBLE, _STRING, _OBJECT, _ARRAY, _METADATA = b"\x1c", b"\x40", b"\x7e", b"\x1f", b"\xc1"
+
+
+def parse_large(body: Column, keys: Collection[str] | None) -> Column:
+    """A variant list whose one entry is the body; null if that isn't strict JSON.
+
+    So that a body of any size fits a variant, only the values of ``keys``, if given, are kept, and nothing below
+    64 levels. Other keys are present with a null.
+    """
+    arrow_type = to_arrow_type(VariantType())
+
+    @F.arrow_udf(VariantType())
+    def parse(bodies: pa.Array) -> pa.Array:
+        return pa.array([raw and _variant(raw, keys) for raw in bodies.to_pylist()], arrow_type)
+
+    return parse(body.cast("binary"))
+
+
+def _variant(raw: bytes, keys: Collection[str] | None) -> dict[str, bytes] | None:
+    try:
+        value = _load_in_layers(raw.decode())
+    except ValueError:
+        return None
+    names = {}
+    encoded = _encode([value], keys, names)
+    return {"value": encoded, "metadata": _METADATA + _words([len(names)]) + _packed(list(map(_utf8, names)))}
+
+
+def _load_in_layers(text: str) -> object:
+    """Read JSON of any depth: every 64th level is checked by itself and then stands as an empty list."""
+    layers, depth, done = [[]], 0, 0
+    for match in _STRING_OR_BRACKET.finditer(text):
+        sign = text[match.start()]
+        if sign in "[{":
+            depth += 1
+            if depth == _LEVELS * len(layers):
+                layers[-1].append(text[done : match.start()])
+                layers.append([])
+                done = match.start()
+        elif sign in "]}":
+            if depth and depth == _LEVELS * (len(layers) - 1):
+                _load("".join(layers.pop()) + text[done : match.end()])
+                layers[-1].append("[]")
+                done = match.end()
+            depth -= 1
+    if depth:
+        raise ValueError("unbalanced brackets")
+    return _load("".join(layers[0]) + text[done:])
+
+
+def _load(text: str) -> object:
+    return json.loads(text, parse_int=float, parse_constant=_refuse)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} isn't JSON")
+
+
+def _encode(value: object, keys: Collection[str] | None, names: dict[str, int]) -> bytes:
+    if isinstance(value, dict):
+        members = sorted(value)
+        ids = [names.setdefault(name, len(names)) for name in members]
+        parts = [_encode(value[name] if keys is None or name in keys else None, keys, names) for name in members]
+        return _OBJECT + _words([len(ids), *ids]) + _packed(parts)
+    if isinstance(value, list):
+        return _ARRAY + _words([len(value)]) + _packed([_encode(entry, keys, names) for entry in value])
+    if isinstance(value, str):
+        return _STRING + _words([len(text := _utf8(value))]) + text
+    return _DOUBLE + struct.pack("<d", value) if isinstance(value, float) else _CONSTANTS[value]
+
+
+def _packed(parts: list[bytes]) -> bytes:
+    return b"".join([_words(accumulate(map(len, parts), initial=0)), *parts])
+
+
+def _words(numbers: Iterable[int]) -> bytes:
+    return b"".join(number.to_bytes(4, "little") for number in numbers)
+
+
+def _utf8(text: str) -> bytes:
+    return text.encode(errors="replace")

@@ -18,12 +18,14 @@ from seriesmill.functions.json import PARSED, Json, parsed_body, with_parsed_bod
 from seriesmill.functions.numbers import decimal_number
 from seriesmill.functions.text import non_empty, or_empty, redacted
 from seriesmill.limits import FETCH_LIMIT, NEWEST_FIRST, check_selection
-from seriesmill.schemas import ATTRIBUTES, METADATA, OBSERVATIONS
+from seriesmill.schemas import ATTRIBUTES, INFO_FIELDS, METADATA, OBSERVATIONS
 
 # The key under which each kind of body holds its list; the first is spelled as the source spells it.
 SERIES_KEY = "seriess"
 OBSERVATIONS_KEY = "observations"
 
+_KEYS = (SERIES_KEY, *INFO_FIELDS, OBSERVATIONS_KEY, "date", "value")
+
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """Judge each envelope, adding ``status``, ``reason`` and, if it is ok, the number of ``entries``."""
@@ -139,7 +141,7 @@ def _with_envelope_verdict(payloads: DataFrame) -> DataFrame:
         .otherwise("not_a_list")
     )
     length = F.when(_is_metadata(), series.length()).otherwise(observations.length())
-    judged = with_computed(with_parsed_body(payloads).withColumn("entries", length), "reason", reason)
+    judged = with_computed(with_parsed_body(payloads, _KEYS).withColumn("entries", length), "reason", reason)
     return judged.withColumn("status", _status()).withColumn("entries", F.when(status.is_ok(), entries))
 
 

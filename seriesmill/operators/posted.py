@@ -4,17 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill import status
-from seriesmill.functions.binding import with_computed
+from seriesmill.functions.binding import let, with_computed
 from seriesmill.functions.json import PARSED, parsed_body, with_parsed_body
 from seriesmill.functions.numbers import decimal_number
 from seriesmill.limits import SUMMARY_ROWS
-from seriesmill.schemas import SERIES_INFO
+from seriesmill.schemas import INFO_FIELDS, SERIES_INFO
 
 SERIES = "series"
 GENERIC = "generic"
 
-# The object in a body that is already known to be valid JSON with a single key.
-_ONLY_DATA = r'(?s)\A\s*+\{\s*+"data"\s*+:\s*+(.*\})\s*+\}\s*+\z'
+_KEYS = ("data", "series_info", *INFO_FIELDS, "observations", "date", "value")
+
+# In valid JSON: the text up to the next brace outside a string, and such a text that ends in the key "data".
+_UP_TO_BRACE = r'(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+[{}]'
+_OPENS_DATA = r'(?:\A|,)\s*+"%s"\s*+:\s*+\{\z' % "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in "data")
 
 
 def read_json_documents(requests: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def read_json_documents(requests: DataFrame) -> DataFrame:
     route = F.struct(reason.alias("reason"), F.when(data.is_object(), kind.otherwise(GENERIC)).alias("kind"))
     accepted, is_series = F.col("reason").isNull(), F.col("kind") == SERIES
     return (
-        with_computed(with_parsed_body(requests), "route", route)
+        with_computed(with_parsed_body(requests, _KEYS), "route", route)
         .select("*", "route.*")
         .withColumns(
             {
@@ -79,17 +82,31 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
         .when(detail.is_object() | detail.length().isNotNull(), outcome(False, "fields", F.col("body")))
         .otherwise(outcome(False, "status", F.format_string("HTTP error! status: %d", "http_status")))
     )
-    unwrapped = with_parsed_body(responses.dropDuplicates(["response_id"]))
+    unwrapped = with_parsed_body(responses.dropDuplicates(["response_id"]), ("summary", "detail"))
     return unwrapped.select("response_id", F.inline(F.array(F.when(succeeded, success).otherwise(failure))))
 
 
 def _data_text() -> Column:
-    """The ``data`` object as JSON: the sender's own text if the body holds nothing else.
+    """The ``data`` object in the sender's own text, found by counting braces; writing it anew would round numbers."""
+
+    def advance(seen: Column, piece: Column) -> Column:
+        opens, count, depth = piece.endswith("{"), seen["count"] + 1, seen["depth"]
+        closes_data = ~opens & (depth == 2) & (seen["last"] < seen["first"])
+        return F.struct(
+            count.alias("count"),
+            (depth + F.when(opens, 1).otherwise(-1)).alias("depth"),
+            F.when((depth == 1) & piece.rlike(_OPENS_DATA), count).otherwise(seen["first"]).alias("first"),
+            F.when(closes_data, count).otherwise(seen["last"]).alias("last"),
+        )
 
-    Otherwise Spark writes it anew, with fractions at the precision and within the range of a double.
-    """
-    verbatim = F.when(F.size(F.json_object_keys("body")) == 1, F.regexp_extract("body", _ONLY_DATA, 1))
-    return F.coalesce(F.nullif(verbatim, F.lit("")), F.from_json("body", "data string")["data"])
+    def between_braces(pieces: Column) -> Column:
+        start = F.struct(*(F.lit(0).alias(name) for name in ("count", "depth", "first", "last")))
+        return F.aggregate(
+            pieces, start, advance, lambda seen: F.slice(pieces, seen["first"] + 1, seen["last"] - seen["first"])
+        )
+
+    inner = let(F.regexp_extract_all("body", F.lit(rf"\G{_UP_TO_BRACE}"), 0), between_braces)
+    return F.concat_ws("", F.lit("{"), inner)
 
 
 def _summary_entries() -> Column:

@@ -6,11 +6,12 @@ import math
 
 import pytest
 
-from seriesmill.operators.posted import read_json_documents, rows_as_requests
+from seriesmill.operators.payloads import decode_observations
+from seriesmill.operators.posted import read_json_documents, rows_as_requests, unwrap_responses
 from seriesmill.operators.prompts import GENERIC_TEMPLATE, HEADER_LABELS
 from seriesmill.queries import streams, summarizing
 from seriesmill.sources.json_files import read_request_files
-from tests.support import at, by_key, frame, sql_rows
+from tests.support import at, by_key, frame, sql_rows, tuples
 
 
 def posted(data_dir: str) -> dict[int, tuple]:
@@ -110,19 +111,34 @@ def test_every_request_gets_one_outcome(spark, data_dir, query):
         assert row == {name: expected.get(name, value) for name, value in row.items()}
 
 
-BEYOND_A_DOUBLE = pytest.mark.xfail(strict=True, reason="Spark rewrites such a number as the text Infinity")
-
-
-@pytest.mark.parametrize(
-    ("huge", "others"),
-    [("1e999", ""), ("1e308", ', "note": "data"'), pytest.param("1e999", ', "note": "data"', marks=BEYOND_A_DOUBLE)],
-)
-def test_data_survives_repeated_keys_and_extreme_numbers(spark, huge, others):
-    data = '{"z": 1, "z": 1, "huge": %s, "long": %s, "zero": -0.0, "text": "📈 \\ud800"}' % (huge, "7" * 60)
-    requests = frame(spark, "summary_requests", [(1, at(0), '{"data": %s%s}' % (data, others))])
-    row = read_json_documents(requests).first()
-    assert row.key_count == 5
-    assert repr(json.loads(row.data_json)) == repr(json.loads(data))
+def test_data_is_the_senders_own_text_whatever_surrounds_it(spark):
+    numbers = "[1e999, 1e-999, 12345678901234567890.123456789, -0.0]"
+    data = '{"z": 1, "z": 1, "numbers": %s, "data": {}, "text": "📈 \\ud800 }\\"{\\\\"}' % numbers
+    bodies = [
+        '{"data":%s}',
+        ' {\n"data" : %s , "note": "data", "after": {"data": {"x": 1}}} ',
+        '{"before": [{"data": {}}], "a,\\"data": {}, "d\\u0061ta": %s, "b,\\"data": {}}',
+        '{"data": {"replaced": 1}, "data": %s}',
+    ]
+    requests = frame(spark, "summary_requests", [(number, at(0), body % data) for number, body in enumerate(bodies)])
+    assert tuples(read_json_documents(requests).select("key_count", "data_json")) == [(4, data)] * len(bodies)
+
+
+def test_no_valid_body_is_too_large_and_no_broken_one_slips_through(spark):
+    long, deep = "x" * 20_000_100, "[" * 50_000 + "]" * 50_000
+    large = ['{"a": "%s"}' % long, '{"%s": 1}' % ("k" * 60_000), '{"a": %s}' % ("7" * 5_000), '{"value": %s}' % deep]
+    # These are corrupted on purpose.
+    broken = ['{"a": %s}' % text for text in (deep[:-1], deep.replace("[]", "[1 2]"), f"[{'7' * 1100}, NaN]", deep + "}")]
+    rows = [(number, at(0), '{"data": %s, "n": 1}' % data) for number, data in enumerate(large + broken)]
+    read = read_json_documents(frame(spark, "summary_requests", rows)).selectExpr("reason", "key_count", "md5(data_json)")
+    whole = [(None, 1, hashlib.md5(data.encode()).hexdigest()) for data in large]
+    assert tuples(read) == whole + [("unreadable", None, None)] * len(broken)
+
+    responses = frame(spark, "api_responses", [(1, "summarize", at(0), 200, '{"summary": "%s"}' % long)])
+    assert tuples(unwrap_responses(responses).selectExpr("form", "length(content)")) == [("summary", len(long))]
+    body = '{"observations": [{"date": "d", "value": 1.%s}, {"value": null}], "deep": %s}' % ("0" * 1100, deep)
+    payloads = frame(spark, "source_payloads", [(1, "A", "observations", 1, at(0), 200, body, None)])
+    assert tuples(decode_observations(payloads).select("date", "value")) == [("d", 1.0), ("", None)]
 
 
 def test_requests_can_come_as_a_folder_of_files(spark, tmp_path):
