@@ -1,6 +1,8 @@
 """A language model behind an HTTP endpoint that speaks the common chat-completions format."""
 
 import json
+import time
+from functools import partial
 from urllib.request import Request
 
 from seriesmill import web
@@ -15,17 +17,22 @@ def hosted_model(
     timeout: float = 60,
     concurrency: int = 4,
     tasks: int = 8,
-    exchange: web.Exchange = web.exchange,
+    attempts: int = web.ATTEMPTS,
+    exchange: web.Exchange | None = None,
 ) -> TextModel:
-    """The model ``name`` at ``url``. The key is sent as a header and masked in everything that comes back."""
-    if not key:
-        raise ValueError("The hosted model needs an API key")
+    """The model ``name`` at ``url``. The key is sent as a header and masked in everything that comes back.
+
+    At most ``tasks`` times ``concurrency`` calls are in flight, each on a connection that stays open. A busy service
+    is tried ``attempts`` times.
+    """
+    key, exchange = web.checked_key(key, "The hosted model"), exchange or web.Client()
     headers = {"Authorization": f"Bearer {key}", "Content-Type": "application/json"}
 
     def complete(prompt: str) -> str | None:
         message = json.dumps({"model": name, "messages": [{"role": "user", "content": prompt}]})
         request = Request(url, message.encode(), headers)
-        http_status, body = web.exchange_in_confidence(exchange, request, timeout, key)
+        call = partial(web.exchange_in_confidence, exchange, request, timeout, key)
+        http_status, body = web.until_not_busy(call, attempts, time.sleep)
         if not 200 <= http_status <= 299:
             raise RuntimeError(f"{http_status} {body}")
         choices = json.loads(body).get("choices")

@@ -1,4 +1,4 @@
-"""Calling a live source from the executors, within each account's allowance."""
+"""Calling a live source from the executors, within each credential's allowance."""
 
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -9,7 +9,7 @@ from urllib.parse import urlencode
 from urllib.request import Request
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -45,11 +45,21 @@ class HttpTransport:
     key: str | None = field(default=None, repr=False)
     account_keys: Mapping[int, str] = field(default_factory=dict, repr=False)
     timeout: float = CALL_TIMEOUT_SECONDS
-    exchange: web.Exchange = web.exchange
+    exchange: web.Exchange = field(default_factory=web.Client)
 
     def __post_init__(self):
-        if not self.key and not self.account_keys:
-            raise ValueError("The source needs an API key")
+        own_keys = {account: web.checked_key(key, f"Account {account}") for account, key in self.account_keys.items()}
+        object.__setattr__(self, "account_keys", own_keys)
+        if self.key or not own_keys:
+            object.__setattr__(self, "key", web.checked_key(self.key, "The source"))
+
+    def allowance_of(self, account_id: Column) -> Column:
+        """A number that accounts share if they share a key, since the source then sees them as one."""
+        numbers = {key: number for number, key in enumerate(dict.fromkeys([self.key, *self.account_keys.values()]))}
+        if not self.account_keys:
+            return F.lit(0)
+        pairs = (F.lit(part) for account, key in self.account_keys.items() for part in (str(account), numbers[key]))
+        return F.zeroifnull(F.create_map(*pairs)[account_id.cast("string")])
 
     def __call__(self, kind: str, account_id: int, parameters: Mapping[str, object]) -> tuple[int, str]:
         key = self.account_keys.get(account_id, self.key)
@@ -64,14 +74,15 @@ class HttpTransport:
 class RemoteSource:
     """Makes one call per series through ``transport``, at most ``calls_per_minute`` for each account.
 
-    An account's calls are dealt over ``lanes``, each with an equal part of the allowance, so that tasks need
-    no coordination and one slow reply doesn't hold up the account. Spark may rerun a lost task, which
-    repeats its calls but keeps their pace.
+    Accounts that share a key of an :class:`HttpTransport` share one allowance. Its calls are dealt over ``lanes``,
+    each with an equal part, so that tasks need no coordination and one slow reply doesn't hold up the rest. A busy
+    source is tried ``attempts`` times. Those calls keep the pace, as do the ones that a rerun task repeats.
     """
 
     transport: Transport
     calls_per_minute: int = CALLS_PER_MINUTE
     lanes: int = 8
+    attempts: int = web.ATTEMPTS
     sleep: Callable[[float], None] = time.sleep
 
     def __post_init__(self):
@@ -86,9 +97,11 @@ class RemoteSource:
         spark = wanted.sparkSession
         if spark.conf.get("spark.speculation", "false").lower() == "true":
             raise ValueError("Turn spark.speculation off: twin tasks would exceed the source's allowance")
-        lane = ("account_id", "lane")
+        account, lane = F.col("account_id"), ("allowance", "lane")
+        allowance = self.transport.allowance_of(account) if isinstance(self.transport, HttpTransport) else account
         calls = (
-            wanted.select("series_id", "account_id", F.pmod(F.xxhash64("series_id"), self._lane_count).alias("lane"))
+            wanted.select("series_id", account, allowance.alias("allowance"))
+            .withColumn("lane", F.pmod(F.xxhash64("series_id"), self._lane_count))
             .repartition(shuffle_partitions(spark), *lane)
             # Lanes that share a task take turns, so that one's pause is spent on the others' calls.
             .withColumn("turn", F.row_number().over(Window.partitionBy(*lane).orderBy("series_id")))
@@ -106,20 +119,19 @@ class RemoteSource:
         pause = 60 / (self.calls_per_minute // self._lane_count)
         # A lane also pauses before its first call, in case an earlier stage or attempt has just used it.
         started, last_call = time.monotonic(), {}
+
+        def send(call: dict) -> tuple[int, str]:
+            lane = call["allowance"], call["lane"]
+            self.sleep(max(0.0, last_call.get(lane, started) + pause - time.monotonic()))
+            last_call[lane], call["fetched_at"] = time.monotonic(), datetime.now(UTC).replace(tzinfo=None)
+            return self.transport(kind, call["account_id"], {"series_id": call["series_id"], **parameters})
+
         for batch in batches:
             for offset in range(0, len(batch), _REPLIES_PER_BATCH):
-                replies = []
-                for call in batch.slice(offset, _REPLIES_PER_BATCH).to_pylist():
-                    lane = call["account_id"], call["lane"]
-                    self.sleep(max(0.0, last_call.get(lane, started) + pause - time.monotonic()))
-                    last_call[lane] = time.monotonic()
-                    replies.append(call | self._call(kind, call["account_id"], call["series_id"], parameters))
-                yield pa.RecordBatch.from_pylist(replies, _REPLY)
-
-    def _call(self, kind: str, account_id: int, series_id: str, parameters: Mapping[str, object]) -> dict:
-        fetched_at = datetime.now(UTC).replace(tzinfo=None)
-        try:
-            http_status, body = self.transport(kind, account_id, {"series_id": series_id, **parameters})
-        except Exception as error:
-            return {"fetched_at": fetched_at, "error_text": str(error) or type(error).__name__}
-        return {"fetched_at": fetched_at, "http_status": http_status, "body": body}
+                calls = batch.slice(offset, _REPLIES_PER_BATCH).to_pylist()
+                for call in calls:
+                    try:
+                        call["http_status"], call["body"] = web.until_not_busy(partial(send, call), self.attempts, self.sleep)
+                    except Exception as error:
+                        call["error_text"] = str(error) or type(error).__name__
+                yield pa.RecordBatch.from_pylist(calls, _REPLY)

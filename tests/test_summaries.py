@@ -107,13 +107,14 @@ def test_a_hosted_model_summarises_documents_without_leaking_its_key(spark, out,
 
     infos = [("A", "Fine", None, None, None), ("B", "Refused", None, None, None), None]
     documents = frame(spark, "series_documents", [(n, "S", info, [], 0, at(0)) for n, info in enumerate(infos)])
-    model = hosted_model("https://model.invalid/chat", "small", "made-up-key", exchange=exchange)
+    model = hosted_model("https://model.invalid/chat", "small", " made-up-key\r\n", exchange=exchange)
     outcomes = by_key(summarize_series(documents, model, out), "document_id")
 
     assert (outcomes[0].status, outcomes[0].summary) == ("ok", "A summary.")
     assert (outcomes[1].status, outcomes[1].detail) == ("model_auth_error", "401 invalid key ***")
     assert outcomes[2].status == "bad_payload" and outcomes[2].detail
     assert log.calls() == [["https://model.invalid/chat", "Bearer made-up-key", "small"]] * 2
+    assert "made-up" not in str([spark.read.parquet(f"{out}/{part}").collect() for part in ("answers/*", "outcomes")])
 
 
 def test_a_hosted_model_without_a_key_is_refused_at_once():

@@ -1,6 +1,7 @@
 """The HTTP exchange, over a stand-in for the network connection."""
 
 import io
+import pickle
 import socket
 import time
 from unittest.mock import Mock
@@ -16,7 +17,8 @@ REQUEST = Request("http://source.invalid/series")
 @pytest.fixture
 def connection(monkeypatch) -> Mock:
     stand_in = Mock()
-    monkeypatch.setattr(socket, "create_connection", lambda *arguments: stand_in)
+    monkeypatch.setattr(socket, "create_connection", Mock(return_value=stand_in))
+    monkeypatch.setattr(web, "getproxies", dict)
     return stand_in
 
 
@@ -25,7 +27,7 @@ def test_any_status_is_returned_with_its_body_and_nothing_is_followed(connection
     reply = f"HTTP/1.1 {http_status} Reason\r\nLocation: http://elsewhere.invalid/\r\nContent-Length: 5\r\n\r\ncafé"
     connection.makefile.return_value = io.BytesIO(reply.encode())
 
-    assert web.exchange(REQUEST, 5) == (http_status, "café")
+    assert web.Client()(REQUEST, 5) == (http_status, "café")
     assert connection.sendall.call_count == 1
 
 
@@ -33,5 +35,44 @@ def test_the_timeout_covers_the_whole_exchange(connection):
     connection.sendall.side_effect = lambda data: time.sleep(3)
     started = time.monotonic()
     with pytest.raises(TimeoutError, match="no reply within 0.2 s"):
-        web.exchange(REQUEST, 0.2)
+        web.Client()(REQUEST, 0.2)
     assert time.monotonic() - started < 2
+
+
+def fine() -> io.BytesIO:
+    return io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nok")
+
+
+def test_one_connection_serves_many_calls_and_is_renewed_once_closed(connection):
+    connection.makefile.side_effect = [fine(), fine(), fine(), io.BytesIO(), fine()]
+    client = pickle.loads(pickle.dumps(web.Client()))
+
+    assert [client(REQUEST, 5) for _ in range(3)] == [(200, "ok")] * 3
+    assert socket.create_connection.call_count == 1
+    assert client(REQUEST, 5) == (200, "ok")
+    assert socket.create_connection.call_count == 2
+
+
+def test_the_environments_proxy_is_used(connection, monkeypatch):
+    # The login is made up for the test.
+    monkeypatch.setattr(web, "getproxies", lambda: {"http": "http://made:up@proxy.invalid:81"})
+    connection.makefile.return_value = fine()
+    web.Client()(REQUEST, 5)
+
+    assert socket.create_connection.call_args.args[0] == ("proxy.invalid", 81)
+    (sent,) = connection.sendall.call_args.args
+    assert sent.startswith(b"GET http://source.invalid/series ") and b"Proxy-Authorization: Basic" in sent
+
+
+@pytest.mark.parametrize(("statuses", "waits"), [([500], []), ([429, 200], [1]), ([503, 429, 503], [1, 2])])
+def test_only_a_busy_service_is_tried_again(statuses, waits):
+    slept = []
+    reply = web.until_not_busy(Mock(side_effect=[(status, "") for status in statuses]), 3, slept.append)
+    assert (reply[0], slept) == (statuses[-1], waits)
+
+
+@pytest.mark.parametrize("key", ["made\nup", "made\0up", "madé up", "made\\up"])
+def test_a_key_that_could_not_be_masked_is_refused_without_being_shown(key):
+    with pytest.raises(ValueError, match="API key") as refusal:
+        web.checked_key(key, "The source")
+    assert "mad" not in str(refusal.value)
