@@ -21,9 +21,10 @@ def landed_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_replies(replies: DataFrame, folder: str) -> DataFrame:
-    """Add replies to ``folder`` and return them as landed. A call that left no payload adds nothing."""
-    payloads = without_credentials(replies.where(F.col("payload_id").isNotNull()))
-    return AppendTable(replies.sparkSession, folder, PAYLOAD).commit(payloads)
+    """Add to ``folder`` the payloads that it lacks, each once, and return them. A call that left none adds nothing."""
+    table = AppendTable(replies.sparkSession, folder, PAYLOAD)
+    payloads = replies.where(F.col("payload_id").isNotNull()).dropDuplicates(["payload_id"])
+    return table.commit(without_credentials(payloads).join(table.read(), "payload_id", "left_anti"))
 
 
 def resume_fetch(

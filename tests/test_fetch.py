@@ -12,7 +12,7 @@ from seriesmill.operators.documents import flatten_documents
 from seriesmill.operators.observations import current_rows, top_observations
 from seriesmill.operators.requests import requested_series
 from seriesmill.plans.fetch import fetch_series, scan_series_metadata
-from seriesmill.plans.landing import landed_replies, resume_fetch
+from seriesmill.plans.landing import land_replies, landed_replies, resume_fetch
 from seriesmill.sources.json_files import read_payload_files
 from seriesmill.sources.remote import HttpTransport, RemoteSource
 from seriesmill.sources.replies import RecordedSource
@@ -101,6 +101,27 @@ def test_each_account_keeps_its_own_pace(spark, out, log):
         assert min(later - earlier for earlier, later in zip(moments, moments[10:])) > 0.9
 
 
+def test_accounts_that_share_a_key_share_one_allowance(spark, out, log):
+    requests = requests_for(spark, *(f"S{number}" for number in range(44)), accounts=22)
+    scan_series_metadata(requested_series(requests), remote_source(log, calls_per_minute=600, lanes=2), out)
+
+    moments = sorted(call["time"] for call in log.calls() if call["api_key"] == KEY)
+    assert len(moments) == 2 * 21
+    assert min(later - earlier for earlier, later in zip(moments, moments[20:])) > 1.8
+
+
+def test_a_busy_source_is_called_again(spark, out, log):
+    record, calls = log.recorder(), log.path
+
+    def transport(kind, account_id, parameters):
+        record(kind)
+        return (429, "") if len(calls.read_text().split()) < 3 else (200, "{}")
+
+    source = RemoteSource(transport, sleep=lambda seconds: None)
+    assert scan_series_metadata(requested_series(requests_for(spark, "A")), source, out).first().http_status == 200
+    assert len(log.calls()) == 3
+
+
 def test_a_source_without_a_key_is_refused_at_once():
     with pytest.raises(ValueError, match="API key"):
         HttpTransport("https://source.invalid")
@@ -183,6 +204,15 @@ def test_a_restart_repeats_only_calls_that_failed(spark, out, log):
     assert len(log.calls()) == len(by_key(landed_replies(spark, out), "payload_id")) == 5
 
 
+def test_an_unsound_reply_that_comes_again_is_landed_once(spark, out):
+    replies = [(7, "A", "metadata", 1, at(0), 500, None, None), (8, "B", "metadata", 1, at(0), 200, '{"seriess": [{}]}', None)]
+    source = RecordedSource(frame(spark, "source_payloads", [*replies, (9, "B", "observations", 1, at(0), 200, "{", None)]))
+    land_replies(frame(spark, "source_payloads", replies[:1] * 2), out)
+    for _ in range(3):
+        resume_fetch(requests_for(spark, "A", "B"), source, out)
+    assert_same_rows(landed_replies(spark, out).select("payload_id"), [(7,), (8,), (9,)])
+
+
 def test_a_stop_forfeits_no_landed_instalment(spark, out, log):
     class StopsAtThirdInstalment:
         asked = 0
