@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.dates import utc_moment
 from seriesmill.functions.numbers import decimal_number
-from seriesmill.operators.observations import with_real_dates
+from seriesmill.functions.text import or_empty
+from seriesmill.operators.observations import current_rows, with_real_dates
 from seriesmill.operators.payloads import judge_payloads, metadata_rows
 from seriesmill.operators.requests import valid_requests
 from seriesmill.schemas import CATALOG_FIELDS, METADATA
+from seriesmill.skew.joins import lookup
 from seriesmill.skew.ordering import OrderedGroups, following, previous, running_count, running_max
 from seriesmill.storage.scratch import checkpointed
 
@@ -45,10 +47,25 @@ def metadata_history(payloads: DataFrame) -> DataFrame:
     return versions.select("series_id", "version_no", "state.*", "valid_from", "valid_to")
 
 
-def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
-    """The rows of either history that stood at a moment."""
-    then, valid_to = utc_moment(moment), F.col("valid_to")
-    return versions.where((F.col("valid_from") <= then) & (valid_to.isNull() | (valid_to > then)))
+def observations_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The current rows among those fetched by ``moment``, whatever their date text.
+
+    ``revised_at`` is the first later fetch that left another value, or null if the value still stands.
+    """
+    keys, was_fetched = ["series_id", "date"], F.col("fetched_at") <= utc_moment(moment)
+    held = checkpointed(current_rows(history.where(was_fetched)).select(*keys, "value", "record_id", "fetched_at"))
+    later = (
+        history.where(~was_fetched)
+        .groupBy("series_id", or_empty("date_raw").alias("date"), F.col("fetched_at").alias("revised_at"))
+        .agg(F.max_by(decimal_number(F.col("value_raw")), "record_id").alias("revised"))
+    )
+    revisions = (
+        lookup(later, held.select(*keys, "value"), keys, ["revised_at"], "inner")
+        .where(~F.col("revised").eqNullSafe(F.col("value")))
+        .groupBy(*keys)
+        .agg(F.min("revised_at").alias("revised_at"))
+    )
+    return held.join(revisions, keys, "left")
 
 
 def request_time_values(requests: DataFrame, history: DataFrame) -> DataFrame:

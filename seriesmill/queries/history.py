@@ -61,8 +61,7 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observations_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """Every series as the store held it at an earlier moment, to retrace a summary that was written then."""
-    held = versions.as_of(revision_history(spark, data_dir), moment)
-    return held.select("series_id", "obs_date", "value", "valid_from", F.col("valid_to").alias("revised_at"))
+    return versions.observations_as_of(Tables(spark, data_dir).history(), moment)
 
 
 def request_time_values(spark: SparkSession, data_dir: str) -> DataFrame:
