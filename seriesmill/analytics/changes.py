@@ -1,5 +1,6 @@
 """How series move from point to point, over their whole history."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,11 +60,13 @@ def rolling_statistics(points: DataFrame, rows: int = SUMMARY_ROWS) -> DataFrame
     # Measuring from the newest value keeps a large level from swamping small differences.
     offsets = [other - value for other in values]
     residuals = [F.zeroifnull(offset - F.col("mean_offset")) for offset in offsets]
-    squares = sum(residual * residual for residual in residuals)
+    # Dividing by the widest offset first keeps the squares within the range of a double.
+    scale = F.greatest(*map(F.abs, offsets), F.lit(sys.float_info.min))
+    squares = sum(part * part for part in (residual / F.col("scale") for residual in residuals))
     moments = sum(-steps * residual for steps, residual in enumerate(residuals))
     return (
         points.withColumns({"window_size": F.least(F.row_number().over(in_order), F.lit(rows)), **earlier})
-        .withColumn("mean_offset", sum(map(F.zeroifnull, offsets)) / size)
+        .withColumns({"mean_offset": sum(map(F.zeroifnull, offsets)) / size, "scale": scale})
         .select(
             "series_id",
             "obs_date",
@@ -71,7 +74,7 @@ def rolling_statistics(points: DataFrame, rows: int = SUMMARY_ROWS) -> DataFrame
             (value + F.col("mean_offset")).alias("mean"),
             F.least(*values).alias("low"),
             F.greatest(*values).alias("high"),
-            F.sqrt(F.try_divide(squares, size - 1)).alias("deviation"),
+            (F.col("scale") * F.sqrt(F.try_divide(squares, size - 1))).alias("deviation"),
             F.try_divide(moments, (size**3 - size) / 12).alias("slope"),
         )
     )

@@ -80,8 +80,23 @@ def _fixed_point(text: Column, scientific: Column, places: int) -> Column:
 def _scientific(value: Column) -> Column:
     """``d.ddde+XX`` at the first precision that reads back as the value; it may end in zeros."""
     fewest = F.when(F.abs(value) < sys.float_info.min, 1).otherwise(_SAFE_DIGITS)
-    attempts = F.transform(F.sequence(fewest - 1, F.lit(_ENOUGH_DIGITS - 1)), lambda places: _rounded(value, places))
-    return F.get(F.filter(attempts, lambda text: text.try_cast("double") == value), 0)
+
+    def reading_back(text: Column) -> Column:
+        return F.when(text.try_cast("double") == value, text)
+
+    def nearby(text: Column) -> Column:
+        # Doubles lie twice as far apart above a power of two as below, so a neighbour can fit where the nearest can't.
+        return F.coalesce(reading_back(text), *(let(_last_digit_moved(text, step), reading_back) for step in (1, -1)))
+
+    precisions = F.sequence(fewest - 1, F.lit(_ENOUGH_DIGITS - 1))
+    return F.get(F.array_compact(F.transform(precisions, lambda places: let(_rounded(value, places), nearby))), 0)
+
+
+def _last_digit_moved(scientific: Column, step: int) -> Column:
+    """The text with its last digit one up or down; null if that would carry, which fewer digits would have shown."""
+    place = F.instr(scientific, "e") - 1
+    digit = F.substring(scientific, place, 1).try_cast("int") + step
+    return F.when(digit.between(0, 9), F.overlay(scientific, digit.cast("string"), place))
 
 
 def _rounded(value: Column, places: Column) -> Column:

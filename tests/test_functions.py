@@ -31,7 +31,8 @@ def sample_doubles() -> list[float]:
     any_bits = [struct.unpack("d", random.randbytes(8))[0] for _ in range(3000)]
     computed = [random.uniform(-1, 1) * 10 ** random.randint(-6, 20) for _ in range(3000)]
     typed = [float(f"{random.randint(-99999, 99999)}e{random.randint(-9, 25)}") for _ in range(3000)]
-    return [*ODD_DOUBLES, -0.0, 1e23, 1.7976931348623157e308, 2.2250738585072014e-308, *any_bits, *computed, *typed]
+    powers_of_two = [2.0**exponent for exponent in range(-1074, 1024)]
+    return [*ODD_DOUBLES, -0.0, 1e23, 1.7976931348623157e308, *powers_of_two, *any_bits, *computed, *typed]
 
 
 def test_exact_text_is_the_shortest_that_reads_back(spark):
