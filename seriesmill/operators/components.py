@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.skew.hot_keys import pieces_per_key
 from seriesmill.skew.joins import salted_join
-from seriesmill.storage.scratch import checkpointed_with
+from seriesmill.storage.scratch import compacted
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -19,16 +19,15 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     links = pairs.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
-    before = None
     while True:
-        links, now = checkpointed_with(
-            links.distinct(), count=F.count("*"), checksum=F.bit_xor(F.xxhash64("node", "parent"))
-        )
-        if now == before or not now["count"]:
+        links = compacted(links.distinct())
+        ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
+        degrees = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("degree"))
+        largest, largest_child = degrees.agg(F.max("degree"), F.max(F.col("degree") * F.col("is_child"))).first()
+        # Once no node with a parent has any other link, only stars around the least nodes are left.
+        if (largest_child or 0) <= 1:
             return links.withColumnRenamed("parent", "component")
-        before = now
-        ends = links.select(F.explode(F.array("node", "parent")).alias("end"))
-        hubs = pieces_per_key(ends, ["end"], row_count=now["count"])
+        hubs = pieces_per_key(ends, ["end"], row_count=largest)
         links = _small_star(_large_star(links, hubs), hubs)
 
 

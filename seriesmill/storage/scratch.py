@@ -5,9 +5,12 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FEWEST_ROWS_PER_TASK = 10_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a single-machine session falls back to a temporary one."""
@@ -36,3 +39,19 @@ def checkpointed_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return checkpointed(observed), observation.get
+
+
+def compacted_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpointed_with`, also measuring ``count``, for a result that may be far smaller than its input.
+
+    A checkpoint keeps its partitions however empty they are, and every reader would start a task for each. Nearly
+    empty ones are merged, though never into fewer than the cluster has cores.
+    """
+    rows, measured = checkpointed_with(rows, count=F.count("*"), **measures)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, measured["count"] // _FEWEST_ROWS_PER_TASK)), measured
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """:func:`compacted_with` without the measures."""
+    return compacted_with(rows)[0]
