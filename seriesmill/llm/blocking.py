@@ -9,34 +9,47 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.tasks import whole_groups
 from seriesmill.skew.joins import lookup
-from seriesmill.storage.scratch import checkpointed, checkpointed_with
+from seriesmill.storage.scratch import compacted_with
 
 TILE = ["group", "left", "right"]
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint the rows and count them on the way."""
-    rows, measures = checkpointed_with(rows, count=F.count("*"))
+    rows, measures = compacted_with(rows)
     return rows, measures["count"]
 
 
-def candidate_groups(entries: DataFrame, entry_count: int) -> DataFrame:
+def join_back(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows that have an ``id`` to aggregates of them, in which ``size`` counts each key's rows.
+
+    The largest size shows whether any key needs salting, so rows without a hot key are never sampled.
+    """
+    totals, measures = compacted_with(totals, largest=F.max("size"))
+    return lookup(rows, totals.drop("size"), on, ["id"], how, measures["largest"] or 0)
+
+
+def size() -> Column:
+    """The aggregate that :func:`join_back` needs."""
+    return F.count("*").alias("size")
+
+
+def candidate_groups(entries: DataFrame) -> DataFrame:
     """``(group, id)`` such that any two IDs that share a bucket in ``(bucket, id, is_home)`` share a group.
 
     A bucket counts if it is home to one ID and holds another. It joins the group named by its least ID, so the many
-    buckets in which the same rows meet mostly become one group.
+    buckets in which the same rows meet mostly become one group. A row is listed once per bucket.
     """
     shared = (
         entries.groupBy("bucket")
-        .agg(F.min("id").alias("group"), F.max("id").alias("last"), F.bool_or("is_home").alias("is_home"))
-        .where(F.col("is_home") & (F.col("group") != F.col("last")))
-        .select("bucket", "group")
+        .agg(F.min("id").alias("group"), F.bool_or("is_home").alias("is_home"), size())
+        .where(F.col("is_home") & (F.col("size") > 1))
+        .drop("is_home")
     )
-    joined = lookup(entries.select("bucket", "id"), checkpointed(shared), "bucket", ["id"], "inner", entry_count)
-    return joined.select("group", "id").distinct()
+    return join_back(entries.select("bucket", "id"), shared, "bucket").select("group", "id")
 
 
-def tiled(members: DataFrame, blocks_for: Callable[[Column], Column], member_count: int) -> DataFrame:
+def tiled(members: DataFrame, blocks_for: Callable[[Column], Column]) -> DataFrame:
     """Copy members ``(group, id, load, settled, ...)`` into tiles, so that any two of a group meet in exactly one.
 
     A group is hashed into ``blocks_for(total load)`` blocks, and a tile pairs the blocks ``left`` and ``right``.
@@ -45,15 +58,15 @@ def tiled(members: DataFrame, blocks_for: Callable[[Column], Column], member_cou
     load, settled = F.col("load"), F.col("settled")
     sizes = (
         members.groupBy("group")
-        .agg(F.sum(F.when(~settled, load)).alias("open"), F.sum(F.when(settled, load)).alias("closed"))
+        .agg(F.sum(F.when(~settled, load)).alias("open"), F.sum(F.when(settled, load)).alias("closed"), size())
         .where(F.col("open").isNotNull())
-        .select("group", *(blocks_for(F.coalesce(name, F.lit(0))).alias(name) for name in ("open", "closed")))
+        .select("group", "size", *(blocks_for(F.coalesce(name, F.lit(0))).alias(name) for name in ("open", "closed")))
     )
     open_blocks, closed_blocks, spot = F.col("open"), F.col("closed"), F.xxhash64("id")
     block = F.when(settled, open_blocks + F.pmod(spot, closed_blocks)).otherwise(F.pmod(spot, open_blocks))
     partners = F.when(settled, open_blocks).otherwise(open_blocks + closed_blocks)
     return (
-        lookup(members, checkpointed(sizes), "group", ["id"], "inner", member_count)
+        join_back(members, sizes, "group")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})

@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.arrays import as_lists, elements_of, owners, ranges
-from seriesmill.llm.blocking import TILE, candidate_groups, counted, least_reachable, map_blocks, tiled
+from seriesmill.llm.arrays import as_lists, elements_of, owners
+from seriesmill.llm.blocking import TILE, candidate_groups, counted, join_back, least_reachable, map_blocks, size, tiled
 from seriesmill.llm.lattice import LatticeHash
 from seriesmill.llm.tasks import with_fields
 from seriesmill.operators.components import connected_components
 from seriesmill.session import shuffle_partitions
 from seriesmill.skew.joins import lookup
-from seriesmill.storage.scratch import checkpointed
+from seriesmill.storage.scratch import compacted, compacted_with
 
 _FINGERPRINT = ["high", "low"]
 _SMALLEST_BLOCK = 64
@@ -56,11 +56,11 @@ def embedding_duplicates(
     )
     index = LatticeHash(threshold, count, probes, miss_rate)
     fields = "norm double, cells array<long>"
-    classes = checkpointed(with_fields(classes, partial(_hash, index=index), fields, F.col("vector"), slice_size=1 << 16))
+    classes = with_fields(classes, partial(_hash, index=index), fields, F.col("vector"), slice_size=1 << 16)
+    classes, measures = compacted_with(classes, largest=F.max("weight"))
 
-    members = checkpointed(classes.drop(*_FINGERPRINT, "cells").join(_groups(classes, index, count), "id"))
-    members = _with_cliques(members, threshold, count)
-    findings = checkpointed(_compared(members, threshold, block_rows, count).unionByName(_within_cliques(members, count)))
+    members = _with_cliques(classes.drop(*_FINGERPRINT, "cells").join(_groups(classes, index), "id"), threshold)
+    findings = compacted(_compared(members, threshold, block_rows).unionByName(_within_cliques(members)))
     totals = findings.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(findings.select("id", "parent")).withColumnRenamed("node", "id")
     verdicts = classes.join(totals, "id", "left").join(components, "id", "left")
@@ -70,7 +70,8 @@ def embedding_duplicates(
         F.coalesce("component", "id").alias("component"),
     )
     component = F.coalesce("component", "id")
-    return lookup(vectors.select("id", *_FINGERPRINT), verdicts, _FINGERPRINT, ["id"], row_count=count).select(
+    rows = vectors.select("id", *_FINGERPRINT)
+    return lookup(rows, verdicts, _FINGERPRINT, ["id"], row_count=measures["largest"] or 0).select(
         F.col("id").alias("vec_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -95,30 +96,29 @@ def _fingerprinted(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _groups(classes: DataFrame, index: LatticeHash, count: int) -> DataFrame:
+def _groups(classes: DataFrame, index: LatticeHash) -> DataFrame:
     """``(id, groups)``, sorted. A group joins the first group of the class that names it, so a cluster has few."""
     cells = classes.select("id", "space", F.posexplode("cells").alias("position", "cell"))
     is_home = F.col("position") % (index.probes + 1) == 0
     entries = cells.select("id", F.xxhash64("space", "cell").alias("bucket"), is_home.alias("is_home"))
-    groups, size = counted(candidate_groups(entries, count * index.tables * (index.probes + 1)))
-    leaders = checkpointed(groups.groupBy("id").agg(F.min("group").alias("leader")).withColumnRenamed("id", "group"))
-    merged = lookup(groups, leaders, "group", ["id"], "inner", size)
+    groups = compacted(candidate_groups(entries).distinct())
+    leaders = groups.groupBy("id").agg(F.min("group").alias("leader")).withColumnRenamed("id", "group")
+    merged = join_back(groups, groups.groupBy("group").agg(size()).join(leaders, "group"), "group")
     return merged.groupBy("id").agg(F.sort_array(F.collect_set("leader")).alias("groups"))
 
 
-def _with_cliques(members: DataFrame, threshold: float, count: int) -> DataFrame:
+def _with_cliques(members: DataFrame, threshold: float) -> DataFrame:
     """Add ``clique``: a member's first group, if that is a crowd and the member lies close to its centroid."""
-    first = members.withColumn("group", F.col("groups")[0])
-    keys = ["group", "space"]
-    crowds, crowd_count = counted(first.groupBy(*keys).count().where(F.col("count") > _SMALLEST_BLOCK).select(*keys))
+    first, keys = compacted(members).withColumn("group", F.col("groups")[0]), ["group", "space"]
+    crowds, crowd_count = counted(first.groupBy(*keys).agg(size()).where(F.col("size") > _SMALLEST_BLOCK))
     if not crowd_count:
-        return members.withColumn("clique", F.lit(None).cast("long"))
+        return first.select(*members.columns, F.lit(None).cast("long").alias("clique"))
     centroids = (
-        lookup(first, crowds, keys, ["id"], "left_semi", count)
+        join_back(first, crowds, keys, "left_semi")
         .select(*keys, "norm", F.posexplode("vector").alias("axis", "value"))
         .groupBy(*keys, "axis")
-        .agg(F.avg(F.col("value") / F.col("norm")).alias("value"))
-        .groupBy(*keys)
+        .agg(F.avg(F.col("value") / F.col("norm")).alias("value"), size())
+        .groupBy(*keys, "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centroid"),
             F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
@@ -127,18 +127,18 @@ def _with_cliques(members: DataFrame, threshold: float, count: int) -> DataFrame
     products = F.zip_with("vector", "centroid", lambda value, central: value / F.col("norm") * central)
     cosine = F.try_divide(F.aggregate(products, F.lit(0.0), lambda total, term: total + term), F.col("length"))
     is_close = cosine >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    placed = lookup(first, checkpointed(centroids), keys, ["id"], row_count=count)
-    return checkpointed(placed.select(*members.columns, F.when(is_close, F.col("group")).alias("clique")))
+    placed = join_back(first, centroids, keys, "left")
+    return compacted(placed.select(*members.columns, F.when(is_close, F.col("group")).alias("clique")))
 
 
-def _within_cliques(members: DataFrame, count: int) -> DataFrame:
+def _within_cliques(members: DataFrame) -> DataFrame:
     inside = members.where(F.col("clique").isNotNull()).select("clique", "space", "id", "weight")
-    cliques = inside.groupBy("clique", "space").agg(F.sum("weight").alias("total"), F.min("id").alias("parent"))
-    joined = lookup(inside, checkpointed(cliques), ["clique", "space"], ["id"], "inner", count)
+    cliques = inside.groupBy("clique", "space").agg(F.sum("weight").alias("total"), F.min("id").alias("parent"), size())
+    joined = join_back(inside, cliques, ["clique", "space"])
     return joined.select("id", (F.col("total") - F.col("weight")).alias("n_links"), "parent")
 
 
-def _compared(members: DataFrame, threshold: float, block_rows: int, count: int) -> DataFrame:
+def _compared(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     enough_for_all_tasks = math.ceil(math.sqrt(2 * shuffle_partitions(members.sparkSession)))
 
     def blocks_for(rows: Column) -> Column:
@@ -146,7 +146,7 @@ def _compared(members: DataFrame, threshold: float, block_rows: int, count: int)
 
     placed = members.withColumn("group", F.explode("groups"))
     placed = placed.withColumns({"load": F.lit(1), "settled": F.col("clique").eqNullSafe(F.col("group"))})
-    tiles = tiled(placed.drop("clique"), blocks_for, count)
+    tiles = tiled(placed.drop("clique"), blocks_for)
     return map_blocks(tiles, TILE, partial(_compare_tiles, threshold=threshold), "id long, n_links long, parent long")
 
 
@@ -202,7 +202,7 @@ def _matrix(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _earlier_groups(groups: np.ndarray, offsets: np.ndarray, group: int) -> np.ndarray:
     """A 0/1 matrix of which rows belong to which of the groups before ``group``."""
-    listed = groups[ranges(offsets[:-1], np.diff(offsets))]
+    listed = groups[offsets[0] : offsets[-1]]
     before = listed < group
     distinct, columns = np.unique(listed[before], return_inverse=True)
     matrix = np.zeros((len(offsets) - 1, len(distinct)), np.float32)

@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.llm.arrays import as_lists, distinct_runs, mix, offsets_of, ranges, run_sums
-from seriesmill.llm.blocking import TILE, candidate_groups, counted, least_reachable, map_blocks, tiled
+from seriesmill.llm.blocking import TILE, candidate_groups, counted, join_back, least_reachable, map_blocks, size, tiled
 from seriesmill.llm.minhash import band_keys, bands_needed
 from seriesmill.llm.tasks import attach, slices, unused_name, with_fields
 from seriesmill.llm.words import BETWEEN_WHITESPACE, Words, shingle_hashes
 from seriesmill.operators.components import connected_components
 from seriesmill.skew.joins import lookup
-from seriesmill.storage.scratch import checkpointed, checkpointed_with
+from seriesmill.storage.scratch import compacted, compacted_with
 
 _FINGERPRINT = ["high", "low"]
 _MATRIX_CELLS = 1 << 21
@@ -81,7 +81,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     copies, number = unused_name(documents, "copies"), unused_name(documents, "number")
     kept = _verdicts(documents, similarity).where("kept").select("doc_id", "text_hash", F.col("copies").alias(copies))
-    kept, measures = checkpointed_with(kept, repeated=F.count_if(F.col(copies) > 1))
+    kept, measures = compacted_with(kept, repeated=F.count_if(F.col(copies) > 1))
     key = {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
     unnamed = F.col("doc_id").isNull()
     rows = attach(documents, kept, key).where(unnamed | F.col(copies).isNotNull()).drop(copies)
@@ -97,22 +97,23 @@ def _verdicts(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
     fields = "n_shingles long, high long, low long, bands array<long>"
     sketch = F.struct("n_shingles", "text_hash", *_FINGERPRINT, "bands")
-    sketches, count = counted(
+    sketches = compacted(
         with_fields(texts, partial(_sketch, similarity=similarity), fields, F.col("text"))
         .groupBy("id")
         .agg(F.max(sketch).alias("sketch"), F.count("*").alias("copies"))
         .select("id", "copies", "sketch.*")
     )
-    classes = checkpointed(
+    classes, measures = compacted_with(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy(*_FINGERPRINT)
-        .agg(F.min(F.struct("id", "text_hash", "n_shingles", "bands")).alias("first"))
-        .select(*_FINGERPRINT, "first.*")
+        .agg(F.min(F.struct("id", "text_hash", "n_shingles", "bands")).alias("first"), size())
+        .select(*_FINGERPRINT, "first.*", "size"),
+        largest=F.max("size"),
     )
-    components = _components(texts, classes, count, similarity)
+    components = _components(texts, classes, similarity)
     labels = _labelled(classes.select(*_FINGERPRINT, "id"), components).drop("id")
     component = F.coalesce("component", "id")
-    return lookup(sketches.drop("bands"), labels, _FINGERPRINT, ["id"], row_count=count).select(
+    return lookup(sketches.drop("bands"), labels, _FINGERPRINT, ["id"], row_count=measures["largest"] or 0).select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),
@@ -122,35 +123,41 @@ def _verdicts(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _components(texts: DataFrame, classes: DataFrame, class_count: int, similarity: Similarity) -> DataFrame:
+def _components(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for the classes that are linked to a lesser one."""
     entries = classes.select("id", F.explode("bands").alias("bucket"), F.lit(True).alias("is_home"))
-    groups = candidate_groups(entries, class_count * similarity.bands)
-    members, member_count = counted(groups.join(classes.select("id", "text_hash", "n_shingles"), "id"))
-    sizes, measures = checkpointed_with(
-        members.groupBy("group").agg(F.ceil(F.sum(_load(similarity))).alias("blocks")),
-        crowded=F.count_if(F.col("blocks") > 1),
-    )
+    groups = candidate_groups(entries).groupBy("id").agg(F.collect_set("group").alias("group"))
+    identity = ["id", "text_hash"]
+    members = compacted(groups.join(classes.select(*identity, "n_shingles"), "id"))
+    members = members.withColumn("group", F.explode("group"))
+    sizes = members.groupBy("group").agg(F.ceil(F.sum(_load(similarity))).alias("blocks"), size())
     places = (
-        lookup(members, sizes, "group", ["id"], "inner", member_count)
-        .groupBy("id", "text_hash")
+        join_back(members, sizes, "group")
+        .groupBy(*identity)
         .agg(F.max("n_shingles").alias("n_shingles"), F.collect_list(F.struct("group", "blocks")).alias("places"))
     )
-    identity = ["id", "text_hash"]
-    candidates = checkpointed(texts.join(places.hint("shuffle_hash"), identity).dropDuplicates(identity))
+    candidates, measures = compacted_with(
+        texts.join(places.hint("shuffle_hash"), identity).dropDuplicates(identity),
+        crowded=F.count_if(F.array_max("places.blocks") > 1),
+    )
     placed = candidates.select("id", "n_shingles", "text", F.inline("places"))
 
-    deals = F.array(*(F.pmod(F.xxhash64("id", "group", F.lit(deal)), "blocks") for deal in range(2)))
+    deals = F.array(*(F.pmod(F.xxhash64("id", "group", F.lit(deal)), 2 * F.col("blocks") - 1) for deal in range(2)))
     dealt = placed.select("group", F.explode(F.array_distinct(deals)).alias("block"), "id", "text")
     components = connected_components(_links(dealt, ["group", "block"], similarity))
     if not measures["crowded"]:
         return components
 
     crowded = placed.where(F.col("blocks") > 1).select("group", "id", "n_shingles")
-    undecided, undecided_count = counted(_undecided(_labelled(crowded, components), candidates, similarity))
-    tiles = tiled(undecided, F.ceil, undecided_count).select(*TILE, "id", "text")
-    links, link_count = counted(_links(tiles, TILE, similarity))
-    return connected_components(links.union(components)) if link_count else components
+    undecided, measures = compacted_with(
+        _undecided(compacted(_labelled(crowded, components)), candidates, similarity),
+        unsettled=F.count_if(~F.col("settled")),
+    )
+    if not measures["unsettled"]:
+        return components
+    links = _links(tiled(undecided, F.ceil).select(*TILE, "id", "text", "component"), TILE, similarity, "component")
+    links, count = counted(links)
+    return connected_components(links.union(components)) if count else components
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -170,24 +177,30 @@ def _undecided(crowded: DataFrame, candidates: DataFrame, similarity: Similarity
     At best, a member's partner has all the shingles that the member shares with other components, and is no larger
     than it must be. Those in their group's largest component are ``settled``.
     """
-    crowded, count = counted(crowded)
     divided = (
         crowded.groupBy("group", "component")
-        .agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest"))
+        .agg(size(), F.min("n_shingles").alias("smallest"))
         .groupBy("group")
-        .agg(F.max_by("component", "size").alias("main"), F.min("smallest").alias("smallest"), F.count("*").alias("parts"))
-        .where(F.col("parts") > 1)
+        .agg(
+            F.max(F.struct("size", "component")).alias("main"),
+            F.min("smallest").alias("smallest"),
+            F.sum("size").alias("size"),
+        )
+        .where(F.col("main.size") < F.col("size"))
+    )
+    place = F.struct("group", "smallest", (F.col("component") == F.col("main.component")).alias("settled"))
+    members = (
+        join_back(crowded, divided, "group")
+        .groupBy("id")
+        .agg(F.first("component").alias("component"), F.collect_list(place).alias("places"))
     )
-    members = checkpointed(lookup(crowded, checkpointed(divided), "group", ["id"], "inner", count))
-    texts = candidates.select("id", "text").join(members.select("id", "component").distinct(), "id")
-    texts = checkpointed(texts)
-    sharing = texts.select("id", "text").join(_shingles_shared_across(texts, similarity), "id")
+    texts = compacted(candidates.select("id", "n_shingles", "text").join(members.hint("shuffle_hash"), "id"))
     shared = F.col("shared")
     return (
-        members.join(sharing, "id")
+        texts.join(_shingles_shared_across(texts, similarity).hint("shuffle_hash"), "id")
+        .select("*", F.inline("places"))
         .where(similarity.reached_by(shared, F.col("n_shingles"), F.greatest(shared, "smallest")))
-        .withColumns({"load": _load(similarity), "settled": F.col("component") == F.col("main")})
-        .select("group", "id", "load", "settled", "text")
+        .select("group", "id", _load(similarity).alias("load"), "settled", "text", "component")
     )
 
 
@@ -199,16 +212,15 @@ def _shingles_shared_across(texts: DataFrame, similarity: Similarity) -> DataFra
     shingles = sets.select("id", "component", F.explode("shingles").alias("shingle"))
     common = (
         shingles.groupBy("shingle")
-        .agg((F.min("component") != F.max("component")).alias("is_common"))
+        .agg((F.min("component") != F.max("component")).alias("is_common"), size())
         .where("is_common")
-        .select("shingle")
+        .drop("is_common")
     )
-    found = lookup(shingles.drop("component"), checkpointed(common), "shingle", ["id"], "left_semi")
-    return found.groupBy("id").agg(F.count("*").alias("shared"))
+    return join_back(shingles, common, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
 
 
-def _links(rows: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
-    return map_blocks(rows, keys, partial(_link_blocks, similarity=similarity), "id long, parent long")
+def _links(rows: DataFrame, keys: list[str], similarity: Similarity, node: str = "id") -> DataFrame:
+    return map_blocks(rows, keys, partial(_link_blocks, similarity=similarity, node=node), "node long, parent long")
 
 
 def _shingle_sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -231,13 +243,13 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> tuple:
     return sizes, run_sums(shingles, offsets), run_sums(mix(unsigned).view(np.int64), offsets), bands
 
 
-def _link_blocks(batch: pa.RecordBatch, blocks: np.ndarray, similarity: Similarity) -> pa.RecordBatch:
-    """Link each row to the least ID that it reaches within its block."""
+def _link_blocks(batch: pa.RecordBatch, blocks: np.ndarray, similarity: Similarity, node: str) -> pa.RecordBatch:
+    """Link each row's ``node`` to that of the first row that it reaches within its block."""
     sets = []
     for part in slices(batch["text"]):
         shingles, offsets = _shingle_sets(batch["text"][part], similarity)
         sets += np.split(shingles, offsets[1:-1])
-    ids = batch["id"].to_numpy()
+    ids = batch[node].to_numpy()
     parents = ids.copy()
     for start, stop in pairwise(blocks.tolist()):
         sizes = np.array([len(shingles) for shingles in sets[start:stop]])
