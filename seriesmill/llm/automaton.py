@@ -64,7 +64,7 @@ class Automaton:
         return self._output[states]
 
     def matches(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last position and the pattern of every occurrence in a scan. Of two that end alike the longer is first."""
+        """The last position and the pattern of every occurrence in a scan; at one position, longer ones first."""
         patterns, positions = self.longest(states), np.arange(len(states))
         found = [np.zeros((2, 0), np.int64)]
         while (matched := patterns != NO_PATTERN).any():

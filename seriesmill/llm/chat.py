@@ -108,8 +108,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
 def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Add ``turns``, the list of ``(role, text)`` read back from each formatted ``text``. Null has no turns."""
-    fields = "turns array<struct<role string, text string>>"
-    return with_fields(formatted, lambda texts: [[template.parse(text or "") for text in texts.to_pylist()]], fields, F.col("text"))
+
+    def parse(texts: pa.Array) -> list:
+        return [[template.parse(text or "") for text in texts.to_pylist()]]
+
+    return with_fields(formatted, parse, "turns array<struct<role string, text string>>", F.col("text"))
 
 
 def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

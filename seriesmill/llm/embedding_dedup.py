@@ -142,7 +142,8 @@ def _compared(members: DataFrame, threshold: float, block_rows: int) -> DataFram
     enough_for_all_tasks = math.ceil(math.sqrt(2 * shuffle_partitions(members.sparkSession)))
 
     def blocks_for(rows: Column) -> Column:
-        return F.greatest(F.ceil(rows / block_rows), F.least(F.ceil(rows / _SMALLEST_BLOCK), F.lit(enough_for_all_tasks)))
+        to_occupy_tasks = F.least(F.ceil(rows / _SMALLEST_BLOCK), F.lit(enough_for_all_tasks))
+        return F.greatest(F.ceil(rows / block_rows), to_occupy_tasks)
 
     placed = members.withColumn("group", F.explode("groups"))
     placed = placed.withColumns({"load": F.lit(1), "settled": F.col("clique").eqNullSafe(F.col("group"))})

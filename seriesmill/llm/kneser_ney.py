@@ -23,6 +23,7 @@ MAX_ORDER = 4
 
 _BITS = 16
 _GAP = ord(" ")
+_COUNT_COLUMNS = ["key", "gram", "count"]
 _PENDING_COUNTS = 1 << 20
 
 
@@ -164,7 +165,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa
             texts = batch["text"].filter(pc.equal(batch["key"], key))
             for part in slices(texts):
                 distinct, counts = np.unique(grams.of(texts[part])[0], return_counts=True)
-                pending.append(pa.table({"key": pa.repeat(key, len(counts)), "gram": distinct.view(np.int64), "count": counts}))
+                pending.append(pa.table([pa.repeat(key, len(counts)), distinct.view(np.int64), counts], _COUNT_COLUMNS))
                 if sum(map(len, pending)) > _PENDING_COUNTS:
                     yield from _combined(pending)
                     pending = []
@@ -174,7 +175,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa
 
 def _combined(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     sums = pa.concat_tables(counts).group_by(["key", "gram"], use_threads=False).aggregate([("count", "sum")])
-    return sums.select(["key", "gram", "count_sum"]).rename_columns(["key", "gram", "count"]).to_batches()
+    return sums.select(["key", "gram", "count_sum"]).rename_columns(_COUNT_COLUMNS).to_batches()
 
 
 def _mask(length: int) -> int:

@@ -61,7 +61,9 @@ def train_language_models(
     grams = Grams(order)
     texts = labelled.select(F.col("lang").cast("string"), _with_letters().alias("text")).dropna()
     calibrates = F.pmod(F.xxhash64("text"), _CALIBRATION_SHARE) == 0
-    counts = count_grams(texts.select(F.concat(F.when(calibrates, _FINAL).otherwise(_TRIAL), "lang").alias("key"), "text"), grams)
+    own_key = F.concat(F.when(calibrates, _FINAL).otherwise(_TRIAL), "lang")
+    counts = count_grams(texts.select(own_key.alias("key"), "text"), grams)
+    # What a trial model has counted goes into the final one as well.
     keys = F.array_distinct(F.array("key", F.overlay("key", F.lit(_FINAL), 1)))
     models = estimate(counts.withColumn("key", F.explode(keys)), order, max_grams)
     final, trial = ({key[1:]: models[key] for key in sorted(models) if key[0] == kind} for kind in (_FINAL, _TRIAL))
@@ -85,9 +87,11 @@ def identify_languages(documents: DataFrame, models: LanguageModels, min_confide
     rule. Columns named like the results are replaced.
     """
     shared = share(documents.sparkSession, models)
-    return with_fields(
-        documents, lambda texts: shared.value.identify(texts, min_confidence), _FIELDS, _with_letters(), slice_size=2 << 20
-    )
+
+    def identify(texts: pa.Array) -> tuple:
+        return shared.value.identify(texts, min_confidence)
+
+    return with_fields(documents, identify, _FIELDS, _with_letters(), slice_size=2 << 20)
 
 
 def _with_letters() -> Column:
@@ -106,7 +110,8 @@ def _scored(texts: DataFrame, grams: Grams, models: dict[str, CharacterModel], m
     sample = scored.withColumn("text", F.xxhash64("text")).orderBy("text", "lang").limit(max_rows).toArrow()
     position = {lang: index for index, lang in enumerate(models)}
     entropies = np.array(sample["entropies"].to_pylist()).reshape(len(sample), len(models))
-    return entropies, sample["length"].to_numpy(), np.array([position[lang] for lang in sample["lang"].to_pylist()], int)
+    truth = np.array([position[lang] for lang in sample["lang"].to_pylist()], int)
+    return entropies, sample["length"].to_numpy(), truth
 
 
 def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

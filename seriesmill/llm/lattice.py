@@ -27,7 +27,8 @@ def roots() -> np.ndarray:
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """The closest point of E8 to each row: the closer of those in D8 and in D8 shifted by a half."""
     whole, half = _nearest_even_sum(points), _nearest_even_sum(points - 0.5) + 0.5
-    return np.where(np.square(points - whole).sum(1, keepdims=True) <= np.square(points - half).sum(1, keepdims=True), whole, half)
+    is_closer = np.square(points - whole).sum(axis=1) <= np.square(points - half).sum(axis=1)
+    return np.where(is_closer[:, None], whole, half)
 
 
 def _nearest_even_sum(points: np.ndarray) -> np.ndarray:

@@ -129,7 +129,9 @@ class LicenseIndex:
 class _LengthClass:
     """The band table for the templates whose notices fit into ``stride`` shingles."""
 
-    def __init__(self, stride: int, templates: np.ndarray, sets: list[np.ndarray], needed: np.ndarray, miss_rate: float):
+    def __init__(
+        self, stride: int, templates: np.ndarray, sets: list[np.ndarray], needed: np.ndarray, miss_rate: float
+    ):
         sets, needed = [sets[template] for template in templates], needed[templates]
         sizes = np.array([len(shingles) for shingles in sets])
         self._stride, self._fewest = stride, needed.min()

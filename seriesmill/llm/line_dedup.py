@@ -26,7 +26,9 @@ _OCCURRENCE_SCHEMA = ", ".join(f"{name} long" for name in _OCCURRENCE)
 _LAST_ID = 2**63 - 1
 
 
-def dedup_lines(documents: DataFrame, min_documents: int = 10, keep_first: bool = False, min_chars: int = 1) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, min_documents: int = 10, keep_first: bool = False, min_chars: int = 1
+) -> DataFrame:
     """Rewrite ``text`` without its shared lines, and add ``n_lines`` (before) and ``n_dropped``.
 
     Texts are split at line feeds. A line's key is the line without outer ASCII white space and with A-Z lower-cased.
@@ -45,7 +47,8 @@ def drop_shared_lines(documents: DataFrame, **options) -> DataFrame:
 
     A document that loses no line is untouched. In the others ``n_chars``, if there is such a column, is recounted.
     """
-    rows = dedup_lines(documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")), **options)
+    without_text = F.struct("*").withField("text", F.lit(""))
+    rows = dedup_lines(documents.select("doc_id", "text", without_text.alias("row")), **options)
     untouched = F.col("n_dropped") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
@@ -53,7 +56,9 @@ def drop_shared_lines(documents: DataFrame, **options) -> DataFrame:
     return rows.where(untouched | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
-def keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first: bool = False, min_chars: int = 1) -> DataFrame:
+def keep_bitmaps(
+    documents: DataFrame, min_documents: int = 10, keep_first: bool = False, min_chars: int = 1
+) -> DataFrame:
     """``(doc_id, text_hash, keep_bitmap)`` for the documents that lose a line under :func:`dedup_lines`.
 
     The bitmap has a set bit for each line that stays. It is cut into words of 64 lines, and only the words with a

@@ -45,7 +45,8 @@ def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -
     """
     model = share(documents.sparkSession, PieceModel(model_path))
     fields = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
-    return with_fields(documents, partial(_encode, model=model, verify=verify), fields, valid_text(), slice_size=3 << 20)
+    kernel = partial(_encode, model=model, verify=verify)
+    return with_fields(documents, kernel, fields, valid_text(), slice_size=3 << 20)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -80,7 +81,8 @@ class PieceModel:
             raise ValueError(f"{path} has pieces that run on across a space")
 
         spelled = {token: name.replace(_SPACE, " ").encode() for name, token in ids.items()}
-        spelled |= {token: bytes([byte]) for byte, token in byte_ids.items()} | {self._unknown_id: _UNKNOWN_TEXT.encode()}
+        spelled |= {token: bytes([byte]) for byte, token in byte_ids.items()}
+        spelled[self._unknown_id] = _UNKNOWN_TEXT.encode()
         self._spellings = pa.array([spelled.get(token, b"") for token in range(len(names))], pa.large_binary())
 
         # A character that is no piece gets a stand-in, and all characters outside the alphabet share one.

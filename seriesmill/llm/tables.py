@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -16,8 +17,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``NAME.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The known columns of the Parquet file or folder ``NAME.parquet``. Their types may be wider than those above."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

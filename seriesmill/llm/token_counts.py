@@ -25,11 +25,12 @@ from seriesmill.llm.arrays import (
     as_lists,
     bytes_of,
     offsets_of,
+    run_sums,
     starts_code_point,
     to_code_point_offsets,
 )
 from seriesmill.llm.segmentation import Merges, Segmenter
-from seriesmill.llm.tasks import share, valid_text, with_fields
+from seriesmill.llm.tasks import share, slices, valid_text, with_fields
 
 # The kind of tokenizer that is supported: how it normalises, what it takes for a word, and how it marks a word's end.
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
@@ -41,6 +42,7 @@ _UNSEEN, _SPACE, _LETTER, _DIGIT, _SIGN = range(5)
 _END_SYMBOL = 256
 _NO_CUT = -1
 _RECOUNT_CHARS = 256
+_RECOUNTS_AT_ONCE = 4096
 
 
 def count_tokens(
@@ -49,9 +51,10 @@ def count_tokens(
     """Add ``n_tokens``, as the ``tokenizers`` library counts them for a byte-pair vocabulary with word ends.
 
     No markers are added, and a special string in a text is one token. Given a ``budget``, ``fit_chars`` and
-    ``fit_tokens`` describe the longest prefix within it. With ``keep_table``, ``prefix_tokens`` holds the count for every
-    length in code points from 0 on, to be stored for :func:`tokens_in_prefix` and :func:`longest_prefix_within`. It is
-    null, and no cut is made, only between a letter and its decomposed accent over 256 characters into one word.
+    ``fit_tokens`` describe the longest prefix within it. With ``keep_table``, ``prefix_tokens`` holds the count for
+    every length in code points from 0 on, to be stored for :func:`tokens_in_prefix` and
+    :func:`longest_prefix_within`. It is null, and no cut is made, only between a letter and its decomposed accent
+    over 256 characters into one word.
 
     A null text counts as empty. Texts of any length are counted whole, row by row and without a shuffle, so repeated
     rows and empty tables need no rule. Columns named like the results are replaced. ``tokenizer_path`` is read on the
@@ -122,16 +125,22 @@ class PrefixCounter:
             if changes := rewrites[index]:
                 places = _places(len(texts[index]), changes)
                 word_starts = np.flatnonzero(opens_word[start : stop + 1])
-                recounts.append((index, table, self._cuts_inside(texts[index], rewritten[index], changes, places, word_starts)))
+                inside = self._cuts_inside(texts[index], rewritten[index], changes, places, word_starts)
+                recounts.append((index, table, inside))
                 table = np.where(places == _NO_CUT, _NO_CUT, table[places])
             tables.append(table)
-        cuts = ((index, chars, table[anchor], rest) for index, table, inside in recounts for chars, anchor, rest in inside)
-        while batch := list(islice(cuts, 1 << 12)):
-            steps, _, offsets = self._steps([rest for *_, rest in batch])
-            for (index, chars, before, _), tokens in zip(batch, np.diff(offsets_of(steps)[offsets])):
-                tables[index][chars] = before + tokens
+        self._fill_in(tables, recounts)
         return tables
 
+    def _fill_in(self, tables: list[np.ndarray], recounts: list[tuple]) -> None:
+        """Count the prefixes that end inside rewrites, many at a time: the tokens before a word, plus the rest's."""
+        cuts = ((index, chars, known[word], rest) for index, known, inside in recounts for chars, word, rest in inside)
+        while batch := list(islice(cuts, _RECOUNTS_AT_ONCE)):
+            for part in slices(pa.array([rest for *_, rest in batch], pa.large_string())):
+                steps, _, offsets = self._steps([rest for *_, rest in batch[part]])
+                for (index, chars, before, _), tokens in zip(batch[part], run_sums(steps, offsets)):
+                    tables[index][chars] = before + tokens
+
     def _rewrites(self, text: str) -> Iterator[tuple[int, int, str]]:
         """The stretches that don't normalise one character at a time, each with what to count in its place.
 
@@ -191,11 +200,17 @@ class PrefixCounter:
         kinds = self._kinds[points]
         for point in (unseen := np.unique(points[kinds == _UNSEEN])):
             normal = self._normalizer.normalize_str(chr(point))
-            alone, after_letter, after_sign = (len(self._splitter.pre_tokenize_str(lead + normal)) for lead in ("", "a", "!"))
-            self._normal[point] = ord(normal)
-            self._kinds[point] = _SPACE if not alone else {(1, 2): _LETTER, (2, 1): _SIGN}.get((after_letter, after_sign), _DIGIT)
+            self._normal[point], self._kinds[point] = ord(normal), self._kind_of(normal)
         return self._normal[points], self._kinds[points] if len(unseen) else kinds
 
+    def _kind_of(self, character: str) -> int:
+        split = self._splitter.pre_tokenize_str
+        if not split(character):
+            return _SPACE
+        if len(split(f"a{character}")) == 1:
+            return _LETTER
+        return _SIGN if len(split(f"!{character}")) == 1 else _DIGIT
+
 
 def _word_starts(points: np.ndarray, kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where ``_WORD_PATTERN`` starts a word or a gap, and the middle letters of the contractions that have one."""

@@ -76,8 +76,9 @@ def train_chain(
 ) -> Chain:
     """Fit a link for each of ``categories``, in that order. These are 0/1 columns of ``labels``, joined by ``doc_id``.
 
-    A null label leaves the row out of that category only. Rows without a ``doc_id`` or a text teach nothing, and of
-    repeated labels the greatest counts. A category with one class predicts its smoothed share, one without labels 0.
+    A null label leaves the row out of that category only. Rows without a ``doc_id`` or a text teach nothing, copies of
+    a labelled text count once, and of repeated labels the greatest. A category with one class predicts its smoothed
+    share, one without labels 0.
     """
     names = [f"label_{index}" for index in range(len(categories))]
     sample, totals = _sample(documents, labels, dict(zip(names, categories)), training)
@@ -87,18 +88,18 @@ def train_chain(
         features, offsets = elements_of(lists)
         return [as_lists(*_known(features.to_numpy(), offsets, vocabulary))]
 
-    table = with_fields(sample, shortlisted, "features array<int>", F.col("features")).toArrow()
-    table = table.sort_by([(name, "ascending") for name in ["text_hash", *names]])
+    rows = with_fields(sample, shortlisted, "features array<int>", F.col("features")).distinct()
+    table = rows.orderBy("text_hash", *names).limit(training.max_rows).toArrow()
     design = _Design(*elements_of(table["features"].combine_chunks()), len(vocabulary), training)
-    # Copies of a text share a fold, or they would vouch for each other.
     fold = table["text_hash"].to_numpy() % training.folds
     links, out_of_fold = {}, np.zeros((len(table), len(names)))
     for index, (name, category) in enumerate(zip(names, categories)):
         truth, earlier = table[name].cast(pa.float64()).to_numpy(), out_of_fold[:, :index]
         links[category] = design.fit(truth, earlier)
         for left_out in range(training.folds if index + 1 < len(names) else 0):
-            link = design.fit(np.where(fold == left_out, np.nan, truth), earlier)
-            out_of_fold[fold == left_out, index] = link.predict(design.features, design.offsets, earlier)[fold == left_out]
+            unseen = fold == left_out
+            link = design.fit(np.where(unseen, np.nan, truth), earlier)
+            out_of_fold[unseen, index] = link.predict(design.features, design.offsets, earlier)[unseen]
     return Chain(vocabulary, links)
 
 
@@ -135,7 +136,9 @@ def _known(features: np.ndarray, offsets: np.ndarray, vocabulary: pa.Array) -> t
     return distinct_runs(positions[found], np.searchsorted(found, offsets))
 
 
-def _sample(documents: DataFrame, labels: DataFrame, names: dict[str, str], training: Training) -> tuple[DataFrame, dict]:
+def _sample(
+    documents: DataFrame, labels: DataFrame, names: dict[str, str], training: Training
+) -> tuple[DataFrame, dict[str, int]]:
     """The sampled rows as ``(text_hash, features, labels...)``, and the size of each class."""
     chosen = (
         labels.groupBy("doc_id")
@@ -148,7 +151,8 @@ def _sample(documents: DataFrame, labels: DataFrame, names: dict[str, str], trai
     described = with_fields(
         texts, lambda batch: [as_lists(*distinct_runs(*_features(batch)))], "features array<long>", F.col("text")
     )
-    return checkpointed_with(described.select(F.xxhash64("text").alias("text_hash"), "features", *names), **_class_sizes(names))
+    rows = described.select(F.xxhash64("text").alias("text_hash"), "features", *names)
+    return checkpointed_with(rows, **_class_sizes(names))
 
 
 def _class_sizes(names: Sequence[str]) -> dict[str, Column]:
@@ -185,7 +189,8 @@ class _Design:
     def __init__(self, features: pa.Array, offsets: np.ndarray, width: int, training: Training):
         self.features, self.offsets, self._training = features.to_numpy(), offsets, training
         rows = owners(offsets)[np.argsort(self.features, kind="stable")]
-        self._rows_with = [rows[start:stop] for start, stop in pairwise(offsets_of(np.bincount(self.features, minlength=width)))]
+        columns = offsets_of(np.bincount(self.features, minlength=width))
+        self._rows_with = [rows[start:stop] for start, stop in pairwise(columns)]
 
     def fit(self, truth: np.ndarray, earlier: np.ndarray) -> Link:
         """Choose features and fit a link on the rows whose ``truth`` is a number."""

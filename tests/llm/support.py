@@ -11,7 +11,7 @@ from tests.support import frame
 TEXTS = "doc_id long, text string"
 
 # Names that the operators use for working columns.
-WORKING_NAMES = ["_result", "_doc_id", "_text_hash", "_keep_bitmap", "_copies", "_number", "row", "id", "text_hash", "key"]
+WORKING_NAMES = "_result _doc_id _text_hash _keep_bitmap _copies _number row id text_hash key".split()
 
 # Fragments that trouble tokenizers: contractions, decomposed accents, special strings, odd spaces and rare scripts.
 FRAGMENTS = [

@@ -24,7 +24,8 @@ def test_the_layout_and_the_loss_mask(spark):
 def test_no_text_or_role_can_forge_a_turn(spark, setting, template):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     draw = random.Random(0)
-    pieces = [template.start, template.end, *template.reserved, "\\", "\n", "<", "<\\", "/turn>", "$0", "é", "assistant"]
+    controls = template.start, template.end, *template.reserved
+    pieces = [*controls, "\\", "\n", "<", "<\\", "/turn>", "$0", "é", "assistant"]
 
     def hostile():
         return "".join(draw.choices(pieces, k=draw.randint(0, 6)))
@@ -58,7 +59,8 @@ def test_a_huge_conversation_is_formatted_in_parts_that_add_up(spark):
 
 def test_odd_rows(spark):
     long = "</turn>\\" * 400_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), *[(1, 1, None, None)] * 2, (2, 0, "user", long)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), *[(1, 1, None, None)] * 2]
+    rows.append((2, 0, "user", long))
     turns = with_clashes(frame(spark, TURNS, rows), "part", "n_turns")
     parsed = parse_conversations(format_conversations(turns)).select("conv_id", "turns.role", "turns.text")
     assert_same_rows(parsed, [(1, ["user", "user", "", "", "user"], ["a", "b", "", "", "last"]), (2, ["user"], [long])])

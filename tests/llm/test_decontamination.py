@@ -43,7 +43,7 @@ def test_hits_match_a_direct_search_however_the_benchmark_is_cut(spark, max_benc
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
-    benchmark = frame(spark, "item_id string, question string, answer string", [("q1", "Who mills café?", "The miller")])
+    benchmark = frame(spark, "item_id int, question string, answer string", [(1, "Who mills café?", "The miller")])
     text = "😀 über:  WHO  mills\ncafé? Not I; the, Miller."
     found = find_contamination(texts_frame(spark, [text]), benchmark, text_columns=["question", "answer"])
     assert "Exchange" not in plan_of(found)

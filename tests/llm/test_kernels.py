@@ -20,10 +20,11 @@ from seriesmill.llm.words import BETWEEN_PUNCTUATION, BETWEEN_WHITESPACE, Words
 from tests.llm.support import ascii_lower
 
 SYMBOLS = st.integers(0, 2)
+PATTERNS = st.lists(SYMBOLS, min_size=1, max_size=5)
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.lists(SYMBOLS, min_size=1, max_size=5), max_size=8), st.lists(SYMBOLS, max_size=40), st.integers(1, 9))
+@given(st.lists(PATTERNS, max_size=8), st.lists(SYMBOLS, max_size=40), st.integers(1, 9))
 def test_the_automaton_finds_every_occurrence(patterns, text, repeats):
     text = text * repeats
     automaton = Automaton(np.array(sum(patterns, []), np.int64), offsets_of(np.array(list(map(len, patterns)), int)))

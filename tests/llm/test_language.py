@@ -15,7 +15,12 @@ from tests.llm.support import TEXTS, clashes_survive, texts_frame, with_clashes
 from tests.support import frame, plan_of
 
 LABELLED = "lang string, text string"
-SYLLABLES = {"north": "ka ri to na shi ke", "south": "la re mé so na ti", "east": "ка ри то на 𠀀 𠀁", "unseen": "zu kr xo ta"}
+SYLLABLES = {
+    "north": "ka ri to na shi ke",
+    "south": "la re mé so na ti",
+    "east": "ка ри то на 𠀀 𠀁",
+    "unseen": "zu kr xo ta",
+}
 
 
 def speech(lang: str, seed: int, words: int = 25) -> str:
@@ -35,7 +40,9 @@ def textbook_probability(counts: Counter, gram: str) -> float:
     following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     rare = Counter(counts.values())
     discount = (rare[1] + 1) / (rare[1] + 2 * rare[2] + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following) if following else lower
+    if not following:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +63,8 @@ def test_cross_entropy_follows_the_textbook_and_pruning_keeps_a_distribution(spa
     assert entropies[:, 0] == pytest.approx(expected) and entropies[:, 1] != pytest.approx(expected)
     for gram in grams.of(pa.array(["lare zu"]))[0]:
         every_ending = (gram >> np.uint64(16) << np.uint64(16)) + np.arange(1, 1 << 16, dtype=np.uint64)
-        assert [likely.sum() for likely in probabilities(every_ending, 4, [whole, pruned])] == pytest.approx([1, 1], abs=1e-4)
+        totals = [likely.sum() for likely in probabilities(every_ending, 4, [whole, pruned])]
+        assert totals == pytest.approx([1, 1], abs=1e-4)
 
 
 def test_known_languages_are_named_and_an_unseen_one_is_rejected(spark, models):

@@ -7,7 +7,7 @@ import pytest
 
 from seriesmill.llm.line_dedup import dedup_lines, drop_shared_lines, keep_bitmaps
 from tests.llm.support import TEXTS, ascii_lower, clashes_survive, texts_frame, with_clashes
-from tests.support import assert_same_rows, frame, plan_of, tuples
+from tests.support import assert_same_rows, frame, plan_of
 
 
 def brute_force(texts, min_documents, keep_first):
@@ -60,7 +60,7 @@ def test_odd_rows(spark):
 def test_bitmaps_list_only_words_with_a_dropped_line_and_carry_no_text(spark):
     bitmaps = keep_bitmaps(texts_frame(spark, ["\n" * 127 + "x", "x", "y"]), min_documents=2)
     assert "text#" not in plan_of(bitmaps)
-    assert dict(tuples(bitmaps.drop("text_hash"))) == {0: [{"word": 1, "bits": 2**63 - 1}], 1: [{"word": 0, "bits": -2}]}
+    assert_same_rows(bitmaps.selectExpr("doc_id", "inline(keep_bitmap)"), [(0, 1, 2**63 - 1), (1, 0, -2)])
 
 
 def test_a_table_keeps_its_columns_and_loses_only_emptied_documents(spark):

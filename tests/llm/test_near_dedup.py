@@ -55,7 +55,8 @@ def test_neither_a_crowd_of_near_copies_nor_a_shared_passage_reaches_the_tiles(s
 
 def test_odd_rows(spark):
     long = " ".join(prose(5, 150_000))
-    rows = [(1, long), (2, f"{long} more"), *[(3, "twice")] * 2, (4, "twice"), (4, "a b c d e f"), *[(None, "twice")] * 2]
+    rows = [(1, long), (2, f"{long} more"), *[(3, "twice")] * 2, (4, "twice"), (4, "a b c d e f")]
+    rows += [(None, "twice")] * 2
     documents = with_clashes(frame(spark, TEXTS, [*rows, (-5, None)]), "kept")
     assert_same_rows(
         near_duplicates(documents),

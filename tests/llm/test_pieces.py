@@ -38,7 +38,8 @@ def test_a_unigram_model_gives_the_librarys_ids(tmp_path):
 
     # A model file written by hand: each piece has a text, a score, and the type 1 (normal) or 2 (unknown).
     draw = random.Random(0)
-    names = [lead + "".join(letters) for lead in ("", "▁") for size in (1, 2, 3) for letters in product("abé", repeat=size)]
+    stems = ["".join(letters) for size in (1, 2, 3) for letters in product("abé", repeat=size)]
+    names = [lead + stem for lead in ("", "▁") for stem in stems]
     pieces = [("<unk>", 0.0, 2), *((name, -draw.uniform(1, 9), 1) for name in ["▁", "xa", *draw.sample(names, 60)])]
     entries = (field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for name, score, kind in pieces)
     path = tmp_path / "unigram.model"
@@ -59,5 +60,6 @@ def test_odd_rows_survive_the_round_trip(spark, path):
 
     decoded = decode_pieces(encoded, path).collect()
     assert clashes_survive(decoded) and all(row.n_tokens == len(row.token_ids or []) for row in decoded)
-    assert_same_rows([(*row[:2], row.round_trip) for row in decoded], [*((*row, True) for row in rows), (5, " ", False)])
+    expected = [*((*row, True) for row in rows), (5, " ", False)]
+    assert_same_rows([(*row[:2], row.round_trip) for row in decoded], expected)
     assert encode_pieces(documents.limit(0), path).collect() == []

@@ -64,7 +64,8 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, corpus, out):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_odd_but_clean_rows_pass_every_stage(spark, corpus, name, stage):
     rows = [(None,) * 5, document(1, None), document(2, ""), document(3, line(3, 100_000)), *[document(4, line(4))] * 2]
-    documents = with_clashes(frame(spark, SCHEMAS["documents"], rows), "p_toxic", "n_dropped", "kept", "n_hit", "n_tokens")
+    results = "p_toxic", "n_dropped", "kept", "n_hit", "n_tokens"
+    documents = with_clashes(frame(spark, SCHEMAS["documents"], rows), *results)
     result = stage(spark, documents, corpus).collect()
 
     assert clashes_survive(result)

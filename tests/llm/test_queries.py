@@ -51,7 +51,8 @@ def test_languages(spark, sample_dir, documents):
 
 
 def test_token_ids_and_counts(spark, sample_dir, texts):
-    pieces, words = SentencePieceProcessor(tokenizer_file(PIECE_MODEL)), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    pieces = SentencePieceProcessor(tokenizer_file(PIECE_MODEL))
+    words = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     encoded = queries.encoded_documents(spark, sample_dir).where("round_trip").select("doc_id", "token_ids")
     assert dict(tuples(encoded)) == dict(zip(texts, pieces.encode(list(texts.values()))))
     counts = map(len, words.encode_batch(list(texts.values()), add_special_tokens=False))

@@ -24,7 +24,8 @@ def example(seed: int) -> tuple[str, int, int, int]:
 
 
 def train(spark, examples, **options):
-    documents = frame(spark, TEXTS, [*enumerate(text for text, *_ in examples), (None, "snorp"), (-1, None), (-2, "zonk")])
+    texts = enumerate(text for text, *_ in examples)
+    documents = frame(spark, TEXTS, [*texts, (None, "snorp"), (-1, None), (-2, "zonk")])
     labels = [(doc_id, *labelled) for doc_id, (_, *labelled) in enumerate(examples)]
     odd = [(None, 0, 0, 0), (-1, 1, 1, 1), (-2, None, 1, None), *labels[:1]]
     return train_chain(with_clashes(documents), frame(spark, LABELS, labels + odd), CATEGORIES, Training(**options))
