@@ -6,7 +6,6 @@ in any column but ``doc_id`` and ``text`` is passed on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seriesmill.llm.decontamination import drop_contaminated
 from seriesmill.llm.line_dedup import drop_shared_lines
