@@ -10,13 +10,13 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.skew.joins import keep_matching
 
-_COMMIT = "_commit"
+_COMMIT, _BUCKET = "_commit", "bucket"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _MARKER = re.compile(rf"/((\d+)-({_CHANGES}|{_SNAPSHOT})-\w+)/_SUCCESS")
 _COMMITS_BEFORE_COMPACTING = 16
@@ -29,12 +29,32 @@ class _Commit(NamedTuple):
     path: str
 
 
+class Buckets(NamedTuple):
+    """A layout in ``count`` subfolders by the hash of a key ``column``, so that reading a few keys opens few files.
+
+    Each subfolder's name holds the count. It may therefore change: commits under another count are read whole.
+    """
+
+    column: str
+    count: int
+
+    def of_row(self) -> Column:
+        return F.format_string(f"%d-of-{self.count}", F.pmod(F.xxhash64(self.column), self.count))
+
+    def files_for(self, wanted: DataFrame) -> Column:
+        """A filter on file names, which Spark applies before it opens any. At most ``count`` names are collected."""
+        touched = [bucket for (bucket,) in wanted.select(self.of_row()).distinct().collect()]
+        bucket = F.regexp_extract("_metadata.file_path", rf"/{_BUCKET}=(\d+-of-{self.count})/[^/]+$", 1)
+        return bucket.isin("", *touched)
+
+
 class AppendTable:
     """A table that holds every row ever committed to it."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, buckets: Buckets | None = None):
         self.spark = spark
         self.folder = folder
+        self.buckets = buckets
         self.schema = StructType.fromDDL(schema)
 
     def is_new(self) -> bool:
@@ -49,7 +69,8 @@ class AppendTable:
         commits = self._commits(before)
         if not commits:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._combine(commits)
+        can_skip = self.buckets and matching is not None and self.buckets.column in matching.columns
+        rows = self._combine(commits, self.buckets.files_for(matching) if can_skip else None)
         return (rows if matching is None else keep_matching(rows, matching)).select(*self.schema.names)
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
@@ -61,17 +82,23 @@ class AppendTable:
             number = earlier[-1].number + 1 if earlier else 0
         return self._scan([self._write(rows, number, _CHANGES)]).drop(_COMMIT)
 
-    def _combine(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self._scan(commits)
+    def _combine(self, commits: Sequence[_Commit], files: Column | None = None) -> DataFrame:
+        return self._scan(commits, files)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], files: Column | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add(_COMMIT, "long")
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+        rows = self.spark.read.schema(schema).parquet(*(commit.path for commit in commits), recursiveFileLookup=True)
+        return rows if files is None else rows.where(files).select(*schema.names)
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> _Commit:
         path = f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = typed.withColumn(_COMMIT, F.lit(number).cast("long")).write
+        stamped = typed.withColumn(_COMMIT, F.lit(number).cast("long"))
+        writer = stamped.write
+        if self.buckets:
+            # The hint splits a crowded bucket. Without adaptive execution it is ignored, and the plain shuffle remains.
+            dealt = stamped.withColumn(_BUCKET, self.buckets.of_row()).repartition(_BUCKET).hint("rebalance", _BUCKET)
+            writer = dealt.write.partitionBy(_BUCKET)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return _Commit(number, kind, path)
 
@@ -104,19 +131,31 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A table whose commits are upserts: the rows committed for a key replace all its earlier rows."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, folder, schema)
+    """A table whose commits are upserts: the rows committed for a key replace all its earlier rows.
+
+    If a column is ``required``, a row with a null there deletes its key, and the next compaction forgets both.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        buckets: Buckets | None = None,
+        required: str | None = None,
+    ):
+        super().__init__(spark, folder, schema, buckets)
         self.keys = list(keys)
-
-    def _combine(self, commits: Sequence[_Commit]) -> DataFrame:
-        base = self._scan(commits[:1])
-        if len(commits) == 1:
-            return base
-        changes = self._scan(commits[1:])
-        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(commits) > 2:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return untouched.unionByName(changes)
+        self.required = required
+
+    def _combine(self, commits: Sequence[_Commit], files: Column | None = None) -> DataFrame:
+        rows = self._scan(commits[:1], files)
+        if len(commits) > 1:
+            changes = self._scan(commits[1:], files)
+            untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
+            if len(commits) > 2:
+                age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
+                changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            rows = untouched.unionByName(changes)
+        return rows.where(F.col(self.required).isNotNull()) if self.required else rows

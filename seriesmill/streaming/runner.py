@@ -3,10 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesmill.session import shuffle_partitions
+from seriesmill.storage.tables import Buckets
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -18,11 +21,17 @@ class StreamOptions:
     With ``every``, such as ``"1 minute"``, the job runs until stopped; without, it ends once it has caught
     up. ``redelivery_horizon``, such as ``"7 days"``, is how long after its arrival a row's ID is remembered.
     Without one IDs are remembered for good, which is exact but lets the state grow with the input.
+    Tables that a job reads back lie in ``buckets`` parts, by default one per shuffle partition, and a batch
+    opens only those that it touches.
     """
 
     folder: str
     every: str | None = None
     redelivery_horizon: str | None = None
+    buckets: int | None = None
+
+    def buckets_by(self, spark: SparkSession, column: str) -> Buckets:
+        return Buckets(column, self.buckets or shuffle_partitions(spark))
 
 
 @dataclass(frozen=True)
@@ -47,7 +56,9 @@ def first_deliveries(stream: DataFrame, keys: list[str], options: StreamOptions)
     return remembered.dropDuplicatesWithinWatermark(keys).drop("_arrived_at")
 
 
-def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], options: StreamOptions) -> StreamingQuery:
+def start(
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], options: StreamOptions, output_mode: str = "append"
+) -> StreamingQuery:
     """Hand each batch and its number to ``on_batch``, which should read a stateful batch exactly once.
 
     Spark replays a batch that was cut short. ``on_batch`` stays exact by reading tables as they stood before
@@ -59,5 +70,5 @@ def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], options
         settings.set(_STATE_STORE, _ROCKSDB)
         settings.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{options.folder}/checkpoint").start()

@@ -70,7 +70,7 @@ def ingest_payloads(payloads: DataFrame, options: StreamOptions, limit: int = FE
     result tells per series which payloads those are and how many were rejected.
     """
     spark, folder = payloads.sparkSession, options.folder
-    holdings = KeyedTable(spark, f"{folder}/holdings", _HOLDING, ["series_id"])
+    holdings = KeyedTable(spark, f"{folder}/holdings", _HOLDING, ["series_id"], options.buckets_by(spark, "series_id"))
     documents, quarantine = documents_table(spark, folder), quarantine_table(spark, folder)
     metadata, observations = F.col(METADATA), F.col(OBSERVATIONS)
     complete = metadata.isNotNull() & observations.isNotNull()
@@ -107,12 +107,17 @@ def track_latest_observations(history: DataFrame, options: StreamOptions, limit:
     Dates are never withdrawn, so one that has dropped out can't return, and the table itself is all the state
     there is. Repeated and late rows need no special care, since they lose to what is held.
     """
-    table = KeyedTable(history.sparkSession, f"{options.folder}/latest", _LATEST, ["series_id"])
+    buckets = options.buckets_by(history.sparkSession, "series_id")
+    table = KeyedTable(history.sparkSession, f"{options.folder}/latest", _LATEST, ["series_id"], buckets)
 
     def merge(batch: DataFrame, number: int) -> None:
-        held = table.read(before=number, matching=batch.select("series_id").distinct())
-        candidates = batch.union(held.withColumnRenamed("date", "date_raw").select(*batch.columns))
-        table.commit(top_observations(current_rows(candidates), limit), number)
+        latest = top_observations(current_rows(batch), limit)
+        if number:
+            latest = checkpointed(latest)
+            held = table.read(before=number, matching=latest.where(F.col("pos") == 1).select("series_id"))
+            candidates = latest.unionByName(held).withColumnRenamed("date", "date_raw")
+            latest = top_observations(current_rows(candidates), limit)
+        table.commit(latest, number)
 
     return RunningJob(start(history, merge, options), lambda: table.read().drop("value_raw"))
 

@@ -1,13 +1,14 @@
 """Watching the calls to the source as they land: each account's pace, and its outages."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill import status
+from seriesmill.functions.dates import micros_between, utc_moment
 from seriesmill.limits import CALLS_PER_MINUTE
-from seriesmill.skew.joins import lookup
+from seriesmill.skew.joins import keep_matching, lookup
 from seriesmill.storage.scratch import checkpointed, checkpointed_with
 from seriesmill.storage.tables import AppendTable, KeyedTable
 from seriesmill.streaming.runner import RunningJob, StreamOptions, first_deliveries, start
@@ -28,7 +29,7 @@ def track_source_rate(
 ) -> RunningJob:
     """Count each account's calls in minutes that start every 30 seconds, in the table ``rates``.
 
-    A batch adds its counts to the windows it touches, so a call counts however late it lands.
+    The aggregation has no watermark, so a call counts however late it lands. A batch upserts the windows it changed.
     """
     keys = ["account_id", "window_start"]
     table = KeyedTable(payloads.sparkSession, f"{options.folder}/rates", _RATE, keys)
@@ -37,49 +38,53 @@ def track_source_rate(
         "failed_count": F.count_if(~status.http_succeeded()),
         "throttled_count": F.count_if(F.col("http_status") == status.TOO_MANY_REQUESTS),
     }
-
-    def add(batch: DataFrame, number: int) -> None:
-        arrived = checkpointed(
-            batch.withColumn("window_start", F.window("fetched_at", "60 seconds", "30 seconds")["start"])
-            .groupBy(*keys)
-            .agg(*(count.alias(name) for name, count in counts.items()))
-        )
-        earlier = table.read(before=number, matching=arrived.select(*keys)).select(*arrived.columns)
-        totals = arrived.union(earlier).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
-        table.commit(totals.withColumn("over_limit", F.col("call_count") > calls_per_minute), number)
-
     calls = payloads.select("payload_id", "account_id", "fetched_at", "http_status")
-    return RunningJob(start(first_deliveries(calls, ["payload_id"], options), add, options), table.read)
+    rates = (
+        first_deliveries(calls, ["payload_id"], options)
+        .withColumn("window_start", F.window("fetched_at", "60 seconds", "30 seconds")["start"])
+        .groupBy(*keys)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("over_limit", F.col("call_count") > calls_per_minute)
+    )
+    return RunningJob(start(rates, table.commit, options, "update"), table.read)
 
 
 def track_source_outages(payloads: DataFrame, options: StreamOptions, gap: timedelta = INCIDENT_GAP) -> RunningJob:
     """Group each account's failed calls into incidents, which go on while calls follow within ``gap``.
 
-    Failures are logged per series and slot of time in ``failures``. A batch rebuilds only the incidents from
-    its earliest call onward, so a late call can still extend or join them. An incident that another absorbs
-    stays in ``incidents`` as a bare key, which the result leaves out.
+    Failures are logged per series and slot of time in ``failures``. A batch rebuilds only the incidents next to the
+    slots of its calls, from the failures of just those accounts and slots, so a late call can still extend or join
+    them. The log is what lets it count their series exactly, however late.
     """
     spark, keys = payloads.sparkSession, ["account_id", "first_at"]
-    failures = AppendTable(spark, f"{options.folder}/failures", _FAILURE)
-    incidents = KeyedTable(spark, f"{options.folder}/incidents", _INCIDENT, keys)
-
-    def standing(before: int | None = None) -> DataFrame:
-        return incidents.read(before).where(F.col("last_at").isNotNull())
+    buckets, first_at, last_at = options.buckets_by(spark, "account_id"), F.col("first_at"), F.col("last_at")
+    failures = AppendTable(spark, f"{options.folder}/failures", _FAILURE, buckets)
+    incidents = KeyedTable(spark, f"{options.folder}/incidents", _INCIDENT, keys, buckets, required="last_at")
 
     def regroup(batch: DataFrame, number: int) -> None:
         arrived = failures.commit(_per_slot_and_series(batch, gap), number)
-        earliest = arrived.groupBy("account_id").agg(F.min("first_at").alias("since"))
-        reopened = standing(number).join(earliest, "account_id").where(F.col("last_at") + gap >= F.col("since"))
-        starts = checkpointed(
-            earliest.union(reopened.select(*keys)).groupBy("account_id").agg(F.min("since").alias("since"))
-        )
-        recent = failures.read().where(F.col("first_at") >= starts.agg(F.min("since")).scalar())
-        logged = lookup(recent, starts, "account_id", ["slot", "series_id"], "inner")
-        rebuilt = _incidents(logged.where(F.col("first_at") >= F.col("since")), gap)
+        if not number:
+            incidents.commit(_incidents(arrived, gap), number)
+            return
+        touched = checkpointed(arrived.select("account_id", "slot").distinct())
+        standing = incidents.read(before=number, matching=touched.select("account_id"))
+        within_reach = standing.select(*keys, last_at, _slots(first_at - gap, last_at + gap, gap))
+        reopened = checkpointed(keep_matching(within_reach, touched).drop("slot").distinct())
+        spanned = reopened.select("account_id", _slots(first_at, last_at, gap))
+        rebuilt = _incidents(failures.read(matching=touched.union(spanned)), gap)
+        # An incident that another has absorbed is left with its bare key, which deletes it.
         incidents.commit(rebuilt.join(reopened.select(*keys), keys, "full"), number)
 
     failed = payloads.where(~status.http_succeeded()).drop("kind", "body", "error_text")
-    return RunningJob(start(first_deliveries(failed, ["payload_id"], options), regroup, options), standing)
+    return RunningJob(start(first_deliveries(failed, ["payload_id"], options), regroup, options), incidents.read)
+
+
+def _slots(first: Column, last: Column, gap: timedelta) -> Column:
+    """A row for the start of each slot from that of ``first`` to that of ``last``."""
+    epoch, microsecond = utc_moment(datetime(1970, 1, 1)), timedelta(microseconds=1)
+    start, stop, step = micros_between(epoch, first), micros_between(epoch, last), F.lit(gap // microsecond)
+    starts = F.sequence(start - F.pmod(start, step), stop, step)
+    return F.explode(F.transform(starts, lambda micros: epoch + F.lit(microsecond) * micros)).alias("slot")
 
 
 def _per_slot_and_series(failed: DataFrame, gap: timedelta) -> DataFrame:

@@ -48,11 +48,12 @@ def track_summary_waits(
 
     An outer join of two streams would need a watermark and so drop late rows. Instead each request has a
     tally in the table ``waits``, to which calls add as they come; one that comes before its request is parked
-    in ``early_calls`` and counted when the request arrives.
+    in ``early_calls``, and counted and deleted there when the request arrives.
     """
-    spark = requests.sparkSession
-    waits = KeyedTable(spark, f"{options.folder}/waits", _WAIT, ["summary_id"])
-    early_calls = AppendTable(spark, f"{options.folder}/early_calls", _EARLY_CALL)
+    spark, folder = requests.sparkSession, options.folder
+    buckets, call_key = options.buckets_by(spark, "summary_id"), ["summary_id", "call_id"]
+    waits = KeyedTable(spark, f"{folder}/waits", _WAIT, ["summary_id"], buckets)
+    early_calls = KeyedTable(spark, f"{folder}/early_calls", _EARLY_CALL, call_key, buckets, required="finished_at")
     is_call, received_at, answer = F.col("call_id").isNotNull(), F.col("received_at"), F.col("answer")
 
     def tally(batch: DataFrame, number: int) -> None:
@@ -77,7 +78,8 @@ def track_summary_waits(
         )
         totals = F.sum("call_count").alias("call_count"), F.min(answer).alias("answer")
         waits.commit(tallies.unionByName(timely).groupBy(*arrival).agg(*totals), number)
-        early_calls.commit(matched.where(received_at.isNull()), number)
+        retired = released.select(*call_key)
+        early_calls.commit(matched.where(received_at.isNull()).unionByName(retired, allowMissingColumns=True), number)
 
     def report() -> DataFrame:
         outcome = F.when(answer.isNotNull(), status.ANSWERED).when(F.col("call_count") > 0, status.FAILED)
@@ -93,4 +95,4 @@ def track_summary_waits(
         "summary_id", "call_id", "finished_at", call_succeeded().alias("succeeded")
     )
     events = requests.select("summary_id", "received_at").unionByName(call_events, allowMissingColumns=True)
-    return RunningJob(start(first_deliveries(events, ["summary_id", "call_id"], options), tally, options), report)
+    return RunningJob(start(first_deliveries(events, call_key, options), tally, options), report)

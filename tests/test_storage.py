@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seriesmill.storage import tables
 from seriesmill.storage.files import FILE_FORMATS, JSON, write_records, write_with_quarantine
 from seriesmill.storage.scratch import CHECKPOINT_DIR, shared_folder
-from seriesmill.storage.tables import AppendTable, KeyedTable
+from seriesmill.storage.tables import AppendTable, Buckets, KeyedTable
 from tests.support import assert_same_rows, at, frame
 
 PAIR = "key string, item int"
@@ -53,6 +53,14 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, out):
     assert_same_rows(table.read(before=2), [("a", 4), ("b", 3), ("c", 5)])
 
 
+def test_the_number_of_buckets_may_change_between_commits(spark, out):
+    for number, buckets in enumerate([None, Buckets("key", 3), Buckets("key", 8)]):
+        table = KeyedTable(spark, out, PAIR, ["key"], buckets, required="item")
+        table.commit(frame(spark, PAIR, [(f"only{number}", number), ("last", number), ("gone", None if number else 0)]))
+    wanted = frame(spark, "key string", [("only0",), ("only1",), ("last",), ("gone",)])
+    assert_same_rows(table.read(matching=wanted), [("only0", 0), ("only1", 1), ("last", 2)])
+
+
 def test_a_replayed_commit_counts_once(spark, out):
     table = AppendTable(spark, out, PAIR)
     for number in (0, 1, 1):

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from seriesmill.queries.statements import statements
 from seriesmill.sources.tables import Tables
-from seriesmill.storage.tables import AppendTable
+from seriesmill.storage.tables import AppendTable, KeyedTable
 from seriesmill.streaming import series, source_health, summaries
 from seriesmill.streaming.runner import StreamOptions
 from tests import awkward
@@ -150,3 +150,45 @@ def test_a_continuous_job_picks_up_files_as_they_arrive(inbox, out):
         job.query.stop()
     windows = job.result().select("window_start", "call_count", "over_limit")
     assert_same_rows(windows, [(at(0), 1, False), (at(30), 2, True), (at(60), 1, False)])
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_small_batch_opens_only_a_fraction_of_the_held_tables(inbox, out, name):
+    job, *inputs = JOBS[name]
+
+    def run(keys: range, serial: int):
+        inbox.deliver(
+            raw_observations=[(serial + key, str(key), "2024-01-01", str(serial), at(serial)) for key in keys],
+            source_payloads=[(serial + key, str(key), "metadata", key, at(0), 503, None, None) for key in keys],
+            summary_requests=[(key, at(0), None) for key in keys],
+            model_calls=[(serial + key, key, None, "model", at(1), None, "busy") for key in keys],
+        )
+        return job(*map(inbox.stream, inputs), StreamOptions(out, buckets=16)).finish()
+
+    before = set(tuples(run(range(200), 0)))
+    held = {path: path.read_bytes() for path in Path(out).rglob("*.parquet")}
+    touched = {path.parent for path in held if "0" in map(str, pq.ParquetFile(path).read().column(0).to_pylist())}
+    others = [path for path in held if path.parent not in touched or name == "stream_source_rate"]
+    # The files that key 0 doesn't need are corrupted on purpose, so that opening one would fail the batch.
+    for path in others:
+        path.write_bytes(b"x" * len(held[path]))
+    result = run(range(1), 1000)
+    for path in others:
+        path.write_bytes(held[path])
+
+    assert len(others) >= 0.9 * len(held)
+    assert {str(row[0]) for row in set(tuples(result)) ^ before} == {"0"}
+
+
+def test_a_parked_call_is_deleted_once_its_request_has_come(spark, inbox, out):
+    def run():
+        streams = inbox.stream("summary_requests"), inbox.stream("model_calls")
+        return summaries.track_summary_waits(*streams, StreamOptions(out)).finish()
+
+    inbox.deliver(model_calls=[(number, number, None, "model", at(1), "text", None) for number in (1, 2)])
+    run()
+    inbox.deliver(summary_requests=[(1, at(0), None)])
+    assert tuples(run()) == [(1, "answered", 1, 1, 1_000_000)]
+    schema = "call_id bigint, finished_at timestamp_ntz"
+    parked = KeyedTable(spark, f"{out}/early_calls", schema, ["call_id"], required="finished_at")
+    assert tuples(parked.read()) == [(2, at(1))]
