@@ -14,10 +14,12 @@ from seriesmill.functions.vectors import standardized
 from seriesmill.operators import observations
 from seriesmill.operators.observations import monthly_changes
 from seriesmill.session import shuffle_partitions
-from seriesmill.skew.joins import lookup
-from seriesmill.storage.scratch import checkpointed, checkpointed_with
+from seriesmill.skew.hot_keys import pieces_per_key
+from seriesmill.skew.joins import lookup, salted_join
+from seriesmill.storage.scratch import checkpointed_with
 
 _MISS_RATE = 0.005
+_SAME_WITHIN = 1e-11
 _TILE_SIDE = 1_000
 _HYPERPLANE_SEED = 7
 
@@ -54,28 +56,63 @@ def similar_series_pairs(points: DataFrame, last_month: date, months: int = 24,
     correlated series to a common bucket in one of several bands, and only those are compared. Every pair
     reported is true, and the chance of missing a true pair is below 1 in 200. Buckets get finer as the number
     of series grows, so that chance meetings per series and band stay about constant.
+
+    Series with the same standardised changes are searched for as one shape, and only the shapes' names meet in the
+    buckets. Vectors are attached once per distinct candidate, and copies only to the pairs that are true.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
-    vectors, size = checkpointed_with(_change_vectors(points, last_month, months), series=F.count("*"))
-    hashed = checkpointed(vectors.withColumn("buckets", _bucket_keys(months, size["series"], threshold)))
-    members = hashed.select("*", F.get("buckets", 0).alias("first_bucket"), F.explode("buckets").alias("bucket"))
-    left, right = _tiled_sides(members, size["series"])
-
-    a, b = F.col("a"), F.col("b")
-    correlation = sum(F.get(a["vector"], month) * F.get(b["vector"], month) for month in range(months)) / months
-    # Copies meet in every band, so a pair that meets in the first band is skipped in all others.
-    is_due = (F.col("bucket") == a["first_bucket"]) | (a["first_bucket"] != b["first_bucket"])
+    rounded = F.transform("vector", lambda value: F.rint(value / _SAME_WITHIN).cast("bigint"))
+    vectors = _change_vectors(points, last_month, months).withColumn("shape", F.unhex(F.md5(rounded.cast("string"))))
+    vectors, series = checkpointed_with(vectors, count=F.count("*"))
+    shapes, size = checkpointed_with(
+        vectors.groupBy("shape")
+        .agg(F.min("vector").alias("vector"), F.count("*").alias("copies"))
+        .withColumn("buckets", _bucket_keys(months, series["count"], threshold)),
+        count=F.count("*"),
+    )
+    left, right = _tiled_sides(shapes.select("shape", F.explode("buckets").alias("bucket")), size["count"])
     # Spark's size estimates ignore explode, so it might try to broadcast a side that is far too large.
-    meetings = left.join(right.hint("merge"), ["bucket", "row", "column"])
-    candidates = meetings.where(is_due & (a["series_id"] < b["series_id"]))
-    # The long sum is kept out of the join condition, where it would slow down every meeting.
-    return (
-        with_computed(candidates, "correlation", correlation)
+    meetings = left.join(right.hint("merge"), ["bucket", "row", "column"]).where(F.col("a") < F.col("b"))
+    candidates = _with_both_sides(meetings.select("a", "b").distinct(), shapes.select("shape", "vector"))
+
+    correlation = sum(F.get("vector_a", month) * F.get("vector_b", month) for month in range(months)) / months
+    alike = (
+        with_computed(candidates, "correlation", F.least(correlation, F.lit(1.0)))
         .where(F.col("correlation") >= threshold)
-        .select(a["series_id"], b["series_id"], F.least("correlation", F.lit(1.0)))
-        .toDF("series_a", "series_b", "correlation")
-        .distinct()
+        .select("a", "b", "correlation")
+        .union(shapes.where(F.col("copies") > 1).select("shape", "shape", F.lit(1.0)))
+    )
+    return _pairs_of_series(alike, _copies_in_tiles(vectors, shapes, series["count"]))
+
+
+def _with_both_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join ``(shape, X)`` to both shapes of each pair, as ``X_a`` and ``X_b``."""
+    pairs, size = checkpointed_with(pairs, rows=F.count("*"))
+    pieces = {side: pieces_per_key(pairs, [side], ["a", "b"], size["rows"]) for side in "ab"}
+    for side in "ab":
+        named = facts.toDF(side, f"{facts.columns[1]}_{side}")
+        pairs = salted_join(pairs, named, [side], ["a", "b"], pieces[side], "inner")
+    return pairs
+
+
+def _copies_in_tiles(vectors: DataFrame, shapes: DataFrame, series: int) -> DataFrame:
+    """``(shape, series)`` with the IDs of a shape's series in lists of about ``_TILE_SIDE``."""
+    counted = lookup(vectors.drop("vector"), shapes.select("shape", "copies"), "shape", ["series_id"], "inner", series)
+    tile = F.pmod(F.xxhash64("series_id"), F.ceil(F.col("copies") / _TILE_SIDE))
+    return counted.groupBy("shape", tile).agg(F.collect_list("series_id").alias("series")).select("shape", "series")
+
+
+def _pairs_of_series(alike: DataFrame, copies: DataFrame) -> DataFrame:
+    one, other = F.col("one"), F.col("other")
+    return (
+        _with_both_sides(alike, copies)
+        # A pair of tiles is small but yields many rows, so Spark would merge too many into a task unless told not to.
+        .repartition(shuffle_partitions(alike.sparkSession), F.array_min("series_a"), F.array_min("series_b"))
+        .withColumn("one", F.explode("series_a"))
+        .withColumn("other", F.explode("series_b"))
+        .where((F.col("a") != F.col("b")) | (one < other))
+        .select(F.least(one, other).alias("series_a"), F.greatest(one, other).alias("series_b"), "correlation")
     )
 
 
@@ -115,19 +152,18 @@ def _bucket_keys(dimensions: int, series: int, threshold: float) -> Column:
     return bucket_keys("vector")
 
 
-def _tiled_sides(members: DataFrame, series: int) -> tuple[DataFrame, DataFrame]:
+def _tiled_sides(members: DataFrame, shapes: int) -> tuple[DataFrame, DataFrame]:
     """Both sides of the bucket join, with a crowded bucket cut into tiles that separate tasks compare."""
     tiles = F.ceil(F.count("*") / _TILE_SIDE).cast("int")
     crowded = members.groupBy("bucket").agg(tiles.alias("tiles")).where(F.col("tiles") > 1)
-    placed = lookup(members, crowded, "bucket", ["series_id"], row_count=series).fillna(1, ["tiles"])
+    placed = lookup(members, crowded, "bucket", ["shape"], row_count=shapes).fillna(1, ["tiles"])
     tiled = placed.select(
         "bucket",
-        F.pmod(F.xxhash64("series_id"), F.col("tiles")).cast("int"),
+        F.pmod(F.xxhash64("shape"), F.col("tiles")).cast("int"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
-        F.struct("series_id", "vector", "first_bucket"),
+        "shape",
     )
     sides = tiled.toDF("bucket", "row", "column", "a"), tiled.toDF("bucket", "column", "row", "b")
-    # Copies compress to almost nothing, so Spark would merge their tiles into a few tasks unless given a number.
     tasks = shuffle_partitions(members.sparkSession)
     left, right = (side.repartition(tasks, "bucket", "row", "column") for side in sides)
     return left, right

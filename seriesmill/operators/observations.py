@@ -18,6 +18,7 @@ from seriesmill.functions.numbers import decimal_number, is_decimal_number
 from seriesmill.functions.text import or_empty
 from seriesmill.limits import FETCH_LIMIT, NEWEST_FIRST, check_selection
 from seriesmill.skew.ordering import OrderedGroups, running_count, total_count
+from seriesmill.storage.scratch import checkpointed
 
 # How the source writes a value that doesn't exist.
 MISSING_MARKER = "."
@@ -93,7 +94,8 @@ def monthly_changes(series_points: DataFrame) -> DataFrame:
 
 def order_observations(current: DataFrame) -> DataFrame:
     """Number each series' current rows by date text from both ends, as ``pos_asc`` and ``pos_desc``."""
-    groups = OrderedGroups.of(current, ["series_id"], ["date"])
+    # The search for hot series, their rows and the other rows would each aggregate the history anew.
+    groups = OrderedGroups.of(checkpointed(current), ["series_id"], ["date"])
     numbered = groups.scan(pos_asc=running_count(), row_count=total_count()).rows()
     from_end = F.col("row_count") - F.col("pos_asc") + 1
     positions = {"pos_desc": from_end.cast("int"), "pos_asc": F.col("pos_asc").cast("int")}
@@ -117,18 +119,14 @@ def top_observations(current: DataFrame, limit: int = FETCH_LIMIT, sort_order: s
 
 def count_observations(catalog: DataFrame, current: DataFrame, limit: int = FETCH_LIMIT) -> DataFrame:
     """Per catalog series: how many rows are stored, how many a fetch returns, and how many of those are null."""
-    returned = F.col("pos_desc") <= limit
-    counts = {
-        "stored_count": F.count("*"),
-        "observation_count": F.count_if(returned),
-        "missing_count": F.count_if(returned & F.col("value").isNull()),
-    }
-    per_series = (
-        order_observations(current.select("series_id", "date", "value"))
+    rows = checkpointed(current.select("series_id", "date", F.col("value").isNull().alias("is_missing")))
+    stored = rows.groupBy("series_id").agg(F.count("*").alias("stored_count"))
+    returned = (
+        top_observations(rows, limit)
         .groupBy("series_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(F.count("*").alias("observation_count"), F.count_if("is_missing").alias("missing_count"))
     )
-    return catalog.select("series_id", "title").join(per_series, "series_id", "left").fillna(0, list(counts))
+    return catalog.select("series_id", "title").join(stored.join(returned, "series_id"), "series_id", "left").fillna(0)
 
 
 def _fetched_last(rows: DataFrame, date: str) -> DataFrame:
