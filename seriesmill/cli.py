@@ -29,7 +29,7 @@ from seriesmill.streaming.runner import StreamOptions
 SOURCE_KEY = "SERIESMILL_SOURCE_KEY"
 MODEL_KEY = "SERIESMILL_MODEL_KEY"
 
-RECORDED, STORED, SAVED = "recorded", "stored", "saved:"
+RECORDED, STORED, REFRESHED, SAVED = "recorded", "stored", "refreshed:", "saved:"
 STREAMS = ("requests", "payloads", "observations", "summaries", "waits", "rate", "outages")
 
 
@@ -65,7 +65,7 @@ def _fetch(args: Namespace) -> None:
 
 def _land(args: Namespace) -> None:
     """Land the raw replies that the output folder still lacks; run it again after a stop."""
-    if args.source == STORED:
+    if args.source == STORED or args.source.startswith(REFRESHED):
         raise ValueError("stored series have no replies to land")
     tables = _tables(args)
     source = _source(args, tables)
@@ -104,11 +104,13 @@ def _screen(args: Namespace) -> None:
 
 
 def _refresh(args: Namespace) -> None:
-    """Merge the landed payloads into the catalog and history tables of the output folder."""
+    """Merge raw rows and payloads into the store in the output folder. With a model, also keep its reports."""
     tables = _tables(args)
     payloads = landing.landed_replies(tables.spark, args.landed) if args.landed else tables.payloads()
-    refresh.upsert_catalog(tables.catalog(), payloads, args.out)
-    refresh.merge_observations(tables.history(), payloads, args.out)
+    if args.model or args.model_url:
+        reports.refresh_reports(tables.stored_source(), payloads, args.out, _model(args))
+    else:
+        refresh.refresh_store(tables.stored_source(), payloads, args.out)
 
 
 def _export(args: Namespace) -> None:
@@ -120,7 +122,7 @@ def _export(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Run a streaming job on the files that arrive in the input tables."""
-    tables, options = _tables(args), StreamOptions(args.out, args.every, args.redelivery_horizon)
+    tables, options = _tables(args), StreamOptions(args.out, args.every, args.redelivery_horizon, args.buckets)
 
     def arriving(name: str) -> DataFrame:
         return tables.stream(name, args.files_per_batch)
@@ -144,12 +146,14 @@ def _tables(args: Namespace) -> Tables:
 def _source(args: Namespace, tables: Tables) -> fetch.Source:
     if args.source == STORED:
         return tables.stored_source()
+    if args.source.startswith(REFRESHED):
+        return refresh.refreshed_source(tables.spark, args.source.removeprefix(REFRESHED))
     if args.source == RECORDED:
         return tables.recorded_source()
     if args.source.startswith(SAVED):
         return RecordedSource(read_payload_files(tables.spark, args.source.removeprefix(SAVED)))
     if not args.source.startswith(("https://", "http://")):
-        raise ValueError(f"--source must be {RECORDED}, {STORED}, {SAVED}FOLDER or a web address")
+        raise ValueError(f"--source must be {RECORDED}, {STORED}, {REFRESHED}FOLDER, {SAVED}FOLDER or a web address")
     named = (re.fullmatch(rf"{SOURCE_KEY}_(\d+)", variable) for variable in os.environ)
     account_keys = {int(match[1]): os.environ[match[0]] for match in named if match}
     transport = HttpTransport(args.source, os.environ.get(SOURCE_KEY), account_keys)
@@ -163,7 +167,8 @@ def _model(args: Namespace) -> TextModel:
         model = hosted_model(args.model_url, args.model, os.environ.get(MODEL_KEY, ""))
     else:
         model = resolve_name(args.model)()
-    return replace(model, instalments=args.instalments or model.instalments)
+    chosen = {"instalments": args.instalments, "tasks": args.model_tasks, "concurrency": args.model_concurrency}
+    return replace(model, **{name: value for name, value in chosen.items() if value})
 
 
 def _parser() -> ArgumentParser:
@@ -175,14 +180,17 @@ def _parser() -> ArgumentParser:
     source.add_argument(
         "--source",
         default=RECORDED,
-        help=f"{RECORDED}, {STORED}, {SAVED}FOLDER, or a live source's address with the key in {SOURCE_KEY}[_ACCOUNT]",
+        help=f"{RECORDED}, {STORED}, {REFRESHED}FOLDER, {SAVED}FOLDER, "
+        f"or a live source's address with the key in {SOURCE_KEY}[_ACCOUNT]",
     )
-    source.add_argument("--calls-per-minute", type=int, default=CALLS_PER_MINUTE, help="a live account's allowance")
+    source.add_argument("--calls-per-minute", type=int, default=CALLS_PER_MINUTE, help="the allowance of one key")
     selection.add_argument("--limit", type=int, default=FETCH_LIMIT, help="observations per series")
     selection.add_argument("--order", choices=SORT_ORDERS, default=NEWEST_FIRST)
     model.add_argument("--model", help="a hosted model's name, or MODULE:FUNCTION that returns a TextModel")
     model.add_argument("--model-url", help=f"a hosted model's chat endpoint, with the key in {MODEL_KEY}")
     model.add_argument("--instalments", type=int, help="store the answers in this many parts")
+    model.add_argument("--model-tasks", type=int, help="call the model from this many tasks")
+    model.add_argument("--model-concurrency", type=int, help="calls that each task keeps in flight")
 
     parser = ArgumentParser(prog="seriesmill", description="Fetch, clean, analyse and summarise time series in bulk.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -207,12 +215,13 @@ def _parser() -> ArgumentParser:
     summary.add_argument("--resume", action="store_true", help="reuse the answers recorded in model_calls")
     command(_describe, inputs, output, model)
     command(_screen, inputs, output)
-    merge = command(_refresh, inputs, output)
+    merge = command(_refresh, inputs, output, model)
     merge.add_argument("--landed", help="take the payloads from this folder, as written by the land command")
     command(_export, inputs, output)
     stream = command(_stream, inputs, output, model)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--redelivery-horizon", help="how long to remember IDs, such as '7 days'")
+    stream.add_argument("--buckets", type=int, help="parts of each held table; a batch reads those that it touches")
     stream.add_argument("--files-per-batch", type=int)
     return parser

@@ -1,62 +1,100 @@
-"""Deciding what landed payloads change in the stored history and catalog. An older reply never wins."""
+"""Merging raw rows and landed payloads into the stored history and catalog. An older row never wins."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.functions.numbers import decimal_number
+from seriesmill.functions.text import or_empty
 from seriesmill.operators.payloads import metadata_rows
-from seriesmill.schemas import CATALOG, CATALOG_FIELDS
+from seriesmill.schemas import CATALOG, CATALOG_FIELDS, TABLES
 
 INSERTED = "inserted"
 UPDATED = "updated"
 CONFIRMED = "confirmed"
 KEPT = "kept"
 
+# Where a row comes from. Of two that are otherwise equal the greater wins, so a repeat changes nothing.
+_UPDATE, _RAW, _STORED = range(3)
+
 
 @dataclass(frozen=True)
 class Layout:
-    """A stored table's columns: those that identify a row, those that describe it, and when it was learned."""
+    """A stored table: the input table's columns and the ``payload_id`` that a row came from, if any.
+
+    ``keys`` identify a row, ``fields`` describe it, ``time`` is when it was learned, and ``ties`` are its other
+    columns, which order the raw rows of one moment.
+    """
 
     schema: str
     keys: Sequence[str]
     fields: Sequence[str]
     time: str
+    ties: Sequence[str] = ()
 
 
 HISTORY_LAYOUT = Layout(
-    "series_id string, date string, value double, fetched_at timestamp_ntz",
-    keys=("series_id", "date"),
+    f"{TABLES['raw_observations']}, value double, payload_id bigint",
+    keys=("series_id", "date_raw"),
     fields=("value",),
     time="fetched_at",
+    ties=("record_id", "value_raw"),
 )
-CATALOG_LAYOUT = Layout(CATALOG, keys=("series_id",), fields=CATALOG_FIELDS, time="updated_at")
+CATALOG_LAYOUT = Layout(f"{CATALOG}, payload_id bigint", keys=("series_id",), fields=CATALOG_FIELDS, time="updated_at")
+
+
+def cleaned_history(history: DataFrame) -> DataFrame:
+    """Raw observations with a date text that is never null, and their ``value``."""
+    return history.withColumns({"date_raw": or_empty("date_raw"), "value": decimal_number(F.col("value_raw"))})
 
 
 def observation_updates(judged: DataFrame) -> DataFrame:
-    """Per series and date, the last record among the sound payloads, in the layout of the history."""
-    records = judged.select("series_id", "fetched_at", "payload_id", F.posexplode("observations"))
-    last = F.max(F.struct("fetched_at", "payload_id", "pos", F.col("col.value")))
-    per_date = records.groupBy("series_id", F.col("col.date").alias("date")).agg(last.alias("last"))
-    return per_date.select("series_id", "date", "last.value", "last.fetched_at")
+    """Every record of the sound payloads, in the layout of the history.
+
+    A record's ID is a hash of its payload's plus its position, so the later of two in one list wins.
+    """
+    return judged.select("series_id", "fetched_at", "payload_id", F.posexplode("observations")).withColumns(
+        {
+            "record_id": F.shiftright(F.xxhash64("payload_id"), 1) + F.col("pos"),
+            "date_raw": F.col("col.date"),
+            "value": F.col("col.value"),
+            "value_raw": F.col("col.value").cast("string"),
+        }
+    )
 
 
 def catalog_updates(judged: DataFrame) -> DataFrame:
-    """Per series, its newest sound metadata, in the layout of the catalog."""
-    row = F.struct(*CATALOG_FIELDS, F.col("fetched_at").alias("updated_at"))
-    newest = F.max_by(row, F.struct("fetched_at", "payload_id"))
-    return metadata_rows(judged).groupBy("series_id").agg(newest.alias("newest")).select("series_id", "newest.*")
+    """The sound metadata, in the layout of the catalog."""
+    return metadata_rows(judged).withColumnRenamed("fetched_at", "updated_at")
 
 
-def effective_updates(stored: DataFrame, updates: DataFrame, layout: Layout) -> DataFrame:
-    """The updates that are new or later than the stored row, with ``action`` inserted, confirmed or updated."""
-    fields, held = F.struct(*layout.fields), F.col("held")
-    holdings = stored.select(*layout.keys, F.struct(fields.alias("fields"), layout.time).alias("held"))
-    action = F.when(held.isNull(), INSERTED).when(fields == held["fields"], CONFIRMED).otherwise(UPDATED)
+def merged(stored: DataFrame, raw: DataFrame, updates: DataFrame, layout: Layout) -> DataFrame:
+    """The latest row for every key, from one aggregation that combines before it shuffles.
+
+    At the same time a raw row beats a payload's, and a greater ``payload_id`` a lesser. ``action`` tells what the
+    updates did: inserted, updated, confirmed or kept. ``changed`` is whether the row differs from the stored one.
+    """
+    carried = [layout.time, "payload_id", *layout.ties, *layout.fields]
+    precedence = layout.time, F.isnull("payload_id").alias("is_raw"), "payload_id", *layout.ties
+    sources = {_STORED: stored, _RAW: raw.withColumn("payload_id", F.lit(None).cast("bigint")), _UPDATE: updates}
+    offers = (
+        rows.select(*layout.keys, F.struct(*precedence, F.lit(origin).alias("origin"), *layout.fields).alias("offer"))
+        for origin, rows in sources.items()
+    )
+    offer, held, latest = F.col("offer"), F.col("held"), F.col("latest")
+    is_same = F.struct(*(held[name] for name in layout.fields)) == F.struct(*(latest[name] for name in layout.fields))
+    action = F.when(latest["origin"] != _UPDATE, KEPT).when(held.isNull(), INSERTED).when(is_same, CONFIRMED)
     return (
-        updates.join(holdings, list(layout.keys), "left")
-        .where(held.isNull() | (F.col(layout.time) > held[layout.time]))
-        .withColumn("action", action)
-        .drop("held")
+        reduce(DataFrame.union, offers)
+        .groupBy(*layout.keys)
+        .agg(F.max(offer).alias("latest"), F.max(F.when(offer["origin"] != _UPDATE, offer)).alias("held"))
+        .select(
+            *layout.keys,
+            *(latest[name].alias(name) for name in carried),
+            action.otherwise(UPDATED).alias("action"),
+            (latest["origin"] != _STORED).alias("changed"),
+        )
     )

@@ -36,8 +36,13 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 def requested_series(requests: DataFrame) -> DataFrame:
     """Each validly requested ``series_id`` once, with the ``account_id`` that asked for it first."""
+    return accepted_series(_accepted(requests))
+
+
+def accepted_series(accepted: DataFrame) -> DataFrame:
+    """:func:`requested_series` for requests that have passed validation already."""
     first_account = F.min_by("account_id", F.struct("requested_at", "request_id"))
-    return _accepted(requests).groupBy("series_id").agg(first_account.alias("account_id"))
+    return accepted.groupBy("series_id").agg(first_account.alias("account_id"))
 
 
 def select_series(history: DataFrame, wanted: DataFrame | list[str]) -> DataFrame:
@@ -62,12 +67,13 @@ def find_unknown_series(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def request_outcomes(validated: DataFrame, results: DataFrame) -> DataFrame:
+def request_outcomes(validated: DataFrame, results: DataFrame, **sizes: int) -> DataFrame:
     """Give every validated request the result of its series, or its own rejection.
 
     ``results`` has one row per series with at least ``status``, ``ref_code`` and ``detail``; a series it
     lacks is not found. A rejected request has a null ``series_id``, and every request keeps its ID in
-    ``requested_id``. Work is thus done once per series, however many requests name it.
+    ``requested_id``. Work is thus done once per series, however many requests name it. ``sizes`` are those
+    that :func:`lookup` takes, if the caller has measured any.
     """
     asked = validated.select(
         "request_id",
@@ -80,7 +86,7 @@ def request_outcomes(validated: DataFrame, results: DataFrame) -> DataFrame:
     detail = F.when(rejected, rejection).when(unknown, not_found_detail("series_id")).otherwise(F.col("detail"))
     outcome = F.when(rejected, status.INVALID_REQUEST).when(unknown, status.NOT_FOUND).otherwise(F.col("status"))
     return (
-        lookup(asked, results, "series_id", ["request_id"])
+        lookup(asked, results, "series_id", ["request_id"], **sizes)
         .withColumns({"detail": detail, "status": outcome})
         .withColumn("ref_code", F.coalesce("ref_code", status.response_code(F.col("status"))))
         .drop("_rejection")

@@ -13,10 +13,11 @@ from seriesmill.operators.payloads import judge_payloads, sound_payloads, top_re
 from seriesmill.operators.requests import request_outcomes, requested_series, select_series, validate_requests
 from seriesmill.schemas import DOCUMENT_COLUMNS, METADATA, OBSERVATIONS
 from seriesmill.skew.dividing import spread_out
+from seriesmill.skew.joins import broadcast_size
 from seriesmill.sources.replies import ReplySource
 from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.files import JSON, write_records
-from seriesmill.storage.scratch import checkpointed
+from seriesmill.storage.scratch import checkpointed, checkpointed_with
 
 Source = ReplySource | StoredSource
 
@@ -39,16 +40,20 @@ def fetch_series(
 
     Writes ``documents``, ``failures`` with one row per request that got none, and any raw ``replies``.
     """
-    results = checkpointed(fetch_results(requested_series(requests), source, f"{folder}/replies", limit, sort_order))
+    results = fetch_results(requested_series(requests), source, f"{folder}/replies", limit, sort_order)
+    # Documents and failures are both written from this, so no reply is parsed twice.
+    results, sizes = checkpointed_with(results, table_bytes=broadcast_size(["series_id", *_VERDICT]))
     documents = write_records(results.where(status.is_ok()).select(*DOCUMENT_COLUMNS), f"{folder}/documents", JSON)
-    failures = write_records(_outcomes(requests, results).where(~status.is_ok()), f"{folder}/failures")
+    failures = write_records(_outcomes(requests, results, sizes).where(~status.is_ok()), f"{folder}/failures")
     return Fetched(documents, failures)
 
 
 def account_for_requests(requests: DataFrame, source: Source, folder: str) -> DataFrame:
     """Write ``outcomes``: one status per request, with the first ``stage`` that failed and a readable ``detail``."""
     results = fetch_results(requested_series(requests), source, f"{folder}/replies")
-    return write_records(_outcomes(requests, results), f"{folder}/outcomes")
+    verdicts = results.select("series_id", *_VERDICT)
+    verdicts, sizes = checkpointed_with(verdicts, table_bytes=broadcast_size(verdicts.columns))
+    return write_records(_outcomes(requests, verdicts, sizes), f"{folder}/outcomes")
 
 
 def fetch_results(
@@ -76,7 +81,11 @@ def scan_observations(
 ) -> DataFrame:
     """Ask for the observations of the series whose metadata reply is sound, landing ``folder/observations``."""
     check_selection(limit, sort_order)
-    wanted = sound_payloads(metadata).select("series_id", "account_id")
+    return _ask_for_observations(sound_payloads(metadata), source, folder, limit, sort_order)
+
+
+def _ask_for_observations(sound: DataFrame, source: ReplySource, folder: str, limit: int, sort_order: str) -> DataFrame:
+    wanted = sound.select("series_id", "account_id")
     return _land(source.ask(wanted, OBSERVATIONS, limit=limit, sort_order=sort_order), f"{folder}/{OBSERVATIONS}")
 
 
@@ -87,11 +96,14 @@ def _stored_documents(wanted: DataFrame, source: StoredSource, limit: int, sort_
 
 
 def _requested_documents(wanted: DataFrame, source: ReplySource, folder: str, limit: int, sort_order: str) -> DataFrame:
-    metadata = scan_series_metadata(wanted, source, folder)
-    observations = scan_observations(metadata, source, folder, limit, sort_order)
-    judged = judge_payloads(spread_out(metadata.unionByName(observations), "series_id")).withColumns(
-        {"stage": F.col("kind"), "observations": top_records(F.col("observations"), limit, sort_order)}
-    )
+    def judge(replies: DataFrame) -> DataFrame:
+        columns = {"stage": F.col("kind"), "observations": top_records(F.col("observations"), limit, sort_order)}
+        decoded = judge_payloads(replies).withColumns(columns)
+        return decoded.select("series_id", "account_id", "series_info", "observations", *_VERDICT)
+
+    metadata = checkpointed(judge(scan_series_metadata(wanted, source, folder)))
+    observations = _ask_for_observations(metadata.where(status.is_ok()), source, folder, limit, sort_order)
+    judged = metadata.unionByName(judge(spread_out(observations, "series_id")))
     # A series has at most two replies, and at most one that failed, since a failure ends its calls.
     failure = F.when(~status.is_ok(), F.struct(*_VERDICT))
     return (
@@ -111,14 +123,14 @@ def _success() -> Column:
     return F.struct(*(F.lit(known.get(name)).cast(types.get(name, "string")).alias(name) for name in _VERDICT))
 
 
-def _outcomes(requests: DataFrame, results: DataFrame) -> DataFrame:
+def _outcomes(requests: DataFrame, results: DataFrame, sizes: dict[str, int]) -> DataFrame:
     validated = validate_requests(requests.select("request_id", "series_id"))
     stage = (
         F.when(F.col("status") == status.INVALID_REQUEST, REQUEST_STAGE)
         .when(F.col("status") == status.NOT_FOUND, METADATA)
         .otherwise(F.col("stage"))
     )
-    outcomes = request_outcomes(validated, results.select("series_id", *_VERDICT)).withColumn("stage", stage)
+    outcomes = request_outcomes(validated, results.select("series_id", *_VERDICT), **sizes).withColumn("stage", stage)
     return outcomes.select("request_id", "requested_id", "series_id", *_VERDICT)
 
 

@@ -1,7 +1,8 @@
-"""Keeping the stored history and catalog up to date from landed payloads.
+"""Keeping the stored history and catalog up to date from raw rows and landed payloads.
 
 A refresh commits only the rows that change, all at once, so a stopped run leaves the table as it was and a
-repeated one changes nothing.
+repeated one changes nothing. After the first run it may be given just the rows that have arrived since; it then
+shuffles only the stored rows of the series concerned, unless these are too many to broadcast.
 """
 
 from collections.abc import Callable
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from seriesmill import status
 from seriesmill.operators import merging
 from seriesmill.operators.merging import CATALOG_LAYOUT, HISTORY_LAYOUT, Layout
-from seriesmill.operators.observations import current_rows
 from seriesmill.operators.payloads import sort_out_payloads
 from seriesmill.schemas import METADATA, OBSERVATIONS, PAYLOAD
 from seriesmill.skew.joins import narrowed
+from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.scratch import checkpointed
 from seriesmill.storage.tables import AppendTable, KeyedTable
 
@@ -35,27 +36,38 @@ def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/quarantine", f"{PAYLOAD}, status string, reason string, detail string")
 
 
+def refreshed_source(spark: SparkSession, folder: str) -> StoredSource:
+    """The tables in ``folder`` as a source for fetches, reports and analytics."""
+    tables = catalog_table(spark, folder), history_table(spark, folder)
+    if any(table.is_new() for table in tables):
+        raise ValueError(f"{folder} holds no refreshed catalog and history")
+    return StoredSource(*(table.read().drop("value", "payload_id", "action") for table in tables))
+
+
+def refresh_store(source: StoredSource, payloads: DataFrame, folder: str) -> StoredSource:
+    """Bring both tables in ``folder`` up to date, and return them."""
+    upsert_catalog(source.catalog, payloads, folder)
+    merge_observations(source.history, payloads, folder)
+    return refreshed_source(payloads.sparkSession, folder)
+
+
 def merge_observations(history: DataFrame, payloads: DataFrame, folder: str) -> DataFrame:
-    """Upsert the records of the sound observations payloads into the history table.
+    """Upsert the raw ``history`` and the records of the sound observations payloads into the history table.
 
-    The first run starts the table from the raw ``history``. Returns the table with what this run did to each
-    row as ``action``: inserted, updated, confirmed or kept.
+    Returns the table with what this run's payloads did to each row as ``action``: inserted, updated, confirmed or kept.
     """
-    table = history_table(history.sparkSession, folder)
-    if table.is_new():
-        table.commit(_as_kept(current_rows(history)))
-    return _refresh(table, HISTORY_LAYOUT, merging.observation_updates, _other_than(METADATA, payloads), folder)
+    table, raw = history_table(history.sparkSession, folder), merging.cleaned_history(history)
+    rows = _refresh(table, HISTORY_LAYOUT, raw, merging.observation_updates, _other_than(METADATA, payloads), folder)
+    return rows.select("series_id", F.col("date_raw").alias("date"), "value", "fetched_at", "action")
 
 
 def upsert_catalog(catalog: DataFrame, payloads: DataFrame, folder: str) -> DataFrame:
-    """Upsert each series' newest sound metadata into the catalog table, which the first run starts from ``catalog``.
+    """Upsert ``catalog`` and each series' newest sound metadata into the catalog table.
 
     Returns the table with this run's ``action`` for each row.
     """
-    table = catalog_table(catalog.sparkSession, folder)
-    if table.is_new():
-        table.commit(_as_kept(catalog))
-    return _refresh(table, CATALOG_LAYOUT, merging.catalog_updates, _other_than(OBSERVATIONS, payloads), folder)
+    table, payloads = catalog_table(catalog.sparkSession, folder), _other_than(OBSERVATIONS, payloads)
+    return _refresh(table, CATALOG_LAYOUT, catalog, merging.catalog_updates, payloads, folder).drop("payload_id")
 
 
 def _other_than(kind: str, payloads: DataFrame) -> DataFrame:
@@ -64,17 +76,22 @@ def _other_than(kind: str, payloads: DataFrame) -> DataFrame:
 
 
 def _refresh(
-    table: KeyedTable, layout: Layout, updates_from: Callable[[DataFrame], DataFrame], payloads: DataFrame, folder: str
+    table: KeyedTable,
+    layout: Layout,
+    raw: DataFrame,
+    updates_from: Callable[[DataFrame], DataFrame],
+    payloads: DataFrame,
+    folder: str,
 ) -> DataFrame:
     judged = checkpointed(sort_out_payloads(payloads))
     quarantine = quarantine_table(table.spark, folder)
     quarantine.commit(judged.where(~status.is_ok()).join(quarantine.read(), "payload_id", "left_anti"))
 
     stored = table.read()
-    concerned = narrowed(stored, judged.select("series_id"))
-    changes = table.commit(merging.effective_updates(concerned, updates_from(judged), layout))
-    return _as_kept(stored.join(changes, list(layout.keys), "left_anti")).unionByName(changes)
-
-
-def _as_kept(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("action", F.lit(merging.KEPT))
+    if table.is_new():
+        return table.commit(merging.merged(stored, raw, updates_from(judged), layout))
+    concerned = raw.select("series_id").union(judged.where(status.is_ok()).select("series_id")).distinct()
+    rows = merging.merged(narrowed(stored, checkpointed(concerned)), raw, updates_from(judged), layout)
+    changes = table.commit(rows.where("changed"))
+    untouched = stored.join(changes, list(layout.keys), "left_anti")
+    return changes.unionByName(untouched.withColumn("action", F.lit(merging.KEPT)))

@@ -1,18 +1,32 @@
-"""The whole flow for a reader: from a typed series ID to a report, or to an error."""
+"""The whole flows for a reader: from a typed series ID to a report or an error, and a standing report per series."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill import status
 from seriesmill.analytics.recent import narrate_documents
+from seriesmill.functions.ids import normalized_id
+from seriesmill.limits import SUMMARY_ROWS
 from seriesmill.models.base import TextModel
+from seriesmill.operators.documents import attach_metadata, first_entries, nest_observations
+from seriesmill.operators.observations import current_rows, top_observations
 from seriesmill.operators.prompts import series_prompt
 from seriesmill.operators.reports import card_columns, preview_note, preview_text, withhold_failed
-from seriesmill.operators.requests import normalize_requests, request_outcomes, requested_series, validate_requests
+from seriesmill.operators.requests import accepted_series, request_outcomes, validate_requests
 from seriesmill.operators.summaries import generate_summaries
 from seriesmill.plans.fetch import Source, fetch_results
+from seriesmill.plans.refresh import refresh_store
+from seriesmill.schemas import OBSERVATION_LIST, SERIES_INFO
+from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.files import write_records
-from seriesmill.storage.scratch import checkpointed
+from seriesmill.storage.scratch import checkpointed, checkpointed_with
+from seriesmill.storage.tables import KeyedTable
+
+_STANDING_REPORT = (
+    "series_id string, status string, detail string, heading string, shown_id string, units string, frequency string, "
+    "seasonal_adjustment string, observation_count bigint, preview string, note string, summary string, prompt string, "
+    f"basis struct<series_info: {SERIES_INFO}, window: {OBSERVATION_LIST}>"
+)
 
 
 def series_reports(
@@ -24,20 +38,63 @@ def series_reports(
     ``model`` the summary is a factual paragraph computed from the data. If the summary fails, the data is
     withheld too unless ``keep_partial`` is set.
     """
-    tidied = normalize_requests(requests).select(*requests.columns)
-    results = fetch_results(requested_series(tidied), source, f"{folder}/replies")
-    data = {**card_columns(), "preview": preview_text(), "note": preview_note()}
+    tidied = requests.withColumn("series_id", normalized_id(F.col("series_id")))
+    validated, sizes = checkpointed_with(validate_requests(tidied), row_count=F.count("*"))
+    results = fetch_results(accepted_series(validated.where(status.is_ok())), source, f"{folder}/replies")
+    data = _report_data()
     presented = results.withColumns({name: F.when(status.is_ok(), column) for name, column in data.items()})
     summarized = _with_model_summary(presented, model, f"{folder}/answers") if model else _with_narrative(presented)
 
     content = ("status", "ref_code", "detail", *data, "summary")
     per_series = withhold_failed(summarized, list(data), keep_partial).select("series_id", *content)
-    reports = request_outcomes(validate_requests(tidied), per_series)
+    reports = request_outcomes(validated, per_series, **sizes)
     return write_records(
         reports.select("request_id", F.col("requested_id").alias("series_id"), *content), f"{folder}/reports"
     )
 
 
+def reports_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Every series' report that :func:`refresh_reports` keeps in ``folder``, with the ``basis`` of its summary."""
+    return KeyedTable(spark, f"{folder}/reports", _STANDING_REPORT, ["series_id"])
+
+
+def refresh_reports(source: StoredSource, payloads: DataFrame, folder: str, model: TextModel) -> DataFrame:
+    """Merge ``source`` and ``payloads`` into the store in ``folder``, and bring every series' report up to date.
+
+    The first run publishes the reports of ``source`` before it refreshes. The model is called only for prompts that it
+    hasn't answered, so for series that are new, whose metadata or summarised observations changed, or whose summary
+    failed; such a failure withholds that report alone. Returns all reports with ``action`` new, rewritten or reused.
+    """
+    table = reports_table(payloads.sparkSession, folder)
+    if table.is_new():
+        _publish(source, table, model, f"{folder}/answers")
+    return _publish(refresh_store(source, payloads, folder), table, model, f"{folder}/answers")
+
+
+def _publish(source: StoredSource, table: KeyedTable, model: TextModel, answers_folder: str) -> DataFrame:
+    """Commit the reports that differ from the published ones."""
+    current = current_rows(source.history).select("series_id", "date", "value")
+    documents = attach_metadata(source.catalog, nest_observations(top_observations(current)))
+    report, published, data = F.struct(*table.schema.names), F.col("published"), _report_data()
+    basis = F.struct("series_info", first_entries(SUMMARY_ROWS).alias("window"))
+    is_same = basis == published["basis"]
+    prompts = documents.join(table.read().select("series_id", report.alias("published")), "series_id", "left").select(
+        "series_id",
+        *(column.alias(name) for name, column in data.items()),
+        basis.alias("basis"),
+        F.when(is_same, published["prompt"]).otherwise(series_prompt()).alias("prompt"),
+        F.when(published.isNull(), "new").when(is_same, "reused").otherwise("rewritten").alias("action"),
+        F.when(published.isNotNull(), F.md5(F.to_json(published))).alias("published_digest"),
+    )
+    reports = checkpointed(withhold_failed(generate_summaries(prompts, "series_id", model, answers_folder), list(data)))
+    table.commit(reports.where(~F.md5(F.to_json(report)).eqNullSafe(F.col("published_digest"))))
+    return reports.select(*table.schema.names, "action")
+
+
+def _report_data() -> dict[str, Column]:
+    return {**card_columns(), "preview": preview_text(), "note": preview_note()}
+
+
 def _with_model_summary(results: DataFrame, model: TextModel, answers_folder: str) -> DataFrame:
     """Summarise what was fetched. A failed fetch keeps its own verdict; otherwise the model's counts."""
     prompts = results.withColumn("prompt", F.when(status.is_ok(), series_prompt())).drop("series_info", "observations")

@@ -21,6 +21,22 @@ def series_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' report once the landed replies are merged into the store, and whether its summary was made anew."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "store")
+    latest = F.get("basis.window", 0)
+    return report_job.refresh_reports(tables.stored_source(), tables.payloads(), folder, checksum_model()).select(
+        "series_id",
+        "action",
+        "basis.series_info.title",
+        "observation_count",
+        latest["date"].alias("latest_date"),
+        latest["value"].alias("latest_value"),
+        "prompt",
+        "summary",
+    )
+
+
 def series_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header card of every document that has metadata."""
     return reports.series_cards(Tables(spark, data_dir).documents()).select("document_id", *reports.card_columns())

@@ -20,17 +20,27 @@ def lookup(
     identity: Sequence[str],
     how: str = "left",
     row_count: int | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for a ``table`` with few rows per key; ``how`` is inner or a left join.
 
     The rows of a hot key, null included, are scattered by the hash of their ``identity`` columns, and only
     that key's rows of ``table`` are copied to meet them. A caller that knows ``row_count`` spares small
-    inputs the search for hot keys.
+    inputs the search for hot keys. So does one that has measured the table's :func:`broadcast_size` as
+    ``table_bytes``, if that is small enough to broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if table_bytes is not None and table_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, identity, pieces_per_key(rows, keys, identity, row_count), how)
 
 
+def broadcast_size(columns: Sequence[str]) -> Column:
+    """An aggregate for about how many bytes these columns would take in a broadcast."""
+    text = F.concat_ws("", *(F.col(column).cast("string") for column in columns))
+    return F.coalesce(F.sum(F.octet_length(text) + _BYTES_PER_BROADCAST_ROW), F.lit(0))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], identity: Sequence[str], pieces: Column | None, how: str
 ) -> DataFrame:
@@ -63,10 +73,9 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
 def _filter_by_short_list(rows: DataFrame, wanted: DataFrame) -> DataFrame | None:
     """Measure the list now and broadcast it if it fits. Its range of keys also lets Parquet skip whole files."""
     keys = wanted.columns
-    text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
     ranges = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)
-    size, *bounds = wanted.agg(F.sum(F.octet_length(text) + _BYTES_PER_BROADCAST_ROW), *ranges).first()
-    if (size or 0) > MAX_BROADCAST_BYTES:
+    size, *bounds = wanted.agg(broadcast_size(keys), *ranges).first()
+    if size > MAX_BROADCAST_BYTES:
         return None
     for key, ends in zip(keys, bounds):
         rows = rows.where(F.col(key).between(*(F.lit(end).cast(wanted.schema[key].dataType) for end in ends)))

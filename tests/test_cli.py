@@ -34,7 +34,7 @@ def test_list_describes_every_query(capsys):
         (f"report --source stored --keep-partial {MODEL}", "reports/*.parquet"),
         (f"summarize --instalments 2 {MODEL}", "outcomes/verdict=accepted/*.parquet"),
         (f"summarize --resume {MODEL}", "summaries/*/*.parquet"),
-        (f"describe {MODEL}", "outcomes/*.parquet"),
+        (f"describe --model-tasks 2 --model-concurrency 3 {MODEL}", "outcomes/*.parquet"),
         ("screen", "posted/verdict=accepted/kind=series/*.parquet"),
         ("export", "summaries/json/*.json"),
         ("stream rate --files-per-batch 1", "rates/*/*.parquet"),
@@ -49,6 +49,8 @@ def test_landed_replies_feed_the_refresh(spark, run, out):
     run("land", f"{out}/landed")
     run(f"refresh --landed {out}/landed")
     assert refresh.catalog_table(spark, out).read().where("action = 'inserted'").count() > 0
+    run(f"fetch --source refreshed:{out}", f"{out}/fetched")
+    assert list(Path(out).glob("fetched/documents/*.json"))
 
 
 @pytest.mark.parametrize(
@@ -56,6 +58,7 @@ def test_landed_replies_feed_the_refresh(spark, run, out):
     [
         ("fetch --source https://source.invalid", "API key"),
         ("fetch --source nowhere", "--source"),
+        ("fetch --source refreshed:nowhere", "no refreshed"),
         ("fetch --limit 0", "limit"),
         ("summarize", "--model"),
         ("describe --model small --model-url https://model.invalid", "API key"),

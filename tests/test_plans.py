@@ -51,10 +51,11 @@ def test_limits_apply_before_the_shuffle(plan, name):
     "name",
     ["decode_series_metadata", "decode_observations", "source_failure_report", "route_documents", "unwrap_responses"],
 )
-def test_each_body_is_parsed_once_and_in_the_jvm(plan, name):
+def test_each_body_is_parsed_once_in_the_jvm_and_only_refused_ones_reach_python(plan, name):
     text = plan(name)
     assert text.count("parseJson") == 1
-    assert not re.search("Python|Arrow|Pandas", text)
+    (second_reading,) = re.findall(".*(?:Python|Arrow|Pandas).*", text)
+    assert "CASE WHEN (isnull(_parsed" in second_reading
 
 
 def test_scans_read_only_what_is_used(plan, setting):
@@ -75,3 +76,25 @@ def test_reading_a_few_keys_filters_every_commit_at_its_scan(spark, out, setting
         table.commit(spark.range(start, start + 15))
     scans = re.findall("FileScan.*", plan_of(table.read(matching=spark.range(12, 14))))
     assert scans and all("GreaterThanOrEqual(id,12)" in scan for scan in scans)
+
+
+@pytest.fixture
+def all_plans(spark, awkward_dir, hot_keys, monkeypatch):
+    """The plans of a query's result and of everything that it checkpoints or commits, with hot keys present."""
+    plans, frame_type, commit = [], type(spark.range(0)), KeyedTable.commit
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(KeyedTable, "commit", lambda table, rows: plans.append(plan_of(rows)) or commit(table, rows))
+    return lambda name: "".join([plan_of(all_queries()[name](spark, awkward_dir)), *plans])
+
+
+@pytest.mark.parametrize("name", ["order_observations", "count_observations", "merge_observations"])
+def test_the_history_is_scanned_and_aggregated_once_even_with_a_hot_key(all_plans, name):
+    text = all_plans(name)
+    assert len(re.findall(r"FileScan parquet \[record_id", text)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(series_id#\d+, date", text)) == 1
+
+
+def test_no_vector_enters_the_band_join(all_plans):
+    (band_join,) = (text for text in all_plans("similar_series_pairs").split("== Physical") if "Join [bucket" in text)
+    assert "vector" not in re.sub("Scan ExistingRDD.*", "", band_join)

@@ -1,13 +1,23 @@
 """Merging landed payloads into the stored tables."""
 
+import hashlib
 import json
+from collections import defaultdict
+from datetime import date
 
 import pytest
 
+from seriesmill.operators.observations import points
 from seriesmill.plans import refresh
+from seriesmill.plans.fetch import fetch_series
+from seriesmill.plans.reports import refresh_reports, reports_table, series_reports
+from seriesmill.queries import reporting
+from seriesmill.queries.statements import statements
+from seriesmill.schemas import CATALOG_FIELDS
+from seriesmill.sources.stored import StoredSource
 from seriesmill.sources.tables import Tables
 from seriesmill.storage.tables import KeyedTable
-from tests.support import assert_same_rows, at, frame, sql_rows, tuples
+from tests.support import assert_same_rows, at, by_key, frame, run_sql, sql_rows, tuples
 
 JOBS = {
     "observations": lambda tables, folder: refresh.merge_observations(tables.history(), tables.payloads(), folder),
@@ -54,14 +64,75 @@ def test_a_second_run_changes_nothing_and_quarantines_nothing_twice(spark, awkwa
 
 @pytest.mark.parametrize("kind", JOBS)
 def test_a_rerun_completes_a_stopped_merge(spark, awkward_dir, out, monkeypatch, kind):
-    tables, commit = Tables(spark, awkward_dir), KeyedTable.commit
+    tables = Tables(spark, awkward_dir)
 
-    def stop_after_seeding(table, rows):
-        if not table.is_new():
-            raise KeyboardInterrupt
-        return commit(table, rows)
+    def stop_after_quarantining(table, rows):
+        raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(KeyedTable, "commit", stop_after_seeding)
+        patch.setattr(KeyedTable, "commit", stop_after_quarantining)
         JOBS[kind](tables, f"{out}/stopped")
     assert_same_rows(JOBS[kind](tables, f"{out}/stopped"), JOBS[kind](tables, f"{out}/straight"))
+
+
+def store(spark, *history) -> StoredSource:
+    catalog = [(name, name, f"Title {name}", None, None, None, at(0)) for name in "AB"]
+    return StoredSource(frame(spark, "series_catalog", catalog), frame(spark, "raw_observations", history))
+
+
+def replies(spark, *values):
+    """Observations payloads for the first of January, from ``(payload_id, series_id, value)``."""
+    body = '{"observations": [{"date": "2024-01-01", "value": "%s"}]}'
+    rows = [(number, name, "observations", 1, at(10), 200, body % value, None) for number, name, value in values]
+    return frame(spark, "source_payloads", rows)
+
+
+def test_fetches_reports_and_analytics_see_revisions_and_later_raw_rows(spark, out):
+    refresh.refresh_store(store(spark, (1, "A", "2024-01-01", "1", at(0))), replies(spark, (5, "A", "12345678.5")), out)
+    later = store(spark, (2, "A", "2024-02-01", "3", at(5)), (3, "A", "2024-01-01", "outdated", at(5)))
+    source = refresh.refresh_store(later, replies(spark, (4, "A", "lesser payload ID")), out)
+
+    requests = frame(spark, "fetch_requests", [(1, "a", 1, at(20))])
+    documents = fetch_series(requests, source, f"{out}/fetch").documents
+    assert tuples(documents.select("observations.value")) == [([3, 12345678.5],)]
+    report = series_reports(requests, source, f"{out}/report").first()
+    assert report.preview == "2024-02-01: 3\n2024-01-01: 12,345,678.5"
+    assert_same_rows(points(source.history), [("A", date(2024, 1, 1), 12345678.5), ("A", date(2024, 2, 1), 3.0)])
+
+
+def test_only_changed_or_failed_reports_cost_a_call(spark, out, log):
+    source = store(spark, (1, "A", "2024-01-01", "1", at(0)), (2, "B", "2024-01-01", "0", at(0)))
+
+    def run(answer):
+        before = len(log.calls())
+        actions = refresh_reports(source, replies(spark, (1, "A", "77"), (2, "B", "-0.0")), out, log.model(answer))
+        published = reports_table(spark, out).read().join(actions.select("series_id", "action"), "series_id")
+        return len(log.calls()) - before, tuples(published.orderBy("series_id").select("action", "status", "preview"))
+
+    steady = ("reused", "ok", "2024-01-01: 0")
+    assert run(lambda prompt: "" if "77.0" in prompt else "Fine.") == (3, [("rewritten", "model_error", None), steady])
+    assert run(str.upper) == (1, [("reused", "ok", "2024-01-01: 77"), steady])
+    assert run(str.upper) == (0, [("reused", "ok", "2024-01-01: 77"), steady])
+    assert spark.read.parquet(f"{out}/reports/0000000003-*").isEmpty()
+
+
+def test_refreshed_reports_follow_the_merged_tables(spark, data_dir):
+    def described(catalog, history):
+        listed = defaultdict(list)
+        for row in sorted(history, key=lambda row: row["date"], reverse=True):
+            listed[row["series_id"]].append((row["date"], row["value"]))
+        return {row["series_id"]: ([row[name] for name in CATALOG_FIELDS], listed[row["series_id"]]) for row in catalog}
+
+    current = sql_rows(data_dir, "FROM current_rows", uses="current_rows")
+    merged = (run_sql(data_dir, statements()[name]).to_pylist() for name in ("upsert_catalog", "merge_observations"))
+    before, after = described(sql_rows(data_dir, "FROM series_catalog"), current), described(*merged)
+    reports = by_key(reporting.refresh_reports(spark, data_dir), "series_id")
+
+    assert reports.keys() == after.keys()
+    for series_id, (fields, listed) in after.items():
+        old, row = before.get(series_id), reports[series_id]
+        action = "new" if not old else "reused" if (old[0], old[1][:10]) == (fields, listed[:10]) else "rewritten"
+        assert row[1:6] == (action, fields[1], min(len(listed), 100), *(listed or [(None, None)])[0])
+        for day, value in listed[:10]:
+            assert f"- {day}: {'No data available' if value is None else ''}" in row.prompt
+        assert row.summary == hashlib.md5(row.prompt.encode()).hexdigest()
