@@ -25,7 +25,7 @@ def annotate_points(points: DataFrame, routine: Routine, inputs: Sequence[str],
 
     def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _regroup(batches):
-            columns = [batch[name].to_numpy() for name in inputs]
+            columns = [batch[name].to_numpy(zero_copy_only=False) for name in inputs]
             positions, results = [], []
             for start, end in pairwise(_series_bounds(batch)):
                 picked, found = routine(*(column[start:end] for column in columns))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.analytics import calendars, quality
+from seriesmill.analytics import calendars, quality, releases
 from seriesmill.operators import identity
 from seriesmill.operators.observations import dated_rows, points
 from seriesmill.sources.tables import Tables
@@ -14,6 +14,11 @@ def series_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_quality(tables.catalog(), tables.history())
 
 
+def first_release_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every series' first values were later revised, and how often that reversed a rise or fall."""
+    return releases.first_release_reliability(Tables(spark, data_dir).history())
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the store holds by frequency and units, with subtotals."""
     tables = Tables(spark, data_dir)

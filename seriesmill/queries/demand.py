@@ -1,8 +1,8 @@
-"""What callers ask for, and how the source bears it."""
+"""What callers ask for, and how the source and the model bear it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.operators import traffic
+from seriesmill.operators import traffic, usage
 from seriesmill.sources.tables import Tables
 
 
@@ -16,6 +16,12 @@ def source_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.source_failure_report(Tables(spark, data_dir).payloads())
 
 
+def model_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's calls to each model: failures, retries, wasted calls and waiting times."""
+    tables = Tables(spark, data_dir)
+    return usage.model_usage_report(tables.model_calls(), tables.summary_requests(), tables.documents())
+
+
 def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different series are asked for per day, per week and overall."""
     return traffic.approx_distinct_series(Tables(spark, data_dir).requests())

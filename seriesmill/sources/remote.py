@@ -131,7 +131,8 @@ class RemoteSource:
                 calls = batch.slice(offset, _REPLIES_PER_BATCH).to_pylist()
                 for call in calls:
                     try:
-                        call["http_status"], call["body"] = web.until_not_busy(partial(send, call), self.attempts, self.sleep)
+                        reply = web.until_not_busy(partial(send, call), self.attempts, self.sleep)
+                        call["http_status"], call["body"] = reply
                     except Exception as error:
                         call["error_text"] = str(error) or type(error).__name__
                 yield pa.RecordBatch.from_pylist(calls, _REPLY)

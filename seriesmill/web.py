@@ -68,7 +68,9 @@ def exchange_in_confidence(send: Exchange, request: Request, timeout: float, key
     return http_status, masked(body)
 
 
-def until_not_busy(call: Callable[[], tuple[int, str]], attempts: int, sleep: Callable[[float], None]) -> tuple[int, str]:
+def until_not_busy(
+    call: Callable[[], tuple[int, str]], attempts: int, sleep: Callable[[float], None]
+) -> tuple[int, str]:
     """Make a call up to ``attempts`` times while the service is busy, waiting 1, 2, 4, ... seconds in between."""
     for attempt in range(attempts - 1):
         if (reply := call())[0] not in BUSY:

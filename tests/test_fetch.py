@@ -205,8 +205,12 @@ def test_a_restart_repeats_only_calls_that_failed(spark, out, log):
 
 
 def test_an_unsound_reply_that_comes_again_is_landed_once(spark, out):
-    replies = [(7, "A", "metadata", 1, at(0), 500, None, None), (8, "B", "metadata", 1, at(0), 200, '{"seriess": [{}]}', None)]
-    source = RecordedSource(frame(spark, "source_payloads", [*replies, (9, "B", "observations", 1, at(0), 200, "{", None)]))
+    replies = [
+        (7, "A", "metadata", 1, at(0), 500, None, None),
+        (8, "B", "metadata", 1, at(0), 200, '{"seriess": [{}]}', None),
+        (9, "B", "observations", 1, at(0), 200, "{", None),
+    ]
+    source = RecordedSource(frame(spark, "source_payloads", replies))
     land_replies(frame(spark, "source_payloads", replies[:1] * 2), out)
     for _ in range(3):
         resume_fetch(requests_for(spark, "A", "B"), source, out)

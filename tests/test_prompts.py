@@ -128,9 +128,11 @@ def test_no_valid_body_is_too_large_and_no_broken_one_slips_through(spark):
     long, deep = "x" * 20_000_100, "[" * 50_000 + "]" * 50_000
     large = ['{"a": "%s"}' % long, '{"%s": 1}' % ("k" * 60_000), '{"a": %s}' % ("7" * 5_000), '{"value": %s}' % deep]
     # These are corrupted on purpose.
-    broken = ['{"a": %s}' % text for text in (deep[:-1], deep.replace("[]", "[1 2]"), f"[{'7' * 1100}, NaN]", deep + "}")]
+    faults = deep[:-1], deep.replace("[]", "[1 2]"), f"[{'7' * 1100}, NaN]", deep + "}"
+    broken = ['{"a": %s}' % fault for fault in faults]
     rows = [(number, at(0), '{"data": %s, "n": 1}' % data) for number, data in enumerate(large + broken)]
-    read = read_json_documents(frame(spark, "summary_requests", rows)).selectExpr("reason", "key_count", "md5(data_json)")
+    read = read_json_documents(frame(spark, "summary_requests", rows))
+    read = read.selectExpr("reason", "key_count", "md5(data_json)")
     whole = [(None, 1, hashlib.md5(data.encode()).hexdigest()) for data in large]
     assert tuples(read) == whole + [("unreadable", None, None)] * len(broken)
 
