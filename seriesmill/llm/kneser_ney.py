@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.arrays import code_points_of, find, mix, offsets_of, ranges, run_sums
 from seriesmill.llm.tasks import slices
-from seriesmill.storage.scratch import checkpointed
+from seriesmill.storage.scratch import compacted
 
 MAX_ORDER = 4
 
@@ -115,7 +115,7 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charact
     All statistics cover all counts. Only then do the models share ``max_grams`` entries evenly, each keeping its most
     frequent n-grams, so that what is collected has a fixed bound.
     """
-    top = checkpointed(counts.groupBy("key", "gram").agg(F.sum("count").alias("count")))
+    top = compacted(counts.groupBy("key", "gram").agg(F.sum("count").alias("count")))
     gram = F.col("gram")
     ends = [gram.bitwiseAND(_mask(length)) for length in range(1, order)] + [gram]
     suffixes = [
@@ -130,7 +130,7 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charact
     )
     # A context has at most one row per character.
     context = Window.partitionBy("key", F.shiftrightunsigned("gram", _BITS))
-    entries = checkpointed(
+    entries = compacted(
         lower.unionByName(top.withColumns({"order": F.lit(order), "frequency": F.col("count")})).withColumns(
             {"total": F.sum("count").over(context), "tier": F.floor(4 * F.log2("frequency")) * order - F.col("order")}
         )

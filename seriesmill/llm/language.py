@@ -16,7 +16,7 @@ UNDETERMINED = "und"
 
 # A model's key is its language behind one of these: counted on all texts, or without those kept for calibration.
 _FINAL, _TRIAL = "+", "-"
-_CALIBRATION_SHARE = 10
+_SMALLEST_STRIDE = 10
 _SHARPNESS_GRID = np.geomspace(1e-3, 30, 60)
 _FIELDS = "language string, best_language string, confidence double, cross_entropy double, rejected boolean"
 
@@ -54,13 +54,15 @@ def train_language_models(
     Rows without a ``lang`` or a letter teach nothing, repeated rows count again, and an empty table gives no model.
     The models hold at most ``max_grams`` n-grams between them, 32 bytes each at most.
 
-    For calibration, trial models leave out a tenth of the texts, chosen by content, and score up to
-    ``max_calibration_rows`` of them. These fix the confidence scale by maximum likelihood, and for each language the
-    cross-entropy that ``false_rejection_rate`` of its own texts exceed. A language with too few texts has no limit.
+    For calibration, trial models leave out some texts, chosen by content, and score them: a tenth, or
+    ``max_calibration_rows`` if that is fewer. These fix the confidence scale by maximum likelihood, and for each
+    language the cross-entropy that ``false_rejection_rate`` of its own texts exceed. A language with too few of them
+    has no limit.
     """
     grams = Grams(order)
     texts = labelled.select(F.col("lang").cast("string"), _with_letters().alias("text")).dropna()
-    calibrates = F.pmod(F.xxhash64("text"), _CALIBRATION_SHARE) == 0
+    stride = max(_SMALLEST_STRIDE, math.ceil(labelled.select("lang").dropna().count() / max_calibration_rows))
+    calibrates = F.pmod(F.xxhash64("text"), stride) == 0
     own_key = F.concat(F.when(calibrates, _FINAL).otherwise(_TRIAL), "lang")
     counts = count_grams(texts.select(own_key.alias("key"), "text"), grams)
     # What a trial model has counted goes into the final one as well.
@@ -107,7 +109,7 @@ def _scored(texts: DataFrame, grams: Grams, models: dict[str, CharacterModel], m
         return as_lists(entropies.ravel(), np.arange(len(batch) + 1) * entropies.shape[1]), lengths
 
     scored = with_fields(texts, score, "entropies array<double>, length long", F.col("text"))
-    sample = scored.withColumn("text", F.xxhash64("text")).orderBy("text", "lang").limit(max_rows).toArrow()
+    sample = scored.withColumn("text", F.xxhash64("text")).distinct().orderBy("text", "lang").limit(max_rows).toArrow()
     position = {lang: index for index, lang in enumerate(models)}
     entropies = np.array(sample["entropies"].to_pylist()).reshape(len(sample), len(models))
     truth = np.array([position[lang] for lang in sample["lang"].to_pylist()], int)

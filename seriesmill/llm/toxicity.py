@@ -19,7 +19,7 @@ from seriesmill.llm.arrays import as_lists, distinct_runs, elements_of, mix, off
 from seriesmill.llm.logistic import fit_logistic, sigmoid
 from seriesmill.llm.tasks import share, with_fields
 from seriesmill.llm.words import BETWEEN_PUNCTUATION, Words
-from seriesmill.storage.scratch import checkpointed, checkpointed_with
+from seriesmill.storage.scratch import checkpointed_with, compacted
 
 _STEM_BYTES = (4, 6)
 # The shortlist sees all rows, so it is lenient, and leaves the real choice to each model's own rows.
@@ -140,8 +140,11 @@ def _sample(
     documents: DataFrame, labels: DataFrame, names: dict[str, str], training: Training
 ) -> tuple[DataFrame, dict[str, int]]:
     """The sampled rows as ``(text_hash, features, labels...)``, and the size of each class."""
+    # Thinning first keeps the limit from merging a full sample from every partition.
+    stride = max(1, labels.count() // (2 * training.max_rows))
     chosen = (
-        labels.groupBy("doc_id")
+        labels.where(F.pmod(F.xxhash64("doc_id"), stride) == 0)
+        .groupBy("doc_id")
         .agg(*(F.max(F.col(category).cast("boolean")).alias(name) for name, category in names.items()))
         .dropna(how="all", subset=list(names))
         .orderBy(F.xxhash64("doc_id"))
@@ -168,7 +171,7 @@ def _shortlist(sample: DataFrame, names: list[str], totals: dict[str, int], trai
         classes = [f"{name}_{value}" for value in (True, False)]
         statistics[name] = _g_statistic(*map(F.col, classes), *(F.lit(totals[one] or 0) for one in classes), F.log)
     telling = counts.select("feature", *(value.alias(name) for name, value in statistics.items()))
-    telling = checkpointed(telling.where(F.array_max(F.array(*names)) >= _SHORTLIST_LENIENCY * training.min_statistic))
+    telling = compacted(telling.where(F.array_max(F.array(*names)) >= _SHORTLIST_LENIENCY * training.min_statistic))
     best = [telling.orderBy(F.desc(name), "feature").take(training.max_features) for name in names]
     return pa.array(sorted({row.feature for rows in best for row in rows}), pa.int64())
 
