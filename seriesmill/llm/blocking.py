@@ -77,7 +77,7 @@ def tiled(members: DataFrame, blocks_for: Callable[[Column], Column]) -> DataFra
 def map_blocks(
     rows: DataFrame, keys: list[str], kernel: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Give ``kernel`` batches of whole blocks, each sorted by ``id``, with the blocks' offsets.
+    """Give ``kernel`` batches of whole blocks, each sorted by ``id`` if there is one, with the blocks' offsets.
 
     Most blocks have two or three rows, so a call and an Arrow batch for each would cost more than the work.
     """
@@ -85,7 +85,7 @@ def map_blocks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (kernel(batch, offsets) for batch, offsets in whole_groups(batches, keys))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(run, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *{"id"} & set(rows.columns)).mapInArrow(run, schema)
 
 
 def least_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from seriesmill.llm.arrays import as_lists, distinct_runs, mix, offsets_of, ranges, run_sums
 from seriesmill.llm.blocking import TILE, candidate_groups, counted, join_back, least_reachable, map_blocks, size, tiled
 from seriesmill.llm.minhash import band_keys, bands_needed
+from seriesmill.llm.overlap import shared_with_other_components
 from seriesmill.llm.tasks import attach, slices, unused_name, with_fields
 from seriesmill.llm.words import BETWEEN_WHITESPACE, Words, shingle_hashes
 from seriesmill.operators.components import connected_components
@@ -194,31 +195,18 @@ def _undecided(crowded: DataFrame, candidates: DataFrame, similarity: Similarity
         .groupBy("id")
         .agg(F.first("component").alias("component"), F.collect_list(place).alias("places"))
     )
-    texts = compacted(candidates.select("id", "n_shingles", "text").join(members.hint("shuffle_hash"), "id"))
-    shared = F.col("shared")
+    texts = candidates.select("id", "n_shingles", "text").join(members.hint("shuffle_hash"), "id")
+    texts, measures = compacted_with(texts, shingles=F.sum("n_shingles"))
+    sets = partial(_shingle_sets, similarity=similarity)
+    bounds, shared = shared_with_other_components(texts, sets, measures["shingles"] or 0), F.col("shared")
     return (
-        texts.join(_shingles_shared_across(texts, similarity).hint("shuffle_hash"), "id")
+        texts.join(bounds.hint("shuffle_hash"), "id")
         .select("*", F.inline("places"))
         .where(similarity.reached_by(shared, F.col("n_shingles"), F.greatest(shared, "smallest")))
         .select("group", "id", _load(similarity).alias("load"), "settled", "text", "component")
     )
 
 
-def _shingles_shared_across(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(id, shared)``: how many of a text's shingles also occur in a text of another component."""
-    sets = with_fields(
-        texts, lambda batch: [as_lists(*_shingle_sets(batch, similarity))], "shingles array<long>", F.col("text")
-    )
-    shingles = sets.select("id", "component", F.explode("shingles").alias("shingle"))
-    common = (
-        shingles.groupBy("shingle")
-        .agg((F.min("component") != F.max("component")).alias("is_common"), size())
-        .where("is_common")
-        .drop("is_common")
-    )
-    return join_back(shingles, common, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
-
-
 def _links(rows: DataFrame, keys: list[str], similarity: Similarity, node: str = "id") -> DataFrame:
     return map_blocks(rows, keys, partial(_link_blocks, similarity=similarity, node=node), "node long, parent long")
 

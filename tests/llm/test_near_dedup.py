@@ -7,7 +7,9 @@ from itertools import combinations
 import pytest
 
 from seriesmill.llm import near_dedup
+from seriesmill.llm.arrays import bytes_of
 from seriesmill.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
+from seriesmill.llm.overlap import shared_with_other_components
 from tests.llm.support import TEXTS, ascii_lower, clashes_survive, prose, texts_frame, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -53,6 +55,19 @@ def test_neither_a_crowd_of_near_copies_nor_a_shared_passage_reaches_the_tiles(s
     assert result.where("kept").count() == 301
 
 
+def test_shared_elements_are_counted_across_tasks_and_never_too_low(spark):
+    rows = [(1, 1, "abxy"), (2, 1, "abc"), (3, 3, "cd"), (4, 4, "dye"), (5, 5, "f")]
+    rows += [(doc_id, 10, "g") for doc_id in range(10, 70)]
+    texts = frame(spark, "id long, component long, text string", rows).repartition(3)
+
+    def letters(batch):
+        data, offsets = bytes_of(batch)
+        return data.astype("int64"), offsets
+
+    bounds = dict(shared_with_other_components(texts, letters, 0).collect())
+    assert [bounds.get(doc_id, 0) for doc_id in (1, 2, 3, 4, 5, 10)] == [1, 1, 2, 2, 0, 1]
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(5, 150_000))
     rows = [(1, long), (2, f"{long} more"), *[(3, "twice")] * 2, (4, "twice"), (4, "a b c d e f")]
