@@ -21,7 +21,7 @@ from seriesmill.llm.tasks import share, with_fields
 from seriesmill.llm.words import BETWEEN_PUNCTUATION, Words
 from seriesmill.storage.scratch import checkpointed_with, compacted
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 6, 8)
 # The shortlist sees all rows, so it is lenient, and leaves the real choice to each model's own rows.
 _SHORTLIST_LENIENCY = 0.5
 
