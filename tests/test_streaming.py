@@ -168,7 +168,7 @@ def test_a_small_batch_opens_only_a_fraction_of_the_held_tables(inbox, out, name
     before = set(tuples(run(range(200), 0)))
     held = {path: path.read_bytes() for path in Path(out).rglob("*.parquet")}
     touched = {path.parent for path in held if "0" in map(str, pq.ParquetFile(path).read().column(0).to_pylist())}
-    others = [path for path in held if path.parent not in touched or name == "stream_source_rate"]
+    others = [path for path in held if path.parent not in touched or "bucket=" not in path.parent.name]
     # The files that key 0 doesn't need are corrupted on purpose, so that opening one would fail the batch.
     for path in others:
         path.write_bytes(b"x" * len(held[path]))
