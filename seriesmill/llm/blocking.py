@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.tasks import whole_groups
-from seriesmill.skew.joins import lookup
+from seriesmill.skew.joins import broadcast_size, lookup
 from seriesmill.storage.scratch import compacted_with
 
 TILE = ["group", "left", "right"]
@@ -29,6 +29,15 @@ def join_back(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str
     return lookup(rows, totals.drop("size"), on, ["id"], how, measures["largest"] or 0)
 
 
+def join_crowds(rows: DataFrame, crowds: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """:func:`join_back` for aggregates of large groups only, which are few.
+
+    If they are measured to fit a broadcast, the rows stay where they are, so that no crowd meets in one task.
+    """
+    crowds, measures = compacted_with(crowds, largest=F.max("size"), bytes=broadcast_size(crowds.columns))
+    return lookup(rows, crowds.drop("size"), on, ["id"], how, measures["largest"] or 0, measures["bytes"])
+
+
 def size() -> Column:
     """The aggregate that :func:`join_back` needs."""
     return F.count("*").alias("size")

@@ -19,7 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.arrays import as_lists, elements_of, owners
-from seriesmill.llm.blocking import TILE, candidate_groups, counted, join_back, least_reachable, map_blocks, size, tiled
+from seriesmill.llm.blocking import (
+    TILE,
+    candidate_groups,
+    counted,
+    join_back,
+    join_crowds,
+    least_reachable,
+    map_blocks,
+    size,
+    tiled,
+)
 from seriesmill.llm.lattice import LatticeHash
 from seriesmill.llm.tasks import with_fields
 from seriesmill.operators.components import connected_components
@@ -114,7 +124,7 @@ def _with_cliques(members: DataFrame, threshold: float) -> DataFrame:
     if not crowd_count:
         return first.select(*members.columns, F.lit(None).cast("long").alias("clique"))
     centroids = (
-        join_back(first, crowds, keys, "left_semi")
+        join_crowds(first, crowds, keys, "left_semi")
         .select(*keys, "norm", F.posexplode("vector").alias("axis", "value"))
         .groupBy(*keys, "axis")
         .agg(F.avg(F.col("value") / F.col("norm")).alias("value"), size())
@@ -127,14 +137,14 @@ def _with_cliques(members: DataFrame, threshold: float) -> DataFrame:
     products = F.zip_with("vector", "centroid", lambda value, central: value / F.col("norm") * central)
     cosine = F.try_divide(F.aggregate(products, F.lit(0.0), lambda total, term: total + term), F.col("length"))
     is_close = cosine >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    placed = join_back(first, centroids, keys, "left")
+    placed = join_crowds(first, centroids, keys, "left")
     return compacted(placed.select(*members.columns, F.when(is_close, F.col("group")).alias("clique")))
 
 
 def _within_cliques(members: DataFrame) -> DataFrame:
     inside = members.where(F.col("clique").isNotNull()).select("clique", "space", "id", "weight")
     cliques = inside.groupBy("clique", "space").agg(F.sum("weight").alias("total"), F.min("id").alias("parent"), size())
-    joined = join_back(inside, cliques, ["clique", "space"])
+    joined = join_crowds(inside, cliques, ["clique", "space"])
     return joined.select("id", (F.col("total") - F.col("weight")).alias("n_links"), "parent")
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from seriesmill.llm import embedding_dedup
 from seriesmill.llm.embedding_dedup import embedding_duplicates
+from seriesmill.skew import joins
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, frame, tuples
 
@@ -31,7 +32,9 @@ def table(spark, vectors, labels):
     return frame(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
 
 
-def test_every_link_counts_once_across_tables_tiles_cliques_and_copies(spark, hot_keys):
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_every_link_counts_once_across_tables_tiles_cliques_and_copies(spark, hot_keys, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     vectors = clusters([(200, 0.1), (120, 0.16), (40, 0), *[(3, 0.13)] * 40, (100, 9)])
     vectors = np.random.default_rng(1).permutation(np.vstack([vectors, vectors[:30], 3 * vectors[200:210]]))
     labels = (np.arange(len(vectors)) % 5 == 0).astype(int)
