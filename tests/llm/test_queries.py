@@ -34,6 +34,15 @@ def test_query_matches_its_sql(spark, sample_dir, documents, name):
     assert_same_rows(actual, expected)
 
 
+def test_contamination_matches_its_sql(spark, sample_dir, documents):
+    database = duckdb.connect().register("documents", documents)
+    database.register("benchmark", pq.read_table(f"{sample_dir}/benchmark.parquet"))
+    expected = database.sql(statements.BENCHMARK_CONTAMINATION).to_arrow_table()
+    actual = queries.benchmark_contamination(spark, sample_dir).drop("spans").toArrow()
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(actual, expected)
+
+
 def test_contamination(spark, sample_dir, texts):
     items = tuples(pq.read_table(f"{sample_dir}/benchmark.parquet"))
     results = by_key(queries.benchmark_contamination(spark, sample_dir), "doc_id")
