@@ -38,12 +38,24 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def distinct_runs(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every run sorted and without repeats. ``values`` is reordered in place."""
+    repeated = _sort_runs(values, offsets)
+    return values[~repeated[:-1]], offsets - np.searchsorted(np.flatnonzero(repeated), offsets)
+
+
+def counted_runs(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`distinct_runs`, and then how often each value was in its run."""
+    firsts = np.flatnonzero(~_sort_runs(values, offsets))
+    return values[firsts[:-1]], np.searchsorted(firsts, offsets), np.diff(firsts)
+
+
+def _sort_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sort every run in place, and mark the values that repeat the one before. A last mark, never set, follows."""
     for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         values[start:stop].sort()
     repeated = np.zeros(len(values) + 1, bool)
     repeated[1:-1] = values[1:] == values[:-1]
     repeated[offsets] = False
-    return values[~repeated[:-1]], offsets - np.searchsorted(np.flatnonzero(repeated), offsets)
+    return repeated
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:

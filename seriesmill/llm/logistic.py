@@ -9,6 +9,8 @@ import numpy as np
 SparseColumn = tuple[np.ndarray, np.ndarray]
 
 _MAX_STEP = 2.0
+# A step that moves no margin further than this less than doubles the curvature, so it can't overshoot.
+_SAFE_SHIFT = math.log(2)
 _SWEEPS = 30
 _SWEEPS_PER_REVIEW = 6
 _TOLERANCE = 1e-2
@@ -35,14 +37,27 @@ def fit_logistic(columns: Sequence[SparseColumn], truth: np.ndarray, l1: float,
         active = np.flatnonzero(weights[:intercept]) if sweep % _SWEEPS_PER_REVIEW else range(intercept)
         for index in [*active, intercept]:
             rows, values = columns[index]
-            lasso, ridge = (0.0, 1e-9) if index == intercept else (l1, l2)
-            likely = sigmoid(margins[rows])
-            curvature = (values * values) @ (likely * (1 - likely))
-            pull = curvature * weights[index] + values @ (truth[rows] - likely)
-            target = math.copysign(max(abs(pull) - lasso, 0), pull) / (curvature + ridge)
-            if step := min(max(target - weights[index], -_MAX_STEP), _MAX_STEP):
+            penalties = (0.0, 1e-9) if index == intercept else (l1, l2)
+            if step := _step(weights[index], values, margins[rows], truth[rows], *penalties):
                 weights[index] += step
                 margins[rows] += step * values
         if np.abs(weights - before).max() < _TOLERANCE:
             break
     return weights[:intercept], weights[intercept]
+
+
+def _step(weight: float, values: np.ndarray, margins: np.ndarray, truth: np.ndarray, l1: float, l2: float) -> float:
+    """Newton's step for one weight, halved until it lowers the penalised loss."""
+
+    def loss(step: float) -> float:
+        moved, size = margins + step * values, abs(weight + step)
+        return np.logaddexp(0, moved).sum() - truth @ moved + l1 * size + l2 / 2 * size**2
+
+    likely = sigmoid(margins)
+    curvature = (values * values) @ (likely * (1 - likely))
+    pull = curvature * weight + values @ (truth - likely)
+    target = math.copysign(max(abs(pull) - l1, 0), pull) / (curvature + l2)
+    step = min(max(target - weight, -_MAX_STEP), _MAX_STEP)
+    while step and np.abs(step * values).max(initial=0) > _SAFE_SHIFT and loss(step) > loss(0):
+        step /= 2
+    return step

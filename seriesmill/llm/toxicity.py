@@ -2,12 +2,17 @@
 
 Each category has a linear model over the words and word stems that a text contains, and over the probabilities of the
 categories before it. In training, those come from models that didn't see the row, so a later link learns how far an
-earlier one can be trusted on new text. A word counts by its presence, so a long text can't dilute an insult.
+earlier one can be trusted on new text.
+
+Counts are set against the text's length (Singhal et al., "Pivoted Document Length Normalization", 1996), so that a long
+clean text doesn't gather suspicion by chance. A feature is penalised the less, the more one-sided it is (Wang and
+Manning, "Baselines and Bigrams", 2012).
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.arrays import as_lists, distinct_runs, elements_of, mix, offsets_of, owners, run_sums
+from seriesmill.llm.arrays import as_lists, counted_runs, distinct_runs, elements_of, mix, offsets_of, owners, run_sums
 from seriesmill.llm.logistic import fit_logistic, sigmoid
 from seriesmill.llm.tasks import share, with_fields
 from seriesmill.llm.words import BETWEEN_PUNCTUATION, Words
@@ -24,6 +29,8 @@ from seriesmill.storage.scratch import checkpointed_with, compacted
 _STEM_BYTES = (4, 6, 8)
 # The shortlist sees all rows, so it is lenient, and leaves the real choice to each model's own rows.
 _SHORTLIST_LENIENCY = 0.5
+# A feature whose shares in the two classes differ by this log ratio is penalised like an earlier category.
+_TELLING_LOG_RATIO = 4.0
 
 
 @dataclass(frozen=True)
@@ -43,6 +50,27 @@ class Training:
     l2: float = 0.05
 
 
+class Bags(NamedTuple):
+    """For some texts: their distinct positions in the vocabulary, the texts' offsets, and a value for each position."""
+
+    features: np.ndarray
+    offsets: np.ndarray
+    values: np.ndarray
+
+
+@dataclass(frozen=True)
+class Lengths:
+    """The mean and the greatest number of words of the training texts."""
+
+    mean: float
+    longest: int
+
+    def normalized(self, counts: Bags, n_words: np.ndarray) -> Bags:
+        """Scale counts to a text of mean length. No text dilutes a word more than the longest in training did."""
+        shares = counts.values / (self.mean + n_words[owners(counts.offsets)])
+        return counts._replace(values=2 * self.mean * np.maximum(shares, 1 / (self.mean + self.longest)))
+
+
 @dataclass(frozen=True)
 class Link:
     """One category's weights: for the chain's vocabulary, and for the probabilities of the earlier categories."""
@@ -51,23 +79,25 @@ class Link:
     earlier: np.ndarray
     intercept: float
 
-    def predict(self, features: np.ndarray, offsets: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        return sigmoid(run_sums(self.weights[features], offsets) + earlier @ self.earlier + self.intercept)
+    def predict(self, bags: Bags, earlier: np.ndarray) -> np.ndarray:
+        own = run_sums(self.weights[bags.features] * bags.values, bags.offsets)
+        return sigmoid(own + earlier @ self.earlier + self.intercept)
 
 
 @dataclass(frozen=True)
 class Chain:
-    """The hashes of the features in use, and the links in the order in which they predict."""
+    """The hashes of the features in use, their scale, and the links in the order in which they predict."""
 
     vocabulary: pa.Array
+    lengths: Lengths
     links: dict[str, Link]
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """A row of probabilities per text."""
-        features, offsets = _known(*_features(texts), self.vocabulary)
+        bags = self.lengths.normalized(*_counts(texts, self.vocabulary))
         likely = np.zeros((len(texts), len(self.links)))
         for index, link in enumerate(self.links.values()):
-            likely[:, index] = link.predict(features, offsets, likely[:, :index])
+            likely[:, index] = link.predict(bags, likely[:, :index])
         return likely
 
 
@@ -83,14 +113,11 @@ def train_chain(
     names = [f"label_{index}" for index in range(len(categories))]
     sample, totals = _sample(documents, labels, dict(zip(names, categories)), training)
     vocabulary = _shortlist(sample, names, totals, training)
-
-    def shortlisted(lists: pa.Array) -> list:
-        features, offsets = elements_of(lists)
-        return [as_lists(*_known(features.to_numpy(), offsets, vocabulary))]
-
-    rows = with_fields(sample, shortlisted, "features array<int>", F.col("features")).distinct()
-    table = rows.orderBy("text_hash", *names).limit(training.max_rows).toArrow()
-    design = _Design(*elements_of(table["features"].combine_chunks()), len(vocabulary), training)
+    table = _collected(sample, names, vocabulary, training)
+    features, offsets = elements_of(table["features"].combine_chunks())
+    counts, n_words = table["counts"].combine_chunks().flatten().to_numpy(), table["n_words"].to_numpy()
+    lengths = Lengths(max(1, n_words.sum()) / max(1, len(n_words)), n_words.max(initial=0))
+    design = _Design(lengths.normalized(Bags(features.to_numpy(), offsets, counts), n_words), len(vocabulary), training)
     fold = table["text_hash"].to_numpy() % training.folds
     links, out_of_fold = {}, np.zeros((len(table), len(names)))
     for index, (name, category) in enumerate(zip(names, categories)):
@@ -99,8 +126,8 @@ def train_chain(
         for left_out in range(training.folds if index + 1 < len(names) else 0):
             unseen = fold == left_out
             link = design.fit(np.where(unseen, np.nan, truth), earlier)
-            out_of_fold[unseen, index] = link.predict(design.features, design.offsets, earlier)[unseen]
-    return Chain(vocabulary, links)
+            out_of_fold[unseen, index] = link.predict(design.bags, earlier)[unseen]
+    return Chain(vocabulary, lengths, links)
 
 
 def score_toxicity(documents: DataFrame, chain: Chain) -> DataFrame:
@@ -121,25 +148,30 @@ def drop_toxic(documents: DataFrame, chain: Chain, categories: Sequence[str], th
     return scored.where(F.array_max(F.array(*(f"p_{name}" for name in categories))) <= threshold).select("row.*")
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word and of its first few bytes, with repeats, and the texts' offsets."""
-    words = Words.of(texts, BETWEEN_PUNCTUATION)
-    whole, lengths = words.hashes(), words.ends - words.starts
-    stems = [np.where(lengths >= count, mix(words.leading_bytes(count)), whole) for count in _STEM_BYTES]
-    return np.column_stack([whole, *stems]).ravel().view(np.int64), words.offsets * (1 + len(stems))
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word and of those stems that it is long enough for, with repeats, and the texts' offsets."""
+    hashes = np.column_stack([words.hashes(), *(mix(words.leading_bytes(count)) for count in _STEM_BYTES)])
+    present = np.flatnonzero((words.ends - words.starts)[:, None] >= (0, *_STEM_BYTES))
+    return hashes.ravel()[present].view(np.int64), np.searchsorted(present, words.offsets * hashes.shape[1])
+
+
+def _distinct_features(texts: pa.Array) -> list[pa.Array]:
+    return [as_lists(*distinct_runs(*_features(Words.of(texts, BETWEEN_PUNCTUATION))))]
 
 
-def _known(features: np.ndarray, offsets: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct positions in the vocabulary."""
+def _counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[Bags, np.ndarray]:
+    """How often each text has the features of the vocabulary, and its number of words."""
+    words = Words.of(texts, BETWEEN_PUNCTUATION)
+    features, offsets = _features(words)
     positions = pc.index_in(features, vocabulary).fill_null(-1).to_numpy()
     found = np.flatnonzero(positions >= 0)
-    return distinct_runs(positions[found], np.searchsorted(found, offsets))
+    return Bags(*counted_runs(positions[found], np.searchsorted(found, offsets))), np.diff(words.offsets)
 
 
 def _sample(
     documents: DataFrame, labels: DataFrame, names: dict[str, str], training: Training
 ) -> tuple[DataFrame, dict[str, int]]:
-    """The sampled rows as ``(text_hash, features, labels...)``, and the size of each class."""
+    """The sampled rows as ``(text, labels...)``, and the size of each class."""
     # Thinning first keeps the limit from merging a full sample from every partition.
     stride = max(1, labels.count() // (2 * training.max_rows))
     chosen = (
@@ -151,11 +183,7 @@ def _sample(
         .limit(training.max_rows)
     )
     texts = documents.select("doc_id", F.col("text").cast("string")).dropna().join(F.broadcast(chosen), "doc_id")
-    described = with_fields(
-        texts, lambda batch: [as_lists(*distinct_runs(*_features(batch)))], "features array<long>", F.col("text")
-    )
-    rows = described.select(F.xxhash64("text").alias("text_hash"), "features", *names)
-    return checkpointed_with(rows, **_class_sizes(names))
+    return checkpointed_with(texts.drop("doc_id"), **_class_sizes(names))
 
 
 def _class_sizes(names: Sequence[str]) -> dict[str, Column]:
@@ -164,7 +192,8 @@ def _class_sizes(names: Sequence[str]) -> dict[str, Column]:
 
 def _shortlist(sample: DataFrame, names: list[str], totals: dict[str, int], training: Training) -> pa.Array:
     """The sorted hashes of the features that tell most about any category."""
-    counts = sample.select(F.explode("features").alias("feature"), *names).groupBy("feature")
+    described = with_fields(sample, _distinct_features, "features array<long>", F.col("text"))
+    counts = described.select(F.explode("features").alias("feature"), *names).groupBy("feature")
     counts = counts.agg(*(count.alias(name) for name, count in _class_sizes(names).items()))
     statistics = {}
     for name in names:
@@ -176,6 +205,18 @@ def _shortlist(sample: DataFrame, names: list[str], totals: dict[str, int], trai
     return pa.array(sorted({row.feature for rows in best for row in rows}), pa.int64())
 
 
+def _collected(sample: DataFrame, names: list[str], vocabulary: pa.Array, training: Training) -> pa.Table:
+    """The sample's distinct rows as ``(text_hash, features, counts, n_words, labels...)``, over the vocabulary."""
+
+    def describe(texts: pa.Array) -> tuple:
+        bags, n_words = _counts(texts, vocabulary)
+        return as_lists(bags.features, bags.offsets), as_lists(bags.values.astype(np.int32), bags.offsets), n_words
+
+    rows = with_fields(sample, describe, "features array<int>, counts array<int>, n_words long", F.col("text"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text")).drop("text").distinct()
+    return rows.orderBy("text_hash", *names).limit(training.max_rows).toArrow()
+
+
 def _g_statistic(in_positives, in_negatives, positives, negatives, log):
     """The likelihood-ratio test of a feature's independence from a label, for columns or for arrays."""
 
@@ -186,27 +227,34 @@ def _g_statistic(in_positives, in_negatives, positives, negatives, log):
     return 2 * (spread(positives, negatives) - spread(in_positives, in_negatives) - without)
 
 
+def _log_ratio(in_positives: np.ndarray, in_negatives: np.ndarray, positives: float, negatives: float) -> np.ndarray:
+    """How much commoner each feature is in one class than in the other, smoothed."""
+    return np.log((in_positives + 0.5) / (positives + 1)) - np.log((in_negatives + 0.5) / (negatives + 1))
+
+
 class _Design:
     """The sample's features by row, for predicting, and by column, for fitting."""
 
-    def __init__(self, features: pa.Array, offsets: np.ndarray, width: int, training: Training):
-        self.features, self.offsets, self._training = features.to_numpy(), offsets, training
-        rows = owners(offsets)[np.argsort(self.features, kind="stable")]
-        columns = offsets_of(np.bincount(self.features, minlength=width))
-        self._rows_with = [rows[start:stop] for start, stop in pairwise(columns)]
+    def __init__(self, bags: Bags, width: int, training: Training):
+        self.bags, self._width, self._training = bags, width, training
+        order = np.argsort(bags.features, kind="stable")
+        self._by_column = bags.features[order], owners(bags.offsets)[order], bags.values[order]
 
     def fit(self, truth: np.ndarray, earlier: np.ndarray) -> Link:
         """Choose features and fit a link on the rows whose ``truth`` is a number."""
-        weights, used = np.zeros(len(self._rows_with)), ~np.isnan(truth)
+        weights, used = np.zeros(self._width), ~np.isnan(truth)
         if not used.any():
             return Link(weights, np.zeros(earlier.shape[1]), -np.inf)
-        renumbered, truth = np.cumsum(used) - 1, truth[used]
-        rows_with = [renumbered[rows[used[rows]]] for rows in self._rows_with]
-        positive, present = np.array([truth[rows].sum() for rows in rows_with]), np.array(list(map(len, rows_with)))
-        statistic = _g_statistic(positive, present - positive, truth.sum(), (1 - truth).sum(), np.log)
+        features, rows, values = self._by_column
+        features, rows, values = features[kept := used[rows]], (np.cumsum(used) - 1)[rows[kept]], values[kept]
+        truth, present = truth[used], np.bincount(features, minlength=self._width)
+        positive = np.bincount(features, truth[rows], self._width)
+        classes = positive, present - positive, truth.sum(), (1 - truth).sum()
+        statistic, scale = _g_statistic(*classes, np.log), np.abs(_log_ratio(*classes)) / _TELLING_LOG_RATIO
         chosen = np.argsort(-statistic, kind="stable")[: np.count_nonzero(statistic >= self._training.min_statistic)]
+        cells = [slice(*ends) for ends in pairwise(offsets_of(present))]
         columns = [(np.arange(len(truth)), likely) for likely in earlier[used].T]
-        columns += [(rows_with[feature], np.ones(present[feature])) for feature in chosen]
+        columns += [(rows[cells[feature]], values[cells[feature]] * scale[feature]) for feature in chosen]
         fitted, intercept = fit_logistic(columns, truth, self._training.l1, self._training.l2)
-        weights[chosen] = fitted[earlier.shape[1] :]
+        weights[chosen] = fitted[earlier.shape[1] :] * scale[chosen]
         return Link(weights, fitted[: earlier.shape[1]], intercept)

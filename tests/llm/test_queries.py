@@ -84,4 +84,4 @@ def test_toxicity_on_held_out_labels(spark, sample_dir, texts):
     chain = train_chain(documents, labels.where("doc_id % 4 > 0"), ["toxic"])
     held_out = score_toxicity(documents.join(labels.where("doc_id % 4 = 0"), "doc_id"), chain)
     truth, predicted = np.array(tuples(held_out.selectExpr("toxic = 1", "p_toxic > 0.5"))).T
-    assert predicted[truth].mean() >= 0.8 and predicted[~truth].mean() <= 0.01
+    assert predicted[truth].mean() >= 0.9 and predicted[~truth].mean() <= 0.003

@@ -63,6 +63,24 @@ def test_the_fit_meets_the_conditions_of_an_optimum():
     assert (weights == 0).any() and (np.abs(slopes[weights == 0]) <= 6.5).all()
 
 
+def test_the_fit_converges_where_full_newton_steps_overshoot():
+    truth = np.array([1.0] * 6 + [0.0] * 4 + [1.0] * 10 + [0.0] * 980)
+    (weight,), intercept = fit_logistic([(np.arange(10), np.full(10, 10.0))], truth, l1=0, l2=1e-6)
+    assert sigmoid(np.array([10 * weight + intercept, intercept])) == pytest.approx([0.6, 0.01], abs=0.01)
+
+
+def test_a_word_is_weighed_against_the_length_of_its_text(spark):
+    def rant_or_article(seed: int) -> tuple[str, int, int, int]:
+        draw, rant = random.Random(seed), seed % 4 == 0
+        length, mentions = (30, 3) if rant else (600, draw.choice([0, 0, 3]))
+        return " ".join(draw.choices(PLAIN[:3], k=length) + ["snorp"] * mentions), int(rant), 0, 0
+
+    chain = train(spark, [rant_or_article(seed) for seed in range(300)])
+    held_out = [rant_or_article(seed) for seed in range(300, 400)]
+    scored = score_toxicity(texts_frame(spark, [text for text, *_ in held_out]), chain).collect()
+    assert [row.p_insult > 0.5 for row in scored] == [bool(rant) for _, rant, *_ in held_out]
+
+
 def test_odd_rows(spark, chain):
     long = " ".join(PLAIN * 2000)
     clean = [(1, None), (2, ""), (None, PLAIN[0]), *[(3, PLAIN[1])] * 2, (4, long)]
