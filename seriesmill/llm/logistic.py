@@ -20,44 +20,58 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def fit_logistic(columns: Sequence[SparseColumn], truth: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    columns: Sequence[SparseColumn], truth: np.ndarray, l1: float, l2: float, scales: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, float]:
     """Weights and intercept under an elastic-net penalty (Friedman, Hastie and Tibshirani, 2010).
 
-    Columns are visited in the order given, so the most telling should come first. Most sweeps skip those at zero.
+    Rows whose ``truth`` is NaN are left out, and a weight is penalised in units of its scale, so that neither takes a
+    copy of the columns. These are visited in the order given, so the most telling should come first. Most sweeps skip
+    those at zero.
     """
-    positives = np.count_nonzero(truth)
-    prior = math.log((positives + 0.5) / (len(truth) - positives + 0.5))
-    if positives in (0, len(truth)):
+    positives, negatives = np.count_nonzero(truth == 1), np.count_nonzero(truth == 0)
+    prior = math.log((positives + 0.5) / (negatives + 0.5))
+    if not positives or not negatives:
         return np.zeros(len(columns)), prior
+    intercept = len(columns)
     columns = [*columns, (np.arange(len(truth)), np.ones(len(truth)))]
-    weights, margins = np.append(np.zeros(len(columns) - 1), prior), np.full(len(truth), prior)
-    intercept = len(columns) - 1
+    weights, scales = np.append(np.zeros(intercept), prior), np.append(np.broadcast_to(scales, intercept), 1)
+    fit = _Fit(truth, prior)
     for sweep in range(_SWEEPS):
         before = weights.copy()
         active = np.flatnonzero(weights[:intercept]) if sweep % _SWEEPS_PER_REVIEW else range(intercept)
         for index in [*active, intercept]:
             rows, values = columns[index]
             penalties = (0.0, 1e-9) if index == intercept else (l1, l2)
-            if step := _step(weights[index], values, margins[rows], truth[rows], *penalties):
-                weights[index] += step
-                margins[rows] += step * values
+            weights[index] += fit.advance(weights[index], rows.astype(np.intp), values * scales[index], *penalties)
         if np.abs(weights - before).max() < _TOLERANCE:
             break
-    return weights[:intercept], weights[intercept]
+    return (weights * scales)[:intercept], weights[intercept]
 
 
-def _step(weight: float, values: np.ndarray, margins: np.ndarray, truth: np.ndarray, l1: float, l2: float) -> float:
-    """Newton's step for one weight, halved until it lowers the penalised loss."""
+class _Fit:
+    """Every row's margin and probability. A row that is left out counts as a negative beyond all doubt."""
 
-    def loss(step: float) -> float:
-        moved, size = margins + step * values, abs(weight + step)
-        return np.logaddexp(0, moved).sum() - truth @ moved + l1 * size + l2 / 2 * size**2
+    def __init__(self, truth: np.ndarray, prior: float):
+        self._truth, self._margins = np.nan_to_num(truth), np.where(np.isnan(truth), -np.inf, prior)
+        self._likely = sigmoid(self._margins)
 
-    likely = sigmoid(margins)
-    curvature = (values * values) @ (likely * (1 - likely))
-    pull = curvature * weight + values @ (truth - likely)
-    target = math.copysign(max(abs(pull) - l1, 0), pull) / (curvature + l2)
-    step = min(max(target - weight, -_MAX_STEP), _MAX_STEP)
-    while step and np.abs(step * values).max(initial=0) > _SAFE_SHIFT and loss(step) > loss(0):
-        step /= 2
-    return step
+    def advance(self, weight: float, rows: np.ndarray, values: np.ndarray, l1: float, l2: float) -> float:
+        """Take Newton's step for one weight, halved until it lowers the penalised loss, and return it."""
+        truth, likely = self._truth[rows], self._likely[rows]
+        curvature = (values * values) @ (likely * (1 - likely))
+        pull = curvature * weight + values @ (truth - likely)
+        target = math.copysign(max(abs(pull) - l1, 0), pull) / (curvature + l2)
+        if not (step := min(max(target - weight, -_MAX_STEP), _MAX_STEP)):
+            return 0.0
+        margins, largest = self._margins[rows], np.abs(values).max()
+
+        def loss(step: float) -> float:
+            shifts, size = step * values, abs(weight + step)
+            return np.logaddexp(0, margins + shifts).sum() - truth @ shifts + l1 * size + l2 / 2 * size**2
+
+        while abs(step) * largest > _SAFE_SHIFT and loss(step) > loss(0):
+            step /= 2
+        margins += step * values
+        self._margins[rows], self._likely[rows] = margins, sigmoid(margins)
+        return step

@@ -40,6 +40,7 @@ class Training:
     The chain is fitted on at most ``max_rows`` labelled documents, drawn by a hash of their IDs. Spark shortlists up to
     ``max_features`` features per category, and only the sample's shortlisted features are collected. A feature enters a
     model if its G-statistic on that model's rows reaches ``min_statistic``; the default is a p-value of 1 in 10,000.
+    It must be commoner inside the category than outside, so that no harmless word can excuse an insult.
     """
 
     max_rows: int = 20_000
@@ -67,8 +68,12 @@ class Lengths:
 
     def normalized(self, counts: Bags, n_words: np.ndarray) -> Bags:
         """Scale counts to a text of mean length. No text dilutes a word more than the longest in training did."""
-        shares = counts.values / (self.mean + n_words[owners(counts.offsets)])
-        return counts._replace(values=2 * self.mean * np.maximum(shares, 1 / (self.mean + self.longest)))
+        values = np.repeat(self._worth(n_words), np.diff(counts.offsets))
+        values *= counts.values
+        return counts._replace(values=np.maximum(values, self._worth(self.longest), out=values))
+
+    def _worth(self, n_words: np.ndarray | int) -> np.ndarray:
+        return np.float32(2 * self.mean / (self.mean + n_words))
 
 
 @dataclass(frozen=True)
@@ -191,14 +196,14 @@ def _class_sizes(names: Sequence[str]) -> dict[str, Column]:
 
 
 def _shortlist(sample: DataFrame, names: list[str], totals: dict[str, int], training: Training) -> pa.Array:
-    """The sorted hashes of the features that tell most about any category."""
+    """The sorted hashes of the features that speak most for any category."""
     described = with_fields(sample, _distinct_features, "features array<long>", F.col("text"))
     counts = described.select(F.explode("features").alias("feature"), *names).groupBy("feature")
     counts = counts.agg(*(count.alias(name) for name, count in _class_sizes(names).items()))
     statistics = {}
     for name in names:
         classes = [f"{name}_{value}" for value in (True, False)]
-        statistics[name] = _g_statistic(*map(F.col, classes), *(F.lit(totals[one] or 0) for one in classes), F.log)
+        statistics[name] = _g_statistic(*map(F.col, classes), *(F.lit(totals[one] or 0) for one in classes), F)
     telling = counts.select("feature", *(value.alias(name) for name, value in statistics.items()))
     telling = compacted(telling.where(F.array_max(F.array(*names)) >= _SHORTLIST_LENIENCY * training.min_statistic))
     best = [telling.orderBy(F.desc(name), "feature").take(training.max_features) for name in names]
@@ -217,18 +222,23 @@ def _collected(sample: DataFrame, names: list[str], vocabulary: pa.Array, traini
     return rows.orderBy("text_hash", *names).limit(training.max_rows).toArrow()
 
 
-def _g_statistic(in_positives, in_negatives, positives, negatives, log):
-    """The likelihood-ratio test of a feature's independence from a label, for columns or for arrays."""
+def _g_statistic(in_positives, in_negatives, positives, negatives, functions):
+    """The likelihood-ratio test that a feature is commoner among the positives; negative if it is rarer there.
+
+    The counts are columns or arrays, and ``functions`` is the module that works on them.
+    """
 
     def spread(one, other):
-        return sum(sign * count * log(count + 1e-12) for sign, count in ((1, one + other), (-1, one), (-1, other)))
+        terms = (1, one + other), (-1, one), (-1, other)
+        return sum(sign * count * functions.log(count + 1e-12) for sign, count in terms)
 
     without = spread(positives - in_positives, negatives - in_negatives)
-    return 2 * (spread(positives, negatives) - spread(in_positives, in_negatives) - without)
+    direction = functions.sign(in_positives * negatives - in_negatives * positives)
+    return 2 * direction * (spread(positives, negatives) - spread(in_positives, in_negatives) - without)
 
 
 def _log_ratio(in_positives: np.ndarray, in_negatives: np.ndarray, positives: float, negatives: float) -> np.ndarray:
-    """How much commoner each feature is in one class than in the other, smoothed."""
+    """How much commoner each feature is among the positives, smoothed."""
     return np.log((in_positives + 0.5) / (positives + 1)) - np.log((in_negatives + 0.5) / (negatives + 1))
 
 
@@ -236,25 +246,24 @@ class _Design:
     """The sample's features by row, for predicting, and by column, for fitting."""
 
     def __init__(self, bags: Bags, width: int, training: Training):
-        self.bags, self._width, self._training = bags, width, training
+        self.bags, self._training = bags, training
         order = np.argsort(bags.features, kind="stable")
-        self._by_column = bags.features[order], owners(bags.offsets)[order], bags.values[order]
+        rows, values = owners(bags.offsets).astype(np.int32)[order], bags.values[order]
+        columns = offsets_of(np.bincount(bags.features, minlength=width))
+        self._columns = [(rows[start:stop], values[start:stop]) for start, stop in pairwise(columns)]
 
     def fit(self, truth: np.ndarray, earlier: np.ndarray) -> Link:
         """Choose features and fit a link on the rows whose ``truth`` is a number."""
-        weights, used = np.zeros(self._width), ~np.isnan(truth)
+        weights, used = np.zeros(len(self._columns), np.float32), ~np.isnan(truth)
         if not used.any():
             return Link(weights, np.zeros(earlier.shape[1]), -np.inf)
-        features, rows, values = self._by_column
-        features, rows, values = features[kept := used[rows]], (np.cumsum(used) - 1)[rows[kept]], values[kept]
-        truth, present = truth[used], np.bincount(features, minlength=self._width)
-        positive = np.bincount(features, truth[rows], self._width)
-        classes = positive, present - positive, truth.sum(), (1 - truth).sum()
-        statistic, scale = _g_statistic(*classes, np.log), np.abs(_log_ratio(*classes)) / _TELLING_LOG_RATIO
+        members = truth == 1, truth == 0
+        present = [np.array([np.count_nonzero(member.take(rows)) for rows, _ in self._columns]) for member in members]
+        classes = *present, *map(np.count_nonzero, members)
+        statistic, scale = _g_statistic(*classes, np), _log_ratio(*classes) / _TELLING_LOG_RATIO
         chosen = np.argsort(-statistic, kind="stable")[: np.count_nonzero(statistic >= self._training.min_statistic)]
-        cells = [slice(*ends) for ends in pairwise(offsets_of(present))]
-        columns = [(np.arange(len(truth)), likely) for likely in earlier[used].T]
-        columns += [(rows[cells[feature]], values[cells[feature]] * scale[feature]) for feature in chosen]
-        fitted, intercept = fit_logistic(columns, truth, self._training.l1, self._training.l2)
-        weights[chosen] = fitted[earlier.shape[1] :] * scale[chosen]
+        columns = [(np.arange(len(truth)), likely) for likely in earlier.T] + [self._columns[one] for one in chosen]
+        scales = np.append(np.ones(earlier.shape[1]), scale[chosen])
+        fitted, intercept = fit_logistic(columns, truth, self._training.l1, self._training.l2, scales)
+        weights[chosen] = fitted[earlier.shape[1] :]
         return Link(weights, fitted[: earlier.shape[1]], intercept)

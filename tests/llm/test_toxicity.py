@@ -69,6 +69,16 @@ def test_the_fit_converges_where_full_newton_steps_overshoot():
     assert sigmoid(np.array([10 * weight + intercept, intercept])) == pytest.approx([0.6, 0.01], abs=0.01)
 
 
+def test_leaving_out_rows_and_scaling_equal_a_fit_on_a_copy():
+    draw = np.random.default_rng(1)
+    design, scales = draw.random((300, 3)), np.array([0.5, 1, 2])
+    truth = (draw.random(300) < sigmoid(design @ [3, -2, 1] - 1)).astype(float)
+    in_part = np.where(np.arange(300) < 200, truth, np.nan)
+    weights, intercept = fit_logistic([(np.arange(300), one) for one in design.T], in_part, 1, 1, scales)
+    on_copy = fit_logistic([(np.arange(200), one) for one in (design[:200] * scales).T], truth[:200], 1, 1)
+    assert [*weights / scales, intercept] == pytest.approx(np.append(*on_copy))
+
+
 def test_a_word_is_weighed_against_the_length_of_its_text(spark):
     def rant_or_article(seed: int) -> tuple[str, int, int, int]:
         draw, rant = random.Random(seed), seed % 4 == 0
@@ -81,6 +91,12 @@ def test_a_word_is_weighed_against_the_length_of_its_text(spark):
     assert [row.p_insult > 0.5 for row in scored] == [bool(rant) for _, rant, *_ in held_out]
 
 
+def test_no_harmless_word_excuses_an_insult(spark):
+    examples = [(text + " thanks" * (not labels[0]), *labels) for text, *labels in map(example, range(400))]
+    documents = texts_frame(spark, [" ".join(["snorp", *["thanks"] * 20])])
+    assert score_toxicity(documents, train(spark, examples)).first().p_insult > 0.5
+
+
 def test_odd_rows(spark, chain):
     long = " ".join(PLAIN * 2000)
     clean = [(1, None), (2, ""), (None, PLAIN[0]), *[(3, PLAIN[1])] * 2, (4, long)]
