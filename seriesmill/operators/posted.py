@@ -20,12 +20,15 @@ _UP_TO_BRACE = r'(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+[{}]'
 _OPENS_DATA = r'(?:\A|,)\s*+"%s"\s*+:\s*+\{\z' % "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in "data")
 
 
-def read_json_documents(requests: DataFrame) -> DataFrame:
+def read_json_documents(requests: DataFrame, series_json: bool = True) -> DataFrame:
     """Validate and route bodies of the form ``{"data": OBJECT}``, row by row.
 
     Adds ``status`` and ``reason``. An accepted document gives up its ``body`` for ``data_json``,
     ``key_count`` and its ``kind``: a series if it has the keys ``series_info`` and ``observations``, else
     generic. For a series those two are decoded as well, as null where they have the wrong type.
+
+    Finding ``data_json`` takes a step for every brace. A caller that needs only the decoded parts of a series turns
+    off ``series_json``, and gets a null there.
     """
     body = parsed_body()
     data = body["data"]
@@ -46,7 +49,7 @@ def read_json_documents(requests: DataFrame) -> DataFrame:
             {
                 "status": F.when(accepted, status.OK).otherwise(status.INVALID_REQUEST),
                 "key_count": F.array_size(keys),
-                "data_json": F.when(accepted, _data_text()),
+                "data_json": F.when(accepted & (F.lit(series_json) | ~is_series), _data_text()),
                 "series_info": F.when(is_series, data["series_info"].read(SERIES_INFO)),
                 "observations": F.when(is_series, _summary_entries()),
                 "body": F.when(~accepted, F.col("body")),

@@ -29,7 +29,7 @@ def summarize_documents(requests: DataFrame, model: TextModel, folder: str) -> D
 
 def summary_outcomes(requests: DataFrame, model: TextModel, answers_folder: str) -> DataFrame:
     """Validate, route, prompt and summarise requests that have no repeats; rejected ones cost no call."""
-    prompts = build_prompts(read_json_documents(requests))
+    prompts = build_prompts(read_json_documents(requests, series_json=False))
     outcomes = generate_summaries(prompts, "summary_id", model, answers_folder)
     return outcomes.withColumn("ref_code", status.response_code(F.col("status")))
 
@@ -54,7 +54,7 @@ def resume_summaries(requests: DataFrame, calls: DataFrame, model: TextModel, fo
     recorded = calls.groupBy("summary_id").agg(F.count("*").alias("earlier_calls"), F.min(success).alias("paid"))
     is_paid = F.col("paid").isNotNull()
     prompts = (
-        build_prompts(read_json_documents(waiting))
+        build_prompts(read_json_documents(waiting, series_json=False))
         .where(status.is_ok())
         .join(recorded, "summary_id", "left")
         .select(

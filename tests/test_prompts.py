@@ -124,6 +124,12 @@ def test_data_is_the_senders_own_text_whatever_surrounds_it(spark):
     assert tuples(read_json_documents(requests).select("key_count", "data_json")) == [(4, data)] * len(bodies)
 
 
+def test_the_text_of_a_series_can_be_left_out(spark):
+    generic, series = '{"a": 1}', '{"series_info": {}, "observations": []}'
+    requests = frame(spark, "summary_requests", [(0, at(0), '{"data": %s}' % data) for data in (generic, series)])
+    assert tuples(read_json_documents(requests, series_json=False).select("data_json")) == [(generic,), (None,)]
+
+
 def test_no_valid_body_is_too_large_and_no_broken_one_slips_through(spark):
     long, deep = "x" * 20_000_100, "[" * 50_000 + "]" * 50_000
     large = ['{"a": "%s"}' % long, '{"%s": 1}' % ("k" * 60_000), '{"a": %s}' % ("7" * 5_000), '{"value": %s}' % deep]
