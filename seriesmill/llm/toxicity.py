@@ -24,7 +24,7 @@ from seriesmill.llm.arrays import as_lists, counted_runs, distinct_runs, element
 from seriesmill.llm.logistic import fit_logistic, sigmoid
 from seriesmill.llm.tasks import share, with_fields
 from seriesmill.llm.words import BETWEEN_PUNCTUATION, Words
-from seriesmill.storage.scratch import checkpointed_with, compacted
+from seriesmill.storage.scratch import checkpointed_with, compacted_with
 
 _STEM_BYTES = (4, 6, 8)
 # The shortlist sees all rows, so it is lenient, and leaves the real choice to each model's own rows.
@@ -37,14 +37,13 @@ _TELLING_LOG_RATIO = 4.0
 class Training:
     """Bounds and penalties for :func:`train_chain`.
 
-    The chain is fitted on at most ``max_rows`` labelled documents, drawn by a hash of their IDs. Spark shortlists up to
-    ``max_features`` features per category, and only the sample's shortlisted features are collected. A feature enters a
+    The chain is fitted on at most ``max_rows`` distinct labelled texts, drawn by a hash of their IDs. Spark shortlists
+    every feature that speaks for a category, however many do, and only those are collected. A feature enters a
     model if its G-statistic on that model's rows reaches ``min_statistic``; the default is a p-value of 1 in 10,000.
     It must be commoner inside the category than outside, so that no harmless word can excuse an insult.
     """
 
     max_rows: int = 20_000
-    max_features: int = 2048
     min_statistic: float = 15.0
     folds: int = 3
     l1: float = 0.1
@@ -118,7 +117,7 @@ def train_chain(
     names = [f"label_{index}" for index in range(len(categories))]
     sample, totals = _sample(documents, labels, dict(zip(names, categories)), training)
     vocabulary = _shortlist(sample, names, totals, training)
-    table = _collected(sample, names, vocabulary, training)
+    table = _collected(sample, names, vocabulary)
     features, offsets = elements_of(table["features"].combine_chunks())
     counts, n_words = table["counts"].combine_chunks().flatten().to_numpy(), table["n_words"].to_numpy()
     lengths = Lengths(max(1, n_words.sum()) / max(1, len(n_words)), n_words.max(initial=0))
@@ -176,19 +175,26 @@ def _counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[Bags, np.ndarray]:
 def _sample(
     documents: DataFrame, labels: DataFrame, names: dict[str, str], training: Training
 ) -> tuple[DataFrame, dict[str, int]]:
-    """The sampled rows as ``(text, labels...)``, and the size of each class."""
-    # Thinning first keeps the limit from merging a full sample from every partition.
-    stride = max(1, labels.count() // (2 * training.max_rows))
-    chosen = (
-        labels.where(F.pmod(F.xxhash64("doc_id"), stride) == 0)
-        .groupBy("doc_id")
+    """The sampled rows as ``(text_hash, text, labels...)``, and the size of each class.
+
+    Copies with the same labels are merged before the draw, so they take one place and count once in every statistic.
+    """
+    labelled = (
+        labels.groupBy("doc_id")
         .agg(*(F.max(F.col(category).cast("boolean")).alias(name) for name, category in names.items()))
         .dropna(how="all", subset=list(names))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(training.max_rows)
     )
-    texts = documents.select("doc_id", F.col("text").cast("string")).dropna().join(F.broadcast(chosen), "doc_id")
-    return checkpointed_with(texts.drop("doc_id"), **_class_sizes(names))
+    texts = documents.select("doc_id", F.col("text").cast("string")).dropna()
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    copies = texts.drop("text").join(labelled, "doc_id").groupBy("text_hash", *names)
+    distinct, measured = compacted_with(copies.agg(F.min("doc_id").alias("doc_id")))
+    # Thinning first keeps the limit from merging a full sample from every partition.
+    stride = max(1, measured["count"] // (2 * training.max_rows))
+    thinned = distinct.where(F.pmod(F.xxhash64("doc_id"), stride) == 0)
+    chosen = thinned.orderBy(F.xxhash64("doc_id"), "text_hash").limit(training.max_rows)
+    # A document's row may itself be repeated.
+    sample = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).drop("doc_id").distinct()
+    return checkpointed_with(sample, **_class_sizes(names))
 
 
 def _class_sizes(names: Sequence[str]) -> dict[str, Column]:
@@ -196,7 +202,7 @@ def _class_sizes(names: Sequence[str]) -> dict[str, Column]:
 
 
 def _shortlist(sample: DataFrame, names: list[str], totals: dict[str, int], training: Training) -> pa.Array:
-    """The sorted hashes of the features that speak most for any category."""
+    """The sorted hashes of all features that speak for any category."""
     described = with_fields(sample, _distinct_features, "features array<long>", F.col("text"))
     counts = described.select(F.explode("features").alias("feature"), *names).groupBy("feature")
     counts = counts.agg(*(count.alias(name) for name, count in _class_sizes(names).items()))
@@ -205,21 +211,19 @@ def _shortlist(sample: DataFrame, names: list[str], totals: dict[str, int], trai
         classes = [f"{name}_{value}" for value in (True, False)]
         statistics[name] = _g_statistic(*map(F.col, classes), *(F.lit(totals[one] or 0) for one in classes), F)
     telling = counts.select("feature", *(value.alias(name) for name, value in statistics.items()))
-    telling = compacted(telling.where(F.array_max(F.array(*names)) >= _SHORTLIST_LENIENCY * training.min_statistic))
-    best = [telling.orderBy(F.desc(name), "feature").take(training.max_features) for name in names]
-    return pa.array(sorted({row.feature for rows in best for row in rows}), pa.int64())
+    telling = telling.where(F.array_max(F.array(*names)) >= _SHORTLIST_LENIENCY * training.min_statistic)
+    return pa.array(np.sort(telling.select("feature").toArrow()["feature"].to_numpy()), pa.int64())
 
 
-def _collected(sample: DataFrame, names: list[str], vocabulary: pa.Array, training: Training) -> pa.Table:
-    """The sample's distinct rows as ``(text_hash, features, counts, n_words, labels...)``, over the vocabulary."""
+def _collected(sample: DataFrame, names: list[str], vocabulary: pa.Array) -> pa.Table:
+    """The sample's rows as ``(text_hash, features, counts, n_words, labels...)``, over the vocabulary."""
 
     def describe(texts: pa.Array) -> tuple:
         bags, n_words = _counts(texts, vocabulary)
         return as_lists(bags.features, bags.offsets), as_lists(bags.values.astype(np.int32), bags.offsets), n_words
 
     rows = with_fields(sample, describe, "features array<int>, counts array<int>, n_words long", F.col("text"))
-    rows = rows.withColumn("text_hash", F.xxhash64("text")).drop("text").distinct()
-    return rows.orderBy("text_hash", *names).limit(training.max_rows).toArrow()
+    return rows.drop("text").toArrow().sort_by([(name, "ascending") for name in ("text_hash", *names)])
 
 
 def _g_statistic(in_positives, in_negatives, positives, negatives, functions):

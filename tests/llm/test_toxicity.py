@@ -97,6 +97,23 @@ def test_no_harmless_word_excuses_an_insult(spark):
     assert score_toxicity(documents, train(spark, examples)).first().p_insult > 0.5
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near copies"])
+def test_much_copied_long_texts_push_no_insult_out(spark, ending):
+    long = [(" ".join(prose(seed, 1500)), *labels) for seed, labels in ((1, (1, 0, 0)), (2, (0, 1, 1)))]
+    copies = [(text + ending.format(number), *labels) for text, *labels in long for number in range(300)]
+    chain = train(spark, [*map(example, range(600)), *copies])
+    held_out = [example(seed) for seed in range(1000, 1200)]
+    scored = score_toxicity(texts_frame(spark, [text for text, *_ in held_out]), chain).collect()
+    assert sum((row.p_insult > 0.5) != insult for row, (_, insult, *_) in zip(scored, held_out)) == 0
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    examples = [example(seed) for seed in range(300)]
+    plain, crowded = (train(spark, examples + examples[:1] * copies, max_rows=400) for copies in (0, 5000))
+    assert crowded.vocabulary == plain.vocabulary
+    assert crowded.links["insult"].weights == pytest.approx(plain.links["insult"].weights)
+
+
 def test_odd_rows(spark, chain):
     long = " ".join(PLAIN * 2000)
     clean = [(1, None), (2, ""), (None, PLAIN[0]), *[(3, PLAIN[1])] * 2, (4, long)]
