@@ -2,21 +2,28 @@
 
 An n-gram is packed into one long, 16 bits a character. No character is 0, so n-grams of all orders differ; dropping
 the low bits gives the context, and dropping the high bits the n-gram of the next lower order.
+
+No n-gram is pruned. Large models are cut into shards by *place*, which is an n-gram's context read backwards. In that
+order a context is followed by those that back off to it, so a range of places needs little from outside itself.
 """
 
+import math
 import unicodedata
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.llm.arrays import code_points_of, find, mix, offsets_of, ranges, run_sums
-from seriesmill.llm.tasks import slices
+from seriesmill.llm.arrays import as_lists, code_points_of, find, mix, offsets_of, ranges, run_sums
+from seriesmill.llm.tasks import attach, share, slices, unused_name, with_fields
 from seriesmill.storage.scratch import compacted
 
 MAX_ORDER = 4
@@ -25,6 +32,8 @@ _BITS = 16
 _GAP = ord(" ")
 _COUNT_COLUMNS = ["key", "gram", "count"]
 _PENDING_COUNTS = 1 << 20
+_SCORED_BYTES = 2 << 20
+_ALL_PLACES = range(1 << _BITS * (MAX_ORDER - 1))
 
 
 class Grams:
@@ -63,7 +72,7 @@ class Grams:
 class CharacterModel:
     """``P(c | h) = weight(hc) + backoff(h) * P(c | shorter h)``, with both tables keyed by sorted hashes.
 
-    A context's backoff is all the mass that its stored n-grams leave, so a pruned model still sums to one.
+    A context's backoff is all the mass that its n-grams leave, so they must all be given.
     """
 
     def __init__(self, grams: np.ndarray, weights: np.ndarray):
@@ -79,17 +88,85 @@ class CharacterModel:
         return self._weights[find(self._grams, gram_hashes)] + backoffs * lower
 
 
-def cross_entropies(texts: pa.Array, grams: Grams, models: Sequence[CharacterModel]) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per symbol for every text and model, and each text's number of symbols."""
+class Shard(NamedTuple):
+    """The part of every model that scores the n-grams at some places."""
+
+    models: list[CharacterModel]
+    places: range
+
+
+@dataclass(frozen=True)
+class SharedModels:
+    """Models as a broadcast per shard. Iterating gives their keys, in the order of their scores."""
+
+    keys: list[str]
+    shards: list[Broadcast]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.keys)
+
+
+def cross_entropies(
+    texts: pa.Array, grams: Grams, models: Sequence[CharacterModel], places: range = _ALL_PLACES
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bits per symbol for every text and model, and each text's number of symbols.
+
+    Only the n-grams at ``places`` cost bits, so the results of all shards add up to those of the whole models.
+    """
     occurring, offsets = grams.of(texts)
     encoded = pa.array(occurring).dictionary_encode()
     which, lengths = encoded.indices.to_numpy().astype(np.intp), np.diff(offsets)
+    distinct = encoded.dictionary.to_numpy()
+    place = _place(lambda shift: (distinct.view(np.int64) >> shift) & _mask(1))
+    own = (places.start <= place) & (place < places.stop)
     bits = np.zeros((len(texts), len(models)))
-    for column, likely in enumerate(probabilities(encoded.dictionary.to_numpy(), grams.order, models)):
-        bits[:, column] = run_sums((-np.log2(likely))[which], offsets)
+    for column, likely in enumerate(probabilities(distinct, grams.order, models)):
+        bits[:, column] = run_sums(np.where(own, -np.log2(likely), 0)[which], offsets)
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
+def with_scores(
+    rows: DataFrame, text: Column, grams: Grams, models: SharedModels, finish: Callable[..., Sequence], fields: str
+) -> DataFrame:
+    """Add the ``fields`` that ``finish`` makes of the :func:`cross_entropies` of ``text`` under the whole models.
+
+    One shard needs no shuffle. Several take a scan each, so that a task holds only one, and their sums are joined back.
+    """
+
+    def scan(shard: Broadcast, finish: Callable[..., Sequence], fields: str) -> DataFrame:
+        def score(batch: pa.Array) -> Sequence:
+            return finish(*cross_entropies(batch, grams, *shard.value))
+
+        return with_fields(rows, score, fields, text, slice_size=_SCORED_BYTES)
+
+    if len(models.shards) == 1:
+        return scan(models.shards[0], finish, fields)
+
+    width, digest = len(models.keys), F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+    bits, length = unused_name(rows, "bits"), unused_name(rows, "length")
+    parts = (
+        scan(shard, as_columns, f"{bits} array<double>, {length} long").select(
+            digest.alias("digest"), length, F.struct(F.lit(number).alias("shard"), bits).alias("part")
+        )
+        for number, shard in enumerate(models.shards)
+    )
+    # Copies of a text have equal parts, which count once. Adding them in order makes the rounding repeatable.
+    in_order, zeros = F.sort_array(F.collect_set("part")), F.array_repeat(F.lit(0.0), width)
+    total = F.aggregate(in_order, zeros, lambda sums, part: F.zip_with(sums, part[bits], lambda one, more: one + more))
+    totals = reduce(DataFrame.union, parts).groupBy("digest", length).agg(total.alias(bits))
+
+    def conclude(entropies: pa.Array, lengths: pa.Array) -> Sequence:
+        return finish(entropies.flatten().to_numpy().reshape(-1, width), lengths.to_numpy())
+
+    scored = attach(rows, totals, {"digest": digest})
+    return with_fields(scored, conclude, fields, F.col(bits), F.col(length)).drop(bits, length)
+
+
+def as_columns(entropies: np.ndarray, lengths: np.ndarray) -> tuple:
+    """The results of :func:`cross_entropies` as a list and a number per text."""
+    return as_lists(entropies.ravel(), np.arange(len(lengths) + 1) * entropies.shape[1]), lengths
+
+
 def probabilities(grams: np.ndarray, order: int, models: Sequence[CharacterModel]) -> Iterator[np.ndarray]:
     """Under each model, the probability of each n-gram's last character after the others."""
     levels = []
@@ -109,12 +186,8 @@ def count_grams(texts: DataFrame, grams: Grams) -> DataFrame:
     return texts.mapInArrow(partial(_count_grams, grams=grams), "key string, gram long, count long")
 
 
-def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for every ``key`` of :func:`count_grams`.
-
-    All statistics cover all counts. Only then do the models share ``max_grams`` entries evenly, each keeping its most
-    frequent n-grams, so that what is collected has a fixed bound.
-    """
+def estimate(counts: DataFrame, order: int) -> DataFrame:
+    """The entries ``(key, gram, weight)`` of a model for every ``key`` of :func:`count_grams`, with all its n-grams."""
     top = compacted(counts.groupBy("key", "gram").agg(F.sum("count").alias("count")))
     gram = F.col("gram")
     ends = [gram.bitwiseAND(_mask(length)) for length in range(1, order)] + [gram]
@@ -124,38 +197,43 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charact
     ]
     # Below the top order an n-gram counts once for each character that was seen before it.
     lower = (
-        top.select("key", "count", F.inline(F.array(*suffixes)))
+        top.select("key", F.inline(F.array(*suffixes)))
         .groupBy("key", "order", "gram")
-        .agg(F.count_distinct("longer").alias("count"), F.sum("count").alias("frequency"))
+        .agg(F.count_distinct("longer").alias("count"))
     )
     # A context has at most one row per character.
     context = Window.partitionBy("key", F.shiftrightunsigned("gram", _BITS))
-    entries = compacted(
-        lower.unionByName(top.withColumns({"order": F.lit(order), "frequency": F.col("count")})).withColumns(
-            {"total": F.sum("count").over(context), "tier": F.floor(4 * F.log2("frequency")) * order - F.col("order")}
-        )
-    )
-    rare = [F.count_if(F.col("count") == times).alias(name) for times, name in ((1, "once"), (2, "twice"))]
-    tiers = entries.groupBy("key", "order", "tier").agg(F.count("*").alias("size"), *rare).toArrow().to_pandas()
-    if tiers.empty:
-        return {}
-    room = max_grams // tiers["key"].nunique()
-    floors = [F.lit(value) for key, own in tiers.groupby("key") for value in (key, _highest_pruned_tier(own, room))]
-    kept = entries.where(F.col("tier") > F.create_map(*floors)[F.col("key")]).drop("frequency", "tier")
-    seen = tiers.groupby(["key", "order"])[["once", "twice"]].sum()
-    discounts = ((seen["once"] + 1) / (seen["once"] + 2 * seen["twice"] + 2)).rename("discount")
-    table = kept.toArrow().to_pandas().join(discounts, on=["key", "order"])
-    table["weight"] = (table["count"] - table["discount"]) / table["total"]
-    return {
-        key: CharacterModel(own["gram"].to_numpy().view(np.uint64), own["weight"].to_numpy())
-        for key, own in table.groupby("key")
-    }
-
-
-def _highest_pruned_tier(tiers: pd.DataFrame, room: int) -> int:
-    sizes = tiers.groupby("tier")["size"].sum().sort_index(ascending=False)
-    beyond = sizes.index[sizes.cumsum() > room]
-    return int(beyond[0] if len(beyond) else sizes.index[-1] - 1)
+    entries = lower.unionByName(top.withColumn("order", F.lit(order)))
+    entries = compacted(entries.withColumn("total", F.sum("count").over(context)))
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    discounts = entries.groupBy("key", "order").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
+    weight = (F.col("count") - F.col("discount")) / F.col("total")
+    return compacted(entries.join(F.broadcast(discounts), ["key", "order"]).select("key", gram, weight.alias("weight")))
+
+
+def share_models(entries: DataFrame, shard_grams: int) -> SharedModels:
+    """Broadcast the models of :func:`estimate` in shards of about ``shard_grams`` entries, collected one at a time."""
+    sizes = dict(entries.groupBy("key").count().collect())
+    keys, count = sorted(sizes), math.ceil(sum(sizes.values()) / shard_grams)
+    placed = entries.withColumn("place", _place(lambda shift: F.shiftright("gram", shift).bitwiseAND(_mask(1))))
+    cuts = placed.approxQuantile("place", [one / count for one in range(1, count)], 0.05 / count) if count > 1 else []
+    bounds = pairwise(sorted({_ALL_PLACES.start, *map(int, cuts), _ALL_PLACES.stop}))
+    return SharedModels(keys, [share(entries.sparkSession, _shard(placed, keys, range(*ends))) for ends in bounds])
+
+
+def _shard(placed: DataFrame, keys: list[str], places: range) -> Shard:
+    """The entries at ``places``, and the earlier ones that they back off to: the shorter contexts of the first."""
+    place, shorter = F.col("place"), [places.start & ~_mask(length) for length in range(1, MAX_ORDER)]
+    needed = placed.where(place.between(places[0], places[-1]) | place.isin(shorter))
+    table = needed.select("key", "gram", "weight").toArrow()
+    parts = (table.filter(pc.equal(table["key"], key)) for key in keys)
+    models = [CharacterModel(own["gram"].to_numpy().view(np.uint64), own["weight"].to_numpy()) for own in parts]
+    return Shard(models, places)
+
+
+def _place(character: Callable):
+    """The places of some n-grams, as a column or an array. ``character`` gives their characters at a bit offset."""
+    return sum(character(_BITS * back) * (1 << _BITS * (MAX_ORDER - 1 - back)) for back in range(1, MAX_ORDER))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa.RecordBatch]:

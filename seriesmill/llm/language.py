@@ -1,6 +1,7 @@
 """Identifying languages by the character model with the lowest cross-entropy, with calibrated rejection."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +9,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.arrays import as_lists
-from seriesmill.llm.kneser_ney import MAX_ORDER, CharacterModel, Grams, count_grams, cross_entropies, estimate
-from seriesmill.llm.tasks import share, valid_text, with_fields
+from seriesmill.llm.kneser_ney import (
+    MAX_ORDER,
+    Grams,
+    SharedModels,
+    as_columns,
+    count_grams,
+    estimate,
+    share_models,
+    with_scores,
+)
+from seriesmill.llm.tasks import valid_text
 
 UNDETERMINED = "und"
 
@@ -26,33 +35,22 @@ class LanguageModels:
     """A character model per language, how fast confidence grows with a lead, and each model's limit of bits."""
 
     grams: Grams
-    models: dict[str, CharacterModel]
+    models: SharedModels
     sharpness: float
     max_entropies: np.ndarray
 
-    def identify(self, texts: pa.Array, min_confidence: float) -> tuple:
-        """The columns that :func:`identify_languages` adds."""
-        if not self.models:
-            return [[value] * len(texts) for value in (UNDETERMINED, UNDETERMINED, 0.0, None, True)]
-        entropies, lengths = cross_entropies(texts, self.grams, list(self.models.values()))
-        best, lowest, blank = entropies.argmin(axis=1), entropies.min(axis=1), lengths == 0
-        confidence = np.where(blank, 0, np.exp(_log_posteriors(entropies, lengths, self.sharpness).max(axis=1)))
-        rejected = blank | (lowest > self.max_entropies[best]) | (confidence < min_confidence)
-        names = np.where(blank, UNDETERMINED, np.array(list(self.models), object)[best])
-        return np.where(rejected, UNDETERMINED, names), names, confidence, pa.array(lowest, mask=blank), rejected
-
 
 def train_language_models(
     labelled: DataFrame,
     order: int = MAX_ORDER,
-    max_grams: int = 1_000_000,
+    shard_grams: int = 1_000_000,
     false_rejection_rate: float = 0.01,
     max_calibration_rows: int = 20_000,
 ) -> LanguageModels:
     """Learn a Kneser-Ney model for each ``lang`` from the whole ``text`` of every row.
 
     Rows without a ``lang`` or a letter teach nothing, repeated rows count again, and an empty table gives no model.
-    The models hold at most ``max_grams`` n-grams between them, 32 bytes each at most.
+    The models keep every n-gram. A task holds about ``shard_grams`` of them at a time, 32 bytes each at most.
 
     For calibration, trial models leave out some texts, chosen by content, and score them: a tenth, or
     ``max_calibration_rows`` if that is fewer. These fix the confidence scale by maximum likelihood, and for each
@@ -67,8 +65,9 @@ def train_language_models(
     counts = count_grams(texts.select(own_key.alias("key"), "text"), grams)
     # What a trial model has counted goes into the final one as well.
     keys = F.array_distinct(F.array("key", F.overlay("key", F.lit(_FINAL), 1)))
-    models = estimate(counts.withColumn("key", F.explode(keys)), order, max_grams)
-    final, trial = ({key[1:]: models[key] for key in sorted(models) if key[0] == kind} for kind in (_FINAL, _TRIAL))
+    entries = estimate(counts.withColumn("key", F.explode(keys)), order)
+    entries = entries.withColumns({"kind": F.substring("key", 1, 1), "key": F.substr("key", F.lit(2))})
+    final, trial = (share_models(entries.where(F.col("kind") == kind), shard_grams) for kind in (_FINAL, _TRIAL))
 
     held_out = texts.where(calibrates & F.col("lang").isin(list(trial)))
     entropies, lengths, truth = _scored(held_out, grams, trial, max_calibration_rows)
@@ -85,33 +84,38 @@ def identify_languages(documents: DataFrame, models: LanguageModels, min_confide
     the text is ``rejected``, for more bits than that language's limit or less than ``min_confidence``: then it is
     ``und``. Both are ``und``, with confidence 0, for a null text, one without a letter, or if there is no model.
 
-    Texts of any length are scored whole, row by row and without a shuffle, so repeated rows and empty tables need no
-    rule. Columns named like the results are replaced.
+    Texts of any length are scored whole and each by itself, so repeated rows and empty tables need no rule. Nothing is
+    shuffled while the models fit one shard. Columns named like the results are replaced.
     """
-    shared = share(documents.sparkSession, models)
+    return with_scores(documents, _with_letters(), models.grams, models.models, _judge(models, min_confidence), _FIELDS)
 
-    def identify(texts: pa.Array) -> tuple:
-        return shared.value.identify(texts, min_confidence)
 
-    return with_fields(documents, identify, _FIELDS, _with_letters(), slice_size=2 << 20)
+def _judge(models: LanguageModels, min_confidence: float) -> Callable[..., tuple]:
+    """A function from scores to the columns of :func:`identify_languages`. It takes no shard along to the tasks."""
+    languages, sharpness, max_entropies = list(models.models), models.sharpness, models.max_entropies
+
+    def identify(entropies: np.ndarray, lengths: np.ndarray) -> tuple:
+        if not languages:
+            return tuple([value] * len(lengths) for value in (UNDETERMINED, UNDETERMINED, 0.0, None, True))
+        best, lowest, blank = entropies.argmin(axis=1), entropies.min(axis=1), lengths == 0
+        confidence = np.where(blank, 0, np.exp(_log_posteriors(entropies, lengths, sharpness).max(axis=1)))
+        rejected = blank | (lowest > max_entropies[best]) | (confidence < min_confidence)
+        names = np.where(blank, UNDETERMINED, np.array(languages, object)[best])
+        return np.where(rejected, UNDETERMINED, names), names, confidence, pa.array(lowest, mask=blank), rejected
+
+    return identify
 
 
 def _with_letters() -> Column:
     return F.when(F.col("text").rlike(r"\p{L}"), valid_text())
 
 
-def _scored(texts: DataFrame, grams: Grams, models: dict[str, CharacterModel], max_rows: int) -> tuple:
+def _scored(texts: DataFrame, grams: Grams, models: SharedModels, max_rows: int) -> tuple:
     """For a bounded sample of the texts: cross-entropies, numbers of symbols, and the position of the true model."""
-    shared = share(texts.sparkSession, list(models.values()))
-
-    def score(batch: pa.Array) -> tuple:
-        entropies, lengths = cross_entropies(batch, grams, shared.value)
-        return as_lists(entropies.ravel(), np.arange(len(batch) + 1) * entropies.shape[1]), lengths
-
-    scored = with_fields(texts, score, "entropies array<double>, length long", F.col("text"))
+    scored = with_scores(texts, F.col("text"), grams, models, as_columns, "entropies array<double>, length long")
     sample = scored.withColumn("text", F.xxhash64("text")).distinct().orderBy("text", "lang").limit(max_rows).toArrow()
     position = {lang: index for index, lang in enumerate(models)}
-    entropies = np.array(sample["entropies"].to_pylist()).reshape(len(sample), len(models))
+    entropies = np.array(sample["entropies"].to_pylist()).reshape(len(sample), len(position))
     truth = np.array([position[lang] for lang in sample["lang"].to_pylist()], int)
     return entropies, sample["length"].to_numpy(), truth
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seriesmill.llm.kneser_ney import Grams, count_grams, cross_entropies, estimate, probabilities
+from seriesmill.llm.kneser_ney import Grams, count_grams, cross_entropies, estimate, probabilities, share_models
 from seriesmill.llm.language import identify_languages, train_language_models
 from tests.llm.support import TEXTS, clashes_survive, texts_frame, with_clashes
 from tests.support import frame, plan_of
@@ -52,19 +52,31 @@ def models(spark):
     return train_language_models(with_clashes(frame(spark, LABELLED, rows + odd)), false_rejection_rate=0.05)
 
 
-def test_cross_entropy_follows_the_textbook_and_pruning_keeps_a_distribution(spark):
+def test_cross_entropy_follows_the_textbook_in_any_number_of_shards_and_each_keeps_a_distribution(spark):
     training, grams = [speech("south", seed, 6).title() + "!" for seed in range(12)], Grams(4)
     counts = count_grams(frame(spark, "key string, text string", [("south", text) for text in training]), grams)
-    whole, pruned = (estimate(counts, 4, max_grams)["south"] for max_grams in (10_000, 60))
+    entries = estimate(counts, 4)
+    (whole,), shards = ([shard.value for shard in share_models(entries, size).shards] for size in (10_000, 60))
 
     texts, seen = ["Lare, MÉso 12 nati", " zula ", "a"], Counter(gram for text in training for gram in grams_in(text))
     expected = [np.mean([-math.log2(textbook_probability(seen, gram)) for gram in grams_in(text)]) for text in texts]
-    entropies = cross_entropies(pa.array(texts), grams, [whole, pruned])[0]
-    assert entropies[:, 0] == pytest.approx(expected) and entropies[:, 1] != pytest.approx(expected)
+    at_once, *parts = (cross_entropies(pa.array(texts), grams, *shard)[0][:, 0] for shard in [whole, *shards])
+    assert at_once == pytest.approx(expected) and len(parts) > 1 and sum(parts) == pytest.approx(expected)
     for gram in grams.of(pa.array(["lare zu"]))[0]:
         every_ending = (gram >> np.uint64(16) << np.uint64(16)) + np.arange(1, 1 << 16, dtype=np.uint64)
-        totals = [likely.sum() for likely in probabilities(every_ending, 4, [whole, pruned])]
-        assert totals == pytest.approx([1, 1], abs=1e-4)
+        totals = [likely.sum() for shard in [whole, *shards] for likely in probabilities(every_ending, 4, shard.models)]
+        assert totals == pytest.approx([1] * (1 + len(shards)), abs=1e-4)
+
+
+def test_results_do_not_depend_on_how_many_grams_a_task_holds(spark):
+    labelled = frame(spark, LABELLED, [(lang, speech(lang, seed)) for lang in ("north", "east") for seed in range(200)])
+    texts = [speech(lang, 1000) for lang in SYLLABLES] * 2 + [None, "", "12"]
+    documents = with_clashes(texts_frame(spark, texts), "language", "digest", "_bits", "_length")
+    trained = [train_language_models(labelled, 4, size, 0.2) for size in (1_000_000, 300)]
+    whole, sharded = (identify_languages(documents, models).orderBy("doc_id").collect() for models in trained)
+    assert [row.asDict() for row in sharded] == [pytest.approx(row.asDict()) for row in whole]
+    assert trained[1].max_entropies == pytest.approx(trained[0].max_entropies)
+    assert len(trained[1].models.shards) > 2
 
 
 def test_known_languages_are_named_and_an_unseen_one_is_rejected(spark, models):
