@@ -52,14 +52,14 @@ def train_language_models(
     Rows without a ``lang`` or a letter teach nothing, repeated rows count again, and an empty table gives no model.
     The models keep every n-gram. A task holds about ``shard_grams`` of them at a time, 32 bytes each at most.
 
-    For calibration, trial models leave out some texts, chosen by content, and score them: a tenth, or
-    ``max_calibration_rows`` if that is fewer. These fix the confidence scale by maximum likelihood, and for each
-    language the cross-entropy that ``false_rejection_rate`` of its own texts exceed. A language with too few of them
-    has no limit.
+    For calibration, trial models leave out some texts, chosen by content, and score them: a tenth, or about
+    ``max_calibration_rows`` if that is fewer. A language that this would leave short gives more, up to its tenth.
+    These fix the confidence scale by maximum likelihood, and for each language the cross-entropy that
+    ``false_rejection_rate`` of its own texts exceed. Only a language whose tenth is too few for that has no limit.
     """
     grams = Grams(order)
     texts = labelled.select(F.col("lang").cast("string"), _with_letters().alias("text")).dropna()
-    stride = max(_SMALLEST_STRIDE, math.ceil(labelled.select("lang").dropna().count() / max_calibration_rows))
+    stride = _calibration_stride(texts, false_rejection_rate, max_calibration_rows)
     calibrates = F.pmod(F.xxhash64("text"), stride) == 0
     own_key = F.concat(F.when(calibrates, _FINAL).otherwise(_TRIAL), "lang")
     counts = count_grams(texts.select(own_key.alias("key"), "text"), grams)
@@ -70,7 +70,7 @@ def train_language_models(
     final, trial = (share_models(entries.where(F.col("kind") == kind), shard_grams) for kind in (_FINAL, _TRIAL))
 
     held_out = texts.where(calibrates & F.col("lang").isin(list(trial)))
-    entropies, lengths, truth = _scored(held_out, grams, trial, max_calibration_rows)
+    entropies, lengths, truth = _scored(held_out, grams, trial)
     own = entropies[np.arange(len(truth)), truth]
     limits = {lang: _upper_limit(own[truth == index], false_rejection_rate) for index, lang in enumerate(trial)}
     max_entropies = np.array([limits.get(lang, np.inf) for lang in final])
@@ -110,10 +110,22 @@ def _with_letters() -> Column:
     return F.when(F.col("text").rlike(r"\p{L}"), valid_text())
 
 
-def _scored(texts: DataFrame, grams: Grams, models: SharedModels, max_rows: int) -> tuple:
-    """For a bounded sample of the texts: cross-entropies, numbers of symbols, and the position of the true model."""
+def _calibration_stride(texts: DataFrame, rate: float, total: int) -> Column:
+    """Of how many distinct texts of a row's ``lang`` one calibrates."""
+    sizes = dict(texts.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
+    common = math.ceil(sum(sizes.values()) / total)
+    # A limit takes 1 / rate texts. A draw by hash that aims at this many has over five standard deviations to spare.
+    enough = 2 / rate + 25 if rate else 1
+    strides = {lang: max(_SMALLEST_STRIDE, min(common, int(size / enough))) for lang, size in sizes.items()}
+    by_language = F.create_map(*(F.lit(value) for pair in strides.items() for value in pair))
+    return by_language.cast("map<string, long>")[F.col("lang")]
+
+
+def _scored(texts: DataFrame, grams: Grams, models: SharedModels) -> tuple:
+    """For each distinct text: cross-entropies, numbers of symbols, and the position of the true model."""
     scored = with_scores(texts, F.col("text"), grams, models, as_columns, "entropies array<double>, length long")
-    sample = scored.withColumn("text", F.xxhash64("text")).distinct().orderBy("text", "lang").limit(max_rows).toArrow()
+    sample = scored.withColumn("text", F.xxhash64("text")).distinct().toArrow()
+    sample = sample.sort_by([("text", "ascending"), ("lang", "ascending")])
     position = {lang: index for index, lang in enumerate(models)}
     entropies = np.array(sample["entropies"].to_pylist()).reshape(len(sample), len(position))
     truth = np.array([position[lang] for lang in sample["lang"].to_pylist()], int)

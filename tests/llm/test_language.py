@@ -91,6 +91,16 @@ def test_known_languages_are_named_and_an_unseen_one_is_rejected(spark, models):
     assert {row.language for row in results if row.lang == "unseen"} == {"und"}
 
 
+def test_a_language_with_a_small_share_of_the_rows_still_gets_a_limit(spark):
+    sizes = {"north": 10_000, "south": 1500}
+    rows = [(lang, speech(lang, seed, 8)) for lang, size in sizes.items() for seed in range(size)]
+    models = train_language_models(frame(spark, LABELLED, rows + rows[-1:] * 5000), max_calibration_rows=200)
+    # Made-up junk that is closest to the small language.
+    row = identify_languages(texts_frame(spark, ["llmméé ssll éémm lléé"]), models, min_confidence=0).first()
+    assert np.isfinite(models.max_entropies).tolist() == [True, True]
+    assert (row.best_language, row.language) == ("south", "und")
+
+
 def test_odd_rows(spark, models):
     long = speech("north", 0, 2000) + f" {speech('south', 0, 1000)}" * 500
     rows = [(1, None), (2, ""), (3, "12 + ½ 😀"), *[(None, speech("east", 0))] * 2, (4, long)]
