@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -87,12 +88,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
     held = None
     for batch in batches:
         rows = batch if held is None else pa.concat_batches([held, batch])
-        changes = np.zeros(max(0, rows.num_rows - 1), bool)
-        for key in keys:
-            before, after = rows[key][:-1], rows[key][1:]
-            differs = pc.coalesce(pc.not_equal(before, after), pc.xor(before.is_null(), after.is_null()))
-            changes |= differs.to_numpy(zero_copy_only=False)
-        offsets = np.append(0, np.flatnonzero(changes) + 1)
+        offsets = _group_starts(rows, keys)
         held = rows.slice(offsets[-1])
         if len(offsets) > 1:
             yield rows.slice(0, offsets[-1]), offsets
@@ -100,6 +96,22 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield held, np.array([0, held.num_rows])
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches wherever ``keys`` change, and give each piece after its keys. A group may be of any size."""
+    for batch in filter(len, batches):
+        for start, stop in pairwise([*_group_starts(batch, keys), len(batch)]):
+            yield tuple(batch[key][start].as_py() for key in keys), batch[start:stop]
+
+
+def _group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    changes = np.zeros(max(0, rows.num_rows - 1), bool)
+    for key in keys:
+        before, after = rows[key][:-1], rows[key][1:]
+        differs = pc.coalesce(pc.not_equal(before, after), pc.xor(before.is_null(), after.is_null()))
+        changes |= differs.to_numpy(zero_copy_only=False)
+    return np.append(0, np.flatnonzero(changes) + 1)
+
+
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast a model of bounded size with its code. A Python worker unpacks it once, not once per task."""
     return spark.sparkContext.broadcast(_WithCode(model))
