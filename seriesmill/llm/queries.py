@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.decontamination import find_contamination
 from seriesmill.llm.embedding_dedup import embedding_duplicates
+from seriesmill.llm.filter_audit import Repeats, audit_filters, store_failing_ids
 from seriesmill.llm.language import identify_languages, train_language_models
 from seriesmill.llm.licenses import scan_licenses
 from seriesmill.llm.line_dedup import dedup_lines
 from seriesmill.llm.near_dedup import near_duplicates
 from seriesmill.llm.pieces import encode_pieces
-from seriesmill.llm.tables import PIECE_MODEL, WORD_TOKENIZER, read_corpus_table, tokenizer_file
+from seriesmill.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER, read_corpus_table, tokenizer_file
 from seriesmill.llm.token_counts import count_tokens
+from seriesmill.llm.token_files import read_token_files, write_token_files
 from seriesmill.llm.toxicity import Chain, score_toxicity, train_chain
+from seriesmill.storage.scratch import scratch_folder
 
 CONTEXT_TOKENS = 2048
+END_OF_DOCUMENT = 2
 TOXIC_THRESHOLD = 0.5
 
 
@@ -101,3 +105,29 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> Chain:
     """The chain for the two kinds of unwanted text that ``labels`` marks: junk first, then toxic text."""
     labels = read_corpus_table(spark, data_dir, "labels").withColumn("junk", F.col("quality") == 0)
     return train_chain(read_corpus_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in freshly written token files, and a checksum of the IDs read back from there."""
+    documents, folder = read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
+    write_token_files(documents, folder, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What filters for short, repetitive, shouting, marked-up and copied text remove, per language and order."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    n_words, n_distinct = (F.size(listed).cast("long") for listed in (words, F.array_distinct(words)))
+    filters = {
+        "A": n_words < 200,
+        "B": 100 * n_distinct < 50 * n_words,
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 3 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": Repeats(text),
+    }
+    failing = store_failing_ids(documents, filters, scratch_folder(spark, "failing"))
+    labelled = {"good": labels.where(F.col("quality") == 1), "toxic": labels.where(F.col("toxic") == 1)}
+    return audit_filters(documents, failing, labelled, part="lang", separator="")

@@ -10,9 +10,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from seriesmill.llm import queries, statements
-from seriesmill.llm.tables import PIECE_MODEL, WORD_TOKENIZER, read_corpus_table, tokenizer_file
+from seriesmill.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER, read_corpus_table, tokenizer_file
 from seriesmill.llm.toxicity import score_toxicity, train_chain
 from tests.llm.test_decontamination import brute_force
+from tests.llm.test_token_files import expected_rows
 from tests.support import assert_same_rows, by_key, tuples
 
 
@@ -26,9 +27,11 @@ def texts(documents):
     return dict(tuples(documents.select(["doc_id", "text"])))
 
 
-@pytest.mark.parametrize("name", ["repeated_lines", "near_duplicate_documents"])
+@pytest.mark.parametrize("name", ["repeated_lines", "near_duplicate_documents", "filter_interactions"])
 def test_query_matches_its_sql(spark, sample_dir, documents, name):
-    expected = duckdb.connect().register("documents", documents).sql(getattr(statements, name.upper())).to_arrow_table()
+    database = duckdb.connect().register("documents", documents)
+    database.register("labels", pq.read_table(f"{sample_dir}/labels.parquet"))
+    expected = database.sql(getattr(statements, name.upper())).to_arrow_table()
     actual = getattr(queries, name)(spark, sample_dir).toArrow()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
@@ -71,6 +74,12 @@ def test_token_ids_and_counts(spark, sample_dir, texts):
     )
 
 
+def test_stored_token_ids(spark, sample_dir, texts):
+    expected = expected_rows(tokenizer_file(BYTE_TOKENIZER), texts.items())
+    checksums = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in expected]
+    assert_same_rows(queries.stored_token_ids(spark, sample_dir), checksums)
+
+
 def test_licenses(spark, sample_dir, texts):
     results = by_key(queries.document_licenses(spark, sample_dir), "doc_id")
     for name, wording in {"MIT": "under the MIT License", "GPL-3.0": "GNU General Public License, version 3"}.items():
