@@ -66,14 +66,15 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     before, own, after = data[places - 1], data[places], data[places + 1]
     opens_word = (own == ord(" ")) & _OPENS_WORD[after]
     is_cut[places] = opens_word | (_VISIBLE[before] & _BLANK[own]) | (_LETTER[before] & _STOP[own])
-    is_cut[offsets] = True
+    # What follows a text's last byte belongs to the next text.
+    is_cut[offsets - 1], is_cut[offsets] = False, True
     return np.flatnonzero(is_cut)
 
 
 def _splits_words(spec: dict) -> bool:
     """Added tokens are found before words, so no cut may fall inside one or into the white space before it."""
     splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
-    data, offsets = bytes_of(pa.array([f"  {token['content']}a" for token in added], pa.string()))
+    data, offsets = bytes_of(pa.array([f"  {token['content']}aa" for token in added], pa.string()))
     return (
         spec["normalizer"] is None
         and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
