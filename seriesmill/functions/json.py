@@ -1,81 +1,146 @@
-"""Strict JSON parsing that keeps apart absent keys, null values and values of the wrong type.
-
-``from_json`` merges the three, and the rules for payloads and posted documents turn on the differences, so
-bodies are parsed to Spark's variant type instead.
-"""
+"""Strict JSON parsing that keeps apart absent keys, null values and values of the wrong type."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.binding import let, with_computed
-from seriesmill.functions.large_json import SMALLEST_LIMIT, parse_large
+from seriesmill.functions.json_rereading import reread
+from seriesmill.functions.json_shapes import ARRAY, NULL, OBJECT, STRING, Shape
 from seriesmill.functions.numbers import decimal_number
 
 PARSED = "_parsed"
 
+# A variant can take several times its text's size, and may not exceed 128 MiB.
+_LARGEST_VARIANT_TEXT = 16 << 20
+
 
 @dataclass(frozen=True, eq=False)
 class Json:
-    """A place in a variant column, such as ``body["seriess"][0]["title"]``. Its tests are never null."""
-
-    variant: Column
-    path: str = "$"
+    """A place that has been read by its :class:`Shape`, such as ``body["data"]["title"]``. Its tests are never null."""
 
-    def __getitem__(self, step: str | int) -> Json:
-        return Json(self.variant, f"{self.path}[{step!r}]")
+    place: Column
 
-    def read(self, data_type: str) -> Column:
-        """The value as a Spark type, with null wherever it doesn't fit."""
-        return F.try_variant_get(self.variant, self.path, data_type)
+    def __getitem__(self, key: str) -> Json:
+        return Json(self.place["members"][key])
 
     def is_absent(self) -> Column:
-        return self.read("variant").isNull()
+        return self.place["type"].isNull()
 
     def is_absent_or_null(self) -> Column:
-        return self.read("string").isNull()
+        return self.is_absent() | self._is(NULL)
 
     def is_object(self) -> Column:
-        return self.read("struct<_: boolean>").isNotNull()
+        return self._is(OBJECT)
+
+    def is_list(self) -> Column:
+        return self._is(ARRAY)
 
     def is_string(self) -> Column:
-        return F.schema_of_variant(self.read("variant")).eqNullSafe("STRING")
+        return self._is(STRING)
 
     def length(self) -> Column:
-        """The length of a list, else null. Reading the entries as booleans avoids copying them."""
-        return F.array_size(self.read("array<boolean>"))
+        """The length of a list, else null."""
+        return F.when(self.is_list(), self.place["size"])
+
+    def key_count(self) -> Column:
+        """The number of an object's distinct keys, else null."""
+        return F.when(self.is_object(), self.place["size"])
+
+    def records(self) -> Column:
+        """A list's entries as structs of places, with null for an entry that is no object; null if it is no list."""
+        return self.place["records"]
+
+    def text(self) -> Column:
+        """The text of a value that is neither absent nor null."""
+        return self.place["text"]
 
     def string(self) -> Column:
         """The decoded text of a JSON string, else null."""
-        return F.when(self.is_string(), self.read("string"))
+        return F.when(self.is_string(), self.text())
 
     def number(self) -> Column:
         """The value of a finite JSON number or of a string that holds one, else null."""
-        return decimal_number(self.read("string"))
+        return decimal_number(self.text())
 
+    def _is(self, kind: str) -> Column:
+        return self.place["type"].eqNullSafe(kind)
 
-def with_parsed_body(rows: DataFrame, keys: Collection[str] | None = None) -> DataFrame:
-    """Parse ``body`` once into the column ``PARSED``, to be read through :func:`parsed_body`.
 
-    Spark's parser ignores whatever follows the first value. So the body is parsed as the first entry of a list
-    whose second entry is the body's own hash, and counts only if that hash comes out in its place.
+def with_parsed_body(rows: DataFrame, shape: Shape) -> DataFrame:
+    """Read the parts of ``body`` that ``shape`` names into the column ``PARSED``, for :func:`parsed_body`.
 
-    Only a refused body that is long enough to have met one of that parser's limits goes on to Python. ``keys``
-    names the keys whose values the caller reads, at any level, so that the rest of such a body can be left out.
+    The JVM parses each body once. Only one that it can't read, or of which it would rewrite a value that is wanted as
+    sent, goes on to Python; of any other row, just a null does. Both give the same values, so no result depends on a
+    body's size. Of a repeated key, the last value counts.
     """
-    # JSON allows a key to be repeated, and this setting is the only way to tell the variant parser so.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64("body").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))
-    intact = let(sealed, lambda pair: F.when(Json(pair)[1].read("string") == seal, pair))
-    refused = F.when(F.col(PARSED).isNull() & (F.octet_length("body") > SMALLEST_LIMIT), F.col("body"))
-    return with_computed(with_computed(rows, PARSED, intact), PARSED, F.coalesce(PARSED, parse_large(refused, keys)))
+    parsed, body = F.col(PARSED), F.col("body")
+    second = reread(F.when(reduce(or_, [parsed.isNull(), *_rewrites(parsed, shape)]), body), shape)
+    return with_computed(with_computed(rows, PARSED, _first_reading(body, shape)), PARSED, F.coalesce(second, parsed))
 
 
 def parsed_body() -> Json:
     """The root of the body parsed by :func:`with_parsed_body`; absent if the body isn't strict JSON."""
-    return Json(F.col(PARSED))[0]
+    return Json(F.col(PARSED))
+
+
+def _first_reading(body: Column, shape: Shape) -> Column:
+    """Spark's parser ignores whatever follows the first value. So the body is parsed as the first entry of a list
+    whose second entry is the body's own hash, and counts only if that hash comes out in its place.
+    """
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
+    return let(
+        F.when(F.octet_length(body) <= _LARGEST_VARIANT_TEXT, sealed),
+        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == seal, _read(pair, "$[0]", shape)),
+    )
+
+
+def _read(variant: Column, path: str, shape: Shape) -> Column:
+    def value_as(data_type: str) -> Column:
+        return F.try_variant_get(variant, path, data_type)
+
+    # Reading the contents of an object or list as booleans avoids copying them.
+    is_object, entries = value_as("struct<_: boolean>").isNotNull(), value_as("array<boolean>")
+    kind = F.when(is_object, OBJECT).when(entries.isNotNull(), ARRAY)
+    fields = {"type": kind.otherwise(F.schema_of_variant(value_as("variant")))}
+    if shape.text:
+        fields["text"] = F.when(~is_object, value_as("string"))
+    if shape.size:
+        fields["size"] = F.when(is_object, F.size(value_as("map<string, boolean>"))).otherwise(F.array_size(entries))
+    if shape.members:
+        members = {key: _read(variant, f"{path}[{key!r}]", one) for key, one in shape.members.items()}
+        fields["members"] = _struct(members)
+    if shape.records:
+        records = value_as(f"array<struct<{', '.join(f'`{key}`: variant' for key in shape.records)}>>")
+        records = F.slice(records, 1, shape.first) if shape.first else records
+        fields["records"] = F.transform(records, lambda record: _read_record(record, shape.records))
+    return _struct(fields)
+
+
+def _read_record(record: Column, shapes: Mapping[str, Shape]) -> Column:
+    return F.when(record.isNotNull(), _struct({key: _read(record[key], "$", one) for key, one in shapes.items()}))
+
+
+def _struct(fields: Mapping[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _rewrites(place: Column, shape: Shape) -> list[Column]:
+    """Tests for whether a value that is wanted as sent is of a type whose text a variant doesn't keep."""
+
+    def among(members: Column, shapes: Mapping[str, Shape] | None) -> list[Column]:
+        return [test for key, one in (shapes or {}).items() for test in _rewrites(members[key], one)]
+
+    tests = among(place["members"], shape.members)
+    if shape.as_sent:
+        tests.append(~place["type"].isin(STRING, NULL))
+    if among(place["records"], shape.records):
+        tests.append(F.exists(place["records"], lambda record: reduce(or_, among(record, shape.records))))
+    return tests

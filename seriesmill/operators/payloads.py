@@ -15,7 +15,7 @@ from seriesmill import status
 from seriesmill.functions.binding import with_computed
 from seriesmill.functions.ids import not_found_detail
 from seriesmill.functions.json import PARSED, Json, parsed_body, with_parsed_body
-from seriesmill.functions.numbers import decimal_number
+from seriesmill.functions.json_shapes import TEXT, Shape
 from seriesmill.functions.text import non_empty, or_empty, redacted
 from seriesmill.limits import FETCH_LIMIT, NEWEST_FIRST, check_selection
 from seriesmill.schemas import ATTRIBUTES, INFO_FIELDS, METADATA, OBSERVATIONS
@@ -24,12 +24,18 @@ from seriesmill.schemas import ATTRIBUTES, INFO_FIELDS, METADATA, OBSERVATIONS
 SERIES_KEY = "seriess"
 OBSERVATIONS_KEY = "observations"
 
-_KEYS = (SERIES_KEY, *INFO_FIELDS, OBSERVATIONS_KEY, "date", "value")
+_ENVELOPE = Shape(members=dict.fromkeys((SERIES_KEY, OBSERVATIONS_KEY), Shape(size=True)))
+_CONTENT = Shape(
+    members={
+        SERIES_KEY: Shape(size=True, records=dict.fromkeys(INFO_FIELDS, TEXT), first=1),
+        OBSERVATIONS_KEY: Shape(size=True, records={"date": TEXT, "value": TEXT}),
+    }
+)
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """Judge each envelope, adding ``status``, ``reason`` and, if it is ok, the number of ``entries``."""
-    return _without_repeats(_with_envelope_verdict(payloads).drop(PARSED))
+    return _without_repeats(_with_envelope_verdict(payloads, _ENVELOPE).drop(PARSED))
 
 
 def check_records(payloads: DataFrame) -> DataFrame:
@@ -92,13 +98,12 @@ def metadata_rows(judged: DataFrame) -> DataFrame:
 def decode_observations(payloads: DataFrame) -> DataFrame:
     """One row per record of each sound observations payload, with its list position ``src_pos`` from 1."""
     sound = _parsed_and_sound(payloads.where(F.col("kind") == OBSERVATIONS).dropDuplicates(["payload_id"]))
-    records = parsed_body()[OBSERVATIONS_KEY].read("array<struct<date: string, value: variant>>")
-    value = Json(F.col("record.value"))
-    return sound.select("payload_id", "series_id", F.posexplode(records).alias("index", "record")).select(
+    date, value = Json(F.col("record.date")), Json(F.col("record.value"))
+    return sound.select("payload_id", "series_id", F.posexplode(_records()).alias("index", "record")).select(
         "payload_id",
         (F.col("index") + 1).alias("src_pos"),
         "series_id",
-        or_empty("record.date").alias("date"),
+        or_empty(date.text()).alias("date"),
         value.string().alias("value_raw"),
         value.number().alias("value"),
     )
@@ -122,11 +127,24 @@ def _is_metadata() -> Column:
     return F.col("kind") == METADATA
 
 
+def _first_series() -> Column:
+    return F.get(parsed_body()[SERIES_KEY].records(), 0)
+
+
+def _series_fields() -> dict[str, Json]:
+    series = _first_series()
+    return {name: Json(series[name]) for name in INFO_FIELDS}
+
+
+def _records() -> Column:
+    return parsed_body()[OBSERVATIONS_KEY].records()
+
+
 def _parsed_and_sound(payloads: DataFrame) -> DataFrame:
     return _with_record_verdict(_with_envelope_verdict(payloads)).where(status.is_ok())
 
 
-def _with_envelope_verdict(payloads: DataFrame) -> DataFrame:
+def _with_envelope_verdict(payloads: DataFrame, shape: Shape = _CONTENT) -> DataFrame:
     body, entries = parsed_body(), F.col("entries")
     series, observations = body[SERIES_KEY], body[OBSERVATIONS_KEY]
     reason = (
@@ -141,13 +159,12 @@ def _with_envelope_verdict(payloads: DataFrame) -> DataFrame:
         .otherwise("not_a_list")
     )
     length = F.when(_is_metadata(), series.length()).otherwise(observations.length())
-    judged = with_computed(with_parsed_body(payloads, _KEYS).withColumn("entries", length), "reason", reason)
+    judged = with_computed(with_parsed_body(payloads, shape).withColumn("entries", length), "reason", reason)
     return judged.withColumn("status", _status()).withColumn("entries", F.when(status.is_ok(), entries))
 
 
 def _with_record_verdict(enveloped: DataFrame) -> DataFrame:
-    records = parsed_body()[OBSERVATIONS_KEY].read("array<struct<date: variant, value: variant>>")
-    passes = F.when(_is_metadata(), F.array(_series_passes())).otherwise(F.transform(records, _record_passes))
+    passes = F.when(_is_metadata(), F.array(_series_passes())).otherwise(F.transform(_records(), _record_passes))
     return (
         with_computed(enveloped, "passes", F.when(status.is_ok(), passes))
         .withColumn("first_bad_pos", F.nullifzero(F.array_position("passes", False)).cast("int"))
@@ -158,15 +175,16 @@ def _with_record_verdict(enveloped: DataFrame) -> DataFrame:
 
 def _series_passes() -> Column:
     """Only the first series counts. Its ID and title may be absent but not null; the rest may be either."""
-    entry = parsed_body()[SERIES_KEY][0]
-    required = (entry[name].is_absent() | entry[name].is_string() for name in ("id", "title"))
-    optional = (entry[name].is_absent_or_null() | entry[name].is_string() for name in ATTRIBUTES)
-    return reduce(and_, [entry.is_object(), *required, *optional])
+    fields = _series_fields()
+    required = (fields[name].is_absent() | fields[name].is_string() for name in ("id", "title"))
+    optional = (fields[name].is_absent_or_null() | fields[name].is_string() for name in ATTRIBUTES)
+    return reduce(and_, [_first_series().isNotNull(), *required, *optional])
 
 
 def _record_passes(record: Column) -> Column:
     """A record needs a ``value`` key, whatever it holds. Its ``date`` may be absent but not null."""
-    return record["value"].isNotNull() & (record["date"].isNull() | Json(record["date"]).is_string())
+    date = Json(record["date"])
+    return ~Json(record["value"]).is_absent() & (date.is_absent() | date.is_string())
 
 
 def _status() -> Column:
@@ -181,8 +199,8 @@ def _status() -> Column:
 
 def _response_code() -> Column:
     """A bad payload is answered like an unknown series, unless its observations can't even be walked."""
-    records = parsed_body()[OBSERVATIONS_KEY].read("array<struct<value: variant>>")
-    lacks_value = (F.col("reason") == "bad_record") & F.get(records, F.col("first_bad_pos") - 1)["value"].isNull()
+    first_bad = F.get(_records(), F.col("first_bad_pos") - 1)
+    lacks_value = (F.col("reason") == "bad_record") & Json(first_bad["value"]).is_absent()
     unwalkable = ~_is_metadata() & ((F.col("reason") == "not_a_list") | lacks_value)
     as_not_found = (F.col("status") == status.BAD_PAYLOAD) & ~unwalkable
     return F.when(as_not_found, status.RESPONSE_CODES[status.NOT_FOUND]).otherwise(
@@ -205,21 +223,17 @@ def _detail() -> Column:
 
 
 def _series_info() -> Column:
-    entry = parsed_body()[SERIES_KEY][0]
-    return F.struct(
-        F.coalesce(entry["id"].read("string"), "series_id").alias("id"),
-        or_empty(entry["title"].read("string")).alias("title"),
-        *(entry[name].read("string").alias(name) for name in ATTRIBUTES),
-    )
+    texts = {name: field.text() for name, field in _series_fields().items()}
+    texts |= {"id": F.coalesce(texts["id"], "series_id"), "title": or_empty(texts["title"])}
+    return F.struct(*(text.alias(name) for name, text in texts.items()))
 
 
 def _observations() -> Column:
-    return F.transform(
-        parsed_body()[OBSERVATIONS_KEY].read("array<struct<date: string, value: string>>"),
-        lambda record: F.struct(
-            or_empty(record["date"]).alias("date"), decimal_number(record["value"]).alias("value")
-        ),
-    )
+    def cleaned(record: Column) -> Column:
+        date, value = Json(record["date"]), Json(record["value"])
+        return F.struct(or_empty(date.text()).alias("date"), value.number().alias("value"))
+
+    return F.transform(_records(), cleaned)
 
 
 def _without_repeats(judged: DataFrame) -> DataFrame:

@@ -4,16 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill import status
-from seriesmill.functions.binding import let, with_computed
-from seriesmill.functions.json import PARSED, parsed_body, with_parsed_body
-from seriesmill.functions.numbers import decimal_number
+from seriesmill.functions.binding import let
+from seriesmill.functions.json import PARSED, Json, parsed_body, with_parsed_body
+from seriesmill.functions.json_shapes import TEXT, TEXT_AS_SENT, Shape
 from seriesmill.limits import SUMMARY_ROWS
-from seriesmill.schemas import INFO_FIELDS, SERIES_INFO
+from seriesmill.schemas import INFO_FIELDS
 
 SERIES = "series"
 GENERIC = "generic"
 
-_KEYS = ("data", "series_info", *INFO_FIELDS, "observations", "date", "value")
+_SERIES_PARTS = {
+    "series_info": Shape(members=dict.fromkeys(INFO_FIELDS, TEXT_AS_SENT)),
+    "observations": Shape(records={"date": TEXT_AS_SENT, "value": TEXT}, first=SUMMARY_ROWS),
+}
+_REQUEST = Shape(members={"data": Shape(size=True, members=_SERIES_PARTS)})
+_RESPONSE = Shape(text=True, members={"summary": TEXT, "detail": TEXT})
 
 # In valid JSON: the text up to the next brace outside a string, and such a text that ends in the key "data".
 _UP_TO_BRACE = r'(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+[{}]'
@@ -25,7 +30,8 @@ def read_json_documents(requests: DataFrame, series_json: bool = True) -> DataFr
 
     Adds ``status`` and ``reason``. An accepted document gives up its ``body`` for ``data_json``,
     ``key_count`` and its ``kind``: a series if it has the keys ``series_info`` and ``observations``, else
-    generic. For a series those two are decoded as well, as null where they have the wrong type.
+    generic. For a series those two are decoded as well, as null where they have the wrong type. A metadata field or
+    date that isn't a string reads as the sender wrote it. Bodies may be of any size or depth.
 
     Finding ``data_json`` takes a step for every brace. A caller that needs only the decoded parts of a series turns
     off ``series_json``, and gets a null there.
@@ -38,24 +44,24 @@ def read_json_documents(requests: DataFrame, series_json: bool = True) -> DataFr
         .when(data.is_absent(), "missing_data")
         .otherwise("not_an_object")
     )
-    keys = F.map_keys(data.read("map<string, boolean>"))
-    kind = F.when(F.array_contains(keys, "series_info") & F.array_contains(keys, "observations"), SERIES)
-    route = F.struct(reason.alias("reason"), F.when(data.is_object(), kind.otherwise(GENERIC)).alias("kind"))
+    info, observations = data["series_info"], data["observations"]
+    fields = F.struct(*(info[name].text().alias(name) for name in INFO_FIELDS))
+    kind = F.when(info.is_absent() | observations.is_absent(), GENERIC).otherwise(SERIES)
     accepted, is_series = F.col("reason").isNull(), F.col("kind") == SERIES
     return (
-        with_computed(with_parsed_body(requests, _KEYS), "route", route)
-        .select("*", "route.*")
+        with_parsed_body(requests, _REQUEST)
+        .withColumns({"reason": reason, "kind": F.when(data.is_object(), kind)})
         .withColumns(
             {
                 "status": F.when(accepted, status.OK).otherwise(status.INVALID_REQUEST),
-                "key_count": F.array_size(keys),
+                "key_count": data.key_count(),
                 "data_json": F.when(accepted & (F.lit(series_json) | ~is_series), _data_text()),
-                "series_info": F.when(is_series, data["series_info"].read(SERIES_INFO)),
-                "observations": F.when(is_series, _summary_entries()),
+                "series_info": F.when(is_series & info.is_object(), fields),
+                "observations": F.when(is_series, F.transform(observations.records(), _summary_entry)),
                 "body": F.when(~accepted, F.col("body")),
             }
         )
-        .drop(PARSED, "route")
+        .drop(PARSED)
     )
 
 
@@ -75,17 +81,17 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
         return F.struct(F.lit(ok).alias("ok"), F.lit(form).alias("form"), content.alias("content"))
 
     success = (
-        F.when(F.col(PARSED).isNull(), outcome(False, "unreadable", F.lit(None)))
+        F.when(body.is_absent(), outcome(False, "unreadable", F.lit(None)))
         .when(summarized & (summary.string() != ""), outcome(True, "summary", summary.string()))
         .when(summarized & body.is_string(), outcome(True, "string", body.string()))
         .otherwise(outcome(True, "whole", F.col("body")))
     )
     failure = (
         F.when(detail.string() != "", outcome(False, "detail", detail.string()))
-        .when(detail.is_object() | detail.length().isNotNull(), outcome(False, "fields", F.col("body")))
+        .when(detail.is_object() | detail.is_list(), outcome(False, "fields", F.col("body")))
         .otherwise(outcome(False, "status", F.format_string("HTTP error! status: %d", "http_status")))
     )
-    unwrapped = with_parsed_body(responses.dropDuplicates(["response_id"]), ("summary", "detail"))
+    unwrapped = with_parsed_body(responses.dropDuplicates(["response_id"]), _RESPONSE)
     return unwrapped.select("response_id", F.inline(F.array(F.when(succeeded, success).otherwise(failure))))
 
 
@@ -112,9 +118,6 @@ def _data_text() -> Column:
     return F.concat_ws("", F.lit("{"), inner)
 
 
-def _summary_entries() -> Column:
-    """The entries that a summary covers, cleaned; one that isn't an object becomes null."""
-    listed = parsed_body()["data"]["observations"].read("array<struct<date: string, value: string>>")
-    return F.transform(
-        F.slice(listed, 1, SUMMARY_ROWS), lambda entry: entry.withField("value", decimal_number(entry["value"]))
-    )
+def _summary_entry(record: Column) -> Column:
+    date, value = Json(record["date"]), Json(record["value"])
+    return F.when(record.isNotNull(), F.struct(date.text().alias("date"), value.number().alias("value")))

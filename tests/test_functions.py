@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seriesmill.functions import dates, ids, numbers, text, vectors
-from seriesmill.functions.json import parsed_body, with_parsed_body
+from seriesmill.functions.json import Json, parsed_body, with_parsed_body
+from seriesmill.functions.json_shapes import TEXT, Shape
 from tests.awkward import ODD_DATES, ODD_DOUBLES, TYPED_IDS
 from tests.support import frame, tuples
 
@@ -106,7 +107,8 @@ def test_standardized_holds_at_any_magnitude(spark):
     assert constant == [None, None]
 
 
-def test_json_is_read_strictly(spark):
+@pytest.mark.parametrize("second_key", ["a", "c"])
+def test_json_is_read_strictly(spark, second_key):
     def is_json(body: str) -> bool:
         try:
             json.loads(body, parse_constant=int)
@@ -116,20 +118,20 @@ def test_json_is_read_strictly(spark):
 
     # Bodies corrupted on purpose for this test.
     random = Random(2)
-    whole = '{"a": [1, -2.5e3, "x\\n\\u00e9", null], "a": {"b": true}}'
+    whole = '{"a": [1, -2.5e3, "x\\n\\u00e9", null], "%s": {"b": true}}' % second_key
     cuts = ((random.randrange(len(whole) + 1), random.randrange(3)) for _ in range(3000))
     bodies = [whole[:at] + random.choice(['', *'{}[],:"\'\\ 0.e-\n/']) + whole[at + skip :] for at, skip in cuts]
     bodies += [whole, f" {whole}\n", f"{whole} x", whole * 2, "1]", "1,2", "1,2]", "NaN", "", "\ufeff{}", "null", "01"]
-    parsed = with_parsed_body(frame(spark, "body string", zip(bodies)))
+    parsed = with_parsed_body(frame(spark, "body string", zip(bodies)), Shape())
     verdicts = dict(tuples(parsed.select("body", ~parsed_body().is_absent())))
     assert verdicts == {body: is_json(body) for body in bodies}
 
 
 def test_json_keeps_absent_null_and_mistyped_apart(spark):
-    parsed = with_parsed_body(frame(spark, "body string", [('{"null": null, "text": "1", "number": 1, "list": [0]}',)]))
+    bodies = frame(spark, "body string", [('{"null": null, "text": "1", "number": 1, "list": [0]}',)])
 
     def traits(key: str) -> tuple:
-        member = parsed_body()[key]
+        parsed, member = with_parsed_body(bodies, Shape(members={key: Shape(text=True, size=True)})), parsed_body()[key]
         readings = member.is_absent(), member.is_absent_or_null(), member.string(), member.length()
         return tuple(parsed.select(*readings).first())
 
@@ -138,3 +140,23 @@ def test_json_keeps_absent_null_and_mistyped_apart(spark):
     assert traits("text") == (False, False, "1", None)
     assert traits("number") == (False, False, None, None)
     assert traits("list") == (False, False, None, 1)
+
+
+def test_a_body_that_the_jvm_refuses_reads_like_any_other(spark):
+    scalars = "null true 0 -0 -0.0 -0e0 1.50 1E3 1e999 12345678901234567890 0.1234567890123456789012345".split()
+    scalars += [r'"\ud800\u00e9\"}"', '" 5."', '""', "[]", "{}"]
+    values = [*scalars, *('[{"x": %s}, %s, {"X": 1}, {"\\u0078" : [%s]}]' % (one, one, one) for one in scalars)]
+    excuses = ["0", "7" * 1100, '0, "excuse": 0', "[" * 1100 + "]" * 1100]
+    rows = [(value, '{"excuse": %s, "v" : %s }' % (excuse, value)) for value in values for excuse in excuses]
+    shape = Shape(size=True, members={"v": Shape(text=True, size=True, records={"x": TEXT})})
+
+    def traits(place: Json):
+        tests = place.is_absent(), place.is_absent_or_null(), place.is_object(), place.is_list()
+        return F.struct(*tests, place.string(), place.number())
+
+    value, settings = parsed_body()["v"], spark.conf.getAll
+    records = F.transform(value.records(), lambda record: F.struct(record.isNull(), traits(Json(record["x"]))))
+    reading = F.struct(parsed_body().key_count(), traits(value), value.length(), value.key_count(), records)
+    parsed = with_parsed_body(frame(spark, "value string, body string", rows), shape).where(parsed_body().is_object())
+    assert tuples(parsed.groupBy("value", reading.cast("string")).count().select("count")) == [(4,)] * len(values)
+    assert spark.conf.getAll == settings

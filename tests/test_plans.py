@@ -55,7 +55,7 @@ def test_each_body_is_parsed_once_in_the_jvm_and_only_refused_ones_reach_python(
     text = plan(name)
     assert text.count("parseJson") == 1
     (second_reading,) = re.findall(".*(?:Python|Arrow|Pandas).*", text)
-    assert "CASE WHEN (isnull(_parsed" in second_reading
+    assert re.search(r"CASE WHEN \(*isnull\(_parsed", second_reading)
 
 
 def test_scans_read_only_what_is_used(plan, setting):

@@ -6,12 +6,12 @@ import math
 
 import pytest
 
-from seriesmill.operators.payloads import decode_observations
+from seriesmill.operators.payloads import decode_observations, decode_series_metadata
 from seriesmill.operators.posted import read_json_documents, rows_as_requests, unwrap_responses
-from seriesmill.operators.prompts import GENERIC_TEMPLATE, HEADER_LABELS
+from seriesmill.operators.prompts import GENERIC_TEMPLATE, HEADER_LABELS, build_generic_prompts
 from seriesmill.queries import streams, summarizing
 from seriesmill.sources.json_files import read_request_files
-from tests.support import at, by_key, frame, sql_rows, tuples
+from tests.support import at, by_key, frame, sql_rows, tuples, write_tables
 
 
 def posted(data_dir: str) -> dict[int, tuple]:
@@ -149,6 +149,33 @@ def test_no_valid_body_is_too_large_and_no_broken_one_slips_through(spark):
     assert tuples(decode_observations(payloads).select("date", "value")) == [("d", 1.0), ("", None)]
 
 
+@pytest.mark.parametrize("query", [summarizing.summarize_documents, streams.stream_summaries])
+def test_a_prompt_shows_mistyped_fields_as_sent_whatever_else_the_body_holds(spark, tmp_path, query):
+    info = {"id": "12345678901234567890", "title": '{"fr": 1.50,"en":"Output"}', "units": "5", "frequency": "1E3"}
+    fields = ", ".join(f'"{name}": {text}' for name, text in info.items())
+    body = '{"data": {"series_info": {%s}, "observations": [{"date": 2024.10, "value": 7}], "unrelated": %%s}}' % fields
+    rows = [(number, at(0), body % extra) for number, extra in enumerate(["1", "7" * 1100, '"%s"' % ("x" * 17_000_000)])]
+    prompts = [row.prompt for row in query(spark, write_tables(tmp_path, {"summary_requests": rows})).collect()]
+    assert prompts == prompts[:1] * 3
+    assert_series_prompt(prompts[0], {"series_info": info, "observations": [{"date": "2024.10", "value": 7}]})
+
+
+def test_a_value_larger_than_any_variant_comes_back_whole(spark):
+    size = 135_000_000
+
+    def table(body: str, *columns: str):
+        opening, closing = body.split("%s")
+        return spark.range(size, size + 1).selectExpr(f"'{opening}' || repeat('x', id) || '{closing}' AS body", *columns)
+
+    prompts = build_generic_prompts(read_json_documents(table('{"data": {"value": "%s"}}')))
+    assert tuples(prompts.selectExpr("length(prompt)")) == [(len(GENERIC_TEMPLATE % '{"value": ""}') + size,)]
+    responses = table('{"summary": "%s"}', "1 AS response_id", "'summarize' AS endpoint", "200 AS http_status")
+    assert tuples(unwrap_responses(responses).selectExpr("form", "length(content)")) == [("summary", size)]
+    call = "1 AS payload_id", "'A' AS series_id", "'metadata' AS kind", "0 AS fetched_at", "200 AS http_status"
+    payloads = table('{"seriess": [{"title": "%s"}]}', *call, "'' AS error_text")
+    assert tuples(decode_series_metadata(payloads).selectExpr("length(title)")) == [(size,)]
+
+
 def test_requests_can_come_as_a_folder_of_files(spark, tmp_path):
     # The last two files are corrupted on purpose.
     files = {"7.json": '{\n"data": {"é": 1}\n}'.encode(), "note.json": b"{}"}
