@@ -54,6 +54,16 @@ def total_count() -> Scan:
     )
 
 
+def running_sum(value: Column) -> Scan:
+    """The sum of the values up to and including the row."""
+    return Scan(
+        within=lambda rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+        per_block=lambda place: F.sum(value),
+        across=lambda total, blocks: F.sum(total).over(blocks) - F.col(total),
+        combine=_plus,
+    )
+
+
 def running_max(value: Column) -> Scan:
     """The greatest value up to and including the row."""
     return Scan(
