@@ -1,5 +1,8 @@
 """An Aho-Corasick automaton over integer symbols, kept in flat arrays and run on many lanes of a text at once."""
 
+from bisect import bisect_right
+from collections.abc import Callable
+
 import numpy as np
 
 from seriesmill.llm.arrays import Memo, find
@@ -24,8 +27,10 @@ class Automaton:
         self._edges = np.zeros(0, np.int64)
         self._fail = np.zeros(1, np.int32)
         self._output = np.full(1, NO_PATTERN, np.int32)
+        self._level_starts = []
         states = np.zeros(len(self.lengths), np.int64)
         for level in range(self.depth):
+            self._level_starts.append(len(self._fail))
             alive = np.flatnonzero(self.lengths > level)
             edges, edge_of = np.unique(_edge(states[alive], symbols[offsets[alive] + level]), return_inverse=True)
             parent, symbol = _ends_of(edges)
@@ -42,23 +47,17 @@ class Automaton:
         self._transitions = Memo(self._follow, np.int32)
 
     def scan(self, symbols: np.ndarray) -> np.ndarray:
-        """The state after each symbol.
-
-        A state depends on no more symbols than the longest pattern has, so a lane that starts that much early
-        is in step with a scan from the very beginning.
-        """
-        lead, lanes = self.depth - 1, -(-len(symbols) // _LANE)
-        padded = np.full(lead + lanes * _LANE, (1 << _SYMBOL_BITS) - 1, np.uint32)
-        padded[lead : lead + len(symbols)] = symbols
-        states = np.zeros((lead + _LANE + 1, lanes), np.int32)
-        for column in range(lead + min(_LANE, len(symbols))):
-            states[column + 1] = self.step(states[column], padded[column::_LANE][:lanes])
-        return states[lead + 1 :].T.ravel()[: len(symbols)]
+        """The state after each symbol."""
+        return scan_in_lanes(self.step, symbols, self.depth, (1 << _SYMBOL_BITS) - 1, np.int32)
 
     def step(self, states: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
         """The states after one more symbol."""
         return self._transitions(_edge(states, symbols))
 
+    def depth_of(self, state: int) -> int:
+        """How many of the latest symbols a state stands for. No later occurrence can start before them."""
+        return bisect_right(self._level_starts, state)
+
     def longest(self, states: np.ndarray) -> np.ndarray:
         """The longest pattern that ends in each state, or ``NO_PATTERN``."""
         return self._output[states]
@@ -86,6 +85,21 @@ class Automaton:
         return targets
 
 
+def scan_in_lanes(step: Callable, symbols: np.ndarray, depth: int, filler: int, state_type: type) -> np.ndarray:
+    """The state after each symbol, for an automaton that starts in state 0 and returns there on ``filler``.
+
+    A state depends on no more symbols than the longest pattern has, so a lane that starts that much early
+    is in step with a scan from the very beginning.
+    """
+    lead, lanes = depth - 1, -(-len(symbols) // _LANE)
+    padded = np.full(lead + lanes * _LANE, filler, np.uint32)
+    padded[lead : lead + len(symbols)] = symbols
+    states = np.zeros((lead + _LANE + 1, lanes), state_type)
+    for column in range(lead + min(_LANE, len(symbols))):
+        states[column + 1] = step(states[column], padded[column::_LANE][:lanes])
+    return states[lead + 1 :].T.ravel()[: len(symbols)]
+
+
 def _edge(states: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
     return (states.astype(np.int64) << _SYMBOL_BITS) | symbols
 

@@ -1,18 +1,20 @@
 """Finding benchmark questions and answers in a corpus with one Aho-Corasick automaton over their words."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.arrays import as_lists, elements_of, offsets_of, owners, ranges
-from seriesmill.llm.automaton import Automaton
-from seriesmill.llm.tasks import share, valid_text, with_fields
+from seriesmill.llm.arrays import as_lists, elements_of, find, ranges
+from seriesmill.llm.shared_files import distribute, mapped_arrays, qualified, write_arrays
+from seriesmill.llm.tasks import valid_text, with_fields
+from seriesmill.llm.window_automaton import WindowAutomaton
 from seriesmill.llm.words import BETWEEN_PUNCTUATION, Words
-from seriesmill.storage.scratch import checkpointed
+from seriesmill.storage.scratch import scratch_folder
 
 _SPAN_FIELDS = ("start", "end", "first_word", "n_words")
 _SPANS = f"array<struct<{', '.join(f'{name} long' for name in _SPAN_FIELDS)}>>"
@@ -24,7 +26,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     text_columns: Sequence[str] = ("text",),
-    max_benchmark_bytes: int = 4 << 20,
+    max_benchmark_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Add to each row ``n_words``, ``n_hit``, ``item_ids`` and ``spans``, in one scan without a shuffle.
 
@@ -33,8 +35,9 @@ def find_contamination(
     shorter text is one pattern. A word inside any occurrence is hit. ``item_ids`` lists the items that occur, as
     sorted text, and ``spans`` the runs of hit words, with their code point offsets in the original text.
 
-    The benchmark is measured first. An automaton takes about 50 bytes per byte of it, so beyond
-    ``max_benchmark_bytes`` it is cut into parts of about that size, and each part costs a scan. The result is the same.
+    The automaton takes about 3.5 bytes per byte of the benchmark, in a file that the workers memory-map. Building it
+    takes about 10, on the machine that starts the job. So the benchmark is measured first, and one beyond
+    ``max_benchmark_bytes`` is built in parts of that size, which all serve the same scan and give the same result.
 
     A null or empty text has no words, on either side. An item without an ``item_id`` hits words but isn't listed,
     and a repeated item is listed once. Repeated documents are each answered, an empty benchmark hits nothing, and
@@ -46,11 +49,11 @@ def find_contamination(
         F.col("item_id").cast("string"), F.explode(F.array(*map(valid_text, text_columns))).alias("text")
     )
     parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_benchmark_bytes))
-    found = documents.withColumns({"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)})
-    for part in range(parts):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).distinct().toArrow()
-        found = _scanned(checkpointed(found) if part else found, _BenchmarkIndex(table, window))
-    return found
+    spark, part = documents.sparkSession, F.pmod(F.xxhash64("item_id", "text"), parts)
+    folder = qualified(spark, scratch_folder(spark, "benchmark"))
+    files = (write_arrays(folder, _automaton_arrays(items.where(part == number), window)) for number in range(parts))
+    scanner = _Scanner([distribute(spark, file) for file in files], window)
+    return with_fields(documents, scanner.scan, _FIELDS, valid_text(), slice_size=2 << 20)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -59,59 +62,60 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
-def _scanned(found: DataFrame, index: "_BenchmarkIndex") -> DataFrame:
-    shared = share(found.sparkSession, index)
-    inputs = valid_text(), F.col("item_ids"), F.col("spans")
-    return with_fields(found, lambda *columns: shared.value.scan(*columns), _FIELDS, *inputs, slice_size=2 << 20)
+def _automaton_arrays(items: DataFrame, window: int) -> dict:
+    """The automaton's symbols number the hashes of the items' distinct words, in sorted order."""
+
+    def hash_words(texts: pa.Array) -> list:
+        words = Words.of(texts, BETWEEN_PUNCTUATION)
+        return [as_lists(words.hashes().view(np.int64), words.offsets)]
+
+    table = with_fields(items.distinct(), hash_words, "text array<long>", F.col("text")).toArrow()
+    hashes, offsets = elements_of(table["text"].combine_chunks())
+    encoded = hashes.dictionary_encode()
+    vocabulary, numbers = np.unique(encoded.dictionary, return_inverse=True)
+    symbols = (numbers + 1).astype(np.int32)[encoded.indices]
+    names = {"vocabulary": vocabulary, "item_ids": table["item_id"].combine_chunks()}
+    return WindowAutomaton.build(symbols, offsets, window) | names
 
 
-class _BenchmarkIndex:
-    """The automaton over all windows of some items. Its symbols number the items' distinct words."""
+@dataclass
+class _Scanner:
+    """The distributed files of a benchmark, which a task maps when it first needs them."""
 
-    def __init__(self, items: pa.Table, window: int):
-        words = Words.of(items["text"].combine_chunks(), BETWEEN_PUNCTUATION)
-        encoded = words.strings().dictionary_encode()
-        self._vocabulary = encoded.dictionary
-        n_words = np.diff(words.offsets)
-        widths = np.minimum(n_words, window)
-        counts = np.where(n_words > 0, n_words - widths + 1, 0)
-        starts, lengths = ranges(words.offsets[:-1], counts), np.repeat(widths, counts)
-        self._automaton = Automaton(encoded.indices.to_numpy()[ranges(starts, lengths)], offsets_of(lengths))
-        self._item_ids = items["item_id"].to_pylist()
-        self._items = owners(offsets_of(counts))[np.argsort(self._automaton.canonical)]
-        self._item_offsets = offsets_of(np.bincount(self._automaton.canonical, minlength=len(starts)))
+    files: list[str]
+    window: int
 
-    def scan(self, texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> tuple:
-        """Add this index's findings to the ``item_ids`` and ``spans`` found so far."""
+    @cached_property
+    def _parts(self) -> list[tuple[WindowAutomaton, np.ndarray, pa.Array]]:
+        parts = []
+        for arrays in map(mapped_arrays, self.files):
+            item_ids, numbers = arrays.pop("item_ids"), {name: array.to_numpy() for name, array in arrays.items()}
+            parts.append((WindowAutomaton(numbers, self.window), numbers["vocabulary"], item_ids))
+        return parts
+
+    def scan(self, texts: pa.Array) -> tuple:
         words = Words.of(texts, BETWEEN_PUNCTUATION)
-        symbols = pc.index_in(words.strings(), self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
-        last, patterns = self._automaton.matches(self._automaton.scan(symbols))
-        text, lengths = words.text_of(last), self._automaton.lengths[patterns]
-        first = last + 1 - lengths
-        inside = first >= words.offsets[text]
-
-        hit = np.zeros(len(symbols), bool)
-        hit[ranges(first[inside], lengths[inside])] = True
-        earlier, offsets = elements_of(spans)
-        earlier_first = words.offsets[owners(offsets)] + earlier.field("first_word").to_numpy()
-        hit[ranges(earlier_first, earlier.field("n_words").to_numpy())] = True
+        encoded = pa.array(words.hashes().view(np.int64)).dictionary_encode()
+        hit, listed = np.zeros(len(encoded), bool), [set() for _ in range(len(texts))]
+        for automaton, vocabulary, item_ids in self._parts:
+            symbols = (find(vocabulary, encoded.dictionary.to_numpy()) + 1)[encoded.indices]
+            first, lengths, patterns = automaton.matches(symbols)
+            text = words.text_of(first)
+            inside = first + lengths <= words.offsets[text + 1]
+            hit[ranges(first[inside], lengths[inside])] = True
+
+            patterns, text = _distinct_pairs(patterns[inside], text[inside], len(texts))
+            which, items = automaton.sources(patterns)
+            items, text = _distinct_pairs(items, text[which], len(texts))
+            for number, item_id in zip(text.tolist(), item_ids.take(items).to_pylist()):
+                listed[number].add(item_id)
         hits = np.flatnonzero(hit)
-
         n_hit = np.diff(np.searchsorted(hits, words.offsets))
-        listed = self._with_items(item_ids.to_pylist(), text[inside], patterns[inside])
-        return np.diff(words.offsets), n_hit, listed, _spans(words, hits)
-
-    def _with_items(self, item_ids: list[list[str]], texts: np.ndarray, patterns: np.ndarray) -> list[list[str]]:
-        texts, patterns = _distinct_pairs(texts, patterns)
-        starts = self._item_offsets[patterns]
-        counts = self._item_offsets[patterns + 1] - starts
-        for text, item in zip(*_distinct_pairs(np.repeat(texts, counts), self._items[ranges(starts, counts)])):
-            item_ids[text].append(self._item_ids[item])
-        return [sorted(set(found) - {None}) for found in item_ids]
+        return np.diff(words.offsets), n_hit, [sorted(found - {None}) for found in listed], _spans(words, hits)
 
 
-def _distinct_pairs(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.unique((one << 32) | other), 1 << 32)
+def _distinct_pairs(values: np.ndarray, texts: np.ndarray, text_count: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(values * text_count + texts), text_count)
 
 
 def _spans(words: Words, hits: np.ndarray) -> pa.Array:

@@ -1,9 +1,13 @@
 """Files that tasks write to, and read from, a folder that all machines reach."""
 
 import re
+import uuid
+from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +30,27 @@ def qualified(spark: SparkSession, location: str) -> str:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
+def write_arrays(folder: str, arrays: Mapping[str, np.ndarray | pa.Array]) -> str:
+    """Write arrays of any lengths to a new Arrow file in ``folder``, and return its location."""
+    location = f"{folder}/{uuid.uuid4().hex}.arrow"
+    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()})
+    with create_file(location) as file, pa.ipc.new_file(file, row.schema) as writer:
+        writer.write(row)
+    return location
+
+
+def distribute(spark: SparkSession, location: str) -> str:
+    """Have Spark copy a file to the disk of every executor, later ones too. Returns its name there."""
+    spark.sparkContext.addFile(location)
+    return location.rpartition("/")[2]
+
+
+def mapped_arrays(name: str) -> dict[str, pa.Array]:
+    """The arrays of a distributed file, memory-mapped: an executor's workers share the pages that they touch."""
+    row = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+    return {name: row[name].values for name in row.schema.names}
+
+
 def _resolved(location: str) -> tuple[fs.FileSystem, str]:
     """Hadoop leaves the characters of a local path unescaped, and has its own names for the S3 scheme."""
     if location.startswith("file:"):

@@ -5,9 +5,12 @@ import re
 
 import pytest
 
+from seriesmill.llm import decontamination
 from seriesmill.llm.decontamination import drop_contaminated, find_contamination
+from seriesmill.llm.shared_files import open_file
+from seriesmill.storage.files import write_records
 from tests.llm.support import TEXTS, ascii_lower, clashes_survive, texts_frame, with_clashes
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 ITEMS = "item_id long, text string"
 
@@ -40,6 +43,21 @@ def test_hits_match_a_direct_search_however_the_benchmark_is_cut(spark, max_benc
     found = find_contamination(texts_frame(spark, texts), frame(spark, ITEMS, items), 4, ["text"], max_benchmark_bytes)
     expected = [(doc_id, *brute_force(text, items, 4)) for doc_id, text in enumerate(texts)]
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+    assert plan_of(found).count("Python") == 1 and "ExistingRDD" not in plan_of(found)
+
+
+def test_a_benchmark_of_fifty_megabytes_is_one_compact_automaton(spark, out, monkeypatch):
+    files, distribute = [], decontamination.distribute
+    monkeypatch.setattr(decontamination, "distribute", lambda *given: files.append(given[1]) or distribute(*given))
+    words = "transform(sequence(1, 100), place -> conv(pmod(hash(id, place), 50000) + 2000000, 10, 36))"
+    benchmark = spark.range(85_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    benchmark = write_records(benchmark, out)
+    quoting = benchmark.where("item_id % 5000 = 0").selectExpr("item_id", "'so ' || substr(text, 61, 72) AS text")
+
+    found = find_contamination(quoting, benchmark).selectExpr("n_words", "n_hit", "item_ids = array(string(item_id))")
+    assert tuples(found) == [(13, 12, True)] * 17
+    (file,) = map(open_file, files)
+    assert file.size() < 4 * 85_000 * 600
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
