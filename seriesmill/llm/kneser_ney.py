@@ -3,28 +3,27 @@
 An n-gram is packed into one long, 16 bits a character. No character is 0, so n-grams of all orders differ; dropping
 the low bits gives the context, and dropping the high bits the n-gram of the next lower order.
 
-No n-gram is pruned. Large models are cut into shards by *place*, which is an n-gram's context read backwards. In that
-order a context is followed by those that back off to it, so a range of places needs little from outside itself.
+No n-gram is pruned. The models are cut into shards by context. Tasks write these as files, and the workers memory-map
+all of them, so models of any size score a corpus in one scan and never pass through the memory of one machine.
 """
 
 import math
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.llm.arrays import as_lists, code_points_of, find, mix, offsets_of, ranges, run_sums
-from seriesmill.llm.tasks import attach, share, slices, unused_name, with_fields
-from seriesmill.storage.scratch import compacted
+from seriesmill.llm.shared_files import distribute, mapped_arrays, qualified, write_arrays
+from seriesmill.llm.tasks import slices, with_fields
+from seriesmill.storage.scratch import compacted, scratch_folder
 
 MAX_ORDER = 4
 
@@ -33,7 +32,6 @@ _GAP = ord(" ")
 _COUNT_COLUMNS = ["key", "gram", "count"]
 _PENDING_COUNTS = 1 << 20
 _SCORED_BYTES = 2 << 20
-_ALL_PLACES = range(1 << _BITS * (MAX_ORDER - 1))
 
 
 class Grams:
@@ -69,97 +67,77 @@ class Grams:
         return grams & np.uint64(_mask(self.order)), offsets
 
 
-class CharacterModel:
+class CharacterModel(NamedTuple):
     """``P(c | h) = weight(hc) + backoff(h) * P(c | shorter h)``, with both tables keyed by sorted hashes.
 
-    A context's backoff is all the mass that its n-grams leave, so they must all be given.
+    Each table ends with the value for a hash that it doesn't have.
     """
 
-    def __init__(self, grams: np.ndarray, weights: np.ndarray):
+    grams: np.ndarray
+    weights: np.ndarray
+    contexts: np.ndarray
+    backoffs: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, weights: np.ndarray) -> "CharacterModel":
+        """A context's backoff is all the mass that its n-grams leave, so they must all be given."""
         order = np.argsort(hashes := mix(grams))
         grams, weights = grams[order], weights[order]
-        self._grams, self._weights = hashes[order], np.append(weights, 0)
-        self._contexts, context = np.unique(mix(grams >> np.uint64(_BITS)), return_inverse=True)
-        self._backoffs = np.append(1 - np.bincount(context, weights), 1).clip(np.finfo(float).eps)
+        contexts, context = np.unique(mix(grams >> np.uint64(_BITS)), return_inverse=True)
+        backoffs = np.append(1 - np.bincount(context, weights), 1).clip(np.finfo(float).eps)
+        return cls(hashes[order], np.append(weights, 0), contexts, backoffs)
 
     def interpolate(self, gram_hashes: np.ndarray, context_hashes: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probabilities of some n-grams, given those one order down."""
-        backoffs = self._backoffs[find(self._contexts, context_hashes)]
-        return self._weights[find(self._grams, gram_hashes)] + backoffs * lower
-
-
-class Shard(NamedTuple):
-    """The part of every model that scores the n-grams at some places."""
-
-    models: list[CharacterModel]
-    places: range
+        backoffs = self.backoffs[find(self.contexts, context_hashes)]
+        return self.weights[find(self.grams, gram_hashes)] + backoffs * lower
 
 
-@dataclass(frozen=True)
+@dataclass
 class SharedModels:
-    """Models as a broadcast per shard. Iterating gives their keys, in the order of their scores."""
+    """Models as a distributed file per shard with entries. Iterating gives their keys, in the order of their scores."""
 
     keys: list[str]
-    shards: list[Broadcast]
+    shard_count: int
+    files: dict[int, str]
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.keys)
 
+    def __reduce__(self):
+        return SharedModels, (self.keys, self.shard_count, self.files)
 
-def cross_entropies(
-    texts: pa.Array, grams: Grams, models: Sequence[CharacterModel], places: range = _ALL_PLACES
-) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per symbol for every text and model, and each text's number of symbols.
+    @cached_property
+    def shards(self) -> dict[int, list[CharacterModel]]:
+        """Each shard's part of every model, mapped on first use."""
 
-    Only the n-grams at ``places`` cost bits, so the results of all shards add up to those of the whole models.
-    """
+        def models_in(arrays: dict[str, pa.Array]) -> list[CharacterModel]:
+            tables = ([own.values.to_numpy() for own in arrays[name]] for name in CharacterModel._fields)
+            return list(map(CharacterModel, *tables))
+
+        return {shard: models_in(mapped_arrays(name)) for shard, name in self.files.items()}
+
+
+def cross_entropies(texts: pa.Array, grams: Grams, models: SharedModels) -> tuple[np.ndarray, np.ndarray]:
+    """Bits per symbol for every text and model, and each text's number of symbols."""
     occurring, offsets = grams.of(texts)
     encoded = pa.array(occurring).dictionary_encode()
     which, lengths = encoded.indices.to_numpy().astype(np.intp), np.diff(offsets)
-    distinct = encoded.dictionary.to_numpy()
-    place = _place(lambda shift: (distinct.view(np.int64) >> shift) & _mask(1))
-    own = (places.start <= place) & (place < places.stop)
-    bits = np.zeros((len(texts), len(models)))
-    for column, likely in enumerate(probabilities(distinct, grams.order, models)):
-        bits[:, column] = run_sums(np.where(own, -np.log2(likely), 0)[which], offsets)
+    bits = np.zeros((len(texts), len(models.keys)))
+    for column, likely in enumerate(probabilities(encoded.dictionary.to_numpy(), grams.order, models)):
+        bits[:, column] = run_sums(-np.log2(likely)[which], offsets)
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
 def with_scores(
     rows: DataFrame, text: Column, grams: Grams, models: SharedModels, finish: Callable[..., Sequence], fields: str
 ) -> DataFrame:
-    """Add the ``fields`` that ``finish`` makes of the :func:`cross_entropies` of ``text`` under the whole models.
-
-    One shard needs no shuffle. Several take a scan each, so that a task holds only one, and their sums are joined back.
-    """
-
-    def scan(shard: Broadcast, finish: Callable[..., Sequence], fields: str) -> DataFrame:
-        def score(batch: pa.Array) -> Sequence:
-            return finish(*cross_entropies(batch, grams, *shard.value))
-
-        return with_fields(rows, score, fields, text, slice_size=_SCORED_BYTES)
-
-    if len(models.shards) == 1:
-        return scan(models.shards[0], finish, fields)
-
-    width, digest = len(models.keys), F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
-    bits, length = unused_name(rows, "bits"), unused_name(rows, "length")
-    parts = (
-        scan(shard, as_columns, f"{bits} array<double>, {length} long").select(
-            digest.alias("digest"), length, F.struct(F.lit(number).alias("shard"), bits).alias("part")
-        )
-        for number, shard in enumerate(models.shards)
-    )
-    # Copies of a text have equal parts, which count once. Adding them in order makes the rounding repeatable.
-    in_order, zeros = F.sort_array(F.collect_set("part")), F.array_repeat(F.lit(0.0), width)
-    total = F.aggregate(in_order, zeros, lambda sums, part: F.zip_with(sums, part[bits], lambda one, more: one + more))
-    totals = reduce(DataFrame.union, parts).groupBy("digest", length).agg(total.alias(bits))
+    """Add the ``fields`` that ``finish`` makes of the :func:`cross_entropies` of ``text``, without a shuffle."""
 
-    def conclude(entropies: pa.Array, lengths: pa.Array) -> Sequence:
-        return finish(entropies.flatten().to_numpy().reshape(-1, width), lengths.to_numpy())
+    def score(batch: pa.Array) -> Sequence:
+        return finish(*cross_entropies(batch, grams, models))
 
-    scored = attach(rows, totals, {"digest": digest})
-    return with_fields(scored, conclude, fields, F.col(bits), F.col(length)).drop(bits, length)
+    return with_fields(rows, score, fields, text, slice_size=_SCORED_BYTES)
 
 
 def as_columns(entropies: np.ndarray, lengths: np.ndarray) -> tuple:
@@ -167,17 +145,19 @@ def as_columns(entropies: np.ndarray, lengths: np.ndarray) -> tuple:
     return as_lists(entropies.ravel(), np.arange(len(lengths) + 1) * entropies.shape[1]), lengths
 
 
-def probabilities(grams: np.ndarray, order: int, models: Sequence[CharacterModel]) -> Iterator[np.ndarray]:
+def probabilities(grams: np.ndarray, order: int, models: SharedModels) -> Iterator[np.ndarray]:
     """Under each model, the probability of each n-gram's last character after the others."""
     levels = []
     for length in range(order, 0, -1):
         shorter, which = np.unique(grams & np.uint64(_mask(length - 1)), return_inverse=True)
-        levels.append((mix(grams), mix(grams >> np.uint64(_BITS)), which))
+        levels.append((list(_lookups(grams, models)), which))
         grams = shorter
-    for model in models:
+    for model in range(len(models.keys)):
         likely = np.full(1, 2.0**-_BITS)
-        for gram_hashes, context_hashes, which in reversed(levels):
-            likely = model.interpolate(gram_hashes, context_hashes, likely[which])
+        for lookups, which in reversed(levels):
+            likely = likely[which]
+            for parts, own, *hashes in lookups:
+                likely[own] = parts[model].interpolate(*hashes, likely[own])
         yield likely
 
 
@@ -212,28 +192,31 @@ def estimate(counts: DataFrame, order: int) -> DataFrame:
 
 
 def share_models(entries: DataFrame, shard_grams: int) -> SharedModels:
-    """Broadcast the models of :func:`estimate` in shards of about ``shard_grams`` entries, collected one at a time."""
-    sizes = dict(entries.groupBy("key").count().collect())
-    keys, count = sorted(sizes), math.ceil(sum(sizes.values()) / shard_grams)
-    placed = entries.withColumn("place", _place(lambda shift: F.shiftright("gram", shift).bitwiseAND(_mask(1))))
-    cuts = placed.approxQuantile("place", [one / count for one in range(1, count)], 0.05 / count) if count > 1 else []
-    bounds = pairwise(sorted({_ALL_PLACES.start, *map(int, cuts), _ALL_PLACES.stop}))
-    return SharedModels(keys, [share(entries.sparkSession, _shard(placed, keys, range(*ends))) for ends in bounds])
-
-
-def _shard(placed: DataFrame, keys: list[str], places: range) -> Shard:
-    """The entries at ``places``, and the earlier ones that they back off to: the shorter contexts of the first."""
-    place, shorter = F.col("place"), [places.start & ~_mask(length) for length in range(1, MAX_ORDER)]
-    needed = placed.where(place.between(places[0], places[-1]) | place.isin(shorter))
-    table = needed.select("key", "gram", "weight").toArrow()
-    parts = (table.filter(pc.equal(table["key"], key)) for key in keys)
-    models = [CharacterModel(own["gram"].to_numpy().view(np.uint64), own["weight"].to_numpy()) for own in parts]
-    return Shard(models, places)
-
-
-def _place(character: Callable):
-    """The places of some n-grams, as a column or an array. ``character`` gives their characters at a bit offset."""
-    return sum(character(_BITS * back) * (1 << _BITS * (MAX_ORDER - 1 - back)) for back in range(1, MAX_ORDER))
+    """Give every executor the models of :func:`estimate`, written by tasks in shards of about ``shard_grams``."""
+    spark, sizes = entries.sparkSession, dict(entries.groupBy("key").count().collect())
+    # An odd modulus lets every character of a context bear on its shard.
+    keys, count = sorted(sizes), math.ceil(sum(sizes.values()) / shard_grams) | 1
+    folder = qualified(spark, scratch_folder(spark, "languages"))
+
+    def write(shard: pa.Table) -> pa.Table:
+        parts = (shard.filter(pc.equal(shard["key"], key)) for key in keys)
+        models = [CharacterModel.of(own["gram"].to_numpy().view(np.uint64), own["weight"].to_numpy()) for own in parts]
+        location = write_arrays(folder, dict(zip(CharacterModel._fields, map(pa.array, zip(*models)))))
+        return pa.table({"shard": shard["shard"][:1], "location": [location]})
+
+    placed = entries.select("key", "gram", "weight", (F.shiftrightunsigned("gram", _BITS) % count).alias("shard"))
+    written = placed.groupBy("shard").applyInArrow(write, "shard long, location string").collect()
+    return SharedModels(keys, count, {shard: distribute(spark, location) for shard, location in written})
+
+
+def _lookups(grams: np.ndarray, models: SharedModels) -> Iterator[tuple]:
+    """For each shard: its parts of the models, which of the n-grams it serves, and their two hashes."""
+    contexts = grams >> np.uint64(_BITS)
+    shards = (contexts % np.uint64(models.shard_count)).astype(np.int64)
+    order, bounds = np.argsort(shards), offsets_of(np.bincount(shards, minlength=models.shard_count))
+    for shard, parts in models.shards.items():
+        if len(own := order[bounds[shard] : bounds[shard + 1]]):
+            yield parts, own, mix(grams[own]), mix(contexts[own])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa.RecordBatch]:

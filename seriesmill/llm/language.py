@@ -50,7 +50,7 @@ def train_language_models(
     """Learn a Kneser-Ney model for each ``lang`` from the whole ``text`` of every row.
 
     Rows without a ``lang`` or a letter teach nothing, repeated rows count again, and an empty table gives no model.
-    The models keep every n-gram. A task holds about ``shard_grams`` of them at a time, 32 bytes each at most.
+    The models keep every n-gram. They lie in files of about ``shard_grams``, at 32 bytes an n-gram at most.
 
     For calibration, trial models leave out some texts, chosen by content, and score them: a tenth, or about
     ``max_calibration_rows`` if that is fewer. A language that this would leave short gives more, up to its tenth.
@@ -84,14 +84,14 @@ def identify_languages(documents: DataFrame, models: LanguageModels, min_confide
     the text is ``rejected``, for more bits than that language's limit or less than ``min_confidence``: then it is
     ``und``. Both are ``und``, with confidence 0, for a null text, one without a letter, or if there is no model.
 
-    Texts of any length are scored whole and each by itself, so repeated rows and empty tables need no rule. Nothing is
-    shuffled while the models fit one shard. Columns named like the results are replaced.
+    Texts of any length are scored whole and each by itself, so repeated rows and empty tables need no rule. It is one
+    scan without a shuffle, however large the models. Columns named like the results are replaced.
     """
     return with_scores(documents, _with_letters(), models.grams, models.models, _judge(models, min_confidence), _FIELDS)
 
 
 def _judge(models: LanguageModels, min_confidence: float) -> Callable[..., tuple]:
-    """A function from scores to the columns of :func:`identify_languages`. It takes no shard along to the tasks."""
+    """A function from scores to the columns of :func:`identify_languages`."""
     languages, sharpness, max_entropies = list(models.models), models.sharpness, models.max_entropies
 
     def identify(entropies: np.ndarray, lengths: np.ndarray) -> tuple:

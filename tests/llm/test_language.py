@@ -56,19 +56,19 @@ def test_cross_entropy_follows_the_textbook_in_any_number_of_shards_and_each_kee
     training, grams = [speech("south", seed, 6).title() + "!" for seed in range(12)], Grams(4)
     counts = count_grams(frame(spark, "key string, text string", [("south", text) for text in training]), grams)
     entries = estimate(counts, 4)
-    (whole,), shards = ([shard.value for shard in share_models(entries, size).shards] for size in (10_000, 60))
+    whole, sharded = (share_models(entries, size) for size in (10_000, 20))
 
     texts, seen = ["Lare, MÉso 12 nati", " zula ", "a"], Counter(gram for text in training for gram in grams_in(text))
     expected = [np.mean([-math.log2(textbook_probability(seen, gram)) for gram in grams_in(text)]) for text in texts]
-    at_once, *parts = (cross_entropies(pa.array(texts), grams, *shard)[0][:, 0] for shard in [whole, *shards])
-    assert at_once == pytest.approx(expected) and len(parts) > 1 and sum(parts) == pytest.approx(expected)
+    at_once, in_shards = (cross_entropies(pa.array(texts), grams, models)[0][:, 0] for models in (whole, sharded))
+    assert at_once == pytest.approx(expected) and len(sharded.shards) >= 10 and (in_shards == at_once).all()
     for gram in grams.of(pa.array(["lare zu"]))[0]:
         every_ending = (gram >> np.uint64(16) << np.uint64(16)) + np.arange(1, 1 << 16, dtype=np.uint64)
-        totals = [likely.sum() for shard in [whole, *shards] for likely in probabilities(every_ending, 4, shard.models)]
-        assert totals == pytest.approx([1] * (1 + len(shards)), abs=1e-4)
+        totals = [likely.sum() for models in (whole, sharded) for likely in probabilities(every_ending, 4, models)]
+        assert totals == pytest.approx([1, 1], abs=1e-4)
 
 
-def test_results_do_not_depend_on_how_many_grams_a_task_holds(spark):
+def test_results_do_not_depend_on_the_number_of_shards_and_take_one_scan(spark):
     labelled = frame(spark, LABELLED, [(lang, speech(lang, seed)) for lang in ("north", "east") for seed in range(200)])
     texts = [speech(lang, 1000) for lang in SYLLABLES] * 2 + [None, "", "12"]
     documents = with_clashes(texts_frame(spark, texts), "language", "digest", "_bits", "_length")
@@ -77,6 +77,8 @@ def test_results_do_not_depend_on_how_many_grams_a_task_holds(spark):
     assert [row.asDict() for row in sharded] == [pytest.approx(row.asDict()) for row in whole]
     assert trained[1].max_entropies == pytest.approx(trained[0].max_entropies)
     assert len(trained[1].models.shards) > 2
+    plan = plan_of(identify_languages(documents, trained[1]))
+    assert plan.count("Scan") == plan.count("Python") == 1 and "Exchange" not in plan
 
 
 def test_known_languages_are_named_and_an_unseen_one_is_rejected(spark, models):
