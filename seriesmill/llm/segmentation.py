@@ -9,6 +9,7 @@ tokens, so little time", 2024). All other transitions score minus infinity, whic
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
@@ -87,6 +88,14 @@ class Prefixes:
     last: np.ndarray
 
 
+class Frontier(NamedTuple):
+    """The part of :class:`Prefixes` that a word's next symbols can build on, with scores relative to the last."""
+
+    state: int = 0
+    scores: tuple[float, ...] = (0.0,)
+    last: tuple[int, ...] = (_WORD_START,)
+
+
 class Segmenter:
     """Finds the best pieces for words. Every symbol of a word must be a piece by itself."""
 
@@ -126,6 +135,15 @@ class Segmenter:
         ends = np.flatnonzero(found.last != _WORD_START)
         return self._relax(found, ends + 1, self._automaton.step(found.states[ends], symbol))[1]
 
+    def advance(self, frontier: Frontier, symbol: int) -> tuple[Frontier, float]:
+        """Go on with one word by a single symbol, and tell how that changes its best score."""
+        states = self._automaton.step(np.array([frontier.state]), symbol)
+        scores, last, ends = np.array(frontier.scores), np.array(frontier.last), np.array([len(frontier.last)])
+        (piece,), (gain,) = self._relax(Prefixes(ends * 0, ends, states, scores, last), ends, states)
+        reach = slice(-1 - self._automaton.depth_of(states[0]), None)
+        kept = np.append(scores - gain, 0)[reach], np.append(last, piece)[reach]
+        return Frontier(int(states[0]), *(tuple(row.tolist()) for row in kept)), gain
+
     def _relax(self, found: Prefixes, ends: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best last piece and score at each of ``ends``, given those of all shorter prefixes."""
         last, scores = np.zeros(len(ends), np.int64), np.full(len(ends), -np.inf)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import islice, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from seriesmill.llm.arrays import (
     starts_code_point,
     to_code_point_offsets,
 )
+from seriesmill.llm.long_words import DIGIT, END_SYMBOL, LETTER, SIGN, SPACE, UNSEEN, RunningCount, WordState
 from seriesmill.llm.segmentation import Merges, Segmenter
 from seriesmill.llm.tasks import share, slices, valid_text, with_fields
 
@@ -38,10 +40,8 @@ _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _WORD_PATTERN = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
 _WORD_END = "</w>"
 
-_UNSEEN, _SPACE, _LETTER, _DIGIT, _SIGN = range(5)
-_END_SYMBOL = 256
-_NO_CUT = -1
-_RECOUNT_CHARS = 256
+# Up to this far into a word, counting many prefixes anew at once is faster than carrying the state along.
+_SHORT_WORD = 48
 _RECOUNTS_AT_ONCE = 4096
 
 
@@ -53,8 +53,7 @@ def count_tokens(
     No markers are added, and a special string in a text is one token. Given a ``budget``, ``fit_chars`` and
     ``fit_tokens`` describe the longest prefix within it. With ``keep_table``, ``prefix_tokens`` holds the count for
     every length in code points from 0 on, to be stored for :func:`tokens_in_prefix` and
-    :func:`longest_prefix_within`. It is null, and no cut is made, only between a letter and its decomposed accent
-    over 256 characters into one word.
+    :func:`longest_prefix_within`. Every count is exact, also between a letter and its decomposed accents.
 
     A null text counts as empty. Texts of any length are counted whole, row by row and without a shuffle, so repeated
     rows and empty tables need no rule. Columns named like the results are replaced. ``tokenizer_path`` is read on the
@@ -90,14 +89,27 @@ def _answer(texts: pa.Array, counter: Broadcast, budget: int | None, keep_table:
     tables = counter.value.tables(texts.fill_null("").to_pylist())
     answers = [[table[-1] for table in tables]]
     if budget is not None:
-        fits = [np.flatnonzero((table <= budget) & (table != _NO_CUT))[-1] for table in tables]
+        fits = [np.flatnonzero(table <= budget)[-1] for table in tables]
         answers += [fits, [table[chars] for table, chars in zip(tables, fits)]]
     if keep_table:
-        counts = np.concatenate(tables)
-        answers.append(as_lists(pa.array(counts, mask=counts == _NO_CUT), offsets_of(list(map(len, tables)))))
+        answers.append(as_lists(np.concatenate(tables), offsets_of(list(map(len, tables)))))
     return answers
 
 
+class _Rewrite(NamedTuple):
+    """Several characters that are normalised together, from ``start`` in a text and ``place`` in the rewritten one.
+
+    ``anchor`` is a word start at least two characters back there, where no contraction can undo it, and ``known`` the
+    count of the tokens before that.
+    """
+
+    original: str
+    start: int
+    place: int
+    anchor: int
+    known: int
+
+
 class PrefixCounter:
     """The dynamic program for one ``tokenizer.json``. The library only normalises and classifies characters."""
 
@@ -113,6 +125,7 @@ class PrefixCounter:
         self._special = regex.compile("|".join(specials) or "(?!)")
         self._special_or_cluster = regex.compile("|".join([*specials, r"(?s:.)?[\p{M}\u1160-\u11FF]+", r"[^\0-\x7F]"]))
         self._kinds, self._normal = np.zeros(0x110000, np.uint8), np.zeros(0x110000, np.uint32)
+        self._running = RunningCount(self._segmenter, self._normal_forms, _CONTRACTIONS)
 
     def tables(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the number of tokens in its first 0, 1, 2, ... code points."""
@@ -125,21 +138,37 @@ class PrefixCounter:
             if changes := rewrites[index]:
                 places = _places(len(texts[index]), changes)
                 word_starts = np.flatnonzero(opens_word[start : stop + 1])
-                inside = self._cuts_inside(texts[index], rewritten[index], changes, places, word_starts)
-                recounts.append((index, table, inside))
-                table = np.where(places == _NO_CUT, _NO_CUT, table[places])
+                short, long = self._anchored(texts[index], changes, places, word_starts, table)
+                table = table[places]
+                self._carry_through(long, rewritten[index], table)
+                recounts += [(rewrite, rewritten[index], table) for rewrite in short]
             tables.append(table)
-        self._fill_in(tables, recounts)
+        self._recount(recounts)
         return tables
 
-    def _fill_in(self, tables: list[np.ndarray], recounts: list[tuple]) -> None:
+    def _recount(self, recounts: list[tuple[_Rewrite, str, np.ndarray]]) -> None:
         """Count the prefixes that end inside rewrites, many at a time: the tokens before a word, plus the rest's."""
-        cuts = ((index, chars, known[word], rest) for index, known, inside in recounts for chars, word, rest in inside)
+        cuts = (
+            (table, start + chars, known, rewritten[anchor:place] + self._normalizer.normalize_str(original[:chars]))
+            for (original, start, place, anchor, known), rewritten, table in recounts
+            for chars in range(1, len(original))
+        )
         while batch := list(islice(cuts, _RECOUNTS_AT_ONCE)):
             for part in slices(pa.array([rest for *_, rest in batch], pa.large_string())):
                 steps, _, offsets = self._steps([rest for *_, rest in batch[part]])
-                for (index, chars, before, _), tokens in zip(batch[part], run_sums(steps, offsets)):
-                    tables[index][chars] = before + tokens
+                for (table, chars, known, _), tokens in zip(batch[part], run_sums(steps, offsets)):
+                    table[chars] = known + tokens
+
+    def _carry_through(self, rewrites: list[_Rewrite], rewritten: str, table: np.ndarray) -> None:
+        """Count the prefixes that end inside the rewrites of long words, going through each word once."""
+        state, count, done = WordState(), 0, 0
+        for original, start, place, anchor, known in rewrites:
+            if anchor > done:
+                state, count, done = WordState(), known, anchor
+            state, change = self._running.feed(state, rewritten[done:place])
+            count, done = count + change, place
+            inside = np.fromiter(self._running.changes_inside(state, original), np.int64)
+            table[start + 1 : start + len(original)] = count + inside
 
     def _rewrites(self, text: str) -> Iterator[tuple[int, int, str]]:
         """The stretches that don't normalise one character at a time, each with what to count in its place.
@@ -153,20 +182,18 @@ class PrefixCounter:
             elif (normal := self._normalizer.normalize_str(match[0])) != match[0]:
                 yield *match.span(), normal
 
-    def _cuts_inside(
-        self, text: str, rewritten: str, changes: list, places: np.ndarray, word_starts: np.ndarray
-    ) -> Iterator[tuple[int, int, str]]:
-        """For each prefix that ends inside a rewrite: its length, a word start in ``rewritten``, and the rest of it.
-
-        The word start lies two characters back at least, where no contraction can undo it.
-        """
+    def _anchored(
+        self, text: str, changes: list, places: np.ndarray, word_starts: np.ndarray, counts: np.ndarray
+    ) -> tuple[list[_Rewrite], list[_Rewrite]]:
+        """The rewrites that a prefix can end inside: special strings and those in short words, and then the others."""
+        short, long = [], []
         for start, stop, _ in changes:
-            done = places[start]
-            anchor = word_starts[np.searchsorted(word_starts, max(done - 2, 0), side="right") - 1]
-            if text[start:stop] not in self._specials:
-                stop = min(stop, start + _RECOUNT_CHARS - (done - anchor))
-            for chars in range(start + 1, stop):
-                yield chars, anchor, rewritten[anchor:done] + self._normalizer.normalize_str(text[start:chars])
+            if stop - start > 1:
+                place = places[start]
+                anchor = word_starts[np.searchsorted(word_starts, max(place - 2, 0), side="right") - 1]
+                is_short = text[start:stop] in self._specials or place - anchor + stop - start <= _SHORT_WORD
+                (short if is_short else long).append(_Rewrite(text[start:stop], start, place, anchor, counts[anchor]))
+        return short, long
 
     def _steps(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each character, how it changes the count and whether it starts a word; and the texts' offsets."""
@@ -174,7 +201,7 @@ class PrefixCounter:
         points, kinds = self._classified(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32))
         opens_word, halfway = _word_starts(points, kinds, offsets)
 
-        in_word = kinds != _SPACE
+        in_word = kinds != SPACE
         data = np.frombuffer(str(points[in_word], "utf-32-le").encode(), np.uint8)
         cuts = np.append(np.flatnonzero(starts_code_point(data))[opens_word[:-1][in_word]], len(data))
         words = as_binaries(data, cuts).dictionary_encode()
@@ -188,7 +215,7 @@ class PrefixCounter:
     def _word_steps(self, words: pa.Array) -> pa.Array:
         """For each word, how each of its characters changes the count, packed as 32-bit integers."""
         data, offsets = bytes_of(words)
-        counts = -self._segmenter.scores_ending_in(self._segmenter.prefixes(data, offsets), _END_SYMBOL)
+        counts = -self._segmenter.scores_ending_in(self._segmenter.prefixes(data, offsets), END_SYMBOL)
         counts = counts[np.roll(starts_code_point(data), -1)].astype(np.int32)
         offsets = to_code_point_offsets(data, offsets)
         steps = counts - np.roll(counts, 1)
@@ -198,24 +225,27 @@ class PrefixCounter:
     def _classified(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The normal form and the kind of each character. The library is asked once per distinct one."""
         kinds = self._kinds[points]
-        for point in (unseen := np.unique(points[kinds == _UNSEEN])):
+        for point in (unseen := np.unique(points[kinds == UNSEEN])):
             normal = self._normalizer.normalize_str(chr(point))
             self._normal[point], self._kinds[point] = ord(normal), self._kind_of(normal)
         return self._normal[points], self._kinds[points] if len(unseen) else kinds
 
+    def _normal_forms(self, character: str) -> list[tuple[str, int]]:
+        return [(normal, self._kind_of(normal)) for normal in self._normalizer.normalize_str(character)]
+
     def _kind_of(self, character: str) -> int:
         split = self._splitter.pre_tokenize_str
         if not split(character):
-            return _SPACE
+            return SPACE
         if len(split(f"a{character}")) == 1:
-            return _LETTER
-        return _SIGN if len(split(f"!{character}")) == 1 else _DIGIT
+            return LETTER
+        return SIGN if len(split(f"!{character}")) == 1 else DIGIT
 
 
 def _word_starts(points: np.ndarray, kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where ``_WORD_PATTERN`` starts a word or a gap, and the middle letters of the contractions that have one."""
     opens = np.ones(len(points) + 1, bool)
-    opens[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)
+    opens[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
     opens[offsets] = True
     quotes = np.flatnonzero((points == ord("'")) & opens[:-1])
     room = offsets[np.searchsorted(offsets, quotes, side="right")] - quotes
@@ -239,11 +269,11 @@ def _rewritten(text: str, changes: list[tuple[int, int, str]]) -> str:
 
 
 def _places(length: int, changes: list[tuple[int, int, str]]) -> np.ndarray:
-    """Where each prefix of a text ends in the rewritten text; ``_NO_CUT`` inside a rewrite."""
+    """Where each prefix of a text ends in the rewritten text, or if inside a rewrite, where that starts."""
     widths = np.ones(length, np.int64)
     for start, stop, replacement in changes:
         widths[start : stop - 1], widths[stop - 1] = 0, len(replacement)
-    return np.where(np.append(1, widths) > 0, offsets_of(widths), _NO_CUT)
+    return offsets_of(widths)
 
 
 def _is_supported(spec: dict) -> bool:
@@ -268,7 +298,7 @@ def _segmenter(merge_list: list) -> Segmenter:
     symbols, spellings = [], []
     for piece in pieces:
         signs = piece.removesuffix(_WORD_END)
-        symbols.append([byte_of[sign] for sign in signs] + [_END_SYMBOL] * (signs != piece))
+        symbols.append([byte_of[sign] for sign in signs] + [END_SYMBOL] * (signs != piece))
         spellings.append([*(number[sign] for sign in signs[:-1]), number[piece[len(signs) - 1 :]]])
     merges = {(number[left], number[right]): (rank, number[left + right]) for rank, (left, right) in enumerate(pairs)}
     return Segmenter(symbols, np.full(len(pieces), -1.0), Merges(spellings, merges))

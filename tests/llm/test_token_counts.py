@@ -1,9 +1,13 @@
 """Token counts against the library's encoding of every prefix."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from seriesmill.llm import token_counts
+from seriesmill.llm.long_words import RunningCount
 from seriesmill.llm.tables import WORD_TOKENIZER, tokenizer_file
 from seriesmill.llm.token_counts import (
     PrefixCounter,
@@ -15,6 +19,10 @@ from seriesmill.llm.token_counts import (
 from tests.llm.support import TEXTS, clashes_survive, jumbles, prose, texts_frame, with_clashes
 from tests.support import assert_same_rows, frame
 
+ACUTE = "\N{COMBINING ACUTE ACCENT}"
+# Marks of many classes: some that decompose, some without a class, and some newer than the library's tables.
+MARKS = [*map(chr, range(0x300, 0x370)), *"\u05b4\u093c\u09be\u09c7\u0f71\u0f73\u1161\u11a8\u1df6\u1abf\u07fd"]
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -27,12 +35,40 @@ def count(path):
     return lambda text: len(library.encode(text or "", add_special_tokens=False))
 
 
-def test_every_prefix_is_counted_exactly(path, count):
+@pytest.mark.parametrize("short_word", [token_counts._SHORT_WORD, 0], ids=["recounted", "carried"])
+def test_every_prefix_is_counted_exactly(path, count, monkeypatch, short_word):
+    monkeypatch.setattr(token_counts, "_SHORT_WORD", short_word)
     texts = [*jumbles(1500), "".join(prose(0, 60))]
     for text, table in zip(texts, PrefixCounter(path).tables(texts)):
         assert table.tolist() == [count(text[:chars]) for chars in range(len(text) + 1)], ascii(text)
 
 
+def test_every_prefix_inside_a_long_accent_cluster_is_counted_exactly(path, count):
+    draw = random.Random(0)
+    texts = ["a" + ACUTE * 700, ("e" + ACUTE) * 400, "it's " + ("\N{COMBINING DOT BELOW}" + ACUTE) * 200]
+    letters = "", "!", "x's", "İ", "α", "Ô", "\N{HANGUL CHOSEONG KIYEOK}"
+    texts += [letter + "".join(draw.choices(MARKS, k=150)) + " x" for letter in letters]
+    for text, table in zip(texts, PrefixCounter(path).tables(texts)):
+        assert table.tolist() == [count(text[:chars]) for chars in range(len(text) + 1)], ascii(text)
+
+
+def test_a_budget_can_end_deep_inside_an_accent_cluster(spark, path):
+    row = count_tokens(texts_frame(spark, ["a" + ACUTE * 3000]), path, budget=2048, keep_table=True).first()
+    assert row.fit_chars == 1025 and None not in row.prefix_tokens
+
+
+def test_twice_as_long_a_cluster_takes_twice_the_steps(path, monkeypatch):
+    fed, feed, counter = [], RunningCount.feed, PrefixCounter(path)
+    monkeypatch.setattr(RunningCount, "feed", lambda *given: fed.append(len(given[2])) or feed(*given))
+
+    def steps(marks):
+        fed.clear()
+        counter.tables(["a" + "".join(random.Random(0).choices(MARKS[20:30], k=marks))])
+        return sum(fed)
+
+    assert steps(8000) <= 2.2 * steps(4000)
+
+
 def test_totals_are_exact_for_all_scripts_and_endless_words(path, count):
     points = [*range(0x3400), *range(0xA000, 0xAC80), *range(0xF900, 0x12000), *range(0x1D000, 0x1F700)]
     texts = ["".join(f"a{chr(point)}!" for point in points[start : start + 64]) for start in range(0, len(points), 64)]
