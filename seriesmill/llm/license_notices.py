@@ -1,65 +1,126 @@
-"""The default templates of a license scan: how common licenses are named, and their standard notices."""
+"""Templates for a license scan: how common licenses are named, their standard notices, and whole texts from files.
 
-# How a text names each license, by SPDX identifier.
+Words between double braces are required: they are what tells a license from its relatives.
+"""
+
+from collections.abc import Iterator
+from pathlib import Path
+
+# The names of licenses that have versions, each with the stem of its SPDX identifiers and those versions.
+_FAMILIES = {
+    "Affero General Public License": ("AGPL", "1.0 3.0"),
+    "Apache License": ("Apache", "1.0 1.1 2.0"),
+    "Apache Software License": ("Apache", "1.0 1.1 2.0"),
+    "Artistic License": ("Artistic", "1.0 2.0"),
+    "Boost Software License": ("BSL", "1.0"),
+    "Common Development and Distribution License": ("CDDL", "1.0 1.1"),
+    "Eclipse Public License": ("EPL", "1.0 2.0"),
+    "GNU Affero General Public License": ("AGPL", "1.0 3.0"),
+    "GNU Free Documentation License": ("GFDL", "1.1 1.2 1.3"),
+    "GNU General Public License": ("GPL", "1.0 2.0 3.0"),
+    "GNU Lesser General Public License": ("LGPL", "2.0 2.1 3.0"),
+    "GNU Library General Public License": ("LGPL", "2.0"),
+    "Mozilla Public License": ("MPL", "1.0 1.1 2.0"),
+}
+
+# How a text names the other licenses, by SPDX identifier.
 _NAMES = {
-    "MIT": ["under the MIT License", "under the terms of the MIT License"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "Apache-2.0": ["Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
-    "ISC": ["under the ISC License"],
-    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "BSD-4-Clause": ["BSD 4-Clause License"],
     "CC0-1.0": ["CC0 1.0"],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "ISC": ["under the ISC License"],
+    "MIT": ["under the MIT License", "under the terms of the MIT License"],
+    "Unlicense": ["under the Unlicense"],
 }
 
 # The conditions of the Creative Commons licenses, and the sets of them that exist.
 _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
-# The notices that the licenses themselves ask for.
-_GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public
-License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
-later version."""
+# The notices that the licenses themselves ask for, or with which they open.
+_GNU_GRANT = "under the terms of the %s as published by the Free Software Foundation, %s"
+_GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the %s as published by
+the Free Software Foundation, either %s of the License, or (at your option) any later version."""
 _BSD_NOTICE = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
 list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
 notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
-the distribution."""
+the distribution. """
 _NOTICES = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including without
-        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-        Software, and to permit persons to whom the Software is furnished to do so, subject to the following
-        conditions:""",
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-        compliance with the License. You may obtain a copy of the License at""",
+    "Apache-2.0": """Licensed under the {{Apache License, Version 2.0}} (the "License"); you may not use this file
+        except in compliance with the License. You may obtain a copy of the License at""",
+    "Artistic-1.0": """The intent of this document is to state the conditions under which a Package may be copied, such
+        that the Copyright Holder maintains some semblance of {{artistic control}} over the development of the
+        package""",
     "BSD-2-Clause": _BSD_NOTICE,
-    "BSD-3-Clause": f"""{_BSD_NOTICE} 3. Neither the name of the copyright holder nor the names of its contributors may
-        be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "BSD-3-Clause": _BSD_NOTICE
+    + """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+        {{endorse or promote}} products derived from this software without specific prior written permission.""",
+    "BSD-4-Clause": _BSD_NOTICE
+    + """3. All {{advertising materials}} mentioning features or use of this software must display the following
+        acknowledgement: This product includes software developed by the organization. 4. Neither the name of the
+        copyright holder nor the names of its contributors may be used to endorse or promote products derived from this
+        software without specific prior written permission.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-        MPL was not distributed with this file, You can obtain one at""",
-    "GPL-2.0": _GNU_NOTICE.format(name="General", version="2"),
-    "GPL-3.0": _GNU_NOTICE.format(name="General", version="3"),
-    "LGPL-2.1": _GNU_NOTICE.format(name="Lesser General", version="2.1"),
-    "LGPL-3.0": _GNU_NOTICE.format(name="Lesser General", version="3"),
-    "AGPL-3.0": _GNU_NOTICE.format(name="Affero General", version="3"),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+        Software, and to permit persons to whom the Software is furnished to do so, {{subject to}} the following
+        conditions:""",
+    "MPL-1.1": """The contents of this file are subject to the {{Mozilla Public License Version 1.1}} (the "License");
+        you may not use this file except in compliance with the License. You may obtain a copy of the License at""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the {{Mozilla Public License}}, v. {{2.0}}. If a copy
+        of the MPL was not distributed with this file, You can obtain one at""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """``(license, text)`` for the names, SPDX tags and notices of common licenses."""
-    names = dict(_NAMES)
+    """``(license, text)`` for the names, titles, SPDX tags and notices of common licenses.
+
+    A license granted without a version, or in one that doesn't exist, is ``LicenseRef-STEM-unknown-version``.
+    """
+    named = [*_versioned_names(), *_commons_names(), *((one, text) for one, texts in _NAMES.items() for text in texts)]
+    tags = [(one, f"License-Identifier: {one}") for one in dict(named) if not one.startswith("LicenseRef")]
+    return [*((one, _required(text)) for one, text in named + tags), *_gnu_notices(), *_NOTICES.items()]
+
+
+def templates_from_folder(folder: str) -> list[tuple[str, str]]:
+    """Whole license texts as templates, from UTF-8 files that are named after their licenses, with or without .txt."""
+    files = sorted(path for path in Path(folder).iterdir() if path.is_file() and not path.is_symlink())
+    return [(path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in files]
+
+
+def _required(text: str) -> str:
+    return "{{%s}}" % text
+
+
+def _versioned_names() -> Iterator[tuple[str, str]]:
+    for name, (stem, versions) in _FAMILIES.items():
+        grant = f"under the terms of the {name}"
+        yield from ((f"LicenseRef-{stem}-unknown-version", text) for text in (grant, f"{name}, version"))
+        for version in versions.split():
+            for number in dict.fromkeys([version, version.removesuffix(".0")]):
+                for ending in (f", version {number}", f" v{number}", f" v. {number}", f" {number}"):
+                    # A bare whole number after a name may as well be that of a section.
+                    if ending[1:] != number or "." in number:
+                        yield from ((f"{stem}-{version}", opening + ending) for opening in (name, grant))
+
+
+def _commons_names() -> Iterator[tuple[str, str]]:
     for code in _COMMONS:
         spelled_out = "-".join(_CONDITIONS[condition] for condition in code.split("-"))
-        for version in ("3.0", "4.0"):
-            names[f"CC-{code}-{version}"] = [f"CC {code} {version}", f"Creative Commons {spelled_out} {version}"]
-    tags = [(name, f"License-Identifier: {name}") for name in names]
-    return [*((name, text) for name, texts in names.items() for text in texts), *tags, *_NOTICES.items()]
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            texts = f"CC {code} {version}", f"Creative Commons {spelled_out} {version}"
+            yield from ((f"CC-{code}-{version}", text) for text in texts)
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for name, (stem, versions) in _FAMILIES.items():
+        for version in versions.split() if stem.endswith("GPL") else ():
+            words = _required(name), _required(f"version {version.removesuffix('.0')}")
+            yield from ((f"{stem}-{version}", notice % words) for notice in (_GNU_NOTICE, _GNU_GRANT))

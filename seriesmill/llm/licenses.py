@@ -3,9 +3,12 @@
 Templates are classed by length. A class has windows twice as long as its stride, so every notice lies whole in one,
 and that bounds from below the Jaccard similarity of the window and the template. The number of bands follows from
 that bound and from the miss rate asked for.
+
+Related licenses differ by a word or a number, which containment can't notice. So a template may require phrases.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -15,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from seriesmill.llm.arrays import as_lists, find, offsets_of, owners, ranges
+from seriesmill.llm.arrays import as_lists, bytes_of, find, offsets_of, owners, ranges
 from seriesmill.llm.license_notices import standard_templates
 from seriesmill.llm.minhash import band_keys, bands_needed
 from seriesmill.llm.tasks import share, valid_text, with_fields
@@ -24,6 +27,7 @@ from seriesmill.llm.words import BETWEEN_PUNCTUATION, Words, shingle_hashes
 _SHINGLE_WORDS = 3
 _BAND_ROWS = 2
 _STRETCH = 1.25
+_SLACK = 3
 _KEYS_AT_ONCE = 1 << 20
 _MATCH_FIELDS = {"license": "string", "containment": "double", "start": "long", "end": "long"}
 
@@ -42,6 +46,9 @@ def scan_licenses(
     template is missed with probability ``miss_rate`` at most. Of overlapping matches the one with the most shingles
     found, less those missing, stays; ties go to the earlier template.
 
+    A match also has its template's phrases in double braces, word for word, in order and about as far apart. A version
+    at the end of a phrase mustn't go on in the text, as 2 does in 2.1.
+
     A null or empty text has no matches. Texts of any length are scanned whole, row by row and without a shuffle, so
     repeated rows and empty tables need no rule. A column named like the result is replaced.
     """
@@ -60,6 +67,46 @@ class _Match(NamedTuple):
     found: int
 
 
+class _Phrase(NamedTuple):
+    """Required words as hashes, after ``gap`` other words of their template."""
+
+    gap: int
+    words: list[int]
+
+
+class _Texts:
+    """The words of some texts, for finding required phrases."""
+
+    def __init__(self, texts: pa.Array):
+        self.words, (self._data, self._offsets) = Words.of(texts, BETWEEN_PUNCTUATION), bytes_of(texts)
+        self.hashes = self.words.hashes()
+
+    def stretches(self, match: _Match, phrases: Sequence[_Phrase]) -> Iterator[tuple[int, int, int]]:
+        """``(start, stop, template)`` of the shingles around each run of all phrases. The last phrase is empty."""
+        opening, *others, closing = phrases
+        for first in self._occurrences(opening.words, match.first, match.last):
+            stop = first + len(opening.words)
+            for gap, words in others:
+                if (place := next(self._occurrences(words, stop, stop + _stretched(gap) + _SLACK), None)) is None:
+                    break
+                stop = place + len(words)
+            else:
+                low, high = self.words.offsets[self.words.text_of(first) + np.arange(2)].tolist()
+                if stop <= high:
+                    stop = min(high, stop + _stretched(closing.gap)) - _SHINGLE_WORDS + 1
+                    yield max(low, first - _stretched(opening.gap)), stop, match.template
+
+    def _occurrences(self, words: list[int], first: int, last: int) -> Iterator[int]:
+        for place in (first + np.flatnonzero(self.hashes[first : last + 1] == words[0])).tolist():
+            if self.hashes[place : place + len(words)].tolist() == words and not self._goes_on(place + len(words) - 1):
+                yield place
+
+    def _goes_on(self, word: int) -> bool:
+        text = self.words.text_of(word)
+        end = self.words.ends[word] - self.words.text_starts[text] + self._offsets[text]
+        return bool(re.match(rb"\d\.[1-9]", self._data[end - 1 : min(end + 2, self._offsets[text + 1])].tobytes()))
+
+
 class LicenseIndex:
     """The templates' shingles, and their bands by class of length."""
 
@@ -70,6 +117,7 @@ class LicenseIndex:
         sequences = [_shingles(Words.of(pa.array([text]), BETWEEN_PUNCTUATION)) for _, text in templates]
         if not all(map(len, sequences)):
             raise ValueError(f"Every template needs {_SHINGLE_WORDS} words or more")
+        self._phrases = [_phrases(text) for _, text in templates]
         sets = [np.unique(sequence) for sequence in sequences]
         self._sizes = np.array([len(shingles) for shingles in sets])
         self._needed = np.ceil(self._sizes * min_containment - 1e-9).astype(np.int64).clip(1)
@@ -83,8 +131,8 @@ class LicenseIndex:
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
-        words = Words.of(texts, BETWEEN_PUNCTUATION)
-        shingles = _shingles(words)
+        parsed = _Texts(texts)
+        words, shingles = parsed.words, shingle_hashes(parsed.hashes, _SHINGLE_WORDS)
         numbers = pc.index_in(shingles, pa.array(self._vocabulary)).fill_null(-1).to_numpy()
         known = np.flatnonzero(numbers >= 0)
         known = known[words.text_of(known) == words.text_of(known + _SHINGLE_WORDS - 1)]
@@ -94,6 +142,11 @@ class LicenseIndex:
             for candidates in length_class.candidates(words, shingles, known)
             for match in self._verified(*candidates, known, numbers)
         }
+        # A template with phrases is verified again around those, which also parts two notices in one window.
+        anchored = {match for match in matches if len(self._phrases[match.template]) > 1}
+        stretches = {one for match in anchored for one in parsed.stretches(match, self._phrases[match.template])}
+        stretches = np.array(list(stretches), np.int64).reshape(-1, 3)
+        matches = (matches - anchored).union(self._verified(*stretches.T, known, numbers))
         first, last, template, found = np.array(self._best(matches, words), np.int64).reshape(-1, 4).T
         fields = [self._names.take(template), found / self._sizes[template], *words.spans(first, last)]
         return as_lists(pa.StructArray.from_arrays(fields, list(_MATCH_FIELDS)), np.searchsorted(first, words.offsets))
@@ -168,3 +221,14 @@ class _LengthClass:
 
 def _shingles(words: Words) -> np.ndarray:
     return shingle_hashes(words.hashes(), _SHINGLE_WORDS)
+
+
+def _phrases(template: str) -> list[_Phrase]:
+    """The required phrases, and an empty one for the template's end."""
+    parts = Words.of(pa.array([*re.split(r"\{\{([^\W_][^{}]*)\}\}", template), ""]), BETWEEN_PUNCTUATION)
+    words = np.split(parts.hashes(), parts.offsets[1:-1])
+    return [_Phrase(len(free), required.tolist()) for free, required in zip(words[::2], words[1::2])]
+
+
+def _stretched(words: int) -> int:
+    return math.ceil(words * _STRETCH)

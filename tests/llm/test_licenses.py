@@ -1,14 +1,15 @@
 """License scans against containment counted directly."""
 
+import math
 import random
 import re
 
 import pyarrow as pa
 import pytest
 
-from seriesmill.llm.license_notices import standard_templates
+from seriesmill.llm.license_notices import standard_templates, templates_from_folder
 from seriesmill.llm.licenses import LicenseIndex, scan_licenses
-from tests.llm.support import TEXTS, clashes_survive, prose, with_clashes
+from tests.llm.support import TEXTS, ascii_lower, clashes_survive, prose, with_clashes
 from tests.support import frame, plan_of
 
 
@@ -16,6 +17,34 @@ def scan(texts, templates=None):
     return LicenseIndex(templates or standard_templates(), 0.8, 1e-6).scan(pa.array(texts)).to_pylist()
 
 
+def words_of(text):
+    return re.findall(r"[^\0-/:-`{-\x7f]+", ascii_lower(text))
+
+
+def shingles(words):
+    return set(zip(words, words[1:], words[2:]))
+
+
+def brute_force(texts):
+    """The licenses of each text, from trying every template at every word."""
+    templates = [(name, words_of(text), re.findall("{{(.*?)}}", text)) for name, text in standard_templates()]
+    templates = [(*template, shingles(template[1])) for template in templates]
+    for words in map(words_of, texts):
+        present, matches = shingles(words), []
+        for name, own, phrases, wanted in templates:
+            for start in range(len(words) if len(wanted & present) >= 0.8 * len(wanted) else 0):
+                window = words[start : start + math.ceil(1.25 * len(own))]
+                found = wanted & shingles(window)
+                has_phrases = all(f" {' '.join(words_of(phrase))} " in f" {' '.join(window)} " for phrase in phrases)
+                if tuple(window[:3]) in wanted and len(found) >= 0.8 * len(wanted) and has_phrases:
+                    matches.append((len(wanted) - 2 * len(found), set(range(start, start + len(own))), name))
+        taken, names = set(), set()
+        for _, places, name in sorted(matches, key=lambda match: match[0]):
+            if 2 * len(places & taken) <= len(places):
+                taken, names = taken | places, names | {name}
+        yield sorted(names)
+
+
 def test_every_standard_template_is_told_from_its_relatives():
     templates = standard_templates()
     texts = [" ".join([*prose(shift, shift), text.upper(), *prose(0, 9)]) for shift, (_, text) in enumerate(templates)]
@@ -25,9 +54,6 @@ def test_every_standard_template_is_told_from_its_relatives():
 
 
 def test_an_altered_notice_is_found_exactly_if_enough_of_it_is_contained():
-    def shingles(words):
-        return set(zip(words, words[1:], words[2:]))
-
     draw, notices = random.Random(0), {f"L{size}": prose(size, size) for size in (3, 7, 15, 28, 54, 105, 400)}
     texts, expected = [], []
     for name, notice in list(notices.items()) * 60:
@@ -44,6 +70,41 @@ def test_an_altered_notice_is_found_exactly_if_enough_of_it_is_contained():
     assert 100 < sum(map(len, expected)) < 350
 
 
+def gnu_notice(name, version):
+    return f"""This library is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
+        Public License as published by the Free Software Foundation; either version {version}, or (at your option) any
+        later version. """
+
+
+def test_no_relative_of_a_license_is_taken_for_it():
+    cases = {
+        gnu_notice("Lesser General", "2 of the License"): ["LGPL-2.0"],
+        gnu_notice("Lesser General", "2.1"): ["LGPL-2.1"],
+        gnu_notice("Library General", "2 of the License"): ["LGPL-2.0"],
+        gnu_notice("General", "1"): ["GPL-1.0"],
+        gnu_notice("General", "2.0 of the License"): ["GPL-2.0"],
+        gnu_notice("General", "2.1 of the License"): ["LicenseRef-GPL-unknown-version"],
+        gnu_notice("Affero General", "4 of the License"): ["LicenseRef-AGPL-unknown-version"],
+        gnu_notice("Imaginary", "3 of the License"): [],
+        gnu_notice("General", "2") + gnu_notice("Lesser General", "3"): ["GPL-2.0", "LGPL-3.0"],
+        "under the terms of the GNU General Public License version 2 as published": ["GPL-2.0"],
+        "GNU Affero General Public License, version 1": ["AGPL-1.0"],
+        "GNU Free Documentation License\n Version 1.3, 3 November 2008": ["GFDL-1.3"],
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1\n1. Definitions.": ["MPL-1.1"],
+        "Mozilla Public License, version 2.5": ["LicenseRef-MPL-unknown-version"],
+    }
+    assert {text: [match["license"] for match in found] for text, found in zip(cases, scan(list(cases)))} == cases
+
+
+def test_whole_texts_from_a_folder_are_found_despite_edits(tmp_path):
+    whole = {"Made-Up-1.0": prose(1, 3000), "Made-Up-2.0.txt": prose(1, 2700) + prose(2, 400)}
+    for name, words in whole.items():
+        (tmp_path / name).write_text(" ".join(words), encoding="utf-8")
+    texts = [" ".join(prose(3, 900) + words[:1000] + ["changed"] + words[1040:]) for words in whole.values()]
+    found = scan(texts, templates_from_folder(str(tmp_path)))
+    assert [[match["license"] for match in matches] for matches in found] == [["Made-Up-1.0"], ["Made-Up-2.0"]]
+
+
 def test_a_notice_does_not_run_on_into_the_next_text():
     assert scan(["All rights", "reserved", "All", "rights reserved"]) == [[]] * 4
 
