@@ -1,6 +1,8 @@
 """Token IDs from the ``tokenizers`` library, which is asked once per distinct word rather than once per text."""
 
+import codecs
 import json
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,13 @@ _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # All white space beyond ASCII starts with one of these four bytes.
 _OPENS_WORD = _LETTER | _byte_set(range(0x80, 0x100)) & ~_byte_set(b"\xc2\xe1\xe2\xe3")
 
+# Versions of Unicode since 7 agree on which of the characters that start with a lesser byte are letters.
+_BEYOND_CYRILLIC = 0xD4
+
+# A byte-level vocabulary writes visible bytes as themselves and the others as U+0100 and up.
+_HIDDEN = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte).isspace()]
+_BYTE_SIGNS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
+
 
 class TokenEncoder:
     """Any ``tokenizer.json``, without added markers, truncation or padding.
@@ -34,7 +43,7 @@ class TokenEncoder:
         self._library = Tokenizer.from_str(source := Path(path).read_text(encoding="utf-8"))
         self._library.no_truncation()
         self._library.no_padding()
-        self._splits_words = _splits_words(json.loads(source))
+        self._model, self._splits_words = self._library.model, _splits_words(json.loads(source))
         self.largest_id = max(self._library.get_vocab().values())
         self._known, self._known_bytes = {}, 0
 
@@ -53,8 +62,13 @@ class TokenEncoder:
         return pa.array([known.get(word) or self._learn(word) for word in words], pa.large_binary())
 
     def _learn(self, word: bytes) -> bytes:
-        ids = self._library.encode(word.decode(), add_special_tokens=False).ids
-        self._known[word] = packed = np.array(ids, np.uint32).tobytes()
+        """A run of letters is one word to the library too, so its model can be asked without the steps before it."""
+        text = word.decode()
+        if self._splits_words and max(word) < _BEYOND_CYRILLIC and text.removeprefix(" ").isalpha():
+            ids = [token.id for token in self._model.tokenize(codecs.charmap_decode(word, "strict", _BYTE_SIGNS)[0])]
+        else:
+            ids = self._library.encode(text, add_special_tokens=False).ids
+        self._known[word] = packed = array("I", ids).tobytes()
         self._known_bytes += len(word) + len(packed) + _BYTES_PER_ENTRY
         return packed
 
