@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.tasks import whole_groups
 from seriesmill.skew.joins import broadcast_size, lookup
-from seriesmill.storage.scratch import compacted_with
+from seriesmill.storage.scratch import compacted, compacted_with
 
 TILE = ["group", "left", "right"]
 
+# Groups are merged if their union has no more rows than this, or at most so many times their pairs.
+_SMALL_GROUP, _MORE_PAIRS = 16, 2
+
 
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint the rows and count them on the way."""
@@ -46,16 +49,28 @@ def size() -> Column:
 def candidate_groups(entries: DataFrame) -> DataFrame:
     """``(group, id)`` such that any two IDs that share a bucket in ``(bucket, id, is_home)`` share a group.
 
-    A bucket counts if it is home to one ID and holds another. It joins the group named by its least ID, so the many
-    buckets in which the same rows meet mostly become one group. A row is listed once per bucket.
+    A bucket counts if it is home to one ID and holds another. Similar rows meet in many buckets, so the buckets with
+    the same least ID are merged, and then each group with the first one that its least ID is in. Neither happens where
+    it would bring together many rows that hadn't met.
     """
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("id").alias("group"), F.bool_or("is_home").alias("is_home"), size())
-        .where(F.col("is_home") & (F.col("size") > 1))
-        .drop("is_home")
-    )
-    return join_back(entries.select("bucket", "id"), shared, "bucket").select("group", "id")
+    buckets = entries.groupBy("bucket").agg(F.min("id").alias("target"), F.bool_or("is_home").alias("is_home"), size())
+    buckets = buckets.where(F.col("is_home") & (F.col("size") > 1)).selectExpr("bucket AS group", "target", "size")
+    members = _merged(entries.selectExpr("bucket AS group", "id"), buckets)
+    leaders = members.groupBy(F.col("id").alias("least")).agg(F.min("target").alias("target"))
+    groups = members.groupBy("group").agg(F.min("id").alias("least"), size()).join(leaders, "least").drop("least")
+    return _merged(members.drop("target"), groups).drop("target")
+
+
+def _merged(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Move the members ``(group, id)`` of ``(group, target, size)`` to their target, unless that adds many pairs."""
+    members = compacted(join_back(members, groups.withColumn("partners", F.col("size").cast("double")), "group"))
+    united = members.groupBy("target", "id").agg(F.sum("partners").alias("pairs"))
+    unions, rows = united.groupBy("target").agg(F.sum("pairs").alias("pairs"), size()), F.col("size")
+    costly, count = counted(unions.where((rows > _SMALL_GROUP) & (rows**2 > _MORE_PAIRS * F.col("pairs"))))
+    if count:
+        members = join_back(members, costly, "target", "left")
+    group = F.when(F.col("pairs").isNull(), F.col("target")).otherwise(F.col("group")) if count else F.col("target")
+    return compacted(members.select(group.alias("group"), "id", "target").distinct())
 
 
 def tiled(members: DataFrame, blocks_for: Callable[[Column], Column]) -> DataFrame:

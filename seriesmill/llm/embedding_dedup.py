@@ -1,7 +1,9 @@
 """Linking embeddings of nearly the same direction, found by E8 lattice hashing and verified by cosine.
 
 1. Equal vectors become one class with a weight. Each class names its own cell and the nearest ones in several tables.
-2. Classes that meet in a cell form candidate groups. Up to here only IDs and cell keys are joined.
+   The cells are as fine as the cosines within a sample call for, since real embeddings often share a direction.
+2. Classes that meet in a cell form candidate groups. Those in crowded groups are hashed again if finer cells would part
+   them. Up to here only IDs and cell keys are joined.
 3. The members of a group that lie within half the threshold's angle of its centroid are all linked with each other.
    Such a clique is counted without comparing its pairs, however large it is.
 4. All other pairs of a group are compared in tiles of bounded size, which report a count and one link per row. A pair
@@ -9,7 +11,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -23,7 +25,6 @@ from seriesmill.llm.blocking import (
     TILE,
     candidate_groups,
     counted,
-    join_back,
     join_crowds,
     least_reachable,
     map_blocks,
@@ -38,7 +39,10 @@ from seriesmill.skew.joins import lookup
 from seriesmill.storage.scratch import compacted, compacted_with
 
 _FINGERPRINT = ["high", "low"]
-_SMALLEST_BLOCK = 64
+_SAMPLED_VECTORS = 1024
+_KEYS_AT_ONCE = 1 << 23
+_SMALLEST_CROWD = 64
+_SMALLEST_BLOCK = 16
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -48,9 +52,10 @@ def embedding_duplicates(
     """``(vec_id, n_links, component_id, kept)`` for every row of ``(vec_id, embedding, label)``.
 
     Vectors of the same length and label are linked if their cosine, in double precision, reaches ``threshold``. A pair
-    right at it is missed with about ``miss_rate``, closer pairs less often. ``n_links`` counts a vector's direct links;
+    right at it is missed with about ``miss_rate`` each time that it is hashed, closer pairs less often. The tables are
+    fitted on a sample of 1,024 vectors, which bears only on their cost. ``n_links`` counts a vector's direct links;
     ``component_id`` is the least ``vec_id`` that links lead to, and that vector is ``kept``. A task compares about
-    ``block_rows`` vectors with as many others at a time.
+    ``block_rows`` vectors with as many others at a time, and a group with more is crowded.
 
     A vector that is null, empty or zero, holds a null or non-finite number, or has no label is linked with nothing.
     Rows with the same ``vec_id`` are one, with the greatest usable label and vector. Rows without a ``vec_id`` are left
@@ -58,18 +63,19 @@ def embedding_duplicates(
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("threshold must lie in (0, 1] and miss_rate in (0, 1)")
-    vectors, count = counted(_fingerprinted(embeddings))
+    vectors = compacted(_fingerprinted(embeddings))
     classes = (
         vectors.where(F.col("vector").isNotNull())
         .groupBy(*_FINGERPRINT, "space")
         .agg(F.min("id").alias("id"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
     )
-    index = LatticeHash(threshold, count, probes, miss_rate)
-    fields = "norm double, cells array<long>"
-    classes = with_fields(classes, partial(_hash, index=index), fields, F.col("vector"), slice_size=1 << 16)
+    classes = with_fields(classes, _norms, "norm double", F.col("vector"), slice_size=1 << 18)
     classes, measures = compacted_with(classes, largest=F.max("weight"))
 
-    members = _with_cliques(classes.drop(*_FINGERPRINT, "cells").join(_groups(classes, index), "id"), threshold)
+    fit = partial(LatticeHash.fitted, threshold, probes=probes, miss_rate=miss_rate)
+    groups = _groups(classes, fit(*_sampled_cosines(classes, measures["count"])), fit, block_rows)
+    groups = groups.groupBy("id").agg(F.sort_array(F.collect_set("group")).alias("groups"))
+    members = _with_cliques(classes.drop(*_FINGERPRINT).join(groups, "id"), threshold)
     findings = compacted(_compared(members, threshold, block_rows).unionByName(_within_cliques(members)))
     totals = findings.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(findings.select("id", "parent")).withColumnRenamed("node", "id")
@@ -106,25 +112,51 @@ def _fingerprinted(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _groups(classes: DataFrame, index: LatticeHash) -> DataFrame:
-    """``(id, groups)``, sorted. A group joins the first group of the class that names it, so a cluster has few."""
-    cells = classes.select("id", "space", F.posexplode("cells").alias("position", "cell"))
-    is_home = F.col("position") % (index.probes + 1) == 0
-    entries = cells.select("id", F.xxhash64("space", "cell").alias("bucket"), is_home.alias("is_home"))
-    groups = compacted(candidate_groups(entries).distinct())
-    leaders = groups.groupBy("id").agg(F.min("group").alias("leader")).withColumnRenamed("id", "group")
-    merged = join_back(groups, groups.groupBy("group").agg(size()).join(leaders, "group"), "group")
-    return merged.groupBy("id").agg(F.sort_array(F.collect_set("leader")).alias("groups"))
+def _sampled_cosines(classes: DataFrame, count: int) -> tuple[np.ndarray, float]:
+    """The cosines of sampled pairs that could be linked, and with how many others a vector could be on average."""
+    spot, stride = F.xxhash64("id"), max(1, count // (2 * _SAMPLED_VECTORS))
+    drawn = classes.where(F.pmod(spot, stride) == 0).orderBy(spot).limit(_SAMPLED_VECTORS)
+    sample, cosines = drawn.select("space", "norm", "vector").toArrow(), [np.zeros(0)]
+    for rows, matrix in _by_length(sample["vector"].combine_chunks()):
+        units, spaces = matrix / sample["norm"].to_numpy()[rows, None], sample["space"].to_numpy()[rows]
+        cosines.append((units @ units.T)[np.triu(spaces[:, None] == spaces, 1)])
+    cosines = np.concatenate(cosines)
+    return cosines, count * len(cosines) / max(1, math.comb(len(sample), 2))
+
+
+def _groups(classes: DataFrame, index: LatticeHash, fit: Callable[..., LatticeHash], block_rows: int) -> DataFrame:
+    """``(group, id)``. If the members of crowded groups call for finer cells, new tables replace those groups."""
+    slice_size = min(1 << 16, _KEYS_AT_ONCE // index.keys)
+    hashed = with_fields(
+        classes, partial(_hash, index=index), "cells array<long>", F.col("vector"), F.col("norm"), slice_size=slice_size
+    )
+    cells = compacted(hashed.select("id", "space", "cells")).select("*", F.posexplode("cells").alias("place", "cell"))
+    is_home = F.col("place") % (index.probes + 1) == 0
+    groups = candidate_groups(cells.select("id", F.xxhash64("space", "cell").alias("bucket"), is_home.alias("is_home")))
+
+    crowds, crowd_count = counted(groups.groupBy("group").agg(size()).where(F.col("size") > block_rows))
+    if not crowd_count:
+        return groups
+    crowded, count = counted(classes.join(join_crowds(groups, crowds, "group", "left_semi"), "id", "left_semi"))
+    finer = fit(*_sampled_cosines(crowded, count))
+    if finer.lattices <= index.lattices:
+        return groups
+    renamed = _groups(crowded, finer, fit, block_rows).withColumn("group", F.xxhash64("group", F.lit(finer.lattices)))
+    return join_crowds(groups, crowds, "group", "left_anti").unionByName(renamed)
 
 
 def _with_cliques(members: DataFrame, threshold: float) -> DataFrame:
-    """Add ``clique``: a member's first group, if that is a crowd and the member lies close to its centroid."""
-    first, keys = compacted(members).withColumn("group", F.col("groups")[0]), ["group", "space"]
-    crowds, crowd_count = counted(first.groupBy(*keys).agg(size()).where(F.col("size") > _SMALLEST_BLOCK))
+    """Add ``clique``: a member's largest group, if that is a crowd and the member lies close to its centroid."""
+    members, keys = compacted(members), ["group", "space"]
+    placed = members.select("id", "space", F.explode("groups").alias("group"))
+    crowds, crowd_count = counted(placed.groupBy(*keys).agg(size()).where(F.col("size") > _SMALLEST_CROWD))
     if not crowd_count:
-        return first.select(*members.columns, F.lit(None).cast("long").alias("clique"))
+        return members.withColumn("clique", F.lit(None).cast("long"))
+    in_crowds = join_crowds(placed, crowds.withColumn("rows", F.col("size")), keys)
+    largest = in_crowds.groupBy("id").agg(F.max(F.struct("rows", "group"))["group"].alias("group"))
+    homed = compacted(members.join(largest, "id", "left"))
     centroids = (
-        join_crowds(first, crowds, keys, "left_semi")
+        homed.where(F.col("group").isNotNull())
         .select(*keys, "norm", F.posexplode("vector").alias("axis", "value"))
         .groupBy(*keys, "axis")
         .agg(F.avg(F.col("value") / F.col("norm")).alias("value"), size())
@@ -137,7 +169,7 @@ def _with_cliques(members: DataFrame, threshold: float) -> DataFrame:
     products = F.zip_with("vector", "centroid", lambda value, central: value / F.col("norm") * central)
     cosine = F.try_divide(F.aggregate(products, F.lit(0.0), lambda total, term: total + term), F.col("length"))
     is_close = cosine >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    placed = join_crowds(first, centroids, keys, "left")
+    placed = join_crowds(homed, centroids, keys, "left")
     return compacted(placed.select(*members.columns, F.when(is_close, F.col("group")).alias("clique")))
 
 
@@ -156,19 +188,29 @@ def _compared(members: DataFrame, threshold: float, block_rows: int) -> DataFram
         return F.greatest(F.ceil(rows / block_rows), to_occupy_tasks)
 
     placed = members.withColumn("group", F.explode("groups"))
-    placed = placed.withColumns({"load": F.lit(1), "settled": F.col("clique").eqNullSafe(F.col("group"))})
-    tiles = tiled(placed.drop("clique"), blocks_for)
+    mains = placed.groupBy("group").agg(F.mode("clique", deterministic=True).alias("main"), size()).dropna()
+    clique = F.col("clique")
+    columns = {"load": F.lit(1), "settled": clique.isNotNull() & clique.eqNullSafe(F.col("main"))}
+    # A vector outside all cliques is one by itself.
+    columns["clique"] = F.when(clique.isNull(), F.xxhash64("id", "space")).otherwise(clique)
+    tiles = tiled(join_crowds(placed, mains, "group", "left").withColumns(columns).drop("main"), blocks_for)
     return map_blocks(tiles, TILE, partial(_compare_tiles, threshold=threshold), "id long, n_links long, parent long")
 
 
-def _hash(vectors: pa.Array, index: LatticeHash) -> tuple:
-    norms, cells = np.zeros(len(vectors)), np.zeros((len(vectors), index.tables, index.probes + 1), np.int64)
+def _norms(vectors: pa.Array) -> list[np.ndarray]:
+    norms = np.zeros(len(vectors))
     for rows, matrix in _by_length(vectors):
         # Scaling first keeps the squares within the range of a double.
         largest = np.abs(matrix).max(axis=1, keepdims=True)
         norms[rows] = np.linalg.norm(matrix / largest, axis=1) * largest[:, 0]
-        cells[rows] = index.cells(matrix / norms[rows, None])
-    return norms, as_lists(cells.ravel(), np.arange(len(vectors) + 1) * cells[0].size)
+    return [norms]
+
+
+def _hash(vectors: pa.Array, norms: pa.Array, index: LatticeHash) -> list[pa.Array]:
+    cells = np.zeros((len(vectors), index.tables, index.probes + 1), np.int64)
+    for rows, matrix in _by_length(vectors):
+        cells[rows] = index.cells(matrix / norms.to_numpy()[rows, None])
+    return [as_lists(cells.ravel(), np.arange(len(vectors) + 1) * index.keys)]
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -180,7 +222,7 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _compare_tiles(batch: pa.RecordBatch, tiles: np.ndarray, threshold: float) -> pa.RecordBatch:
-    column = {name: batch[name].to_numpy() for name in ("id", "space", "weight", "norm", "block", *TILE)}
+    column = {name: batch[name].to_numpy() for name in ("id", "space", "weight", "norm", "clique", "block", *TILE)}
     (values, value_offsets), (groups, group_offsets) = elements_of(batch["vector"]), elements_of(batch["groups"])
     values, groups = values.to_numpy(), groups.to_numpy()
     n_links, parents = np.zeros(len(batch), np.int64), column["id"].copy()
@@ -189,6 +231,7 @@ def _compare_tiles(batch: pa.RecordBatch, tiles: np.ndarray, threshold: float) -
         left, right = (np.flatnonzero(tile["block"] == tile[side]) for side in ("left", "right"))
         units = _matrix(values, value_offsets[start : stop + 1]) / tile["norm"][:, None]
         linked = (units[left] @ units[right].T >= threshold) & (tile["space"][left, None] == tile["space"][right])
+        linked &= tile["clique"][left, None] != tile["clique"][right]
         if tile["left"][0] == tile["right"][0]:
             linked &= left[:, None] < right
         if not linked.any():
@@ -212,9 +255,10 @@ def _matrix(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _earlier_groups(groups: np.ndarray, offsets: np.ndarray, group: int) -> np.ndarray:
-    """A 0/1 matrix of which rows belong to which of the groups before ``group``."""
+    """A 0/1 matrix of which rows belong to which of the groups before ``group`` that several of them share."""
     listed = groups[offsets[0] : offsets[-1]]
-    before = listed < group
+    _, which, counts = np.unique(listed, return_inverse=True, return_counts=True)
+    before = (listed < group) & (counts[which] > 1)
     distinct, columns = np.unique(listed[before], return_inverse=True)
     matrix = np.zeros((len(offsets) - 1, len(distinct)), np.float32)
     matrix[owners(offsets)[before], columns] = 1

@@ -5,6 +5,7 @@ Decoding follows Conway and Sloane, "Fast Quantizing and Decoding Algorithms for
 
 import math
 from itertools import combinations, product
+from typing import Self
 
 import numpy as np
 
@@ -12,9 +13,10 @@ from seriesmill.llm.arrays import mix
 
 # The deviation per coordinate, in lattice units, between the projections of two vectors right at the threshold.
 _NEAR_DEVIATION = 0.15
-_MAX_LATTICES = 4
-_CELLS_PER_VECTOR = 100
-_TRIALS = 2048
+_MAX_LATTICES = 7
+# Meeting another vector costs about as much as naming this many cells.
+_KEYS_PER_MEETING = 8
+_TRIALS = 1024
 
 
 def roots() -> np.ndarray:
@@ -42,28 +44,42 @@ def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
 class LatticeHash:
     """Hash tables in which two vectors of cosine ``threshold`` fail to meet with about ``miss_rate``.
 
-    A table projects a vector at random onto ``lattices`` copies of E8, enough that few of ``count`` unrelated vectors
-    share a cell. It names the cell that the vector falls into and the ``probes`` cells behind the nearest faces. Two
-    vectors meet if one names the other's own cell; the chance of that is simulated, and gives the number of tables.
+    A table projects a vector at random onto ``lattices`` copies of E8. It names the cell that the vector falls into
+    and the ``probes`` cells behind the nearest faces. Two vectors meet if one names the other's own cell; the chance of
+    that is simulated, and gives the number of tables. More lattices keep strangers apart better, but take more tables.
     """
 
-    def __init__(self, threshold: float, count: int, probes: int, miss_rate: float, seed: int = 0):
-        self.probes, self._seed, self._roots = probes, seed, roots()
+    def __init__(self, threshold: float, lattices: int, probes: int, miss_rate: float):
+        self.lattices, self.probes, self._roots = lattices, probes, roots()
         self._scale = _NEAR_DEVIATION / max(math.sqrt(2 - 2 * threshold), 1e-3)
-        # Unrelated vectors lie the root of 2 apart, and so spread over about this many cells of one lattice.
-        spread = (1 + 4 * math.pi * self._scale**2) ** 4
-        self.lattices = min(_MAX_LATTICES, math.ceil(math.log(max(count, 1) * _CELLS_PER_VECTOR, spread)))
-        random = np.random.default_rng(seed)
-        self._coefficients = random.integers(-(2**63), 2**63, (self.lattices, 8))
-
-        one = random.uniform(0, 2, (_TRIALS, 8 * self.lattices))
-        one, other = self._cells_at(one), self._cells_at(one + random.normal(0, _NEAR_DEVIATION, one.shape))
-        meeting = ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).sum() / (_TRIALS + 1)
-        self.tables = math.ceil(math.log(miss_rate) / math.log1p(-meeting))
+        random = np.random.default_rng(lattices)
+        self._coefficients = random.integers(-(2**63), 2**63, (lattices, 8))
+
+        meetings = trials = 0
+        while meetings < _TRIALS / 4:
+            one = random.uniform(0, 2, (_TRIALS, 8 * lattices))
+            one, other = self._cells_at(one), self._cells_at(one + random.normal(0, _NEAR_DEVIATION, one.shape))
+            meetings += ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).sum()
+            trials += _TRIALS
+        self.tables = math.ceil(math.log(miss_rate) / math.log1p(-meetings / (trials + 1)))
+        self.keys = self.tables * (probes + 1)
+
+    @classmethod
+    def fitted(cls, threshold: float, cosines: np.ndarray, others: float, probes: int, miss_rate: float) -> Self:
+        """The tables that cost least if a vector could meet so many ``others``, at cosines like the sampled ones."""
+        best, least = None, math.inf
+        for lattices in range(1, _MAX_LATTICES + 1):
+            index = cls(threshold, lattices, probes, miss_rate)
+            if index.keys >= least:
+                break
+            cost = index.keys + _KEYS_PER_MEETING * others * index._chance_to_meet(cosines).sum() / max(1, len(cosines))
+            if cost < least:
+                best, least = index, cost
+        return best
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector and table, the key of its own cell followed by those of the probed ones."""
-        random = np.random.default_rng([self._seed, units.shape[1]])
+        random = np.random.default_rng([self.lattices, units.shape[1]])
         keys = []
         for table in range(self.tables):
             directions = random.normal(0, self._scale, (units.shape[1], 8 * self.lattices))
@@ -71,6 +87,11 @@ class LatticeHash:
             keys.append(self._cells_at(units @ directions + shift) + np.uint64(table))
         return np.stack(keys, axis=1).view(np.int64)
 
+    def _chance_to_meet(self, cosines: np.ndarray) -> np.ndarray:
+        """The difference of two projections is normal, and so spreads over a known number of cells of one lattice."""
+        cells = (1 + 2 * math.pi * self._scale**2 * (2 - 2 * cosines)) ** 4
+        return np.minimum(1, self.tables * (1 + 2 * self.probes) * cells**-self.lattices)
+
     def _cells_at(self, projected: np.ndarray) -> np.ndarray:
         """A cell's key is linear in its coordinates before mixing, so a neighbour's takes one addition."""
         nearest = nearest_points(projected.reshape(-1, 8))

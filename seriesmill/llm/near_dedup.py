@@ -4,61 +4,30 @@
 2. Classes that share a band form candidate groups. Their texts are compared on full sets, in blocks of bounded size,
    and a block reports one link per row rather than pairs.
 3. A group too large for one block is dealt into blocks twice over, which joins up a crowd of near copies in linear
-   work. If it still holds several components, the rest is exact: members with too few shingles in common with other
-   components are ruled out, which disposes of texts that merely share a passage, and the others meet in tiles.
+   work. If it still holds several components, members with too few shingles in common with other components are
+   ruled out, which disposes of texts that merely share a passage.
+4. The others lose the shingles that their group has in common, and are split by a second level of bands.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.llm.arrays import as_lists, distinct_runs, mix, offsets_of, ranges, run_sums
-from seriesmill.llm.blocking import TILE, candidate_groups, counted, join_back, least_reachable, map_blocks, size, tiled
-from seriesmill.llm.minhash import band_keys, bands_needed
+from seriesmill.llm.arrays import as_lists, mix, offsets_of, run_sums
+from seriesmill.llm.blocking import candidate_groups, counted, join_back, join_crowds, map_blocks, size
+from seriesmill.llm.minhash import band_keys
 from seriesmill.llm.overlap import shared_with_other_components
-from seriesmill.llm.tasks import attach, slices, unused_name, with_fields
-from seriesmill.llm.words import BETWEEN_WHITESPACE, Words, shingle_hashes
+from seriesmill.llm.residuals import links_in_random_blocks, remaining_links, with_residuals
+from seriesmill.llm.shingle_sets import LINKS, Similarity, link_blocks, listed_sets, shingle_sets
+from seriesmill.llm.tasks import unused_name, with_fields
 from seriesmill.operators.components import connected_components
-from seriesmill.skew.joins import lookup
+from seriesmill.skew.joins import MAX_BROADCAST_BYTES, broadcast_size, lookup, narrowed
 from seriesmill.storage.scratch import compacted, compacted_with
 
 _FINGERPRINT = ["high", "low"]
-_MATRIX_CELLS = 1 << 21
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are near copies, and how hard to look for them.
-
-    A pair exactly at ``threshold`` shares no band with probability ``miss_rate`` at most; closer pairs far less often.
-    A block holds about ``block_rows`` texts, or fewer if they have more than ``block_shingles`` between them.
-    """
-
-    threshold: float = 0.75
-    shingle_words: int = 5
-    band_rows: int = 4
-    miss_rate: float = 6e-6
-    block_rows: int = 128
-    block_shingles: int = 1 << 19
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
-            raise ValueError("threshold must lie in (0, 1] and miss_rate in (0, 1)")
-
-    @property
-    def bands(self) -> int:
-        return bands_needed(self.threshold, self.band_rows, self.miss_rate)
-
-    def reached_by(self, shared, one_size, other_size):
-        """Whether sets of these sizes with ``shared`` shingles in common are near copies, in integer arithmetic."""
-        least = Fraction(self.threshold).limit_denominator(1_000_000)
-        return shared * least.denominator >= (one_size + other_size - shared) * least.numerator
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,18 +47,22 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each document that :func:`near_duplicates` keeps.
 
-    Rows without a ``doc_id`` aren't compared, and all stay.
+    Rows without a ``doc_id`` aren't compared, and all stay. The others aren't shuffled if the list of the dropped ones
+    is measured small enough to broadcast.
     """
-    copies, number = unused_name(documents, "copies"), unused_name(documents, "number")
-    kept = _verdicts(documents, similarity).where("kept").select("doc_id", "text_hash", F.col("copies").alias(copies))
-    kept, measures = compacted_with(kept, repeated=F.count_if(F.col(copies) > 1))
-    key = {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
-    unnamed = F.col("doc_id").isNull()
-    rows = attach(documents, kept, key).where(unnamed | F.col(copies).isNotNull()).drop(copies)
+    verdicts = _verdicts(documents, similarity).where(~F.col("kept") | (F.col("copies") > 1))
+    verdicts, measures = compacted_with(verdicts, repeated=F.count_if("kept"), bytes=broadcast_size(["doc_id"]))
+    verdicts = verdicts.hint("broadcast" if measures["bytes"] <= MAX_BROADCAST_BYTES else "shuffle_hash")
+    same_id = documents["doc_id"].cast("long") == verdicts["doc_id"]
+    single = documents.join(verdicts, same_id, "left_anti")
     if not measures["repeated"]:
-        return rows
-    by_content = Window.partitionBy(*key.values()).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    return rows.withColumn(number, F.row_number().over(by_content)).where(unnamed | (F.col(number) == 1)).drop(number)
+        return single
+    is_chosen = same_id & verdicts["kept"] & (F.xxhash64(documents["text"]) == verdicts["text_hash"])
+    number, by_content = unused_name(documents, "number"), F.xxhash64(F.to_json(F.struct("*")))
+    numbered = documents.join(verdicts, is_chosen, "left_semi").withColumn(
+        number, F.row_number().over(Window.partitionBy("doc_id").orderBy(by_content))
+    )
+    return single.union(numbered.where(F.col(number) == 1).drop(number))
 
 
 def _verdicts(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -130,8 +103,9 @@ def _components(texts: DataFrame, classes: DataFrame, similarity: Similarity) ->
     groups = candidate_groups(entries).groupBy("id").agg(F.collect_set("group").alias("group"))
     identity = ["id", "text_hash"]
     members = compacted(groups.join(classes.select(*identity, "n_shingles"), "id"))
-    members = members.withColumn("group", F.explode("group"))
-    sizes = members.groupBy("group").agg(F.ceil(F.sum(_load(similarity))).alias("blocks"), size())
+    texts, members = narrowed(texts, members.select("id")), members.withColumn("group", F.explode("group"))
+    blocks = F.ceil(F.sum(similarity.load(F.col("n_shingles"))))
+    sizes = members.groupBy("group").agg(blocks.alias("blocks"), size())
     places = (
         join_back(members, sizes, "group")
         .groupBy(*identity)
@@ -142,23 +116,22 @@ def _components(texts: DataFrame, classes: DataFrame, similarity: Similarity) ->
         crowded=F.count_if(F.array_max("places.blocks") > 1),
     )
     placed = candidates.select("id", "n_shingles", "text", F.inline("places"))
-
-    deals = F.array(*(F.pmod(F.xxhash64("id", "group", F.lit(deal)), 2 * F.col("blocks") - 1) for deal in range(2)))
-    dealt = placed.select("group", F.explode(F.array_distinct(deals)).alias("block"), "id", "text")
-    components = connected_components(_links(dealt, ["group", "block"], similarity))
+    components = connected_components(_links_in_dealt_blocks(placed, similarity))
     if not measures["crowded"]:
         return components
 
     crowded = placed.where(F.col("blocks") > 1).select("group", "id", "n_shingles")
     undecided, measures = compacted_with(
-        _undecided(compacted(_labelled(crowded, components)), candidates, similarity),
+        _undecided(_in_divided_groups(crowded, components), candidates, similarity),
         unsettled=F.count_if(~F.col("settled")),
     )
     if not measures["unsettled"]:
         return components
-    links = _links(tiled(undecided, F.ceil).select(*TILE, "id", "text", "component"), TILE, similarity, "component")
-    links, count = counted(links)
-    return connected_components(links.union(components)) if count else components
+    reduced = compacted(with_residuals(undecided, similarity))
+    for find_links in (links_in_random_blocks, remaining_links):
+        links, count = counted(find_links(_in_divided_groups(reduced, components), similarity))
+        components = connected_components(links.union(components)) if count else components
+    return components
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -166,20 +139,14 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "id"))
 
 
-def _load(similarity: Similarity) -> Column:
-    """The share of a block that a text takes. Any two texts fit into one."""
-    share = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_rows))
-    return F.least(share, F.lit(0.5))
-
+def _in_divided_groups(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the groups that hold several components, with their ``component`` and the group's ``smallest``.
 
-def _undecided(crowded: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of crowded groups that could still be linked to another component, with their texts.
-
-    At best, a member's partner has all the shingles that the member shares with other components, and is no larger
-    than it must be. Those in their group's largest component are ``settled``.
+    Those in their group's largest component are ``settled``.
     """
+    members = compacted(_labelled(members, components))
     divided = (
-        crowded.groupBy("group", "component")
+        members.groupBy("group", "component")
         .agg(size(), F.min("n_shingles").alias("smallest"))
         .groupBy("group")
         .agg(
@@ -189,78 +156,43 @@ def _undecided(crowded: DataFrame, candidates: DataFrame, similarity: Similarity
         )
         .where(F.col("main.size") < F.col("size"))
     )
-    place = F.struct("group", "smallest", (F.col("component") == F.col("main.component")).alias("settled"))
-    members = (
-        join_back(crowded, divided, "group")
-        .groupBy("id")
-        .agg(F.first("component").alias("component"), F.collect_list(place).alias("places"))
-    )
+    settled = F.col("component") == F.col("main.component")
+    return join_crowds(members, divided, "group").withColumn("settled", settled).drop("main")
+
+
+def _undecided(crowded: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of crowded groups that could still be linked to another component, with their texts.
+
+    At best, a member's partner has all the shingles that the member shares with other components, and is no larger
+    than it must be.
+    """
+    places = F.collect_list(F.struct("group", "smallest", "settled"))
+    members = crowded.groupBy("id").agg(F.first("component").alias("component"), places.alias("places"))
     texts = candidates.select("id", "n_shingles", "text").join(members.hint("shuffle_hash"), "id")
     texts, measures = compacted_with(texts, shingles=F.sum("n_shingles"))
-    sets = partial(_shingle_sets, similarity=similarity)
+    sets = partial(shingle_sets, similarity=similarity)
     bounds, shared = shared_with_other_components(texts, sets, measures["shingles"] or 0), F.col("shared")
     return (
         texts.join(bounds.hint("shuffle_hash"), "id")
         .select("*", F.inline("places"))
         .where(similarity.reached_by(shared, F.col("n_shingles"), F.greatest(shared, "smallest")))
-        .select("group", "id", _load(similarity).alias("load"), "settled", "text", "component")
+        .select("group", "id", "n_shingles", "settled", "text")
     )
 
 
-def _links(rows: DataFrame, keys: list[str], similarity: Similarity, node: str = "id") -> DataFrame:
-    return map_blocks(rows, keys, partial(_link_blocks, similarity=similarity, node=node), "node long, parent long")
-
+def _links_in_dealt_blocks(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    def link(batch: pa.RecordBatch, blocks: np.ndarray) -> pa.RecordBatch:
+        return link_blocks(batch, blocks, listed_sets(batch["text"], similarity), similarity)
 
-def _shingle_sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles as 64-bit hashes, and the texts' offsets."""
-    words, width = Words.of(texts, BETWEEN_WHITESPACE), similarity.shingle_words
-    n_words = np.diff(words.offsets)
-    # Blanks fill a short text up to one shingle.
-    blanks = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)
-    hashes = np.insert(words.hashes(), np.repeat(words.offsets[1:], blanks), 0)
-    counts = np.maximum(n_words + blanks - width + 1, 0)
-    shingles = shingle_hashes(hashes, width)[ranges(offsets_of(n_words + blanks)[:-1], counts)]
-    return distinct_runs(shingles.view(np.int64), offsets_of(counts))
+    deals = F.array(*(F.pmod(F.xxhash64("id", "group", F.lit(deal)), 2 * F.col("blocks") - 1) for deal in range(2)))
+    dealt = placed.withColumn("block", F.explode(F.array_distinct(deals))).drop("blocks")
+    dealt = dealt.withColumns({"component": F.col("id"), "on_left": F.lit(True), "on_right": F.lit(True)})
+    return map_blocks(dealt, ["group", "block"], link, LINKS)
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> tuple:
-    shingles, offsets = _shingle_sets(texts, similarity)
+    shingles, offsets = shingle_sets(texts, similarity)
     sizes, unsigned = np.diff(offsets), shingles.view(np.uint64)
     keys = band_keys(unsigned, np.unique(offsets), similarity.bands, similarity.band_rows)
     bands = as_lists(keys.ravel(), offsets_of((sizes > 0) * similarity.bands))
     return sizes, run_sums(shingles, offsets), run_sums(mix(unsigned).view(np.int64), offsets), bands
-
-
-def _link_blocks(batch: pa.RecordBatch, blocks: np.ndarray, similarity: Similarity, node: str) -> pa.RecordBatch:
-    """Link each row's ``node`` to that of the first row that it reaches within its block."""
-    sets = []
-    for part in slices(batch["text"]):
-        shingles, offsets = _shingle_sets(batch["text"][part], similarity)
-        sets += np.split(shingles, offsets[1:-1])
-    ids = batch[node].to_numpy()
-    parents = ids.copy()
-    for start, stop in pairwise(blocks.tolist()):
-        sizes = np.array([len(shingles) for shingles in sets[start:stop]])
-        linked = similarity.reached_by(_intersections(sets[start:stop], sizes), sizes[:, None], sizes)
-        parents[start:stop] = ids[start + least_reachable(stop - start, *np.nonzero(linked))]
-    return pa.record_batch([ids[ids != parents], parents[ids != parents]], ["id", "parent"])
-
-
-def _intersections(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """The sizes of all intersections of different sets, as a product of the matrix of their repeated shingles."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles, kind="stable")
-    same = np.diff(shingles[order]) == 0
-    like_previous, like_next = np.append(False, same), np.append(same, False)
-    repeated = like_previous | like_next
-    rows = np.repeat(np.arange(len(sets)), sizes)[order[repeated]]
-    columns = np.cumsum(~like_previous[repeated]) - 1
-
-    shared = np.zeros((len(sets), len(sets)), np.int64)
-    total, width = np.count_nonzero(like_next & ~like_previous), max(1, _MATRIX_CELLS // len(sets))
-    for first in range(0, total, width):
-        start, stop = np.searchsorted(columns, [first, first + width])
-        matrix = np.zeros((len(sets), min(width, total - first)), np.float32)
-        matrix[rows[start:stop], columns[start:stop] - first] = 1
-        shared += (matrix @ matrix.T).astype(np.int64)
-    return shared

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seriesmill.llm import embedding_dedup
 from seriesmill.llm.embedding_dedup import embedding_duplicates
@@ -63,6 +64,45 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
     assert compared == [0]
 
 
+def leaning(count, share, seed):
+    """Unit vectors of which any two have a cosine of about ``share``, as text embeddings often do."""
+    draw = np.random.default_rng(seed)
+    vectors = share**0.5 * np.eye(64)[seed] + ((1 - share) / 64) ** 0.5 * draw.normal(size=(count, 64))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def pairs_and_recall(spark, monkeypatch, vectors, **options):
+    """The share of all pairs that tiles compare, and that of 500 planted links that are found."""
+    pairs, map_blocks = [], embedding_dedup.map_blocks
+
+    def watched(rows, keys, *arguments):
+        sides = rows.groupBy(*keys).agg(*(F.count_if(F.col("block") == F.col(side)) for side in keys[1:]))
+        pairs.extend(one * other for *_, one, other in tuples(sides))
+        return map_blocks(rows, keys, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_blocks", watched)
+    across = np.random.default_rng(9).normal(size=(500, 64))
+    across -= (across * vectors[:500]).sum(axis=1, keepdims=True) * vectors[:500]
+    planted = 0.981 * vectors[:500] + (1 - 0.981**2) ** 0.5 * across / np.linalg.norm(across, axis=1, keepdims=True)
+    vectors = np.vstack([planted, vectors])
+    found = embedding_duplicates(table(spark, vectors, np.zeros(len(vectors), int)), **options)
+    recalled = found.where("vec_id = component_id + 500 AND vec_id < 1000").count()
+    return sum(pairs) / math.comb(len(vectors), 2), recalled / 500
+
+
+def test_vectors_that_share_a_direction_are_kept_apart(spark, monkeypatch):
+    compared, recall = pairs_and_recall(spark, monkeypatch, leaning(16_000, 0.8, 0))
+    assert compared < 0.02 and recall >= 0.99
+
+
+def test_a_dense_region_that_the_sample_missed_is_hashed_again(spark, monkeypatch):
+    samplers = [embedding_dedup._sampled_cosines] * 9 + [lambda classes, count: (np.zeros(100), count)]
+    monkeypatch.setattr(embedding_dedup, "_sampled_cosines", lambda *arguments: samplers.pop()(*arguments))
+    vectors = np.vstack([leaning(3000, 0.85, 1), leaning(1000, 0, 2)])
+    compared, recall = pairs_and_recall(spark, monkeypatch, vectors, block_rows=32)
+    assert compared < 0.2 and recall >= 0.99 and len(samplers) < 9
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     alone = [*((vector, 1) for vector in unusable), *[([1.0, 1.0], None)] * 2, ([1.0, 1.0], 2), ([1.0, 1.0, 0.0], 1)]

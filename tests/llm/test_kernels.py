@@ -16,6 +16,7 @@ from seriesmill.llm.blocking import least_reachable
 from seriesmill.llm.lattice import LatticeHash, nearest_points, roots
 from seriesmill.llm.minhash import band_keys, bands_needed
 from seriesmill.llm.tasks import slices, whole_groups
+from seriesmill.llm.window_automaton import WindowAutomaton
 from seriesmill.llm.words import BETWEEN_PUNCTUATION, BETWEEN_WHITESPACE, Words
 from tests.llm.support import ascii_lower
 
@@ -37,6 +38,29 @@ def test_the_automaton_finds_every_occurrence(patterns, text, repeats):
     assert sorted(zip(*found)) == sorted(expected)
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(1, 2), max_size=9), max_size=6),
+    st.lists(SYMBOLS | st.integers(1, 2), max_size=40),
+    st.integers(1, 9),
+    st.integers(1, 5),
+)
+def test_the_window_automaton_finds_every_window_and_its_texts(items, text, repeats, window):
+    items, text = [*items, [2, 1, 2]], text * repeats
+    offsets = offsets_of(np.array(list(map(len, items)), int))
+    automaton = WindowAutomaton(WindowAutomaton.build(np.array(sum(items, [])), offsets, window), window)
+    first, lengths, patterns = automaton.matches(np.array(text, np.int64))
+    which, sources = automaton.sources(patterns)
+    expected = {
+        (start, width, number)
+        for number, item in enumerate(items)
+        for place, start in product(range(len(item)), range(len(text)))
+        if place + (width := min(window, len(item))) <= len(item)
+        and text[start : start + width] == item[place : place + width]
+    }
+    assert set(zip(first[which], lengths[which], sources)) == expected
+
+
 @pytest.mark.parametrize(
     ("rule", "pattern"), [(BETWEEN_WHITESPACE, r"[^ \t-\r]+"), (BETWEEN_PUNCTUATION, r"[^\0-/:-`{-\x7f]+")]
 )
@@ -82,7 +106,7 @@ def test_no_neighbour_is_closer_than_the_decoded_lattice_point():
 @pytest.mark.parametrize("count", [10**3, 10**9])
 def test_pairs_at_the_threshold_meet_and_strangers_do_not(count):
     one, across = np.linalg.qr(np.random.default_rng(1).normal(size=(1000, 64, 2)))[0].transpose(2, 0, 1)
-    index = LatticeHash(0.98, count, probes=4, miss_rate=1e-3)
+    index = LatticeHash.fitted(0.98, (one * across).sum(axis=1), count, probes=4, miss_rate=1e-3)
     own, near, far = (index.cells(units) for units in (one, 0.98 * one + (1 - 0.98**2) ** 0.5 * across, across))
 
     def meeting(other):

@@ -6,12 +6,12 @@ from itertools import combinations
 
 import pytest
 
-from seriesmill.llm import near_dedup
+from seriesmill.llm import near_dedup, residuals
 from seriesmill.llm.arrays import bytes_of
 from seriesmill.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from seriesmill.llm.overlap import shared_with_other_components
 from tests.llm.support import TEXTS, ascii_lower, clashes_survive, prose, texts_frame, with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 
 def brute_force(texts):
@@ -48,13 +48,79 @@ def test_components_match_all_pairs_however_small_the_blocks(spark, hot_keys, bl
 
 
 def test_neither_a_crowd_of_near_copies_nor_a_shared_passage_reaches_the_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "tiled", lambda *arguments: pytest.fail("members were left to compare"))
+    monkeypatch.setattr(near_dedup, "with_residuals", lambda *arguments: pytest.fail("members were left to compare"))
     crowd = [edited(prose(0, 150), 1, seed) for seed in range(300)]
     quoting = [prose(1, 80) + prose(2000 + seed, 40) for seed in range(300)]
     result = near_duplicates(texts_frame(spark, list(map(" ".join, crowd + quoting))), Similarity(block_rows=16))
     assert result.where("kept").count() == 301
 
 
+def templated_pages(count, seed=0):
+    """Pages of 300 words, of which every twentieth is one of 30 choices. A typical pair's similarity is 0.62."""
+    draw, template = random.Random(seed), prose(0, 300)
+    choose = {place: prose(place, 30) for place in range(10, 300, 20)}
+    return [[draw.choice(choose.get(place, [word])) for place, word in enumerate(template)] for _ in range(count)]
+
+
+def sharing_choices(page, other, count, seed):
+    """``other`` with some choices of ``page``. Seven make them near copies, just."""
+    places = random.Random(seed).sample(range(10, 300, 20), count)
+    return [page[place] if place in places else word for place, word in enumerate(other)]
+
+
+def test_the_second_level_of_bands_loses_no_link_among_templated_pages(spark, hot_keys, monkeypatch):
+    with_keys, remaining = [], near_dedup.remaining_links
+
+    def watched(members, similarity):
+        with_keys.extend(has_keys for (has_keys,) in tuples(members.selectExpr("size(keys) > 0")))
+        return remaining(members, similarity)
+
+    monkeypatch.setattr(near_dedup, "remaining_links", watched)
+    pages = templated_pages(400)
+    others = enumerate(templated_pages(60, 1))
+    pages += [sharing_choices(pages[seed], other, 6 + seed % 2, seed) for seed, other in others]
+    pages += [page[:end] for page in pages[:5] for end in (230, 280)]
+    texts = list(map(" ".join, pages))
+    assert_same_rows(near_duplicates(texts_frame(spark, texts), Similarity(block_rows=4)), brute_force(texts))
+    assert sum(with_keys) > 400
+
+
+def test_a_member_without_bands_meets_its_whole_group(spark):
+    schema = "group long, id long, component long, n_shingles long, residual array<long>, keys array<long>"
+    rows = [(0, one, one, 100, list(range(100 * one, 100 * one + 20 + one)), [one % 3]) for one in range(1, 20)]
+    members = frame(spark, schema, [*rows, (0, 0, 0, 100, [], [])])
+    members = members.selectExpr("*", "0.25D AS load", "true AS banded", "id = 19 AS settled")
+    linked = {node for link in tuples(residuals.remaining_links(members, Similarity())) for node in link}
+    assert linked == set(range(9))
+
+
+def test_twice_the_templated_pages_take_about_twice_the_copies(spark, monkeypatch):
+    copies, map_blocks = {1500: 0, 3000: 0}, residuals.map_blocks
+    for count in copies:
+
+        def watched(rows, *arguments):
+            copies[count] += rows.count()
+            return map_blocks(rows, *arguments)
+
+        for module in (near_dedup, residuals):
+            monkeypatch.setattr(module, "map_blocks", watched)
+        pages = templated_pages(count)
+        pages[50:100] = [sharing_choices(pages[seed], pages[50 + seed], 7, seed) for seed in range(50)]
+        found = near_duplicates(texts_frame(spark, list(map(" ".join, pages))))
+        component = dict(tuples(found.select("doc_id", "component_id")))
+        assert all(component[seed] == component[50 + seed] for seed in range(50))
+    assert copies[3000] <= 2.2 * copies[1500]
+
+
+def test_only_ids_and_the_texts_of_candidates_are_shuffled(spark, hot_keys, monkeypatch):
+    passed, narrowed = [], near_dedup.narrowed
+    monkeypatch.setattr(near_dedup, "narrowed", lambda *sides: passed.append(narrowed(*sides)) or passed[-1])
+    texts = [" ".join(prose(seed, 50)) for seed in range(40)]
+    kept = drop_near_duplicates(texts_frame(spark, [*texts, f"{texts[7]} more"]))
+    assert sorted(tuples(passed[0].select("id"))) == [(7,), (40,)]
+    assert "Exchange hash" not in plan_of(passed[0]) + plan_of(kept) and kept.count() == 40
+
+
 def test_shared_elements_are_counted_across_tasks_and_never_too_low(spark):
     rows = [(1, 1, "abxy"), (2, 1, "abc"), (3, 3, "cd"), (4, 4, "dye"), (5, 5, "f")]
     rows += [(doc_id, 10, "g") for doc_id in range(10, 70)]
