@@ -19,6 +19,7 @@ from seriesmill.storage.scratch import scratch_folder
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 2
+TOXIC_KINDS = 3
 TOXIC_THRESHOLD = 0.5
 
 
@@ -98,13 +99,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document is toxic, with the probabilities along the chain."""
     scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_chain(spark, data_dir))
-    return scored.select("doc_id", (F.col("p_toxic") > TOXIC_THRESHOLD).alias("toxic"), "p_toxic", "p_junk")
+    kinds = (f"p_toxic_{kind + 1}" for kind in range(TOXIC_KINDS))
+    return scored.select("doc_id", (F.col("p_toxic") > TOXIC_THRESHOLD).alias("toxic"), "p_toxic", *kinds)
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> Chain:
-    """The chain for the two kinds of unwanted text that ``labels`` marks: junk first, then toxic text."""
-    labels = read_corpus_table(spark, data_dir, "labels").withColumn("junk", F.col("quality") == 0)
-    return train_chain(read_corpus_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
+    """The chain of three kinds of toxicity, found among the texts that ``labels`` marks, and then toxicity itself."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_chain(documents, labels, ["toxic"], kinds=TOXIC_KINDS)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each category has a linear model over the words and word stems that a text contains, and over the probabilities of the
 categories before it. In training, those come from models that didn't see the row, so a later link learns how far an
-earlier one can be trusted on new text.
+earlier one can be trusted on new text. Where the labels only say that a text is toxic, the earlier categories are the
+*kinds* into which the toxic texts fall by their telling words.
 
 Counts are set against the text's length (Singhal et al., "Pivoted Document Length Normalization", 1996), so that a long
 clean text doesn't gather suspicion by chance. A feature is penalised the less, the more one-sided it is (Wang and
@@ -17,10 +18,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.llm.arrays import as_lists, counted_runs, distinct_runs, elements_of, mix, offsets_of, owners, run_sums
+from seriesmill.llm.arrays import (
+    as_lists,
+    counted_runs,
+    distinct_runs,
+    elements_of,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_sums,
+)
+from seriesmill.llm.kinds import cluster_rows
 from seriesmill.llm.logistic import fit_logistic, sigmoid
 from seriesmill.llm.tasks import share, with_fields
 from seriesmill.llm.words import BETWEEN_PUNCTUATION, Words
@@ -29,21 +41,24 @@ from seriesmill.storage.scratch import checkpointed_with, compacted_with
 _STEM_BYTES = (4, 6, 8)
 # The shortlist sees all rows, so it is lenient, and leaves the real choice to each model's own rows.
 _SHORTLIST_LENIENCY = 0.5
-# A feature whose shares in the two classes differ by this log ratio is penalised like an earlier category.
+# A feature whose shares in the two classes differ by this log ratio bears the penalties as they are given.
 _TELLING_LOG_RATIO = 4.0
+# One probability speaks for several words and their stems, so its weight may be that much larger at the same cost.
+_EARLIER_SCALE = 4.0
 
 
 @dataclass(frozen=True)
 class Training:
     """Bounds and penalties for :func:`train_chain`.
 
-    The chain is fitted on at most ``max_rows`` distinct labelled texts, drawn by a hash of their IDs. Spark shortlists
-    every feature that speaks for a category, however many do, and only those are collected. A feature enters a
-    model if its G-statistic on that model's rows reaches ``min_statistic``; the default is a p-value of 1 in 10,000.
-    It must be commoner inside the category than outside, so that no harmless word can excuse an insult.
+    The chain is fitted on at most ``max_rows`` distinct labelled texts of ``max_bytes`` in all, drawn by a hash of
+    their IDs. Spark shortlists every feature that speaks for a category, however many do, and only those are collected.
+    A feature enters a model if its G-statistic on that model's rows reaches ``min_statistic``; the default is a p-value
+    of 1 in 10,000. It must be commoner inside the category than outside, so that no harmless word can excuse an insult.
     """
 
     max_rows: int = 20_000
+    max_bytes: int = 128 << 20
     min_statistic: float = 15.0
     folds: int = 3
     l1: float = 0.1
@@ -106,10 +121,13 @@ class Chain:
 
 
 def train_chain(
-    documents: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training = Training()
+    documents: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training = Training(), kinds: int = 0
 ) -> Chain:
     """Fit a link for each of ``categories``, in that order. These are 0/1 columns of ``labels``, joined by ``doc_id``.
 
+    With ``kinds``, each category's texts are clustered into so many, from the commonest to the rarest. These become
+    the categories ``NAME_1``, ``NAME_2`` and so on, right before it.
+
     A null label leaves the row out of that category only. Rows without a ``doc_id`` or a text teach nothing, copies of
     a labelled text count once, and of repeated labels the greatest. A category with one class predicts its smoothed
     share, one without labels 0.
@@ -123,11 +141,16 @@ def train_chain(
     lengths = Lengths(max(1, n_words.sum()) / max(1, len(n_words)), n_words.max(initial=0))
     design = _Design(lengths.normalized(Bags(features.to_numpy(), offsets, counts), n_words), len(vocabulary), training)
     fold = table["text_hash"].to_numpy() % training.folds
-    links, out_of_fold = {}, np.zeros((len(table), len(names)))
-    for index, (name, category) in enumerate(zip(names, categories)):
-        truth, earlier = table[name].cast(pa.float64()).to_numpy(), out_of_fold[:, :index]
+    truths = {}
+    for name, category in zip(names, categories):
+        truth = table[name].cast(pa.float64()).to_numpy()
+        truths |= {f"{category}_{number}": own for number, own in enumerate(design.kinds(truth, kinds), 1)}
+        truths[category] = truth
+    links, out_of_fold = {}, np.zeros((len(table), len(truths)))
+    for index, (category, truth) in enumerate(truths.items()):
+        earlier = out_of_fold[:, :index]
         links[category] = design.fit(truth, earlier)
-        for left_out in range(training.folds if index + 1 < len(names) else 0):
+        for left_out in range(training.folds if index + 1 < len(truths) else 0):
             unseen = fold == left_out
             link = design.fit(np.where(unseen, np.nan, truth), earlier)
             out_of_fold[unseen, index] = link.predict(design.bags, earlier)[unseen]
@@ -147,7 +170,10 @@ def score_toxicity(documents: DataFrame, chain: Chain) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, chain: Chain, categories: Sequence[str], threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns unchanged, for which none of ``categories`` is likelier than ``threshold``."""
+    """The rows, with all their columns unchanged, for which none of ``categories`` is likelier than ``threshold``.
+
+    A row that ties with the threshold stays.
+    """
     scored = score_toxicity(documents.select("text", F.struct("*").alias("row")), chain)
     return scored.where(F.array_max(F.array(*(f"p_{name}" for name in categories))) <= threshold).select("row.*")
 
@@ -186,12 +212,17 @@ def _sample(
     )
     texts = documents.select("doc_id", F.col("text").cast("string")).dropna()
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    copies = texts.drop("text").join(labelled, "doc_id").groupBy("text_hash", *names)
+    sized = texts.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= training.max_bytes)
+    copies = sized.drop("text").join(labelled, "doc_id").groupBy("text_hash", "bytes", *names)
     distinct, measured = compacted_with(copies.agg(F.min("doc_id").alias("doc_id")))
     # Thinning first keeps the limit from merging a full sample from every partition.
     stride = max(1, measured["count"] // (2 * training.max_rows))
     thinned = distinct.where(F.pmod(F.xxhash64("doc_id"), stride) == 0)
-    chosen = thinned.orderBy(F.xxhash64("doc_id"), "text_hash").limit(training.max_rows)
+    draw = F.xxhash64("doc_id"), "text_hash"
+    chosen = thinned.orderBy(*draw).limit(training.max_rows)
+    # All rows that are left have the same remainder, so this is a running total of the bounded draw.
+    so_far = F.sum("bytes").over(Window.partitionBy(F.pmod(draw[0], stride)).orderBy(*draw))
+    chosen = chosen.withColumn("bytes", so_far).where(F.col("bytes") <= training.max_bytes).drop("bytes")
     # A document's row may itself be repeated.
     sample = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).drop("doc_id").distinct()
     return checkpointed_with(sample, **_class_sizes(names))
@@ -261,13 +292,30 @@ class _Design:
         weights, used = np.zeros(len(self._columns), np.float32), ~np.isnan(truth)
         if not used.any():
             return Link(weights, np.zeros(earlier.shape[1]), -np.inf)
-        members = truth == 1, truth == 0
-        present = [np.array([np.count_nonzero(member.take(rows)) for rows, _ in self._columns]) for member in members]
-        classes = *present, *map(np.count_nonzero, members)
-        statistic, scale = _g_statistic(*classes, np), _log_ratio(*classes) / _TELLING_LOG_RATIO
+        statistic, scale = self._evidence(truth)
         chosen = np.argsort(-statistic, kind="stable")[: np.count_nonzero(statistic >= self._training.min_statistic)]
         columns = [(np.arange(len(truth)), likely) for likely in earlier.T] + [self._columns[one] for one in chosen]
-        scales = np.append(np.ones(earlier.shape[1]), scale[chosen])
+        scales = np.append(np.full(earlier.shape[1], _EARLIER_SCALE), scale[chosen])
         fitted, intercept = fit_logistic(columns, truth, self._training.l1, self._training.l2, scales)
         weights[chosen] = fitted[earlier.shape[1] :]
         return Link(weights, fitted[: earlier.shape[1]], intercept)
+
+    def kinds(self, truth: np.ndarray, count: int) -> list[np.ndarray]:
+        """The truth for each of ``count`` kinds of a category, by the features that speak for it."""
+        if not count:
+            return []
+        (statistic, scale), members = self._evidence(truth), np.flatnonzero(truth == 1)
+        starts, lengths = self.bags.offsets[members], np.diff(self.bags.offsets)[members]
+        features = self.bags.features[ranges(starts, lengths)]
+        telling = np.flatnonzero(statistic[features] >= self._training.min_statistic)
+        features, offsets = features[telling], np.searchsorted(telling, offsets_of(lengths))
+        kind = np.full(len(truth), -1)
+        kind[members] = cluster_rows(features, offsets, scale[features] ** 2, count)
+        return [truth * (kind == number) for number in range(count)]
+
+    def _evidence(self, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How surely and how strongly each feature speaks for the rows whose ``truth`` is 1."""
+        members = truth == 1, truth == 0
+        present = [np.array([np.count_nonzero(member.take(rows)) for rows, _ in self._columns]) for member in members]
+        classes = *present, *map(np.count_nonzero, members)
+        return _g_statistic(*classes, np), _log_ratio(*classes) / _TELLING_LOG_RATIO

@@ -4,6 +4,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -12,8 +13,10 @@ from tokenizers import Tokenizer
 from seriesmill.llm import queries, statements
 from seriesmill.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER, read_corpus_table, tokenizer_file
 from seriesmill.llm.toxicity import score_toxicity, train_chain
+from tests.llm import test_licenses as licenses
 from tests.llm.test_decontamination import brute_force
 from tests.llm.test_token_files import expected_rows
+from tests.llm.test_toxicity import dense_chain, without_earlier_links
 from tests.support import assert_same_rows, by_key, tuples
 
 
@@ -85,12 +88,21 @@ def test_licenses(spark, sample_dir, texts):
     for name, wording in {"MIT": "under the MIT License", "GPL-3.0": "GNU General Public License, version 3"}.items():
         quoting = {doc_id for doc_id, text in texts.items() if wording in text}
         assert quoting and quoting == {doc_id for doc_id, row in results.items() if name in row.licenses}
+    assert [results[doc_id].licenses for doc_id in texts] == list(licenses.brute_force(texts.values()))
 
 
-def test_toxicity_on_held_out_labels(spark, sample_dir, texts):
-    assert by_key(queries.document_toxicity(spark, sample_dir), "doc_id").keys() == texts.keys()
+def test_toxicity_comes_through_the_chain(spark, sample_dir, texts):
+    results = by_key(queries.document_toxicity(spark, sample_dir), "doc_id")
+    chain = queries.toxicity_chain(spark, sample_dir)
+    actual = np.array([[results[doc_id][f"p_{name}"] for name in chain.links] for doc_id in texts])
+    assert results.keys() == texts.keys()
+    assert actual == pytest.approx(dense_chain(chain, texts.values()), abs=1e-4)
+    assert np.abs(actual - without_earlier_links(chain).predict(pa.array(texts.values())))[:, -1].max() > 0.2
+
+
+def test_toxicity_on_held_out_labels(spark, sample_dir):
     documents, labels = (read_corpus_table(spark, f"{sample_dir}/../sf0.1", name) for name in ("documents", "labels"))
-    chain = train_chain(documents, labels.where("doc_id % 4 > 0"), ["toxic"])
+    chain = train_chain(documents, labels.where("doc_id % 4 > 0"), ["toxic"], kinds=queries.TOXIC_KINDS)
     held_out = score_toxicity(documents.join(labels.where("doc_id % 4 = 0"), "doc_id"), chain)
     truth, predicted = np.array(tuples(held_out.selectExpr("toxic = 1", "p_toxic > 0.5"))).T
     assert predicted[truth].mean() >= 0.9 and predicted[~truth].mean() <= 0.003

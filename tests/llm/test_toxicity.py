@@ -1,14 +1,19 @@
 """The classifier chain on held-out texts. The offensive words are made up."""
 
 import random
+import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seriesmill.llm import toxicity
 from seriesmill.llm.logistic import fit_logistic, sigmoid
 from seriesmill.llm.toxicity import Training, drop_toxic, score_toxicity, train_chain
-from tests.llm.support import TEXTS, clashes_survive, prose, texts_frame, with_clashes
+from seriesmill.llm.words import BETWEEN_PUNCTUATION, Words
+from tests.llm.support import TEXTS, ascii_lower, clashes_survive, prose, texts_frame, with_clashes
 from tests.support import assert_same_rows, frame, tuples
 
 LABELS = "doc_id long, insult int, threat int, severe int"
@@ -44,6 +49,55 @@ def test_every_category_is_right_on_held_out_texts(spark, chain):
     assert (chain.links["severe"].earlier > 0).all()
 
 
+def dense_chain(chain, texts):
+    """The chain's probabilities from a full matrix of counts, filled word by word."""
+    column = {feature: place for place, feature in enumerate(chain.vocabulary.to_pylist())}
+    matrix, (mean, longest) = np.zeros((len(texts), len(column))), (chain.lengths.mean, chain.lengths.longest)
+    worded = [re.findall(r"[^\0-/:-`{-\x7f]+", ascii_lower(text)) for text in texts]
+    distinct = list({word for words in worded for word in words})
+    hashes, offsets = toxicity._features(Words.of(pa.array(distinct), BETWEEN_PUNCTUATION))
+    features = dict(zip(distinct, np.split(hashes, offsets[1:-1])))
+    for row, words in enumerate(worded):
+        for feature, count in Counter(feature for word in words for feature in features[word].tolist()).items():
+            if feature in column:
+                matrix[row, column[feature]] = 2 * mean * max(count / (mean + len(words)), 1 / (mean + longest))
+    for link in chain.links.values():
+        margins = matrix @ np.append(link.weights, link.earlier) + link.intercept
+        matrix = np.column_stack([matrix, np.exp(-np.logaddexp(0, -margins))])
+    return matrix[:, len(column) :]
+
+
+def without_earlier_links(chain):
+    return replace(chain, links={name: replace(link, earlier=0 * link.earlier) for name, link in chain.links.items()})
+
+
+def test_one_label_is_split_into_its_kinds_and_predicted_through_them(spark):
+    examples = [(text, insult, threat) for text, insult, threat, both in map(example, range(1200)) if not both]
+    documents = texts_frame(spark, [text for text, *_ in examples])
+    labels = frame(spark, "doc_id long, toxic int", enumerate(sum(kinds) for _, *kinds in examples[:800]))
+    chain = train_chain(documents, labels, ["toxic"], kinds=2)
+    texts, truth = [text for text, *_ in examples[800:]], np.array([any(kinds) for _, *kinds in examples[800:]])
+
+    likely = chain.predict(pa.array(texts))
+    assert list(chain.links) == ["toxic_1", "toxic_2", "toxic"]
+    assert likely == pytest.approx(dense_chain(chain, texts), abs=1e-5)
+    assert ((likely[:, :2] > 0.5).sum(axis=1) == truth).all() and ((likely[:, 2] > 0.5) == truth).all()
+    assert (likely - without_earlier_links(chain).predict(pa.array(texts)))[truth, 2].mean() > 0.1
+
+
+def test_the_sample_is_bounded_in_bytes_too(spark):
+    documents = texts_frame(spark, ["x" * 10_000, *(f"{number:0100}" for number in range(50))])
+    labels = frame(spark, "doc_id long, toxic int", [(doc_id, doc_id % 2) for doc_id in range(51)])
+    sample, _ = toxicity._sample(documents, labels, {"label": "toxic"}, Training(max_bytes=2050))
+    assert tuples(sample.selectExpr("length(text)")) == [(100,)] * 20
+
+
+def test_a_row_that_ties_with_the_threshold_stays(spark):
+    documents = texts_frame(spark, ["one", "other"])
+    chain = train_chain(documents, frame(spark, "doc_id long, toxic int", [(0, 0), (1, 1)]), ["toxic"])
+    assert [drop_toxic(documents, chain, ["toxic"], threshold).count() for threshold in (0.5, 0.499)] == [2, 0]
+
+
 def test_later_links_learn_from_out_of_fold_predictions(spark, monkeypatch):
     fed, fit = [], toxicity._Design.fit
     monkeypatch.setattr(toxicity._Design, "fit", lambda design, *inputs: fed.append(inputs) or fit(design, *inputs))
