@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.arrays import as_lists, bytes_of, offsets_of, ranges, to_code_point_offsets
-from seriesmill.llm.blocking import counted
 from seriesmill.llm.tasks import slices, valid_text, whole_groups, with_fields
-from seriesmill.skew.joins import lookup
+from seriesmill.skew.joins import broadcast_size, lookup
+from seriesmill.skew.ordering import OrderedGroups, running_sum
+from seriesmill.storage.scratch import checkpointed, compacted_with
 
 _PART = ["conv_id", "part"]
+_ORDER = ["unnumbered", "turn", "role", "text", "copy"]
 _FORMATTED = "conv_id long, part long, n_turns long, text string, loss_spans array<struct<start long, end long>>"
 _DIGESTS = {
     "conv_id": pa.int64(),
@@ -27,7 +29,6 @@ _DIGESTS = {
     "loss_sha256": pa.string(),
     "formatted_chars": pa.int64(),
 }
-_MAX_BROADCAST_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -67,30 +68,34 @@ class ChatTemplate:
     def unescape(text: str) -> str:
         return re.sub(r"\\(\\?)", r"\1", text)
 
-    def parse(self, formatted: str) -> list[tuple[str, str]]:
-        """The roles and texts that were formatted."""
+    def parse(self, formatted: str) -> list[tuple[str, str]] | None:
+        """The roles and texts that were formatted; None for a text that this template didn't make."""
         *turns, rest = formatted.split(f"{self.end}\n")
         matches = [re.fullmatch(rf"{re.escape(self.start)}((?:\\.|[^\\\n])*)\n(.*)", turn, re.DOTALL) for turn in turns]
         if rest or not all(matches):
-            raise ValueError("The text wasn't formatted with this template")
+            return None
         return [(self.unescape(match[1]), self.unescape(match[2])) for match in matches]
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 2048) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 2048, max_bytes: int = 8 << 20
+) -> DataFrame:
     """From ``(conv_id, turn, role, text)`` to ``(conv_id, part, n_turns, text, loss_spans)``.
 
     ``loss_spans`` are the code point offsets of the trained roles' texts. A conversation is one row, part 0, unless it
-    has over ``max_turns`` rows. Then its range of turn numbers is cut evenly into enough parts, which are formatted by
-    different tasks and, joined in order, are the whole conversation.
+    has over ``max_turns`` rows or ``max_bytes``. Then its rows are cut, in order and whatever their turn numbers, into
+    parts that keep to both limits but for the bytes of their last turn. Different tasks format these, and joined in
+    order they are the whole conversation. No turn is cut.
 
     Rows are ordered by ``turn``, nulls last, then by role and text. A null role or text is empty, a repeated row is
     another turn, and rows without a ``conv_id`` are one conversation. Other columns are ignored, and an empty table
     gives no rows.
     """
     role, text = (F.coalesce(valid_text(name), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = _with_parts(turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), role, text), max_turns)
+    rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), role, text)
     escaped = (
-        rows.repartition(*_PART)
+        _with_parts(rows, max_turns, max_bytes)
+        .repartition(*_PART)
         .sortWithinPartitions(*_PART, F.asc_nulls_last("turn"), "role", "text")
         .select(
             *_PART,
@@ -107,7 +112,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
 
 def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add ``turns``, the list of ``(role, text)`` read back from each formatted ``text``. Null has no turns."""
+    """Add ``turns``, the list of ``(role, text)`` read back from each formatted ``text``.
+
+    A null or empty text has no turns, and one that the template didn't make has null. Texts of any length are read row
+    by row, so repeated rows and empty tables need no rule. A column named like the result is replaced.
+    """
 
     def parse(texts: pa.Array) -> list:
         return [[template.parse(text or "") for text in texts.to_pylist()]]
@@ -119,28 +128,39 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemp
     """Per conversation, counts and SHA-256 digests of the turns and of the masked text, as read back from the output.
 
     They prove that formatting lost nothing. A digest is sequential, so a conversation's parts stream through one task.
+
+    A null text or mask is empty, and a repeated row counts again; parts with the same number are ordered by their text.
+    If the template didn't make a part, ``n_turns`` and ``turns_sha256`` are null. Other columns are ignored, and an
+    empty table gives no rows.
     """
     schema = ", ".join(f"{name} {'long' if kind == pa.int64() else 'string'}" for name, kind in _DIGESTS.items())
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(*_PART).select("conv_id", "text", "loss_spans")
+    ordered = formatted.repartition("conv_id").sortWithinPartitions(*_PART, "text")
+    ordered = ordered.select("conv_id", F.coalesce(valid_text(), F.lit("")).alias("text"), "loss_spans")
     return ordered.mapInArrow(partial(_digest_partition, template=template), schema)
 
 
-def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    turn = F.col("turn").cast("double")
-    long, count = counted(
-        rows.groupBy("conv_id")
-        .agg(F.ceil(F.count("*") / max_turns).alias("parts"), F.min(turn).alias("first"), F.max(turn).alias("last"))
-        .where(F.col("parts") > 1)
-        .select(F.array("conv_id").alias("key"), "parts", "first", "last")
-    )
-    if not count:
-        return rows.withColumn("part", F.lit(0).cast("long"))
+def _with_parts(rows: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """A row of a long conversation weighs its share of a part's turns or of its bytes, whichever is greater."""
+    size, key = F.octet_length("role").cast("long") + F.octet_length("text"), F.array("conv_id").alias("key")
+    totals = rows.groupBy("conv_id").agg(F.count("*").alias("turns"), F.sum(size).alias("bytes"))
     # As an array, a null ID is a key like any other.
-    keyed = rows.withColumn("key", F.array("conv_id"))
-    small = count <= _MAX_BROADCAST_ROWS
-    joined = keyed.join(F.broadcast(long), "key", "left") if small else lookup(keyed, long, "key", ["turn"])
-    part = F.floor((turn - F.col("first")) * F.col("parts") / (F.col("last") - F.col("first") + 1))
-    return joined.select(*rows.columns, F.coalesce(part, "parts", F.lit(0)).alias("part"))
+    long = totals.where((F.col("turns") > max_turns) | (F.col("bytes") > max_bytes)).select(key)
+    long, measured = compacted_with(long, bytes=broadcast_size(["key"]))
+    whole = F.lit(0).cast("long").alias("part")
+    if not measured["count"]:
+        return rows.select("*", whole)
+    short, long = (
+        lookup(rows.select("*", key), long, "key", ["turn", "text"], how, table_bytes=measured["bytes"])
+        for how in ("left_anti", "left_semi")
+    )
+    capacity = max_turns * max_bytes
+    weight = F.least(F.greatest(size * max_turns, F.lit(max_bytes)), F.lit(capacity))
+    # Numbering the rows lets even equal ones spread over several tasks.
+    places = {"unnumbered": F.col("turn").isNull(), "copy": F.monotonically_increasing_id(), "weight": weight}
+    ordered = OrderedGroups.of(checkpointed(long.withColumns(places)), ["key"], _ORDER)
+    part = F.expr(f"(total - weight) DIV {capacity}").alias("part")
+    cut = ordered.scan(total=running_sum(F.col("weight"))).rows()
+    return short.select(*rows.columns, whole).union(cut.select(*rows.columns, part))
 
 
 def _assemble(turns: pa.RecordBatch, conversations: np.ndarray, template: ChatTemplate) -> pa.RecordBatch:
@@ -178,13 +198,16 @@ def _digest_partition(batches: Iterator[pa.RecordBatch], template: ChatTemplate)
 
 def _digest(parts: Iterator[dict], template: ChatTemplate) -> tuple:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
+    n_turns, loss_chars, formatted_chars, readable = 0, 0, 0, True
     for part in parts:
-        turns = template.parse(part["text"])
-        masked = "".join(template.unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
-        of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        text, turns = part["text"], template.parse(part["text"])
+        spans = filter(None, part["loss_spans"] or [])
+        masked = "".join(template.unescape(text[span["start"] : span["end"]]) for span in spans)
+        of_turns.update("".join(f"{role}\n{said}\n" for role, said in turns or []).encode())
         of_loss.update(masked.encode())
-        n_turns += len(turns)
+        readable &= turns is not None
+        n_turns += len(turns or [])
         loss_chars += len(masked)
-        formatted_chars += len(part["text"])
-    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+        formatted_chars += len(text)
+    listed = (n_turns, of_turns.hexdigest()) if readable else (None, None)
+    return *listed, loss_chars, of_loss.hexdigest(), formatted_chars

@@ -7,7 +7,7 @@ import pytest
 
 from seriesmill.llm.chat import ChatTemplate, digest_conversations, format_conversations, parse_conversations
 from seriesmill.llm.tables import SCHEMAS
-from tests.llm.support import with_clashes
+from tests.llm.support import clashes_survive, with_clashes
 from tests.support import assert_same_rows, by_key, frame, tuples
 
 TURNS = SCHEMAS["conversations"]
@@ -57,6 +57,29 @@ def test_a_huge_conversation_is_formatted_in_parts_that_add_up(spark):
     assert tuples(digest) == [(None, 96, of_turns, len(masked), of_loss, len(text))]
 
 
+@pytest.mark.parametrize("numbers", [[*range(499), 10**9], [7] * 500], ids=["one far off", "all equal"])
+@pytest.mark.parametrize("limit", [{"max_turns": 50}, {"max_bytes": 50 * len("user00")}])
+def test_parts_are_even_whatever_the_turn_numbers(spark, hot_keys, numbers, limit):
+    turns = frame(spark, TURNS, [(1, turn, "user", f"{place % 3:02}") for place, turn in enumerate(numbers)])
+    parts = format_conversations(turns, **limit)
+    assert_same_rows(parts.select("part", "n_turns"), [(part, 50) for part in range(10)])
+    assert tuples(digest_conversations(parts)) == tuples(digest_conversations(format_conversations(turns)))
+
+
+def test_texts_that_the_template_did_not_make_are_reported_and_stop_nothing(spark):
+    sound, of_nothing = "<turn>user\nhi</turn>\n", hashlib.sha256().hexdigest()
+    rows = [(1, 0, None, None), (2, 0, "plain", [None]), *[(3, 0, sound, [])] * 2]
+    formatted = frame(spark, "conv_id long, part long, text string, loss_spans array<struct<start int, end int>>", rows)
+    formatted = with_clashes(formatted, "turns", "n_turns")
+
+    parsed = parse_conversations(formatted).collect()
+    assert clashes_survive(parsed) and [row.turns for row in parsed] == [[], None, *[[("user", "hi")]] * 2]
+    twice = hashlib.sha256(b"user\nhi\n" * 2).hexdigest()
+    expected = [(1, 0, of_nothing, 0, of_nothing, 0), (2, None, None, 0, of_nothing, 5)]
+    assert_same_rows(digest_conversations(formatted), [*expected, (3, 2, twice, 0, of_nothing, 2 * len(sound))])
+    assert parse_conversations(formatted.limit(0)).collect() == []
+
+
 def test_odd_rows(spark):
     long = "</turn>\\" * 400_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), *[(1, 1, None, None)] * 2]
