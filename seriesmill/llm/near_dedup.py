@@ -127,10 +127,11 @@ def _components(texts: DataFrame, classes: DataFrame, similarity: Similarity) ->
     )
     if not measures["unsettled"]:
         return components
-    reduced = compacted(with_residuals(undecided, similarity))
-    for find_links in (links_in_random_blocks, remaining_links):
-        links, count = counted(find_links(_in_divided_groups(reduced, components), similarity))
-        components = connected_components(links.union(components)) if count else components
+    reduced = with_residuals(undecided, similarity)
+    for find_links, members in ((links_in_random_blocks, reduced), (remaining_links, reduced.where("blocks > 1"))):
+        if not members.isEmpty():
+            links, count = counted(find_links(_in_divided_groups(members, components), similarity))
+            components = connected_components(links.union(components)) if count else components
     return components
 
 

@@ -44,10 +44,11 @@ class _Banding(NamedTuple):
 
 
 def with_residuals(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """From ``(group, id, n_shingles, settled, text)`` to ``(group, id, n_shingles, residual, load, keys, banded)``.
+    """From ``(group, id, n_shingles, settled, text)`` to the members' ``residual``, and what places them in blocks.
 
     A sample of each group's unsettled members gives its core and its bands. It decides how much is compared, never what
-    is found. ``keys`` are a member's bands, if it has any, and ``banded`` tells whether its group does.
+    is found. ``keys`` are a member's bands, if it has any, and ``banded`` tells whether its group does. ``load`` is the
+    member's share of a block, and ``blocks`` the number that its group fills.
     """
     unsettled = members.where(~F.col("settled"))
     drawn = Window.partitionBy("group").orderBy(F.xxhash64("id"), "id")
@@ -63,19 +64,20 @@ def with_residuals(members: DataFrame, similarity: Similarity) -> DataFrame:
     plans = map_blocks(sample, ["group"], partial(_plan_groups, similarity=similarity), schema)
     planned = join_crowds(members, plans.join(members.groupBy("group").agg(size()), "group"), "group")
     kernel, inputs = partial(_reduce, similarity=similarity), map(F.col, ("text", "core", "banding"))
-    return with_fields(planned, kernel, "residual array<long>, keys array<long>", *inputs).select(
+    reduced = with_fields(planned, kernel, "residual array<long>, keys array<long>", *inputs).select(
         *("group", "id", "n_shingles", "residual"),
         similarity.load(F.size("residual"), _block_rows(similarity)).alias("load"),
         "keys",
         (F.col("banding.bands") > 0).alias("banded"),
     )
+    reduced = compacted(reduced)
+    return join_crowds(reduced, reduced.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), size()), "group")
 
 
 def links_in_random_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the components of members dealt into blocks once, which joins up a crowd that has many links."""
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), size())
+    """Links between the components of members dealt into blocks: all in a small group, and most in a dense one."""
     sides = dict.fromkeys(["on_left", "on_right"], F.lit(True))
-    dealt = join_crowds(members, sizes, "group").withColumns({"block": F.pmod(F.hash("id"), "blocks"), **sides})
+    dealt = members.withColumns({"block": F.pmod(F.hash("id"), "blocks"), **sides})
     return _links(dealt, ["group", "block"], similarity)
 
 
