@@ -39,6 +39,8 @@ def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -
     With ``verify`` the IDs are decoded in the same task, and ``round_trip`` tells whether that gave the text back. It
     doesn't where the model's normalisation changes a text, as it does the sign U+2581.
 
+    Of two segmentations with the same score, the one whose last piece is longer wins, as in the library.
+
     A null text gives null IDs and 0 tokens, an empty text no IDs. Texts of any length are encoded whole, row by row
     and without a shuffle, so repeated rows and empty tables need no rule. Columns named like the results are replaced.
     ``model_path`` is read on the machine that starts the job.
@@ -53,7 +55,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Set ``text`` to what ``token_ids`` spell.
 
     Null IDs give a null text. Control IDs spell nothing, a null or impossible ID reads as the unknown piece, and each
-    byte that is no part of a UTF-8 character becomes U+FFFD.
+    byte that is no part of a UTF-8 character becomes U+FFFD. Lists of any length are decoded row by row, so repeated
+    rows and empty tables need no rule. Only a column named ``text`` is replaced.
     """
     model = share(encoded.sparkSession, PieceModel(model_path))
     return with_fields(encoded, lambda ids: [model.value.decode(ids)], "text string", F.col("token_ids"))

@@ -32,7 +32,8 @@ def test_a_byte_pair_model_gives_the_librarys_ids_and_texts(path):
     assert model.decode(pa.array([[None], [-1], [10**6]])) == model.decode(pa.array([[library.unk_id()]] * 3))
 
 
-def test_a_unigram_model_gives_the_librarys_ids(tmp_path):
+@pytest.mark.parametrize("step", [2**-8, 2.5], ids=["few ties", "many ties"])
+def test_a_unigram_model_gives_the_librarys_ids(tmp_path, step):
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
@@ -40,7 +41,9 @@ def test_a_unigram_model_gives_the_librarys_ids(tmp_path):
     draw = random.Random(0)
     stems = ["".join(letters) for size in (1, 2, 3) for letters in product("abé", repeat=size)]
     names = [lead + stem for lead in ("", "▁") for stem in stems]
-    pieces = [("<unk>", 0.0, 2), *((name, -draw.uniform(1, 9), 1) for name in ["▁", "xa", *draw.sample(names, 60)])]
+    # Sums of these scores are exact, so no rounding decides a tie.
+    scores = {name: -draw.uniform(1, 9) // step * step for name in ["▁", "xa", *draw.sample(names, 60)]}
+    pieces = [("<unk>", 0.0, 2), *((name, score, 1) for name, score in scores.items())]
     entries = (field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for name, score, kind in pieces)
     path = tmp_path / "unigram.model"
     path.write_bytes(b"".join(field(1, entry) for entry in entries))
@@ -48,8 +51,7 @@ def test_a_unigram_model_gives_the_librarys_ids(tmp_path):
     texts = ["".join(draw.choices("abé x😀", k=draw.randint(0, 20))) for _ in range(500)]
     texts.append("".join(draw.choices("abé", k=600)))
     actual, expected = PieceModel(str(path)).encode(pa.array(texts)), SentencePieceProcessor(str(path)).encode(texts)
-    # The same pieces in another order score the same, and rounding decides between them.
-    assert list(map(sorted, actual.to_pylist())) == list(map(sorted, expected))
+    assert actual.to_pylist() == expected
 
 
 def test_odd_rows_survive_the_round_trip(spark, path):

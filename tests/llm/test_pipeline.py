@@ -71,6 +71,7 @@ def test_odd_but_clean_rows_pass_every_stage(spark, corpus, name, stage):
     assert clashes_survive(result)
     if name == "sentencepiece":
         assert [row.round_trip for row in result] == [True] * 6
+        assert all(row.n_tokens == len(row.token_ids or []) and row.n_hit == "mine" for row in result)
     else:
         assert_same_rows(result, documents.distinct() if name == "near_dedup" else documents)
 
