@@ -1,6 +1,6 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ _ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 # 1 January of the year 1, a Monday, lies this many days before 1 January 1970.
 _DAYS_BEFORE_EPOCH = 719_162
+_EPOCH = datetime(1970, 1, 1)
 
 
 def is_real_date(text: Column) -> Column:
@@ -27,6 +28,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def first_day_of_month(number: Column) -> Column:
+    """The day on which the month with this :func:`month_number` starts."""
+    return F.make_date(F.floor(number / 12), number % 12 + 1, F.lit(1))
+
+
 def quarter_number(day: Column) -> Column:
     """A number that rises by one with each calendar quarter."""
     return F.year(day) * 4 + F.quarter(day) - 1
@@ -51,3 +57,13 @@ def utc_moment(moment: datetime) -> Column:
 def micros_between(earlier: Column, later: Column) -> Column:
     """The exact number of microseconds from one timestamp to another."""
     return ((later - earlier).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
+def to_epoch_micros(moment: Column) -> Column:
+    """A timestamp as microseconds since 1970."""
+    return micros_between(utc_moment(_EPOCH), moment)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The timestamp so many microseconds after the start of 1970."""
+    return utc_moment(_EPOCH) + F.lit(timedelta(microseconds=1)) * micros

@@ -1,5 +1,5 @@
 """The jobs run continuously on Structured Streaming.
 
-None of them drops a row for being late, and neither batch boundaries nor restarts change a result. Each keeps
-its checkpoint and its tables in one folder; start it on that folder again to resume.
+None of them drops a row for being late, and neither batch boundaries nor restarts change a result. Their state
+lies in Spark's state store. Each keeps its checkpoint and its tables in one folder; start it there again to resume.
 """

@@ -1,17 +1,20 @@
 """What the streaming jobs share: dropping redeliveries, and committing each batch to tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seriesmill.session import shuffle_partitions
-from seriesmill.storage.tables import Buckets
-
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -21,17 +24,11 @@ class StreamOptions:
     With ``every``, such as ``"1 minute"``, the job runs until stopped; without, it ends once it has caught
     up. ``redelivery_horizon``, such as ``"7 days"``, is how long after its arrival a row's ID is remembered.
     Without one IDs are remembered for good, which is exact but lets the state grow with the input.
-    Tables that a job reads back lie in ``buckets`` parts, by default one per shuffle partition, and a batch
-    opens only those that it touches.
     """
 
     folder: str
     every: str | None = None
     redelivery_horizon: str | None = None
-    buckets: int | None = None
-
-    def buckets_by(self, spark: SparkSession, column: str) -> Buckets:
-        return Buckets(column, self.buckets or shuffle_partitions(spark))
 
 
 @dataclass(frozen=True)
@@ -61,14 +58,28 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch and its number to ``on_batch``, which should read a stateful batch exactly once.
 
-    Spark replays a batch that was cut short. ``on_batch`` stays exact by reading tables as they stood before
-    that number and committing under it.
+    All state lies in Spark's state store, so ``on_batch`` only writes. Spark replays a batch that was cut short, and
+    committing under its number makes that count once.
     """
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None) is None:
-        # Spark's default store would hold every remembered ID on the executors' heaps.
-        settings.set(_STATE_STORE, _ROCKSDB)
-        settings.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{options.folder}/checkpoint").start()
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{options.folder}/checkpoint").start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB unless the session names a store, since the default holds all state on the executors' heaps.
+
+    A query copies the settings when it starts, so the session gets its own back right after.
+    """
+    with _STARTING:
+        unset = [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
+        lent = unset if _STATE_STORE in unset else []
+        try:
+            for name in lent:
+                spark.conf.set(name, _ROCKSDB[name])
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

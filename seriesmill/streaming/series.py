@@ -9,27 +9,23 @@ from seriesmill.operators.observations import current_rows, top_observations
 from seriesmill.operators.payloads import judge_payloads, ready_for_quarantine, top_records
 from seriesmill.operators.requests import request_outcomes, validate_requests
 from seriesmill.plans.refresh import quarantine_table
-from seriesmill.schemas import DOCUMENT, METADATA, OBSERVATION_LIST, OBSERVATIONS, SERIES_INFO
+from seriesmill.schemas import DOCUMENT, METADATA, OBSERVATIONS
 from seriesmill.skew.joins import narrowed
 from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.scratch import checkpointed
 from seriesmill.storage.tables import AppendTable, KeyedTable
+from seriesmill.streaming.latest_rows import latest_rows
 from seriesmill.streaming.runner import RunningJob, StreamOptions, first_deliveries, start
 
 _ANSWER = (
     "request_id bigint, series_id string, status string, ref_code int, title string, observation_count bigint, "
     "latest_date string, latest_value double"
 )
-_HOLDING = (
-    "series_id string, "
-    f"metadata struct<fetched_at: timestamp_ntz, payload_id: bigint, content: {SERIES_INFO}>, "
-    f"observations struct<fetched_at: timestamp_ntz, payload_id: bigint, content: {OBSERVATION_LIST}>, "
-    "rejected bigint"
-)
-_LATEST = (
-    "series_id string, pos int, date string, value double, record_id bigint, fetched_at timestamp_ntz, "
-    "value_raw string"
+_PROGRESS = (
+    "series_id string, metadata_payload_id bigint, observations_payload_id bigint, title string, "
+    "observation_count bigint, complete boolean, rejected bigint"
 )
+_LATEST = "series_id string, pos int, date string, value double, record_id bigint, fetched_at timestamp_ntz"
 
 
 def answer_requests(
@@ -66,72 +62,56 @@ def documents_table(spark: SparkSession, folder: str) -> KeyedTable:
 def ingest_payloads(payloads: DataFrame, options: StreamOptions, limit: int = FETCH_LIMIT) -> RunningJob:
     """Keep one document per series from its newest sound replies, in whatever order they arrive.
 
-    Writes ``documents``, ``quarantine``, and ``holdings`` with the decoded replies that each series holds. The
-    result tells per series which payloads those are and how many were rejected.
+    Writes ``documents``, ``quarantine`` and ``progress``. The last is the result, which tells per series which
+    payloads it holds and how many were rejected. The held replies are the state of an aggregation by series. A rejected
+    payload also passes through it as a group of its own, so that each body is parsed once.
     """
     spark, folder = payloads.sparkSession, options.folder
-    holdings = KeyedTable(spark, f"{folder}/holdings", _HOLDING, ["series_id"], options.buckets_by(spark, "series_id"))
+    progress = KeyedTable(spark, f"{folder}/progress", _PROGRESS, ["series_id"])
     documents, quarantine = documents_table(spark, folder), quarantine_table(spark, folder)
-    metadata, observations = F.col(METADATA), F.col(OBSERVATIONS)
-    complete = metadata.isNotNull() & observations.isNotNull()
-    count = F.array_size(observations["content"]).cast("bigint").alias("observation_count")
-
-    def ingest(batch: DataFrame, number: int) -> None:
-        judged = checkpointed(ready_for_quarantine(judge_payloads(batch)))
-        quarantine.commit(judged.where(~status.is_ok()), number)
-        held = holdings.read(before=number, matching=judged.select("series_id"))
-        newest = (F.max(kind).alias(kind) for kind in (METADATA, OBSERVATIONS))
-        candidates = _as_holdings(judged, limit).unionByName(held)
-        merged = candidates.groupBy("series_id").agg(*newest, F.sum("rejected").alias("rejected"))
-        ready = holdings.commit(merged, number).where(complete)
-        parts = metadata["content"].alias("series_info"), observations["content"].alias("observations"), count
-        documents.commit(ready.select("series_id", *parts), number)
-
-    def progress() -> DataFrame:
-        return holdings.read().select(
-            "series_id",
-            metadata["payload_id"].alias("metadata_payload_id"),
-            observations["payload_id"].alias("observations_payload_id"),
-            metadata["content"]["title"].alias("title"),
-            count,
-            complete.alias("complete"),
-            "rejected",
-        )
-
-    return RunningJob(start(first_deliveries(payloads, ["payload_id"], options), ingest, options), progress)
+    metadata, observations, rejection = F.col(METADATA), F.col(OBSERVATIONS), F.col("rejection")
+    described = {
+        "metadata_payload_id": metadata["payload_id"],
+        "observations_payload_id": observations["payload_id"],
+        "series_info": metadata["content"],
+        "title": metadata["content"]["title"],
+        "observations": observations["content"],
+        "observation_count": F.array_size(observations["content"]),
+        "complete": metadata.isNotNull() & observations.isNotNull(),
+    }
+
+    def publish(changed: DataFrame, number: int) -> None:
+        changed = checkpointed(changed)
+        series = changed.where(rejection.isNull()).withColumns(described)
+        quarantine.commit(changed.where(rejection.isNotNull()).select("rejection.*"), number)
+        documents.commit(series.where("complete"), number)
+        progress.commit(series, number)
+
+    judged = ready_for_quarantine(judge_payloads(first_deliveries(payloads, ["payload_id"], options)))
+    newest = (F.max(name).alias(name) for name in (METADATA, OBSERVATIONS, "rejection"))
+    holdings = _as_holdings(judged, quarantine.schema.names, limit).groupBy("series_id", "rejected_id")
+    holdings = holdings.agg(*newest, F.count_if("is_rejected").alias("rejected"))
+    return RunningJob(start(holdings, publish, options, "update"), progress.read)
 
 
 def track_latest_observations(history: DataFrame, options: StreamOptions, limit: int = FETCH_LIMIT) -> RunningJob:
-    """Keep each series' latest ``limit`` current rows in the table ``latest``.
-
-    Dates are never withdrawn, so one that has dropped out can't return, and the table itself is all the state
-    there is. Repeated and late rows need no special care, since they lose to what is held.
-    """
-    buckets = options.buckets_by(history.sparkSession, "series_id")
-    table = KeyedTable(history.sparkSession, f"{options.folder}/latest", _LATEST, ["series_id"], buckets)
-
-    def merge(batch: DataFrame, number: int) -> None:
-        latest = top_observations(current_rows(batch), limit)
-        if number:
-            latest = checkpointed(latest)
-            held = table.read(before=number, matching=latest.where(F.col("pos") == 1).select("series_id"))
-            candidates = latest.unionByName(held).withColumnRenamed("date", "date_raw")
-            latest = top_observations(current_rows(candidates), limit)
-        table.commit(latest, number)
-
-    return RunningJob(start(history, merge, options), lambda: table.read().drop("value_raw"))
+    """Keep each series' latest ``limit`` current rows in the table ``latest``. A batch upserts what it changed."""
+    table = KeyedTable(history.sparkSession, f"{options.folder}/latest", _LATEST, ["series_id"])
+    return RunningJob(start(latest_rows(history, limit), table.commit, options, "update"), table.read)
 
 
-def _as_holdings(judged: DataFrame, limit: int) -> DataFrame:
-    """Each payload as what its series would hold if it had no other."""
+def _as_holdings(judged: DataFrame, quarantined: list[str], limit: int) -> DataFrame:
+    """Each payload as what its series would hold if it had no other, and a rejected one again under its own ID."""
 
     def offer(kind: str, content: Column) -> Column:
         reply = F.struct("fetched_at", "payload_id", content.alias("content"))
         return F.when(status.is_ok() & (F.col("kind") == kind), reply).alias(kind)
 
-    return judged.select(
-        "series_id",
+    groups = F.array_distinct(F.array(F.lit(None), F.when(~status.is_ok(), F.col("payload_id"))))
+    return judged.withColumn("rejected_id", F.explode(groups)).select(
+        *("series_id", "rejected_id"),
         offer(METADATA, F.col("series_info")),
         offer(OBSERVATIONS, top_records(F.col("observations"), limit)),
-        (~status.is_ok()).cast("bigint").alias("rejected"),
+        (~status.is_ok()).alias("is_rejected"),
+        F.when(F.col("rejected_id").isNotNull(), F.struct(*quarantined)).alias("rejection"),
     )

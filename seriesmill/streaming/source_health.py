@@ -1,16 +1,15 @@
 """Watching the calls to the source as they land: each account's pace, and its outages."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill import status
-from seriesmill.functions.dates import micros_between, utc_moment
 from seriesmill.limits import CALLS_PER_MINUTE
-from seriesmill.skew.joins import keep_matching, lookup
-from seriesmill.storage.scratch import checkpointed, checkpointed_with
-from seriesmill.storage.tables import AppendTable, KeyedTable
+from seriesmill.skew.joins import lookup
+from seriesmill.storage.scratch import checkpointed_with
+from seriesmill.storage.tables import KeyedTable
 from seriesmill.streaming.runner import RunningJob, StreamOptions, first_deliveries, start
 
 INCIDENT_GAP = timedelta(minutes=5)
@@ -19,9 +18,10 @@ _RATE = (
     "account_id bigint, window_start timestamp_ntz, call_count bigint, failed_count bigint, "
     "throttled_count bigint, over_limit boolean"
 )
-_SPAN = "account_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, call_count bigint, no_reply_count bigint"
-_FAILURE = f"{_SPAN}, slot timestamp_ntz, series_id string"
-_INCIDENT = f"{_SPAN}, series_count bigint"
+_FAILURE = (
+    "account_id bigint, slot timestamp_ntz, series_id string, first_at timestamp_ntz, last_at timestamp_ntz, "
+    "call_count bigint, no_reply_count bigint"
+)
 
 
 def track_source_rate(
@@ -52,46 +52,17 @@ def track_source_rate(
 def track_source_outages(payloads: DataFrame, options: StreamOptions, gap: timedelta = INCIDENT_GAP) -> RunningJob:
     """Group each account's failed calls into incidents, which go on while calls follow within ``gap``.
 
-    Failures are logged per series and slot of time in ``failures``. A batch rebuilds only the incidents next to the
-    slots of its calls, from the failures of just those accounts and slots, so a late call can still extend or join
-    them. The log is what lets it count their series exactly, however late.
+    The state is a tally per account, series and slot of time, and a batch upserts those that it changed in the table
+    ``failures``. The result chains neighbouring slots. So a call extends or joins incidents however late it lands,
+    their series are counted exactly, and no batch revisits an earlier one.
     """
-    spark, keys = payloads.sparkSession, ["account_id", "first_at"]
-    buckets, first_at, last_at = options.buckets_by(spark, "account_id"), F.col("first_at"), F.col("last_at")
-    failures = AppendTable(spark, f"{options.folder}/failures", _FAILURE, buckets)
-    incidents = KeyedTable(spark, f"{options.folder}/incidents", _INCIDENT, keys, buckets, required="last_at")
-
-    def regroup(batch: DataFrame, number: int) -> None:
-        arrived = failures.commit(_per_slot_and_series(batch, gap), number)
-        if not number:
-            incidents.commit(_incidents(arrived, gap), number)
-            return
-        touched = checkpointed(arrived.select("account_id", "slot").distinct())
-        standing = incidents.read(before=number, matching=touched.select("account_id"))
-        within_reach = standing.select(*keys, last_at, _slots(first_at - gap, last_at + gap, gap))
-        reopened = checkpointed(keep_matching(within_reach, touched).drop("slot").distinct())
-        spanned = reopened.select("account_id", _slots(first_at, last_at, gap))
-        rebuilt = _incidents(failures.read(matching=touched.union(spanned)), gap)
-        # An incident that another has absorbed is left with its bare key, which deletes it.
-        incidents.commit(rebuilt.join(reopened.select(*keys), keys, "full"), number)
-
+    keys = ["account_id", "slot", "series_id"]
+    failures = KeyedTable(payloads.sparkSession, f"{options.folder}/failures", _FAILURE, keys)
     failed = payloads.where(~status.http_succeeded()).drop("kind", "body", "error_text")
-    return RunningJob(start(first_deliveries(failed, ["payload_id"], options), regroup, options), incidents.read)
-
-
-def _slots(first: Column, last: Column, gap: timedelta) -> Column:
-    """A row for the start of each slot from that of ``first`` to that of ``last``."""
-    epoch, microsecond = utc_moment(datetime(1970, 1, 1)), timedelta(microseconds=1)
-    start, stop, step = micros_between(epoch, first), micros_between(epoch, last), F.lit(gap // microsecond)
-    starts = F.sequence(start - F.pmod(start, step), stop, step)
-    return F.explode(F.transform(starts, lambda micros: epoch + F.lit(microsecond) * micros)).alias("slot")
-
-
-def _per_slot_and_series(failed: DataFrame, gap: timedelta) -> DataFrame:
-    slot = F.window("fetched_at", f"{gap // timedelta(microseconds=1)} microseconds")["start"]
-    return (
-        failed.withColumn("slot", slot)
-        .groupBy("account_id", "slot", "series_id")
+    tallies = (
+        first_deliveries(failed, ["payload_id"], options)
+        .withColumn("slot", F.window("fetched_at", f"{gap // timedelta(microseconds=1)} microseconds")["start"])
+        .groupBy(*keys)
         .agg(
             F.min("fetched_at").alias("first_at"),
             F.max("fetched_at").alias("last_at"),
@@ -99,6 +70,7 @@ def _per_slot_and_series(failed: DataFrame, gap: timedelta) -> DataFrame:
             F.count_if(F.col("http_status").isNull()).alias("no_reply_count"),
         )
     )
+    return RunningJob(start(tallies, failures.commit, options, "update"), lambda: _incidents(failures.read(), gap))
 
 
 def _incidents(failures: DataFrame, gap: timedelta) -> DataFrame:
@@ -125,4 +97,5 @@ def _incidents(failures: DataFrame, gap: timedelta) -> DataFrame:
             F.sum("no_reply_count").alias("no_reply_count"),
             F.count_distinct("series_id").alias("series_count"),
         )
+        .drop("incident_no")
     )

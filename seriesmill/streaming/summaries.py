@@ -10,9 +10,7 @@ from seriesmill.functions.dates import micros_between
 from seriesmill.models.base import TextModel
 from seriesmill.operators.summaries import call_succeeded
 from seriesmill.plans.summarize import summary_outcomes
-from seriesmill.skew.joins import lookup
-from seriesmill.storage.scratch import checkpointed
-from seriesmill.storage.tables import AppendTable, KeyedTable
+from seriesmill.storage.tables import AppendTable
 from seriesmill.streaming.runner import RunningJob, StreamOptions, first_deliveries, start
 
 PATIENCE = timedelta(seconds=30)
@@ -25,7 +23,6 @@ _WAIT = (
     "summary_id bigint, received_at timestamp_ntz, call_count bigint, "
     "answer struct<finished_at: timestamp_ntz, call_id: bigint>"
 )
-_EARLY_CALL = "summary_id bigint, call_id bigint, finished_at timestamp_ntz, succeeded boolean"
 
 
 def summarize_requests(requests: DataFrame, model: TextModel, options: StreamOptions) -> RunningJob:
@@ -42,48 +39,24 @@ def summarize_requests(requests: DataFrame, model: TextModel, options: StreamOpt
 
 
 def track_summary_waits(
-    requests: DataFrame, calls: DataFrame, options: StreamOptions, patience: timedelta = PATIENCE
+    requests: DataFrame, calls: DataFrame, options: StreamOptions, patience: timedelta = PATIENCE, lanes: int = 8
 ) -> RunningJob:
     """Tell for each request whether a model call answered it within ``patience``, and after how long.
 
-    An outer join of two streams would need a watermark and so drop late rows. Instead each request has a
-    tally in the table ``waits``, to which calls add as they come; one that comes before its request is parked
-    in ``early_calls``, and counted and deleted there when the request arrives.
+    An outer join of two streams would need a watermark and so drop late rows. An inner join needs none: it holds both
+    sides in the state store, and matches a call with its request whichever comes first. A batch adds its requests and
+    its matches to the table ``tallies``, and the result sums them up. One request's calls spread over ``lanes`` tasks;
+    keep that number when a job is resumed.
     """
-    spark, folder = requests.sparkSession, options.folder
-    buckets, call_key = options.buckets_by(spark, "summary_id"), ["summary_id", "call_id"]
-    waits = KeyedTable(spark, f"{folder}/waits", _WAIT, ["summary_id"], buckets)
-    early_calls = KeyedTable(spark, f"{folder}/early_calls", _EARLY_CALL, call_key, buckets, required="finished_at")
-    is_call, received_at, answer = F.col("call_id").isNotNull(), F.col("received_at"), F.col("answer")
-
-    def tally(batch: DataFrame, number: int) -> None:
-        batch = checkpointed(batch)
-        new_calls = batch.where(is_call).select(*early_calls.schema.names)
-        new_requests = batch.where(~is_call).select("summary_id", "received_at", F.lit(0).alias("call_count"))
-        called = waits.read(before=number, matching=new_calls.select("summary_id"))
-        tallies = new_requests.unionByName(called, allowMissingColumns=True)
-        arrival = ("summary_id", "received_at")
-
-        matched = lookup(new_calls, tallies.select(*arrival), "summary_id", ["call_id"])
-        parked = early_calls.read(before=number, matching=new_requests.select("summary_id"))
-        released = lookup(parked, new_requests.select(*arrival), "summary_id", ["call_id"], "inner")
-        timely = (
-            matched.unionByName(released)
-            .where(F.col("finished_at").between(received_at, received_at + patience))
-            .select(
-                *arrival,
-                F.lit(1).alias("call_count"),
-                F.when(F.col("succeeded"), F.struct("finished_at", "call_id")).alias("answer"),
-            )
-        )
-        totals = F.sum("call_count").alias("call_count"), F.min(answer).alias("answer")
-        waits.commit(tallies.unionByName(timely).groupBy(*arrival).agg(*totals), number)
-        retired = released.select(*call_key)
-        early_calls.commit(matched.where(received_at.isNull()).unionByName(retired, allowMissingColumns=True), number)
+    tallies = AppendTable(requests.sparkSession, f"{options.folder}/tallies", _WAIT)
+    arrival, received_at, answer = ["summary_id", "received_at"], F.col("received_at"), F.col("answer")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*arrival).agg(F.sum("call_count").alias("call_count"), F.min(answer).alias("answer"))
 
     def report() -> DataFrame:
         outcome = F.when(answer.isNotNull(), status.ANSWERED).when(F.col("call_count") > 0, status.FAILED)
-        return waits.read().select(
+        return summed(tallies.read()).select(
             "summary_id",
             outcome.otherwise(status.UNANSWERED).alias("status"),
             "call_count",
@@ -91,8 +64,12 @@ def track_summary_waits(
             micros_between(received_at, answer["finished_at"]).alias("wait_micros"),
         )
 
-    call_events = calls.where(F.col("summary_id").isNotNull()).select(
-        "summary_id", "call_id", "finished_at", call_succeeded().alias("succeeded")
-    )
-    events = requests.select("summary_id", "received_at").unionByName(call_events, allowMissingColumns=True)
-    return RunningJob(start(first_deliveries(events, call_key, options), tally, options), report)
+    requests = requests.select(*arrival)
+    success = F.when(call_succeeded(), F.struct("finished_at", "call_id")).alias("answer")
+    calls = calls.where(F.col("summary_id").isNotNull()).select("summary_id", "call_id", "finished_at", success)
+    waiting = first_deliveries(requests, ["summary_id"], options).withColumn("lane", F.explode(F.lit([*range(lanes)])))
+    made = first_deliveries(calls, ["call_id"], options).withColumn("lane", F.pmod(F.hash("call_id"), lanes))
+    is_timely = micros_between(received_at, F.col("finished_at")).between(0, patience // timedelta(microseconds=1))
+    timely = waiting.join(made, ["summary_id", "lane"]).where(is_timely).select(*arrival, answer)
+    events = timely.withColumn("call_count", F.lit(1)).unionByName(requests.withColumn("call_count", F.lit(0)), True)
+    return RunningJob(start(events, lambda batch, number: tallies.commit(summed(batch), number), options), report)

@@ -6,6 +6,7 @@ import pytest
 
 from seriesmill.operators.requests import select_series
 from seriesmill.queries.listing import all_queries
+from seriesmill.skew.joins import keep_matching
 from seriesmill.sources.tables import Tables
 from seriesmill.storage.tables import KeyedTable
 from tests.support import plan_of
@@ -74,7 +75,7 @@ def test_reading_a_few_keys_filters_every_commit_at_its_scan(spark, out, setting
     table = KeyedTable(spark, out, "id bigint", ["id"])
     for start in (0, 10, 20):
         table.commit(spark.range(start, start + 15))
-    scans = re.findall("FileScan.*", plan_of(table.read(matching=spark.range(12, 14))))
+    scans = re.findall("FileScan.*", plan_of(keep_matching(table.read(), spark.range(12, 14))))
     assert scans and all("GreaterThanOrEqual(id,12)" in scan for scan in scans)
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from seriesmill.queries.statements import statements
 from seriesmill.sources.tables import Tables
-from seriesmill.storage.tables import AppendTable, KeyedTable
+from seriesmill.storage.tables import AppendTable
 from seriesmill.streaming import series, source_health, summaries
 from seriesmill.streaming.runner import StreamOptions
 from tests import awkward
@@ -153,7 +153,7 @@ def test_a_continuous_job_picks_up_files_as_they_arrive(inbox, out):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_small_batch_opens_only_a_fraction_of_the_held_tables(inbox, out, name):
+def test_a_small_batch_reads_no_output_and_writes_only_what_it_changed(inbox, out, name):
     job, *inputs = JOBS[name]
 
     def run(keys: range, serial: int):
@@ -163,32 +163,37 @@ def test_a_small_batch_opens_only_a_fraction_of_the_held_tables(inbox, out, name
             summary_requests=[(key, at(0), None) for key in keys],
             model_calls=[(serial + key, key, None, "model", at(1), None, "busy") for key in keys],
         )
-        return job(*map(inbox.stream, inputs), StreamOptions(out, buckets=16)).finish()
+        return job(*map(inbox.stream, inputs), StreamOptions(out))
 
-    before = set(tuples(run(range(200), 0)))
+    before = set(tuples(run(range(200), 0).finish()))
     held = {path: path.read_bytes() for path in Path(out).rglob("*.parquet")}
-    touched = {path.parent for path in held if "0" in map(str, pq.ParquetFile(path).read().column(0).to_pylist())}
-    others = [path for path in held if path.parent not in touched or "bucket=" not in path.parent.name]
-    # The files that key 0 doesn't need are corrupted on purpose, so that opening one would fail the batch.
-    for path in others:
-        path.write_bytes(b"x" * len(held[path]))
-    result = run(range(1), 1000)
-    for path in others:
-        path.write_bytes(held[path])
+    # All output is corrupted on purpose, so that opening any of it would fail the batch.
+    for path, content in held.items():
+        path.write_bytes(b"x" * len(content))
+    (resumed := run(range(1), 1000)).query.awaitTermination()
+    for path, content in held.items():
+        path.write_bytes(content)
 
-    assert len(others) >= 0.9 * len(held)
-    assert {str(row[0]) for row in set(tuples(result)) ^ before} == {"0"}
+    assert sum(pq.read_metadata(path).num_rows for path in set(Path(out).rglob("*.parquet")) - held.keys()) <= 2
+    assert {str(row[0]) for row in set(tuples(resumed.result())) ^ before} == {"0"}
 
 
-def test_a_parked_call_is_deleted_once_its_request_has_come(spark, inbox, out):
+def test_a_call_waits_in_rocksdb_for_its_request_and_the_session_stays_as_it_was(spark, inbox, out):
     def run():
         streams = inbox.stream("summary_requests"), inbox.stream("model_calls")
-        return summaries.track_summary_waits(*streams, StreamOptions(out)).finish()
+        return summaries.track_summary_waits(*streams, StreamOptions(out))
 
+    settings = spark.conf.getAll
     inbox.deliver(model_calls=[(number, number, None, "model", at(1), "text", None) for number in (1, 2)])
-    run()
+    assert run().finish().isEmpty()
     inbox.deliver(summary_requests=[(1, at(0), None)])
-    assert tuples(run()) == [(1, "answered", 1, 1, 1_000_000)]
-    schema = "call_id bigint, finished_at timestamp_ntz"
-    parked = KeyedTable(spark, f"{out}/early_calls", schema, ["call_id"], required="finished_at")
-    assert tuples(parked.read()) == [(2, at(1))]
+    assert tuples((job := run()).finish()) == [(1, "answered", 1, 1, 1_000_000)]
+    assert all("rocksdbGetCount" in state.customMetrics for state in job.query.lastProgress.stateOperators)
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_redelivery_horizon_drops_no_row(spark, awkward_dir, out, name):
+    job, *inputs = JOBS[name]
+    running = job(*map(Tables(spark, awkward_dir).stream, inputs), StreamOptions(out, redelivery_horizon="1 day"))
+    assert_same_rows(running.finish(), run_sql(awkward_dir, statements()[name]))
