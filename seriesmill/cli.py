@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from seriesmill.limits import CALLS_PER_MINUTE, FETCH_LIMIT, NEWEST_FIRST, SORT_ORDERS
 from seriesmill.models.base import TextModel
 from seriesmill.models.hosted import hosted_model
-from seriesmill.plans import fetch, landing, publish, refresh, reports, screening, summarize
+from seriesmill.plans import audit, fetch, landing, publish, refresh, reports, screening, summarize
 from seriesmill.queries.listing import all_queries
 from seriesmill.session import build_session
 from seriesmill.sources.json_files import read_payload_files, read_request_files
@@ -113,6 +113,13 @@ def _refresh(args: Namespace) -> None:
         refresh.refresh_store(tables.stored_source(), payloads, args.out)
 
 
+def _audit(args: Namespace) -> None:
+    """Check every saved document against the stored history, and set aside those that disagree."""
+    tables = _tables(args)
+    verdicts = audit.audit_documents(tables.documents(), tables.history(), args.out, args.tolerance)
+    verdicts.groupBy("status").count().show()
+
+
 def _export(args: Namespace) -> None:
     """Write the saved documents and the recorded summaries as Parquet and JSON lines."""
     tables = _tables(args)
@@ -122,7 +129,7 @@ def _export(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Run a streaming job on the files that arrive in the input tables."""
-    tables, options = _tables(args), StreamOptions(args.out, args.every, args.redelivery_horizon, args.buckets)
+    tables, options = _tables(args), StreamOptions(args.out, args.every, args.redelivery_horizon)
 
     def arriving(name: str) -> DataFrame:
         return tables.stream(name, args.files_per_batch)
@@ -217,11 +224,12 @@ def _parser() -> ArgumentParser:
     command(_screen, inputs, output)
     merge = command(_refresh, inputs, output, model)
     merge.add_argument("--landed", help="take the payloads from this folder, as written by the land command")
+    check = command(_audit, inputs, output)
+    check.add_argument("--tolerance", type=float, default=0.01, help="the share by which a figure may be off")
     command(_export, inputs, output)
     stream = command(_stream, inputs, output, model)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--redelivery-horizon", help="how long to remember IDs, such as '7 days'")
-    stream.add_argument("--buckets", type=int, help="parts of each held table; a batch reads those that it touches")
     stream.add_argument("--files-per-batch", type=int)
     return parser

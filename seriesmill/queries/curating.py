@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmill.analytics import calendars, quality, releases
 from seriesmill.operators import identity
 from seriesmill.operators.observations import dated_rows, points
+from seriesmill.plans.audit import audit_documents
 from seriesmill.sources.tables import Tables
+from seriesmill.storage.scratch import scratch_folder
 
 
 def series_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,12 @@ def first_release_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.first_release_reliability(Tables(spark, data_dir).history())
 
 
+def reconcile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved document agrees with the stored history, merely has another basis, or disagrees."""
+    tables = Tables(spark, data_dir)
+    return audit_documents(tables.documents(), tables.history(), scratch_folder(spark, "audit")).drop("disagreements")
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the store holds by frequency and units, with subtotals."""
     tables = Tables(spark, data_dir)

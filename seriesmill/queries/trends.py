@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.analytics import calendars, changes, comovement, decomposition, landmarks, recent
+from seriesmill.analytics import activity, calendars, changes, comovement, decomposition, landmarks, recent
 from seriesmill.operators.observations import current_rows, dated_rows, points
 from seriesmill.sources.tables import Tables
 
@@ -87,3 +87,9 @@ def headline_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_series_pairs(spark: SparkSession, data_dir: str, last_month: date = date(2024, 12, 1)) -> DataFrame:
     """Pairs of series that moved almost alike in the two years up to ``last_month``."""
     return comovement.similar_series_pairs(points(Tables(spark, data_dir).history()), last_month)
+
+
+def activity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many adjusted monthly series rose and fell in each month, and the movement that they share most."""
+    tables = Tables(spark, data_dir)
+    return activity.activity_index(tables.catalog(), points(tables.history()))

@@ -36,6 +36,7 @@ def test_list_describes_every_query(capsys):
         (f"summarize --resume {MODEL}", "summaries/*/*.parquet"),
         (f"describe --model-tasks 2 --model-concurrency 3 {MODEL}", "outcomes/*.parquet"),
         ("screen", "posted/verdict=accepted/kind=series/*.parquet"),
+        ("audit --tolerance 0.05", "quarantine/*.parquet"),
         ("export", "summaries/json/*.json"),
         ("stream rate --files-per-batch 1", "rates/*/*.parquet"),
     ],
