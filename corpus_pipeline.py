@@ -2,7 +2,8 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the
 last return the columns they were given. An empty table stays empty, texts of any length are handled whole, and a null
-in any column but ``doc_id`` and ``text`` is passed on.
+in any column but ``doc_id`` and ``text`` is passed on. Extra columns pass every stage unchanged whatever their names,
+except that the last replaces any named like its results: ``token_ids``, ``n_tokens`` and ``round_trip``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
