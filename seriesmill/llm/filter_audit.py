@@ -91,7 +91,7 @@ def audit_filters(
         "redundant": _join(failed, failures, "left_semi", "prefix"),
     }
     for label, ids in labelled.items():
-        relations[f"{label}_lost"] = removals.join(ids.select("doc_id"), "doc_id", "left_semi")
+        relations[f"{label}_lost"] = removals.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
 
     steps = population.select("part").distinct().select("part", F.inline(_steps(list(failing), separator)))
     report = steps.join(_counts(relations), _STEP, "left").fillna(0, list(relations))
@@ -121,8 +121,12 @@ def _as_relation(ids: DataFrame, bit: int) -> DataFrame:
 
 
 def _join(rows: DataFrame, failures: DataFrame, how: str, mask: str) -> DataFrame:
-    """Join rows to their document's failures of the filters in the column ``mask``."""
-    return rows.join(failures, (F.col("doc_id") == F.col("failing_id")) & _overlap(mask, "failed"), how)
+    """Join rows to their document's failures of the filters in the column ``mask``.
+
+    A hash join streams the rows of all prefixes past the IDs, where a merge join would sort them.
+    """
+    matches = (F.col("doc_id") == F.col("failing_id")) & _overlap(mask, "failed")
+    return rows.join(failures.hint("shuffle_hash"), matches, how)
 
 
 def _overlap(one: str, other: str) -> Column:
