@@ -3,7 +3,8 @@ WITH pairs AS (
     SELECT document_id, pos, finite_value AS stated, points.value AS stored
     FROM document_entries
     JOIN series_documents USING (document_id)
-    LEFT JOIN points ON points.series_id = series_documents.series_id AND points.obs_date::VARCHAR = document_entries.date
+    LEFT JOIN points ON points.series_id = series_documents.series_id
+        AND points.obs_date::VARCHAR = document_entries.date
     WHERE finite_value IS NOT NULL
 ), factors AS (
     SELECT document_id, list_sort(list(stored / stated))[(count(*) + 1) // 2] AS median

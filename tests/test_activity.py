@@ -45,12 +45,14 @@ def test_the_index_of_the_samples_is_their_first_principal_component(spark, samp
 def test_unrelated_series_with_gaps_and_extreme_values_still_have_one(spark, tmp_path, count):
     draw = np.random.default_rng(0)
     levels = {f"S{number}": draw.normal(size=draw.integers(30, 400)).cumsum() for number in range(count)}
-    levels |= {"HUGE": [1.7e308, -1.7e308] * 15, "STRAIGHT": range(40), "SHORT": draw.normal(size=24), "RAW": [0, 1] * 20}
+    levels |= {"HUGE": [1.7e308, -1.7e308] * 15, "STRAIGHT": range(40), "SHORT": draw.normal(size=24)}
+    catalog = [(name, name, "", None, "Monthly", "Adjusted", at(0)) for name in levels]
+    catalog.append(("RAW", "RAW", "", None, "Monthly", "Unadjusted", at(0)))
+    levels["RAW"] = [0, 1] * 20
     history = [
         (0, name, f"{1990 + month // 12}-{month % 12 + 1:02}-{day}", "." if month == 50 else str(value), at(0))
         for name, values in levels.items()
         for month, level in enumerate(values)
         for day, value in (("01", 0), ("28", level))
     ]
-    catalog = [(name, name, "", None, "Monthly", "Unadjusted" if name == "RAW" else "Adjusted", at(0)) for name in levels]
     assert_first_component(spark, write_tables(tmp_path, {"series_catalog": catalog, "raw_observations": history}))

@@ -154,7 +154,8 @@ def test_a_prompt_shows_mistyped_fields_as_sent_whatever_else_the_body_holds(spa
     info = {"id": "12345678901234567890", "title": '{"fr": 1.50,"en":"Output"}', "units": "5", "frequency": "1E3"}
     fields = ", ".join(f'"{name}": {text}' for name, text in info.items())
     body = '{"data": {"series_info": {%s}, "observations": [{"date": 2024.10, "value": 7}], "unrelated": %%s}}' % fields
-    rows = [(number, at(0), body % extra) for number, extra in enumerate(["1", "7" * 1100, '"%s"' % ("x" * 17_000_000)])]
+    extras = "1", "7" * 1100, '"%s"' % ("x" * 17_000_000)
+    rows = [(number, at(0), body % extra) for number, extra in enumerate(extras)]
     prompts = [row.prompt for row in query(spark, write_tables(tmp_path, {"summary_requests": rows})).collect()]
     assert prompts == prompts[:1] * 3
     assert_series_prompt(prompts[0], {"series_info": info, "observations": [{"date": "2024.10", "value": 7}]})
@@ -165,7 +166,8 @@ def test_a_value_larger_than_any_variant_comes_back_whole(spark):
 
     def table(body: str, *columns: str):
         opening, closing = body.split("%s")
-        return spark.range(size, size + 1).selectExpr(f"'{opening}' || repeat('x', id) || '{closing}' AS body", *columns)
+        filled = f"'{opening}' || repeat('x', id) || '{closing}' AS body"
+        return spark.range(size, size + 1).selectExpr(filled, *columns)
 
     prompts = build_generic_prompts(read_json_documents(table('{"data": {"value": "%s"}}')))
     assert tuples(prompts.selectExpr("length(prompt)")) == [(len(GENERIC_TEMPLATE % '{"value": ""}') + size,)]
