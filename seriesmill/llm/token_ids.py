@@ -1,18 +1,20 @@
 """Token IDs from the ``tokenizers`` library, which is asked once per distinct word rather than once per text."""
 
-import codecs
 import json
 from array import array
+from codecs import charmap_decode
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from seriesmill.llm.arrays import as_binaries, bytes_of
 
 _REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 160
+_BYTES_PER_ENTRY = 112
 
 
 def _byte_set(members: bytes | range) -> np.ndarray:
@@ -24,8 +26,8 @@ _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # All white space beyond ASCII starts with one of these four bytes.
 _OPENS_WORD = _LETTER | _byte_set(range(0x80, 0x100)) & ~_byte_set(b"\xc2\xe1\xe2\xe3")
 
-# Versions of Unicode since 7 agree on which of the characters that start with a lesser byte are letters.
-_BEYOND_CYRILLIC = 0xD4
+# One word of Latin, Greek or Cyrillic letters, on which all versions of Unicode agree.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žΑ-ΡΣ-ώЀ-џ]+$"
 
 # A byte-level vocabulary writes visible bytes as themselves and the others as U+0100 and up.
 _HIDDEN = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte).isspace()]
@@ -43,7 +45,7 @@ class TokenEncoder:
         self._library = Tokenizer.from_str(source := Path(path).read_text(encoding="utf-8"))
         self._library.no_truncation()
         self._library.no_padding()
-        self._model, self._splits_words = self._library.model, _splits_words(json.loads(source))
+        self._splits_words = _splits_words(json.loads(source))
         self.largest_id = max(self._library.get_vocab().values())
         self._known, self._known_bytes = {}, 0
 
@@ -52,25 +54,29 @@ class TokenEncoder:
         data, offsets = bytes_of(texts)
         cuts = _cuts(data, offsets) if self._splits_words else np.unique(offsets)
         words = as_binaries(data, cuts).dictionary_encode()
-        packed, places = bytes_of(self._packed_ids(words.dictionary.to_pylist()).take(words.indices))
+        packed, places = bytes_of(self._packed_ids(words.dictionary).take(words.indices))
         return packed.view(np.uint32), places[np.searchsorted(cuts, offsets)] // 4
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        return pa.array([known.get(word) or self._learn(word) for word in words], pa.large_binary())
+        packed = pa.array(list(map(self._known.get, words.to_numpy(zero_copy_only=False))), pa.large_binary())
+        new = words.filter(packed.is_null())
+        learned = pa.array(list(self._learn(new)), pa.large_binary())
+        self._known_bytes += new.nbytes + learned.nbytes + _BYTES_PER_ENTRY * len(new)
+        return pc.replace_with_mask(packed, packed.is_null(), learned)
 
-    def _learn(self, word: bytes) -> bytes:
+    def _learn(self, words: pa.Array) -> Iterator[bytes]:
         """A run of letters is one word to the library too, so its model can be asked without the steps before it."""
-        text = word.decode()
-        if self._splits_words and max(word) < _BEYOND_CYRILLIC and text.removeprefix(" ").isalpha():
-            ids = [token.id for token in self._model.tokenize(codecs.charmap_decode(word, "strict", _BYTE_SIGNS)[0])]
-        else:
-            ids = self._library.encode(text, add_special_tokens=False).ids
-        self._known[word] = packed = array("I", ids).tobytes()
-        self._known_bytes += len(word) + len(packed) + _BYTES_PER_ENTRY
-        return packed
+        plain = pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        tokenize = self._library.model.tokenize
+        for word, is_plain in zip(words.to_numpy(zero_copy_only=False), (plain & self._splits_words).tolist()):
+            if is_plain:
+                ids = [token.id for token in tokenize(charmap_decode(word, "strict", _BYTE_SIGNS)[0])]
+            else:
+                ids = self._library.encode(word.decode(), add_special_tokens=False).ids
+            self._known[word] = packed = array("I", ids).tobytes()
+            yield packed
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
