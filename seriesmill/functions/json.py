@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.binding import let, with_computed
+from seriesmill.functions.binding import with_computed
 from seriesmill.functions.json_rereading import reread
 from seriesmill.functions.json_shapes import ARRAY, NULL, OBJECT, STRING, Shape
 from seriesmill.functions.numbers import decimal_number
@@ -80,9 +78,9 @@ def with_parsed_body(rows: DataFrame, shape: Shape) -> DataFrame:
     sent, goes on to Python; of any other row, just a null does. Both give the same values, so no result depends on a
     body's size. Of a repeated key, the last value counts.
     """
-    parsed, body = F.col(PARSED), F.col("body")
-    second = reread(F.when(reduce(or_, [parsed.isNull(), *_rewrites(parsed, shape)]), body), shape)
-    return with_computed(with_computed(rows, PARSED, _first_reading(body, shape)), PARSED, F.coalesce(second, parsed))
+    unread = F.expr(" OR ".join([f"{PARSED} IS NULL", *_rewrites(PARSED, shape)]))
+    read = with_computed(rows, PARSED, F.expr(_first_reading(shape)))
+    return with_computed(read, PARSED, F.coalesce(reread(F.when(unread, F.col("body")), shape), PARSED))
 
 
 def parsed_body() -> Json:
@@ -90,57 +88,53 @@ def parsed_body() -> Json:
     return Json(F.col(PARSED))
 
 
-def _first_reading(body: Column, shape: Shape) -> Column:
-    """Spark's parser ignores whatever follows the first value. So the body is parsed as the first entry of a list
-    whose second entry is the body's own hash, and counts only if that hash comes out in its place.
+def _first_reading(shape: Shape) -> str:
+    """The JVM's reading of ``body``, as SQL, which spares a round trip to the JVM for every part of the expression.
+
+    Spark's parser ignores whatever follows the first value. So the body is parsed as the first entry of a list whose
+    second entry is the body's own hash, and counts only if that hash comes out in its place.
     """
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
-    return let(
-        F.when(F.octet_length(body) <= _LARGEST_VARIANT_TEXT, sealed),
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == seal, _read(pair, "$[0]", shape)),
-    )
+    seal = "string(xxhash64(body))"
+    sealed = f"if(octet_length(body) <= {_LARGEST_VARIANT_TEXT}, '[' || body || ',' || {seal} || ']', NULL)"
+    read = f"if(try_variant_get(pair, '$[1]', 'string') = {seal}, {_read('pair', '$[0]', shape)}, NULL)"
+    return f"transform(array(try_parse_json({sealed})), pair -> {read})[0]"
 
 
-def _read(variant: Column, path: str, shape: Shape) -> Column:
-    def value_as(data_type: str) -> Column:
-        return F.try_variant_get(variant, path, data_type)
+def _read(variant: str, path: str, shape: Shape) -> str:
+    def value_as(data_type: str) -> str:
+        return f"try_variant_get({variant}, '{path}', '{data_type}')"
 
     # Reading the contents of an object or list as booleans avoids copying them.
-    is_object, entries = value_as("struct<_: boolean>").isNotNull(), value_as("array<boolean>")
-    kind = F.when(is_object, OBJECT).when(entries.isNotNull(), ARRAY)
-    fields = {"type": kind.otherwise(F.schema_of_variant(value_as("variant")))}
+    is_object, entries = f"{value_as('struct<_: boolean>')} IS NOT NULL", value_as("array<boolean>")
+    scalar_type = f"schema_of_variant({value_as('variant')})"
+    fields = {"type": f"if({is_object}, '{OBJECT}', if({entries} IS NOT NULL, '{ARRAY}', {scalar_type}))"}
     if shape.text:
-        fields["text"] = F.when(~is_object, value_as("string"))
+        fields["text"] = f"if({is_object}, NULL, {value_as('string')})"
     if shape.size:
-        fields["size"] = F.when(is_object, F.size(value_as("map<string, boolean>"))).otherwise(F.array_size(entries))
+        fields["size"] = f"if({is_object}, size({value_as('map<string, boolean>')}), array_size({entries}))"
     if shape.members:
-        members = {key: _read(variant, f"{path}[{key!r}]", one) for key, one in shape.members.items()}
-        fields["members"] = _struct(members)
+        fields["members"] = _struct({key: _read(variant, f"{path}.{key}", one) for key, one in shape.members.items()})
     if shape.records:
         records = value_as(f"array<struct<{', '.join(f'`{key}`: variant' for key in shape.records)}>>")
-        records = F.slice(records, 1, shape.first) if shape.first else records
-        fields["records"] = F.transform(records, lambda record: _read_record(record, shape.records))
+        records = f"slice({records}, 1, {shape.first})" if shape.first else records
+        record = _struct({key: _read(f"record.`{key}`", "$", one) for key, one in shape.records.items()})
+        fields["records"] = f"transform({records}, record -> if(record IS NULL, NULL, {record}))"
     return _struct(fields)
 
 
-def _read_record(record: Column, shapes: Mapping[str, Shape]) -> Column:
-    return F.when(record.isNotNull(), _struct({key: _read(record[key], "$", one) for key, one in shapes.items()}))
-
-
-def _struct(fields: Mapping[str, Column]) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _struct(fields: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS `{name}`' for name, value in fields.items())})"
 
 
-def _rewrites(place: Column, shape: Shape) -> list[Column]:
+def _rewrites(place: str, shape: Shape) -> list[str]:
     """Tests for whether a value that is wanted as sent is of a type whose text a variant doesn't keep."""
 
-    def among(members: Column, shapes: Mapping[str, Shape] | None) -> list[Column]:
-        return [test for key, one in (shapes or {}).items() for test in _rewrites(members[key], one)]
+    def among(members: str, shapes: Mapping[str, Shape] | None) -> list[str]:
+        return [test for key, one in (shapes or {}).items() for test in _rewrites(f"{members}.`{key}`", one)]
 
-    tests = among(place["members"], shape.members)
+    tests = among(f"{place}.members", shape.members)
     if shape.as_sent:
-        tests.append(~place["type"].isin(STRING, NULL))
-    if among(place["records"], shape.records):
-        tests.append(F.exists(place["records"], lambda record: reduce(or_, among(record, shape.records))))
+        tests.append(f"{place}.type NOT IN ('{STRING}', '{NULL}')")
+    if in_record := among("record", shape.records):
+        tests.append(f"exists({place}.records, record -> {' OR '.join(in_record)})")
     return tests

@@ -20,7 +20,7 @@ class Shape:
     ``text`` is a string's decoded text, or a text that has a number's value. If it is ``as_sent``, any other value
     but null reads as the sender wrote it. ``size`` counts a list's entries or an object's distinct keys. ``members``
     are read from an object. ``records`` are the members to read from each entry of a list, or from its ``first`` few;
-    an entry that is no object reads as null.
+    an entry that is no object reads as null. The keys that are read are plain words.
     """
 
     text: bool = False

@@ -17,6 +17,7 @@ from seriesmill.operators.summaries import generate_summaries
 from seriesmill.plans.fetch import Source, fetch_results
 from seriesmill.plans.refresh import refresh_store
 from seriesmill.schemas import OBSERVATION_LIST, SERIES_INFO
+from seriesmill.skew.dividing import tasks_for
 from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.files import write_records
 from seriesmill.storage.scratch import checkpointed, checkpointed_with
@@ -41,6 +42,8 @@ def series_reports(
     tidied = requests.withColumn("series_id", normalized_id(F.col("series_id")))
     validated, sizes = checkpointed_with(validate_requests(tidied), row_count=F.count("*"))
     results = fetch_results(accepted_series(validated.where(status.is_ok())), source, f"{folder}/replies")
+    # Spark sizes tasks by bytes, and would leave the formatting of thousands of documents to one.
+    results = results.repartition(tasks_for(requests.sparkSession, sizes["row_count"]), "series_id")
     data = _report_data()
     presented = results.withColumns({name: F.when(status.is_ok(), column) for name, column in data.items()})
     summarized = _with_model_summary(presented, model, f"{folder}/answers") if model else _with_narrative(presented)

@@ -1,10 +1,13 @@
 """Dividing work whose cost per row is far above what its size in bytes suggests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmill.session import shuffle_partitions
 from seriesmill.storage.scratch import checkpointed
 
+_ROWS_PER_TASK = 10_000
+
 
 def spread_out(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a part of a file scan that has too few splits to occupy them; leave any other alone."""
@@ -12,6 +15,11 @@ def spread_out(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 < cores else scan
 
 
+def tasks_for(spark: SparkSession, most_rows: int) -> int:
+    """A number of tasks that occupies every core, and for many rows as many as a shuffle has."""
+    return max(spark.sparkContext.defaultParallelism, min(shuffle_partitions(spark), most_rows // _ROWS_PER_TASK))
+
+
 def in_instalments(calls: DataFrame, key: str, count: int) -> list[DataFrame]:
     """All the calls in ``count`` parts, to be made and committed one by one, so that a stop forfeits only one."""
     if count < 1:

@@ -61,8 +61,8 @@ class Tables:
         return self._read("series_documents")
 
     def summary_requests(self) -> DataFrame:
-        """JSON bodies posted for a summary."""
-        return self._read("summary_requests")
+        """JSON bodies posted for a summary, spread over the cores for parsing."""
+        return spread_out(self._read("summary_requests"), "summary_id")
 
     def model_calls(self) -> DataFrame:
         """Recorded calls to a language model."""
