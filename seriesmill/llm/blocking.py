@@ -66,11 +66,9 @@ def _merged(members: DataFrame, groups: DataFrame) -> DataFrame:
     members = compacted(join_back(members, groups.withColumn("partners", F.col("size").cast("double")), "group"))
     united = members.groupBy("target", "id").agg(F.sum("partners").alias("pairs"))
     unions, rows = united.groupBy("target").agg(F.sum("pairs").alias("pairs"), size()), F.col("size")
-    costly, count = counted(unions.where((rows > _SMALL_GROUP) & (rows**2 > _MORE_PAIRS * F.col("pairs"))))
-    if count:
-        members = join_back(members, costly, "target", "left")
-    group = F.when(F.col("pairs").isNull(), F.col("target")).otherwise(F.col("group")) if count else F.col("target")
-    return compacted(members.select(group.alias("group"), "id", "target").distinct())
+    costly = unions.where((rows > _SMALL_GROUP) & (rows**2 > _MORE_PAIRS * F.col("pairs")))
+    group = F.when(F.col("pairs").isNull(), F.col("target")).otherwise(F.col("group")).alias("group")
+    return compacted(join_crowds(members, costly, "target", "left").select(group, "id", "target").distinct())
 
 
 def tiled(members: DataFrame, blocks_for: Callable[[Column], Column]) -> DataFrame:
