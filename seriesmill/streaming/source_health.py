@@ -1,8 +1,9 @@
 """Watching the calls to the source as they land: each account's pace, and its outages."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesmill import status
@@ -56,13 +57,12 @@ def track_source_outages(payloads: DataFrame, options: StreamOptions, gap: timed
     ``failures``. The result chains neighbouring slots. So a call extends or joins incidents however late it lands,
     their series are counted exactly, and no batch revisits an earlier one.
     """
-    keys = ["account_id", "slot", "series_id"]
-    failures = KeyedTable(payloads.sparkSession, f"{options.folder}/failures", _FAILURE, keys)
+    failures = _failures_table(payloads.sparkSession, options.folder)
     failed = payloads.where(~status.http_succeeded()).drop("kind", "body", "error_text")
     tallies = (
         first_deliveries(failed, ["payload_id"], options)
         .withColumn("slot", F.window("fetched_at", f"{gap // timedelta(microseconds=1)} microseconds")["start"])
-        .groupBy(*keys)
+        .groupBy(*failures.keys)
         .agg(
             F.min("fetched_at").alias("first_at"),
             F.max("fetched_at").alias("last_at"),
@@ -70,15 +70,17 @@ def track_source_outages(payloads: DataFrame, options: StreamOptions, gap: timed
             F.count_if(F.col("http_status").isNull()).alias("no_reply_count"),
         )
     )
-    return RunningJob(start(tallies, failures.commit, options, "update"), lambda: _incidents(failures.read(), gap))
+    incidents = partial(read_incidents, payloads.sparkSession, options.folder, gap)
+    return RunningJob(start(tallies, failures.commit, options, "update"), incidents)
 
 
-def _incidents(failures: DataFrame, gap: timedelta) -> DataFrame:
-    """A slot is no longer than ``gap``, so it lies within one incident, and only slots need to be put in order.
+def read_incidents(spark: SparkSession, folder: str, gap: timedelta = INCIDENT_GAP) -> DataFrame:
+    """The incidents so far of a :func:`track_source_outages` job that runs in ``folder`` with this ``gap``.
 
-    An account has at most one row per slot there, however many of its calls fail.
+    A slot is no longer than ``gap``, so it lies within one incident, and only slots need to be put in order. An account
+    has at most one row per slot there, however many of its calls fail.
     """
-    failures, size = checkpointed_with(failures, rows=F.count("*"))
+    failures, size = checkpointed_with(_failures_table(spark, folder).read(), rows=F.count("*"))
     place = ("account_id", "slot")
     span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     in_order = Window.partitionBy("account_id").orderBy("slot")
@@ -99,3 +101,7 @@ def _incidents(failures: DataFrame, gap: timedelta) -> DataFrame:
         )
         .drop("incident_no")
     )
+
+
+def _failures_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/failures", _FAILURE, ["account_id", "slot", "series_id"])

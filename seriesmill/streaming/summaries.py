@@ -1,8 +1,9 @@
 """Summarising posted documents as they arrive, and watching how long callers wait for it."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill import status
@@ -19,6 +20,7 @@ _OUTCOME = (
     "summary_id bigint, received_at timestamp_ntz, kind string, status string, ref_code int, detail string, "
     "prompt string, summary string"
 )
+_ARRIVAL = ("summary_id", "received_at")
 _WAIT = (
     "summary_id bigint, received_at timestamp_ntz, call_count bigint, "
     "answer struct<finished_at: timestamp_ntz, call_id: bigint>"
@@ -48,28 +50,36 @@ def track_summary_waits(
     its matches to the table ``tallies``, and the result sums them up. One request's calls spread over ``lanes`` tasks;
     keep that number when a job is resumed.
     """
-    tallies = AppendTable(requests.sparkSession, f"{options.folder}/tallies", _WAIT)
-    arrival, received_at, answer = ["summary_id", "received_at"], F.col("received_at"), F.col("answer")
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*arrival).agg(F.sum("call_count").alias("call_count"), F.min(answer).alias("answer"))
-
-    def report() -> DataFrame:
-        outcome = F.when(answer.isNotNull(), status.ANSWERED).when(F.col("call_count") > 0, status.FAILED)
-        return summed(tallies.read()).select(
-            "summary_id",
-            outcome.otherwise(status.UNANSWERED).alias("status"),
-            "call_count",
-            "answer.call_id",
-            micros_between(received_at, answer["finished_at"]).alias("wait_micros"),
-        )
-
-    requests = requests.select(*arrival)
+    tallies = _tallies_table(requests.sparkSession, options.folder)
+    requests = requests.select(*_ARRIVAL)
     success = F.when(call_succeeded(), F.struct("finished_at", "call_id")).alias("answer")
     calls = calls.where(F.col("summary_id").isNotNull()).select("summary_id", "call_id", "finished_at", success)
     waiting = first_deliveries(requests, ["summary_id"], options).withColumn("lane", F.explode(F.lit([*range(lanes)])))
     made = first_deliveries(calls, ["call_id"], options).withColumn("lane", F.pmod(F.hash("call_id"), lanes))
-    is_timely = micros_between(received_at, F.col("finished_at")).between(0, patience // timedelta(microseconds=1))
-    timely = waiting.join(made, ["summary_id", "lane"]).where(is_timely).select(*arrival, answer)
-    events = timely.withColumn("call_count", F.lit(1)).unionByName(requests.withColumn("call_count", F.lit(0)), True)
-    return RunningJob(start(events, lambda batch, number: tallies.commit(summed(batch), number), options), report)
+    wait = micros_between(F.col("received_at"), F.col("finished_at"))
+    timely = waiting.join(made, ["summary_id", "lane"]).where(wait.between(0, patience // timedelta(microseconds=1)))
+    events = timely.select(*_ARRIVAL, F.lit(1).alias("call_count"), "answer")
+    events = events.unionByName(requests.withColumn("call_count", F.lit(0)), allowMissingColumns=True)
+    query = start(events, lambda batch, number: tallies.commit(_summed(batch), number), options)
+    return RunningJob(query, partial(read_summary_waits, requests.sparkSession, options.folder))
+
+
+def read_summary_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request's outcome so far in a :func:`track_summary_waits` job that runs in ``folder``."""
+    answer = F.col("answer")
+    outcome = F.when(answer.isNotNull(), status.ANSWERED).when(F.col("call_count") > 0, status.FAILED)
+    return _summed(_tallies_table(spark, folder).read()).select(
+        "summary_id",
+        outcome.otherwise(status.UNANSWERED).alias("status"),
+        "call_count",
+        "answer.call_id",
+        micros_between(F.col("received_at"), answer["finished_at"]).alias("wait_micros"),
+    )
+
+
+def _tallies_table(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/tallies", _WAIT)
+
+
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*_ARRIVAL).agg(F.sum("call_count").alias("call_count"), F.min("answer").alias("answer"))
