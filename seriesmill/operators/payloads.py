@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill import status
-from seriesmill.functions.binding import with_computed
 from seriesmill.functions.ids import not_found_detail
 from seriesmill.functions.json import PARSED, Json, parsed_body, with_parsed_body
 from seriesmill.functions.json_shapes import TEXT, Shape
@@ -141,7 +140,8 @@ def _records() -> Column:
 
 
 def _parsed_and_sound(payloads: DataFrame) -> DataFrame:
-    return _with_record_verdict(_with_envelope_verdict(payloads)).where(status.is_ok())
+    """A bad envelope has null ``passes``. A filter on the status would check the records once for every mention."""
+    return _with_record_verdict(_with_envelope_verdict(payloads)).where(~F.array_contains("passes", False))
 
 
 def _with_envelope_verdict(payloads: DataFrame, shape: Shape = _CONTENT) -> DataFrame:
@@ -159,14 +159,14 @@ def _with_envelope_verdict(payloads: DataFrame, shape: Shape = _CONTENT) -> Data
         .otherwise("not_a_list")
     )
     length = F.when(_is_metadata(), series.length()).otherwise(observations.length())
-    judged = with_computed(with_parsed_body(payloads, shape).withColumn("entries", length), "reason", reason)
+    judged = with_parsed_body(payloads, shape).withColumn("entries", length).withColumn("reason", reason)
     return judged.withColumn("status", _status()).withColumn("entries", F.when(status.is_ok(), entries))
 
 
 def _with_record_verdict(enveloped: DataFrame) -> DataFrame:
     passes = F.when(_is_metadata(), F.array(_series_passes())).otherwise(F.transform(_records(), _record_passes))
     return (
-        with_computed(enveloped, "passes", F.when(status.is_ok(), passes))
+        enveloped.withColumn("passes", F.when(status.is_ok(), passes))
         .withColumn("first_bad_pos", F.nullifzero(F.array_position("passes", False)).cast("int"))
         .withColumn("reason", F.when(F.col("first_bad_pos").isNotNull(), "bad_record").otherwise(F.col("reason")))
         .withColumn("status", _status())

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from seriesmill.operators.payloads import check_records, decode_observations, judge_payloads, sound_payloads
 from seriesmill.operators.requests import select_series
 from seriesmill.queries.listing import all_queries
 from seriesmill.skew.joins import keep_matching
@@ -59,6 +60,12 @@ def test_each_body_is_parsed_once_in_the_jvm_and_only_refused_ones_reach_python(
     assert re.search(r"CASE WHEN \(*isnull\(_parsed", second_reading)
 
 
+@pytest.mark.parametrize("operator", [check_records, decode_observations, judge_payloads, sound_payloads])
+def test_any_one_column_of_parsed_payloads_can_be_read_by_itself(spark, awkward_dir, operator):
+    result = operator(Tables(spark, awkward_dir).payloads())
+    assert {len(result.select(column).collect()) for column in result.columns} == {result.count()}
+
+
 def test_scans_read_only_what_is_used(plan, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
     assert "observations:array" not in plan("series_cards")
