@@ -185,7 +185,8 @@ def _links_in_dealt_blocks(placed: DataFrame, similarity: Similarity) -> DataFra
     def link(batch: pa.RecordBatch, blocks: np.ndarray) -> pa.RecordBatch:
         return link_blocks(batch, blocks, listed_sets(batch["text"], similarity), similarity)
 
-    deals = F.array(*(F.pmod(F.xxhash64("id", "group", F.lit(deal)), 2 * F.col("blocks") - 1) for deal in range(2)))
+    # The two deals fill a crowd's blocks by half, which spares pairs and spreads them more evenly over the tasks.
+    deals = F.array(*(F.pmod(F.xxhash64("id", "group", F.lit(deal)), 4 * F.col("blocks") - 3) for deal in range(2)))
     dealt = placed.withColumn("block", F.explode(F.array_distinct(deals))).drop("blocks")
     dealt = dealt.withColumns({"component": F.col("id"), "on_left": F.lit(True), "on_right": F.lit(True)})
     return map_blocks(dealt, ["group", "block"], link, LINKS)
