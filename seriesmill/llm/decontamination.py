@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.arrays import as_lists, elements_of, find, ranges
 from seriesmill.llm.shared_files import distribute, mapped_arrays, qualified, write_arrays
-from seriesmill.llm.tasks import valid_text, with_fields
+from seriesmill.llm.tasks import share, valid_text, with_fields
 from seriesmill.llm.window_automaton import WindowAutomaton
 from seriesmill.llm.words import BETWEEN_PUNCTUATION, Words
 from seriesmill.storage.scratch import scratch_folder
@@ -52,8 +52,8 @@ def find_contamination(
     spark, part = documents.sparkSession, F.pmod(F.xxhash64("item_id", "text"), parts)
     folder = qualified(spark, scratch_folder(spark, "benchmark"))
     files = (write_arrays(folder, _automaton_arrays(items.where(part == number), window)) for number in range(parts))
-    scanner = _Scanner([distribute(spark, file) for file in files], window)
-    return with_fields(documents, scanner.scan, _FIELDS, valid_text(), slice_size=2 << 20)
+    scanner = share(spark, _Scanner([distribute(spark, file) for file in files], window))
+    return with_fields(documents, lambda texts: scanner.value.scan(texts), _FIELDS, valid_text(), slice_size=2 << 20)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -80,7 +80,7 @@ def _automaton_arrays(items: DataFrame, window: int) -> dict:
 
 @dataclass
 class _Scanner:
-    """The distributed files of a benchmark, which a task maps when it first needs them."""
+    """The distributed files of a benchmark, which a worker maps when it first needs them."""
 
     files: list[str]
     window: int
