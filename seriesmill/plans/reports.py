@@ -12,22 +12,24 @@ from seriesmill.operators.documents import attach_metadata, first_entries, nest_
 from seriesmill.operators.observations import current_rows, top_observations
 from seriesmill.operators.prompts import series_prompt
 from seriesmill.operators.reports import card_columns, preview_note, preview_text, withhold_failed
-from seriesmill.operators.requests import accepted_series, request_outcomes, validate_requests
+from seriesmill.operators.requests import accepted_series, request_outcomes, select_series, validate_requests
 from seriesmill.operators.summaries import generate_summaries
 from seriesmill.plans.fetch import Source, fetch_results
-from seriesmill.plans.refresh import refresh_store
+from seriesmill.plans.refresh import catalog_table, history_table, refresh_store
 from seriesmill.schemas import OBSERVATION_LIST, SERIES_INFO
 from seriesmill.skew.dividing import tasks_for
+from seriesmill.skew.joins import keep_matching, narrowed
 from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.files import write_records
 from seriesmill.storage.scratch import checkpointed, checkpointed_with
-from seriesmill.storage.tables import KeyedTable
+from seriesmill.storage.tables import AppendTable, KeyedTable
 
 _STANDING_REPORT = (
     "series_id string, status string, detail string, heading string, shown_id string, units string, frequency string, "
     "seasonal_adjustment string, observation_count bigint, preview string, note string, summary string, prompt string, "
     f"basis struct<series_info: {SERIES_INFO}, window: {OBSERVATION_LIST}>"
 )
+_FINISHED_RUN = "model_name string, catalog_commits bigint, history_commits bigint"
 
 
 def series_reports(
@@ -64,24 +66,54 @@ def reports_table(spark: SparkSession, folder: str) -> KeyedTable:
 def refresh_reports(source: StoredSource, payloads: DataFrame, folder: str, model: TextModel) -> DataFrame:
     """Merge ``source`` and ``payloads`` into the store in ``folder``, and bring every series' report up to date.
 
-    The first run publishes the reports of ``source`` before it refreshes. The model is called only for prompts that it
-    hasn't answered, so for series that are new, whose metadata or summarised observations changed, or whose summary
-    failed; such a failure withholds that report alone. Returns all reports with ``action`` new, rewritten or reused.
+    The first run publishes the reports of ``source`` before it refreshes. Later ones rebuild only the reports of
+    :func:`outdated_series`. The model is called only for prompts that it hasn't answered, so for series that are new,
+    whose metadata or summarised observations changed, or whose summary failed; such a failure withholds that report
+    alone. Returns all reports with ``action`` new, rewritten or reused.
     """
-    table = reports_table(payloads.sparkSession, folder)
+    spark = payloads.sparkSession
+    table, catalog, history = reports_table(spark, folder), catalog_table(spark, folder), history_table(spark, folder)
     if table.is_new():
-        _publish(source, table, model, f"{folder}/answers")
-    return _publish(refresh_store(source, payloads, folder), table, model, f"{folder}/answers")
+        _publish(source.catalog, current_rows(source.history), table.read(), folder, model)
+    refresh_store(source, payloads, folder)
 
+    outdated, standing = checkpointed(outdated_series(spark, folder, model.name)), table.read()
+    current = select_series(history.read(), outdated).withColumnRenamed("date_raw", "date")
+    rebuilt = _publish(outdated, current, narrowed(standing, outdated.select("series_id")), folder, model)
+    runs, run = _finished_runs(spark, folder), (model.name, catalog.next_number(), history.next_number())
+    runs.commit(spark.range(1, numPartitions=1).withColumns(dict(zip(runs.schema.names, map(F.lit, run)))))
+    return rebuilt.unionByName(standing.join(outdated, "series_id", "left_anti").withColumn("action", F.lit("reused")))
 
-def _publish(source: StoredSource, table: KeyedTable, model: TextModel, answers_folder: str) -> DataFrame:
-    """Commit the reports that differ from the published ones."""
-    current = current_rows(source.history).select("series_id", "date", "value")
-    documents = attach_metadata(source.catalog, nest_observations(top_observations(current)))
+
+def outdated_series(spark: SparkSession, folder: str, model_name: str) -> DataFrame:
+    """The catalog rows of the series that were written to since the last finished run, or whose summary failed.
+
+    A run is recorded after its reports, so what a stopped run merged is still found. Under another model than the last
+    run's, every series is outdated.
+    """
+    catalog = catalog_table(spark, folder)
+    last = _finished_runs(spark, folder).read().orderBy(F.desc("history_commits")).first()
+    if last is None or last.model_name != model_name:
+        return catalog.read()
+    described = catalog.written_since(last.catalog_commits).select("series_id")
+    observed = history_table(spark, folder).written_since(last.history_commits).select("series_id")
+    failed = reports_table(spark, folder).read().where(~status.is_ok()).select("series_id")
+    return keep_matching(catalog.read(), checkpointed(described.union(observed).union(failed).distinct()))
+
+
+def _finished_runs(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/runs", _FINISHED_RUN)
+
+
+def _publish(catalog: DataFrame, current: DataFrame, standing: DataFrame, folder: str, model: TextModel) -> DataFrame:
+    """Build the reports of the series in ``catalog``, and commit those that differ from the ``standing`` ones."""
+    table = reports_table(catalog.sparkSession, folder)
+    latest = top_observations(current.select("series_id", "date", "value"))
+    documents = attach_metadata(catalog, nest_observations(latest))
     report, published, data = F.struct(*table.schema.names), F.col("published"), _report_data()
     basis = F.struct("series_info", first_entries(SUMMARY_ROWS).alias("window"))
     is_same = basis == published["basis"]
-    prompts = documents.join(table.read().select("series_id", report.alias("published")), "series_id", "left").select(
+    prompts = documents.join(standing.select("series_id", report.alias("published")), "series_id", "left").select(
         "series_id",
         *(column.alias(name) for name, column in data.items()),
         basis.alias("basis"),
@@ -89,7 +121,8 @@ def _publish(source: StoredSource, table: KeyedTable, model: TextModel, answers_
         F.when(published.isNull(), "new").when(is_same, "reused").otherwise("rewritten").alias("action"),
         F.when(published.isNotNull(), F.md5(F.to_json(published))).alias("published_digest"),
     )
-    reports = checkpointed(withhold_failed(generate_summaries(prompts, "series_id", model, answers_folder), list(data)))
+    summarized = generate_summaries(prompts, "series_id", model, f"{folder}/answers")
+    reports = checkpointed(withhold_failed(summarized, list(data)))
     table.commit(reports.where(~F.md5(F.to_json(report)).eqNullSafe(F.col("published_digest"))))
     return reports.select(*table.schema.names, "action")
 

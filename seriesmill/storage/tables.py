@@ -46,6 +46,15 @@ class AppendTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self._combine(commits).select(*self.schema.names)
 
+    def next_number(self) -> int:
+        """The number that the next commit gets by default."""
+        return max((commit.number + 1 for commit in self._commits()), default=0)
+
+    def written_since(self, number: int) -> DataFrame:
+        """The rows of the commits from ``number`` on, and all others too if the table was compacted since."""
+        commits = [commit for commit in self._commits() if commit.number >= number]
+        return self._scan(commits).drop(_COMMIT) if commits else self.read(before=0)
+
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Write rows under ``number``, by default the next one, and return them as written."""
         earlier = self._commits(number)

@@ -3,6 +3,7 @@
 import hashlib
 import json
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from seriesmill.operators.observations import points
 from seriesmill.plans import refresh
 from seriesmill.plans.fetch import fetch_series
-from seriesmill.plans.reports import refresh_reports, reports_table, series_reports
+from seriesmill.plans.reports import outdated_series, refresh_reports, reports_table, series_reports
 from seriesmill.queries import reporting
 from seriesmill.queries.statements import statements
 from seriesmill.schemas import CATALOG_FIELDS
@@ -116,6 +117,25 @@ def test_only_changed_or_failed_reports_cost_a_call(spark, out, log):
     assert spark.read.parquet(f"{out}/reports/0000000003-*").isEmpty()
 
 
+def test_only_outdated_reports_are_rebuilt_also_after_a_merge_without_reports(spark, out, log):
+    source, model = store(spark, (1, "A", "2024-01-01", "1", at(0))), log.model(str.upper)
+
+    def outdated(model_name=model.name):
+        return sorted(row.series_id for row in outdated_series(spark, out, model_name).collect())
+
+    refresh_reports(source, replies(spark), out, model)
+    assert (outdated(), outdated("another model")) == ([], ["A", "B"])
+
+    refresh.merge_observations(source.history, replies(spark, (1, "A", "2"), (2, "C", "3")), out)
+    assert outdated() == ["A"]
+    added = replace(source, catalog=frame(spark, "series_catalog", [("C", "C", "Title C", None, None, None, at(1))]))
+    assert_same_rows(
+        refresh_reports(added, replies(spark), out, model).select("series_id", "action", "preview"),
+        [("A", "rewritten", "2024-01-01: 2"), ("B", "reused", ""), ("C", "new", "2024-01-01: 3")],
+    )
+    assert (outdated(), len(log.calls())) == ([], 4)
+
+
 def test_refreshed_reports_follow_the_merged_tables(spark, data_dir):
     def described(catalog, history):
         listed = defaultdict(list)
