@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.tasks import whole_groups
+from seriesmill.llm.tasks import releasing_memory, whole_groups
 from seriesmill.skew.joins import broadcast_size, lookup
 from seriesmill.storage.scratch import compacted, compacted_with
 
@@ -105,7 +105,7 @@ def map_blocks(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (kernel(batch, offsets) for batch, offsets in whole_groups(batches, keys))
+        return (kernel(batch, offsets) for batch, offsets in whole_groups(releasing_memory(batches), keys))
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *{"id"} & set(rows.columns)).mapInArrow(run, schema)
 

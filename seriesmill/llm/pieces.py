@@ -48,7 +48,7 @@ def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -
     model = share(documents.sparkSession, PieceModel(model_path))
     fields = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
     kernel = partial(_encode, model=model, verify=verify)
-    return with_fields(documents, kernel, fields, valid_text(), slice_size=3 << 20)
+    return with_fields(documents, kernel, fields, valid_text())
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

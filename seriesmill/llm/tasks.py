@@ -1,6 +1,8 @@
 """Running vectorised code inside Spark tasks, on slices small enough to bound a worker's memory."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
@@ -29,7 +31,7 @@ def with_fields(
     arrow_fields = list(to_arrow_type(schema))
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             columns = batch.flatten()
             for part in slices(columns[0], slice_size):
                 results = kernel(*(column[part] for column in columns))
@@ -43,6 +45,23 @@ def with_fields(
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def releasing_memory(batches: Iterable) -> Iterator:
+    """A task's batches. Before the first and after the last, the worker hands freed memory back to the system.
+
+    Workers are reused, and both Arrow's and the C library's allocator keep what is freed. A worker would otherwise hold
+    the sum of their two peaks for as long as the application runs.
+    """
+    _release_freed_memory()
+    yield from batches
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def valid_text(column: str = "text") -> Column:
     """A column as text in which bytes that aren't UTF-8 have become U+FFFD."""
     return F.make_valid_utf8(F.col(column).cast("string"))
