@@ -51,14 +51,17 @@ def with_residuals(members: DataFrame, similarity: Similarity) -> DataFrame:
     member's share of a block, and ``blocks`` the number that its group fills.
     """
     unsettled = members.where(~F.col("settled"))
+    crowds = unsettled.groupBy("group").agg(size()).withColumn("members", F.col("size"))
     drawn = Window.partitionBy("group").orderBy(F.xxhash64("id"), "id")
+    # Thinning first keeps every task that holds a part of a crowd from sending a full sample of its own.
     sample = (
-        unsettled.withColumn("draw", F.row_number().over(drawn))
+        join_crowds(unsettled, crowds, "group")
+        .where(F.pmod(F.xxhash64("id"), "members") < 2 * _SAMPLED_MEMBERS)
+        .withColumn("draw", F.row_number().over(drawn))
         .where(F.col("draw") <= _SAMPLED_MEMBERS)
         .withColumn("filled", F.sum(similarity.load(F.col("n_shingles"), _SAMPLED_MEMBERS)).over(drawn))
         .where(F.col("filled") <= 1)
-        .join(unsettled.groupBy("group").agg(size()), "group")
-        .select("group", "id", "size", "text")
+        .select("group", "id", "members", "text")
     )
     schema = "group long, core array<long>, banding struct<least double, bands long, band_rows long>"
     plans = map_blocks(sample, ["group"], partial(_plan_groups, similarity=similarity), schema)
@@ -142,7 +145,7 @@ def _plan_groups(sample: pa.RecordBatch, groups: np.ndarray, similarity: Similar
         sets = listed_sets(sample["text"][start:stop], similarity)
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
         cores.append(shingles[2 * counts > len(sets)])
-        bandings.append(_banding(sets, cores[-1], sample["size"][start].as_py(), similarity))
+        bandings.append(_banding(sets, cores[-1], sample["members"][start].as_py(), similarity))
     names, bandings = sample["group"].take(groups[:-1]), pa.StructArray.from_arrays(zip(*bandings), _Banding._fields)
     return pa.record_batch({"group": names, "core": as_lists(*_flattened(cores)), "banding": bandings})
 
