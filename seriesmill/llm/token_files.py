@@ -3,6 +3,7 @@
 A folder holds shards of two files, and a Parquet ``manifest`` with one row per shard, in the order of the documents.
 
 - ``NAME.bin`` is nothing but the IDs, as little-endian unsigned integers of ``id_bytes``, so it can be memory-mapped.
+  Its ``crc32`` is in the manifest.
 - ``NAME.idx`` is a header and two Elias-Fano sequences: where each document starts and the last one ends, and how far
   each ``doc_id`` lies above the shard's first.
 
@@ -36,7 +37,7 @@ _HEADER = "<8sII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _MAGIC = b"TOKENEF1"
 
-_SHARD = "name string, id_bytes long, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
+_SHARD = "name string, id_bytes long, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, crc32 long"
 _MANIFEST = f"shard int, start long, {_SHARD}"
 _ALL_IDS = (-(2**63), 2**63 - 1)
 _SHARD_DOCUMENTS = 1 << 20
@@ -85,7 +86,8 @@ def read_token_files(
 
     ``start`` counts the IDs of all earlier documents. ``token_ids`` include the end ID; they are a list, or if
     ``packed`` the bytes of little-endian unsigned 32-bit integers. Given the least and the greatest of the wanted
-    ``doc_ids``, only their shards are opened and only their bytes read. A damaged index or a short file is an error.
+    ``doc_ids``, only their shards are opened and only their bytes read. A damaged index or a short file is an error,
+    and so are damaged IDs in a shard that is read whole.
     """
     first, last = doc_ids
     shards = read_records(spark, f"{folder}/manifest", _MANIFEST)
@@ -109,7 +111,7 @@ class _ShardWriter:
     def __init__(self, layout: _Layout):
         self._layout, self._name = layout, uuid.uuid4().hex
         self._file = create_file(f"{layout.folder}/{self._name}.bin")
-        self._doc_ids, self._lengths, self._n_documents, self._n_tokens = [], [], 0, 0
+        self._doc_ids, self._lengths, self._n_documents, self._n_tokens, self._checksum = [], [], 0, 0, 0
 
     @property
     def is_full(self) -> bool:
@@ -119,7 +121,9 @@ class _ShardWriter:
         """Write documents until the shard is full, and tell how many that were."""
         fitting = np.searchsorted(offsets[:-1] - offsets[0], self._layout.shard_tokens - self._n_tokens)
         count = min(int(fitting), _SHARD_DOCUMENTS - self._n_documents)
-        self._file.write(ids[offsets[0] : offsets[count]].astype(f"<u{self._layout.id_bytes}"))
+        stored = ids[offsets[0] : offsets[count]].astype(f"<u{self._layout.id_bytes}")
+        self._file.write(stored)
+        self._checksum = zlib.crc32(stored, self._checksum)
         self._doc_ids.append(doc_ids[:count].copy())
         self._lengths.append(np.diff(offsets[: count + 1]))
         self._n_documents += count
@@ -134,7 +138,8 @@ class _ShardWriter:
         body = boundaries + EliasFano.of((doc_ids - doc_ids[0]).view(np.uint64)).to_bytes()
         with create_file(f"{self._layout.folder}/{self._name}.idx") as index:
             index.write(struct.pack(_HEADER, _MAGIC, zlib.crc32(body), len(boundaries)) + body)
-        row = self._name, self._layout.id_bytes, doc_ids[0], doc_ids[-1], self._n_documents, self._n_tokens
+        content = doc_ids[0], doc_ids[-1], self._n_documents, self._n_tokens, self._checksum
+        row = self._name, self._layout.id_bytes, *content
         return pa.record_batch([[value] for value in row], [field.split()[0] for field in _SHARD.split(", ")])
 
 
@@ -161,11 +166,13 @@ def _read_shards(
         path, origin, width = f"{folder}/{shard['name']}", shard["first_doc_id"], shard["id_bytes"]
         boundaries, distances = _read_index(f"{path}.idx")
         wanted = range(bisect_left(distances, doc_ids[0] - origin), bisect_right(distances, doc_ids[1] - origin))
+        checksum = 0
         with open_file(f"{path}.bin") as file:
             if file.size() != boundaries[len(distances)] * width:
                 raise ValueError(f"{path}.bin hasn't the size that its index gives")
             for numbers, offsets in _stretches(boundaries, wanted):
                 ids = np.frombuffer(file.read_at((offsets[-1] - offsets[0]) * width, offsets[0] * width), f"<u{width}")
+                checksum = zlib.crc32(ids, checksum)
                 columns = {
                     "doc_id": distances.select(numbers).view(np.int64) + origin,
                     "start": offsets[:-1] + shard["start"],
@@ -173,6 +180,8 @@ def _read_shards(
                     "token_ids": _as_column(ids, offsets - offsets[0], packed),
                 }
                 yield pa.record_batch(columns)
+        if len(wanted) == len(distances) and checksum != shard["crc32"]:
+            raise ValueError(f"{path}.bin hasn't the checksum that the manifest gives")
 
 
 def _read_index(path: str) -> tuple[EliasFano, EliasFano]:

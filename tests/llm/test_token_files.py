@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import zlib
 from itertools import accumulate
 from pathlib import Path
 
@@ -130,3 +131,16 @@ def test_odd_rows(spark, out, path):
 
     assert write_token_files(documents.limit(0), f"{out}/empty", path, end_id=2).collect() == []
     assert read_token_files(spark, f"{out}/empty").collect() == []
+
+
+def test_a_flipped_bit_among_the_ids_is_an_error(spark, tmp_path):
+    documents = texts_frame(spark, ["One short document."])
+    shard = write_token_files(documents, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 2).first()
+    path = tmp_path / f"{shard.name}.bin"
+    data = path.read_bytes()
+    assert shard.crc32 == zlib.crc32(data)
+
+    # The damage is made up for the test.
+    path.write_bytes(bytes([data[0] ^ 1]) + data[1:])
+    with pytest.raises(PythonException, match="checksum"):
+        read_token_files(spark, str(tmp_path)).collect()
