@@ -79,6 +79,20 @@ def test_compaction_shortens_reads_and_changes_no_row(spark, out, monkeypatch):
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
 
 
+def test_compaction_hides_no_row_written_since_a_commit(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "_COMMITS_BEFORE_COMPACTING", 2)
+    table, rows = KeyedTable(spark, out, PAIR, ["key"]), list(zip("abcd", range(4)))
+    assert table.next_number() == 0
+    for row in rows[:3]:
+        table.commit(frame(spark, PAIR, [row]))
+    assert_same_rows(table.written_since(2), rows[2:3])
+
+    table.commit(frame(spark, PAIR, rows[3:]))
+    assert_same_rows(table.written_since(2), rows)
+    assert_same_rows(table.written_since(3), rows[3:])
+    assert table.written_since(table.next_number()).isEmpty()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
