@@ -17,13 +17,15 @@ from xxhash import xxh3_128_digest
 
 from seriesmill.llm.arrays import as_lists, elements_of, offsets_of, owners
 from seriesmill.llm.tasks import attach, slices, unused_name, valid_text, with_fields
-from seriesmill.storage.scratch import checkpointed
+from seriesmill.storage.scratch import checkpointed, compacted_with
 
 _LINE = ["high", "low"]
 _DOCUMENT = ["doc_id", "text_hash"]
 _OCCURRENCE = [*_LINE, *_DOCUMENT, "position"]
 _OCCURRENCE_SCHEMA = ", ".join(f"{name} long" for name in _OCCURRENCE)
 _LAST_ID = 2**63 - 1
+# What a bitmap with its key, and each of its words, takes in a join's hash table.
+_BITMAP_BYTES, _WORD_BYTES = 88, 32
 
 
 def dedup_lines(
@@ -84,9 +86,14 @@ def keep_bitmaps(
 
 
 def apply_keep_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Rewrite the documents by their :func:`keep_bitmaps`. This join is the only shuffle of the texts."""
+    """Rewrite the documents by their :func:`keep_bitmaps`.
+
+    Bitmaps that are measured to fit a broadcast go to the texts. Otherwise this join shuffles the texts, once.
+    """
+    size = F.sum(_BITMAP_BYTES + _WORD_BYTES * F.size("keep_bitmap").cast("long"))
+    bitmaps, measured = compacted_with(bitmaps, bytes=F.coalesce(size, F.lit(0)))
     bitmap = unused_name(documents, "keep_bitmap")
-    joined = attach(documents, bitmaps.withColumnRenamed("keep_bitmap", bitmap), _document_key())
+    joined = attach(documents, bitmaps.withColumnRenamed("keep_bitmap", bitmap), _document_key(), measured["bytes"])
     fields = "text string, n_lines long, n_dropped long"
     return with_fields(joined, _keep_lines, fields, valid_text(), F.col(bitmap)).drop(bitmap)
 

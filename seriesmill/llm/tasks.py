@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from seriesmill.skew.joins import MAX_BROADCAST_BYTES
+
 SLICE_SIZE = 1 << 20
 
 
@@ -76,15 +78,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+def attach(rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column], fact_bytes: int) -> DataFrame:
     """Left-join narrow ``facts`` to wide rows; ``keys`` gives the value of each key of ``facts`` for a row.
 
-    A hash join streams the wide rows past the facts, so they are shuffled once and never sorted.
+    If the measured ``fact_bytes`` fit a broadcast, the wide rows stay where they are. Otherwise a hash join streams
+    them past the facts, so they are shuffled once and never sorted.
     """
     hidden = {key: unused_name(rows, key) for key in keys}
     keyed = rows.withColumns({hidden[key]: value for key, value in keys.items()})
     keyed = keyed.drop(*(column for column in facts.columns if column not in keys))
-    joined = keyed.join(facts.withColumnsRenamed(hidden).hint("shuffle_hash"), list(hidden.values()), "left")
+    strategy = "broadcast" if fact_bytes <= MAX_BROADCAST_BYTES else "shuffle_hash"
+    joined = keyed.join(facts.withColumnsRenamed(hidden).hint(strategy), list(hidden.values()), "left")
     return joined.drop(*hidden.values())
 
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from seriesmill.llm import tasks
 from seriesmill.llm.line_dedup import dedup_lines, drop_shared_lines, keep_bitmaps
 from tests.llm.support import TEXTS, ascii_lower, clashes_survive, texts_frame, with_clashes
 from tests.support import assert_same_rows, frame, plan_of
@@ -37,7 +38,9 @@ def test_runs_that_cross_partitions_and_batches_are_judged_whole(spark, setting,
     assert_same_rows(actual, brute_force(texts, min_documents, keep_first))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("limit", [tasks.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_odd_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(tasks, "MAX_BROADCAST_BYTES", limit)
     long = "\n".join(map(str, range(10, 100_000)))
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "a\nx"), (4, "A\ny"), (4, "z"), (5, f"{long}\na")]
     result = dedup_lines(with_clashes(frame(spark, TEXTS, rows), "n_lines"), 2, keep_first=True).collect()
@@ -57,6 +60,15 @@ def test_odd_rows(spark):
     assert dedup_lines(texts_frame(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize(("limit", "shuffles_texts"), [(1 << 20, False), (1000, True)])
+def test_texts_are_shuffled_only_to_meet_bitmaps_too_large_to_broadcast(spark, monkeypatch, limit, shuffles_texts):
+    monkeypatch.setattr(tasks, "MAX_BROADCAST_BYTES", limit)
+    texts = [f"menu\npage {number}" for number in range(20)]
+    result = dedup_lines(texts_frame(spark, texts))
+    assert ("Exchange hashpartitioning" in plan_of(result)) == shuffles_texts
+    assert_same_rows(result, brute_force(texts, min_documents=10, keep_first=False))
+
+
 def test_bitmaps_list_only_words_with_a_dropped_line_and_carry_no_text(spark):
     bitmaps = keep_bitmaps(texts_frame(spark, ["\n" * 127 + "x", "x", "y"]), min_documents=2)
     assert "text#" not in plan_of(bitmaps)
