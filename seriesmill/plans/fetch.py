@@ -41,19 +41,19 @@ def fetch_series(
     Writes ``documents``, ``failures`` with one row per request that got none, and any raw ``replies``.
     """
     results = fetch_results(requested_series(requests), source, f"{folder}/replies", limit, sort_order)
-    # Documents and failures are both written from this, so no reply is parsed twice.
-    results, sizes = checkpointed_with(results, table_bytes=broadcast_size(["series_id", *_VERDICT]))
+    # Documents and failures both need the replies, which cost far more to parse twice than to keep. A stored series'
+    # verdict needs only the catalog, so its document goes straight to the files.
+    if not isinstance(source, StoredSource):
+        results = checkpointed(results)
     documents = write_records(results.where(status.is_ok()).select(*DOCUMENT_COLUMNS), f"{folder}/documents", JSON)
-    failures = write_records(_outcomes(requests, results, sizes).where(~status.is_ok()), f"{folder}/failures")
+    failures = write_records(_outcomes(requests, results).where(~status.is_ok()), f"{folder}/failures")
     return Fetched(documents, failures)
 
 
 def account_for_requests(requests: DataFrame, source: Source, folder: str) -> DataFrame:
     """Write ``outcomes``: one status per request, with the first ``stage`` that failed and a readable ``detail``."""
     results = fetch_results(requested_series(requests), source, f"{folder}/replies")
-    verdicts = results.select("series_id", *_VERDICT)
-    verdicts, sizes = checkpointed_with(verdicts, table_bytes=broadcast_size(verdicts.columns))
-    return write_records(_outcomes(requests, verdicts, sizes), f"{folder}/outcomes")
+    return write_records(_outcomes(requests, results), f"{folder}/outcomes")
 
 
 def fetch_results(
@@ -123,14 +123,16 @@ def _success() -> Column:
     return F.struct(*(F.lit(known.get(name)).cast(types.get(name, "string")).alias(name) for name in _VERDICT))
 
 
-def _outcomes(requests: DataFrame, results: DataFrame, sizes: dict[str, int]) -> DataFrame:
+def _outcomes(requests: DataFrame, results: DataFrame) -> DataFrame:
+    verdicts = results.select("series_id", *_VERDICT)
+    verdicts, sizes = checkpointed_with(verdicts, table_bytes=broadcast_size(verdicts.columns))
     validated = validate_requests(requests.select("request_id", "series_id"))
     stage = (
         F.when(F.col("status") == status.INVALID_REQUEST, REQUEST_STAGE)
         .when(F.col("status") == status.NOT_FOUND, METADATA)
         .otherwise(F.col("stage"))
     )
-    outcomes = request_outcomes(validated, results.select("series_id", *_VERDICT), **sizes).withColumn("stage", stage)
+    outcomes = request_outcomes(validated, verdicts, **sizes).withColumn("stage", stage)
     return outcomes.select("request_id", "requested_id", "series_id", *_VERDICT)
 
 

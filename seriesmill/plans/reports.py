@@ -17,8 +17,8 @@ from seriesmill.operators.summaries import generate_summaries
 from seriesmill.plans.fetch import Source, fetch_results
 from seriesmill.plans.refresh import catalog_table, history_table, refresh_store
 from seriesmill.schemas import OBSERVATION_LIST, SERIES_INFO
-from seriesmill.skew.dividing import tasks_for
-from seriesmill.skew.joins import keep_matching, narrowed
+from seriesmill.skew.dividing import spread_out, tasks_for
+from seriesmill.skew.joins import broadcast_size, keep_matching, narrowed
 from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.files import write_records
 from seriesmill.storage.scratch import checkpointed, checkpointed_with
@@ -52,7 +52,8 @@ def series_reports(
 
     content = ("status", "ref_code", "detail", *data, "summary")
     per_series = withhold_failed(summarized, list(data), keep_partial).select("series_id", *content)
-    reports = request_outcomes(validated, per_series, **sizes)
+    per_series, measured = checkpointed_with(per_series, table_bytes=broadcast_size(per_series.columns))
+    reports = request_outcomes(spread_out(validated, "request_id"), per_series, **sizes, **measured)
     return write_records(
         reports.select("request_id", F.col("requested_id").alias("series_id"), *content), f"{folder}/reports"
     )

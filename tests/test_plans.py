@@ -5,12 +5,15 @@ import re
 import pytest
 
 from seriesmill.operators.payloads import check_records, decode_observations, judge_payloads, sound_payloads
-from seriesmill.operators.requests import select_series
+from seriesmill.operators.requests import requested_series, select_series
+from seriesmill.plans.fetch import fetch_results
+from seriesmill.plans.reports import series_reports
 from seriesmill.queries.listing import all_queries
+from seriesmill.skew import joins
 from seriesmill.skew.joins import keep_matching
 from seriesmill.sources.tables import Tables
 from seriesmill.storage.tables import KeyedTable
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -106,3 +109,17 @@ def test_the_history_is_scanned_and_aggregated_once_even_with_a_hot_key(all_plan
 def test_no_vector_enters_the_band_join(all_plans):
     (band_join,) = (text for text in all_plans("similar_series_pairs").split("== Physical") if "Join [bucket" in text)
     assert "vector" not in re.sub("Scan ExistingRDD.*", "", band_join)
+
+
+def test_the_verdicts_of_a_stored_fetch_do_not_read_the_history_again(spark, sample_dir, out):
+    tables = Tables(spark, sample_dir)
+    results = fetch_results(requested_series(tables.requests()), tables.stored_source(), out)
+    assert "value_raw" in plan_of(results)
+    assert "value_raw" not in plan_of(results.select("series_id", "status", "ref_code", "detail"))
+
+
+def test_reports_too_large_to_broadcast_reach_the_same_requests(spark, awkward_dir, hot_keys, out, monkeypatch):
+    tables = Tables(spark, awkward_dir)
+    broadcast = series_reports(tables.requests(), tables.stored_source(), f"{out}/broadcast")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(series_reports(tables.requests(), tables.stored_source(), f"{out}/salted"), broadcast)
