@@ -14,9 +14,10 @@ CADENCES = ("daily", "weekly", "monthly", "quarterly", "annual")
 def resample_series(points: DataFrame) -> DataFrame:
     """Count, mean, range and closing value of each series per month, quarter and year that holds a point."""
     periods = F.array(*(F.struct(F.lit(grain), F.trunc("obs_date", grain)) for grain in GRAINS))
-    # Points are shuffled once, before they are tripled; the grouping then stays within each task.
+    # The window brings a series together before its points are tripled, so the grouping stays within each task.
+    # Unlike a repartition, it leaves points that lie by series already in the tasks that were sized for them.
     return (
-        points.repartition("series_id")
+        points.withColumn("point_no", F.row_number().over(along_series()))
         .select("*", F.inline(periods).alias("grain", "period_start"))
         .groupBy("series_id", "grain", "period_start")
         .agg(
@@ -24,7 +25,7 @@ def resample_series(points: DataFrame) -> DataFrame:
             F.avg("value").alias("mean"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
-            F.max_by("value", "obs_date").alias("closing_value"),
+            F.max_by("value", "point_no").alias("closing_value"),
         )
     )
 

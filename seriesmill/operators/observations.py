@@ -3,13 +3,16 @@
 Two views of the history underlie most jobs. The *current row* of a series and date text is the one fetched
 last. A *point* is a current row with a real date and a number for a value.
 
-Current rows come from an aggregation on ``(series_id, date)`` that combines before it shuffles, so neither a
+Current rows come from an aggregation on ``(series_id, date)``, for which a long history is dealt by series to
+tasks of a bounded size. The rows of a hot series are combined before they are shuffled, so neither a
 much-fetched series nor a much-revised date gathers in one task. After it a series has at most one point per
 calendar day, 36,525 a century and under 3.7 million in all, however many rows the table holds. That bound is
 what makes it safe to partition points by series. Unchecked date text has no such bound and is never
 partitioned that way without a limit or a split.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,11 +21,14 @@ from seriesmill.functions.numbers import decimal_number, is_decimal_number
 from seriesmill.functions.text import or_empty
 from seriesmill.limits import FETCH_LIMIT, NEWEST_FIRST, check_selection
 from seriesmill.skew.ordering import OrderedGroups, running_count, total_count
+from seriesmill.skew.portions import Portions
 from seriesmill.storage.scratch import checkpointed
 
 # How the source writes a value that doesn't exist.
 MISSING_MARKER = "."
 
+_VERSION = ("fetched_at", "record_id", "value_raw")
+
 
 def value_state(value: Column, value_raw: Column) -> Column:
     """Whether a value is a ``number``, was sent as ``missing``, or is ``junk``."""
@@ -54,13 +60,13 @@ def with_real_dates(history: DataFrame) -> DataFrame:
 
 def dated_rows(history: DataFrame) -> DataFrame:
     """``(series_id, obs_date, value)`` of the current rows with a real date; the value may be null."""
-    return _fetched_last(with_real_dates(history), "obs_date").select("series_id", "obs_date", "value")
+    return _current_by_day(history).select("series_id", "obs_date", "value")
 
 
 def points(history: DataFrame) -> DataFrame:
     """``(series_id, obs_date, value)`` of the current rows with a real date and a number."""
     value_raw = F.col("value_raw")
-    numbers = _fetched_last(with_real_dates(history), "obs_date").where(is_decimal_number(value_raw))
+    numbers = _current_by_day(history).where(is_decimal_number(value_raw))
     return numbers.select("series_id", "obs_date", value_raw.try_cast("double").alias("value"))
 
 
@@ -129,7 +135,14 @@ def count_observations(catalog: DataFrame, current: DataFrame, limit: int = FETC
     return catalog.select("series_id", "title").join(stored.join(returned, "series_id"), "series_id", "left").fillna(0)
 
 
+def _current_by_day(history: DataFrame) -> DataFrame:
+    """The current rows with a real date. Of a long history each task gets whole series, ready for their windows."""
+    settled = partial(_fetched_last, date="obs_date")
+    rows = with_real_dates(history).select("series_id", "obs_date", *_VERSION)
+    return settled(Portions.of(history, "series_id").gather(rows, settled))
+
+
 def _fetched_last(rows: DataFrame, date: str) -> DataFrame:
-    newest = F.max(F.struct("fetched_at", "record_id", "value_raw"))
+    newest = F.max(F.struct(*_VERSION))
     per_date = rows.groupBy("series_id", date).agg(newest.alias("newest")).select("series_id", date, "newest.*")
     return per_date.withColumn("value", decimal_number(F.col("value_raw")))
