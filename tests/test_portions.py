@@ -65,3 +65,13 @@ def test_a_much_revised_date_is_combined_before_its_series_is_gathered(spark, lo
 @pytest.mark.parametrize("name", ["resample_series", "fill_missing_values"])
 def test_dividing_changes_no_point(assert_unchanged_by_dividing, name):
     assert_unchanged_by_dividing(name)
+
+
+@pytest.mark.parametrize("series", [120, 480])
+def test_forecasts_are_made_in_tasks_of_a_bounded_size(spark, long_tables, series):
+    sizes = task_sizes(all_queries()["forecast_next_values"](spark, long_tables(series)))
+    assert sum(sizes) == series and max(sizes) * len(DATES) < 1.5 * PORTION
+
+
+def test_dividing_changes_no_forecast(assert_unchanged_by_dividing):
+    assert_unchanged_by_dividing("forecast_next_values")
