@@ -10,6 +10,7 @@ from seriesmill.operators import requests
 from seriesmill.operators.documents import flatten_documents
 from seriesmill.plans import fetch, landing, screening
 from seriesmill.schemas import CATALOG_FIELDS
+from seriesmill.skew.portions import Portions
 from seriesmill.sources.replies import RecordedSource
 from seriesmill.sources.tables import Tables
 from seriesmill.storage.scratch import scratch_folder
@@ -39,8 +40,10 @@ def find_unknown_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records of just the requested series, each once."""
     tables = Tables(spark, data_dir)
-    selected = requests.select_series(tables.history(), requests.requested_series(tables.requests()))
-    return selected.select("record_id", "series_id", "date_raw", "value_raw", "fetched_at").distinct()
+    history = tables.history()
+    selected = requests.select_series(history, requests.requested_series(tables.requests()))
+    records = selected.select("record_id", "series_id", "date_raw", "value_raw", "fetched_at")
+    return Portions.of(history, "record_id").reduce(records, lambda part: part.distinct())
 
 
 def scan_series_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.skew.hot_keys import pieces_per_key
+from seriesmill.skew.portions import tasks_to_hold
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -42,25 +43,39 @@ def broadcast_size(columns: Sequence[str]) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], identity: Sequence[str], pieces: Column | None, how: str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    identity: Sequence[str],
+    pieces: Column | None,
+    how: str,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """:func:`lookup` for a caller that has found the hot keys already."""
+    """:func:`lookup` for a caller that has found the hot keys already, and perhaps the fewest ``tasks`` to use."""
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        # The left side follows the right. If it were dealt too, a semi join would be moved ahead of that shuffle.
+        return left.join(right.repartition(tasks, *on) if tasks else right, on, how)
+
     if pieces is None:
-        return rows.join(table, keys, how)
+        return joined(rows, table, keys)
     scattered = rows.withColumn(_SALT, F.pmod(F.hash(*identity), pieces))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return scattered.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return joined(scattered, copied, [*keys, _SALT]).drop(_SALT)
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
     """The rows that agree with some row of ``wanted``, a list of any size, in all of its columns.
 
-    A short list filters the scan without any shuffle. A long one is joined, salted by ``identity`` if given.
+    A short list filters the scan without any shuffle. A long one is joined. Given ``identity``, that join is salted
+    by it and runs in at least as many tasks as the number of rows calls for.
     """
     if (filtered := _filter_by_short_list(rows, wanted)) is not None:
         return filtered
     if identity:
-        return lookup(rows, wanted.distinct(), wanted.columns, identity, "left_semi")
+        keys, row_count = wanted.columns, rows.count()
+        pieces, tasks = pieces_per_key(rows, keys, identity, row_count), tasks_to_hold(rows.sparkSession, row_count)
+        return salted_join(rows, wanted.distinct(), keys, identity, pieces, "left_semi", tasks)
     return rows.join(wanted.distinct(), wanted.columns, "left_semi")
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmill.operators import observations
+from seriesmill.operators.requests import select_series
 from seriesmill.queries.listing import all_queries
 from seriesmill.skew.portions import ROWS_PER_TASK
 from seriesmill.sources.tables import Tables
@@ -75,3 +76,26 @@ def test_forecasts_are_made_in_tasks_of_a_bounded_size(spark, long_tables, serie
 
 def test_dividing_changes_no_forecast(assert_unchanged_by_dividing):
     assert_unchanged_by_dividing("forecast_next_values")
+
+
+@pytest.mark.parametrize("series", [120, 480])
+def test_selected_records_lose_their_repeats_in_tasks_of_a_bounded_size(spark, long_tables, series):
+    selected = all_queries()["select_series"](spark, long_tables(series))
+    _, before_the_shuffle = plan_of(selected).split("Exchange hashpartitioning(record_id")
+    assert "HashAggregate(keys=[record_id" not in before_the_shuffle
+    sizes = task_sizes(selected)
+    assert sum(sizes) == series * len(DATES) and max(sizes) < 1.5 * PORTION
+
+
+def test_a_list_too_long_to_broadcast_is_joined_in_tasks_of_a_bounded_size(spark, long_tables, setting, monkeypatch):
+    monkeypatch.setattr("seriesmill.skew.joins.MAX_BROADCAST_BYTES", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = Tables(spark, long_tables(120, revisions=20_000))
+    sizes = task_sizes(select_series(tables.history(), tables.requests()))
+    assert sum(sizes) == 23_000 and max(sizes) < 4 * PORTION
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_dividing_changes_no_selection(assert_unchanged_by_dividing, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("seriesmill.skew.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert_unchanged_by_dividing("select_series")
