@@ -11,6 +11,7 @@ from seriesmill.functions.numbers import decimal_number
 from seriesmill.functions.text import or_empty
 from seriesmill.operators.payloads import metadata_rows
 from seriesmill.schemas import CATALOG, CATALOG_FIELDS, TABLES
+from seriesmill.skew.portions import Portions
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -71,8 +72,15 @@ def catalog_updates(judged: DataFrame) -> DataFrame:
     return metadata_rows(judged).withColumnRenamed("fetched_at", "updated_at")
 
 
-def merged(stored: DataFrame, raw: DataFrame, updates: DataFrame, layout: Layout) -> DataFrame:
-    """The latest row for every key, from one aggregation that combines before it shuffles.
+def portions_for(*sources: DataFrame) -> Portions:
+    """How to divide a merge of these rows among tasks."""
+    return Portions.of(reduce(DataFrame.union, (rows.select("series_id") for rows in sources)), "series_id")
+
+
+def merged(
+    stored: DataFrame, raw: DataFrame, updates: DataFrame, layout: Layout, portions: Portions | None = None
+) -> DataFrame:
+    """The latest row for every key, from one shuffle in ``portions``, which by default are measured now.
 
     At the same time a raw row beats a payload's, and a greater ``payload_id`` a lesser. ``action`` tells what the
     updates did: inserted, updated, confirmed or kept. ``changed`` is whether the row differs from the stored one.
@@ -87,14 +95,12 @@ def merged(stored: DataFrame, raw: DataFrame, updates: DataFrame, layout: Layout
     offer, held, latest = F.col("offer"), F.col("held"), F.col("latest")
     is_same = F.struct(*(held[name] for name in layout.fields)) == F.struct(*(latest[name] for name in layout.fields))
     action = F.when(latest["origin"] != _UPDATE, KEPT).when(held.isNull(), INSERTED).when(is_same, CONFIRMED)
-    return (
-        reduce(DataFrame.union, offers)
-        .groupBy(*layout.keys)
-        .agg(F.max(offer).alias("latest"), F.max(F.when(offer["origin"] != _UPDATE, offer)).alias("held"))
-        .select(
-            *layout.keys,
-            *(latest[name].alias(name) for name in carried),
-            action.otherwise(UPDATED).alias("action"),
-            (latest["origin"] != _STORED).alias("changed"),
-        )
+    winners = F.max(offer).alias("latest"), F.max(F.when(offer["origin"] != _UPDATE, offer)).alias("held")
+    portions = portions or portions_for(stored, raw, updates)
+    per_key = portions.reduce(reduce(DataFrame.union, offers), lambda part: part.groupBy(*layout.keys).agg(*winners))
+    return per_key.select(
+        *layout.keys,
+        *(latest[name].alias(name) for name in carried),
+        action.otherwise(UPDATED).alias("action"),
+        (latest["origin"] != _STORED).alias("changed"),
     )

@@ -87,11 +87,13 @@ def _refresh(
     quarantine = quarantine_table(table.spark, folder)
     quarantine.commit(judged.where(~status.is_ok()).join(quarantine.read(), "payload_id", "left_anti"))
 
-    stored = table.read()
+    stored, updates = table.read(), updates_from(judged)
     if table.is_new():
-        return table.commit(merging.merged(stored, raw, updates_from(judged), layout))
-    concerned = raw.select("series_id").union(judged.where(status.is_ok()).select("series_id")).distinct()
-    rows = merging.merged(narrowed(stored, checkpointed(concerned)), raw, updates_from(judged), layout)
+        return table.commit(merging.merged(stored, raw, updates, layout))
+    concerned = checkpointed(raw.select("series_id").union(judged.where(status.is_ok()).select("series_id")).distinct())
+    # The commits are measured as they lie; leaving out their superseded rows would take a join.
+    portions = merging.portions_for(narrowed(table.written_since(0), concerned), raw, updates)
+    rows = merging.merged(narrowed(stored, concerned), raw, updates, layout, portions)
     changes = table.commit(rows.where("changed"))
     untouched = stored.join(changes, list(layout.keys), "left_anti")
     return changes.unionByName(untouched.withColumn("action", F.lit(merging.KEPT)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.operators import observations
 from seriesmill.operators.requests import select_series
+from seriesmill.plans import refresh
 from seriesmill.queries.listing import all_queries
 from seriesmill.skew.portions import ROWS_PER_TASK
 from seriesmill.sources.tables import Tables
@@ -99,3 +100,22 @@ def test_a_list_too_long_to_broadcast_is_joined_in_tasks_of_a_bounded_size(spark
 def test_dividing_changes_no_selection(assert_unchanged_by_dividing, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("seriesmill.skew.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     assert_unchanged_by_dividing("select_series")
+
+
+@pytest.mark.parametrize("series", [120, 480])
+def test_a_merge_is_written_by_tasks_of_a_bounded_size(spark, long_tables, series):
+    merged = all_queries()["merge_observations"](spark, long_tables(series))
+    sizes = [size for _, size in merged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == series * len(DATES) and max(sizes) < 1.5 * PORTION
+
+
+def test_a_later_merge_in_portions_commits_only_what_changed(spark, long_tables, out):
+    for revisions in (0, 20_000):
+        tables = Tables(spark, long_tables(120, revisions))
+        assert refresh.merge_observations(tables.history(), tables.payloads(), out).count() == 120 * len(DATES)
+    changes = refresh.history_table(spark, out).written_since(1)
+    assert tuples(changes.select("series_id", "date_raw", "record_id")) == [("S0", DATES[0], 22_999)]
+
+
+def test_dividing_changes_no_merge(assert_unchanged_by_dividing):
+    assert_unchanged_by_dividing("merge_observations")
