@@ -47,9 +47,13 @@ def clean_observations(history: DataFrame) -> DataFrame:
     ).withColumn("value_state", value_state(F.col("value"), F.col("value_raw")))
 
 
-def current_rows(history: DataFrame) -> DataFrame:
-    """Per series and date text, the row fetched last. It replaces the others even if its value is missing."""
-    return _fetched_last(history.withColumn("date", or_empty("date_raw")), "date")
+def current_rows(history: DataFrame, divide: bool = True) -> DataFrame:
+    """Per series and date text, the row fetched last. It replaces the others even if its value is missing.
+
+    A caller that has divided the history among tasks already turns ``divide`` off.
+    """
+    rows, settled = history.withColumn("date", or_empty("date_raw")), partial(_fetched_last, date="date")
+    return Portions.of(history, "series_id").reduce(rows, settled) if divide else settled(rows)
 
 
 def with_real_dates(history: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ this is done row by row, with each body parsed once.
 
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from seriesmill.functions.json_shapes import TEXT, Shape
 from seriesmill.functions.text import non_empty, or_empty, redacted
 from seriesmill.limits import FETCH_LIMIT, NEWEST_FIRST, check_selection
 from seriesmill.schemas import ATTRIBUTES, INFO_FIELDS, METADATA, OBSERVATIONS
+from seriesmill.storage.scratch import checkpointed
 
 # The key under which each kind of body holds its list; the first is spelled as the source spells it.
 SERIES_KEY = "seriess"
@@ -32,6 +34,13 @@ _CONTENT = Shape(
 )
 
 
+class SortedOut(NamedTuple):
+    """Judged payloads: those to merge and those to quarantine."""
+
+    sound: DataFrame
+    unsound: DataFrame
+
+
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """Judge each envelope, adding ``status``, ``reason`` and, if it is ok, the number of ``entries``."""
     return _without_repeats(_with_envelope_verdict(payloads, _ENVELOPE).drop(PARSED))
@@ -68,9 +77,13 @@ def sound_payloads(payloads: DataFrame) -> DataFrame:
     return _parsed_and_sound(payloads).select(*payloads.columns)
 
 
-def sort_out_payloads(payloads: DataFrame) -> DataFrame:
-    """:func:`judge_payloads` with each payload once, keeping the body only of those bound for quarantine."""
-    return _without_repeats(judge_payloads(payloads))
+def sort_out_payloads(payloads: DataFrame) -> SortedOut:
+    """:func:`judge_payloads`, run now. Those bound for quarantine come once each, and only they keep their body.
+
+    Repeats of a sound payload are left to the merge, which settles them without one more shuffle of every record.
+    """
+    judged = checkpointed(ready_for_quarantine(judge_payloads(payloads)))
+    return SortedOut(judged.where(status.is_ok()), judged.where(~status.is_ok()).dropDuplicates(["payload_id"]))
 
 
 def ready_for_quarantine(judged: DataFrame) -> DataFrame:

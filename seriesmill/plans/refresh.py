@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill import status
 from seriesmill.operators import merging
 from seriesmill.operators.merging import CATALOG_LAYOUT, HISTORY_LAYOUT, Layout
 from seriesmill.operators.payloads import sort_out_payloads
@@ -83,14 +82,14 @@ def _refresh(
     payloads: DataFrame,
     folder: str,
 ) -> DataFrame:
-    judged = checkpointed(sort_out_payloads(payloads))
+    sound, unsound = sort_out_payloads(payloads)
     quarantine = quarantine_table(table.spark, folder)
-    quarantine.commit(judged.where(~status.is_ok()).join(quarantine.read(), "payload_id", "left_anti"))
+    quarantine.commit(unsound.join(quarantine.read(), "payload_id", "left_anti"))
 
-    stored, updates = table.read(), updates_from(judged)
+    stored, updates = table.read(), updates_from(sound)
     if table.is_new():
         return table.commit(merging.merged(stored, raw, updates, layout))
-    concerned = checkpointed(raw.select("series_id").union(judged.where(status.is_ok()).select("series_id")).distinct())
+    concerned = checkpointed(raw.select("series_id").union(sound.select("series_id")).distinct())
     # The commits are measured as they lie; leaving out their superseded rows would take a join.
     portions = merging.portions_for(narrowed(table.written_since(0), concerned), raw, updates)
     rows = merging.merged(narrowed(stored, concerned), raw, updates, layout, portions)

@@ -19,6 +19,7 @@ from seriesmill.plans.refresh import catalog_table, history_table, refresh_store
 from seriesmill.schemas import OBSERVATION_LIST, SERIES_INFO
 from seriesmill.skew.dividing import spread_out, tasks_for
 from seriesmill.skew.joins import broadcast_size, keep_matching, narrowed
+from seriesmill.skew.portions import Portions
 from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.files import write_records
 from seriesmill.storage.scratch import checkpointed, checkpointed_with
@@ -75,11 +76,11 @@ def refresh_reports(source: StoredSource, payloads: DataFrame, folder: str, mode
     spark = payloads.sparkSession
     table, catalog, history = reports_table(spark, folder), catalog_table(spark, folder), history_table(spark, folder)
     if table.is_new():
-        _publish(source.catalog, current_rows(source.history), table.read(), folder, model)
+        table.commit(_built_reports(source.catalog, _rows_to_report(source.history), table.read(), folder, model))
     refresh_store(source, payloads, folder)
 
     outdated, standing = checkpointed(outdated_series(spark, folder, model.name)), table.read()
-    current = select_series(history.read(), outdated).withColumnRenamed("date_raw", "date")
+    current = _refreshed_rows_to_report(history, outdated)
     rebuilt = _publish(outdated, current, narrowed(standing, outdated.select("series_id")), folder, model)
     runs, run = _finished_runs(spark, folder), (model.name, catalog.next_number(), history.next_number())
     runs.commit(spark.range(1, numPartitions=1).withColumns(dict(zip(runs.schema.names, map(F.lit, run)))))
@@ -106,26 +107,54 @@ def _finished_runs(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/runs", _FINISHED_RUN)
 
 
+def _rows_to_report(history: DataFrame) -> DataFrame:
+    """At least the current rows that reports cover, settled in the tasks that go on to build the reports."""
+
+    def covered(rows: DataFrame) -> DataFrame:
+        return top_observations(current_rows(rows, divide=False)).withColumnRenamed("date", "date_raw")
+
+    records = history.select("record_id", "series_id", "date_raw", "value_raw", "fetched_at")
+    return current_rows(Portions.of(history, "series_id").gather(records, covered), divide=False)
+
+
+def _refreshed_rows_to_report(history: KeyedTable, outdated: DataFrame) -> DataFrame:
+    """:func:`_rows_to_report` for the ``outdated`` series of the history table, whose rows are all current."""
+    portions = Portions.of(narrowed(history.written_since(0), outdated.select("series_id")), "series_id")
+    current = select_series(history.read(), outdated).select("series_id", F.col("date_raw").alias("date"), "value")
+    return portions.gather(current, top_observations)
+
+
 def _publish(catalog: DataFrame, current: DataFrame, standing: DataFrame, folder: str, model: TextModel) -> DataFrame:
     """Build the reports of the series in ``catalog``, and commit those that differ from the ``standing`` ones."""
     table = reports_table(catalog.sparkSession, folder)
+    reports = checkpointed(_built_reports(catalog, current, standing, folder, model))
+    table.commit(reports.where(~_digest(table.schema.names).eqNullSafe(F.col("published_digest"))))
+    return reports.select(*table.schema.names, "action")
+
+
+def _built_reports(
+    catalog: DataFrame, current: DataFrame, standing: DataFrame, folder: str, model: TextModel
+) -> DataFrame:
+    """The reports of the series in ``catalog``, each with its ``action`` and the digest of the one that stands."""
     latest = top_observations(current.select("series_id", "date", "value"))
     documents = attach_metadata(catalog, nest_observations(latest))
-    report, published, data = F.struct(*table.schema.names), F.col("published"), _report_data()
+    published, data = F.col("published"), _report_data()
+    compared = F.struct("basis", "prompt", _digest(standing.columns).alias("digest"))
     basis = F.struct("series_info", first_entries(SUMMARY_ROWS).alias("window"))
     is_same = basis == published["basis"]
-    prompts = documents.join(standing.select("series_id", report.alias("published")), "series_id", "left").select(
+    prompts = documents.join(standing.select("series_id", compared.alias("published")), "series_id", "left").select(
         "series_id",
         *(column.alias(name) for name, column in data.items()),
         basis.alias("basis"),
         F.when(is_same, published["prompt"]).otherwise(series_prompt()).alias("prompt"),
         F.when(published.isNull(), "new").when(is_same, "reused").otherwise("rewritten").alias("action"),
-        F.when(published.isNotNull(), F.md5(F.to_json(published))).alias("published_digest"),
+        published["digest"].alias("published_digest"),
     )
-    summarized = generate_summaries(prompts, "series_id", model, f"{folder}/answers")
-    reports = checkpointed(withhold_failed(summarized, list(data)))
-    table.commit(reports.where(~F.md5(F.to_json(report)).eqNullSafe(F.col("published_digest"))))
-    return reports.select(*table.schema.names, "action")
+    return withhold_failed(generate_summaries(prompts, "series_id", model, f"{folder}/answers"), list(data))
+
+
+def _digest(columns: list[str]) -> Column:
+    return F.md5(F.to_json(F.struct(*columns)))
 
 
 def _report_data() -> dict[str, Column]:

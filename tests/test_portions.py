@@ -119,3 +119,24 @@ def test_a_later_merge_in_portions_commits_only_what_changed(spark, long_tables,
 
 def test_dividing_changes_no_merge(assert_unchanged_by_dividing):
     assert_unchanged_by_dividing("merge_observations")
+
+
+def test_current_rows_are_settled_in_tasks_of_a_bounded_size(spark, long_tables):
+    sizes = task_sizes(observations.current_rows(Tables(spark, long_tables(480, revisions=20_000)).history()))
+    assert sum(sizes) == 480 * len(DATES) and max(sizes) < 1.5 * PORTION
+
+
+def test_a_first_refresh_stores_and_shuffles_no_more_than_it_needs(spark, long_tables, monkeypatch):
+    stored, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    assert all_queries()["refresh_reports"](spark, long_tables(120)).count() == 120
+
+    shuffles = [line for rows in stored for line in plan_of(rows).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any(" date#" in line for line in shuffles)
+    assert sum("summary" in rows.columns for rows in stored) == 1
+
+
+@pytest.mark.parametrize("name", ["refresh_reports", "top_observations"])
+def test_dividing_changes_no_report(assert_unchanged_by_dividing, name):
+    assert_unchanged_by_dividing(name)
