@@ -4,6 +4,8 @@ Every point is a moment from which the next step could have been forecast. Its f
 and earlier ones, in units of the series' mean absolute step so far, so series of any size teach one model.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,29 +62,35 @@ def _moments(points: DataFrame) -> DataFrame:
     """The points of long enough series, each with its features and the ``target`` step that followed."""
     in_order = along_series()
     so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
-    same_month = Window.partitionBy("series_id", F.month("obs_date")).orderBy("obs_date")
-    earlier_years = same_month.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step, usual, scale, season = F.col("step"), F.col("usual_step"), F.col("scale"), F.col("season")
     surprise = F.col("next_step") - F.col("drift")
 
     def scaled(amount: Column) -> Column:
         return F.zeroifnull(finite(F.try_divide(amount, scale)))
 
+    # Twelve running totals keep to the order by date. A window per month would sort a task's points by month and
+    # back again, and hold all three orders in memory at once.
+    def earlier_in_same_month(total: Callable[[Column], Column]) -> Column:
+        months = (F.col("month") == number for number in range(1, 13))
+        return F.coalesce(*(F.when(in_month, total(F.when(in_month, surprise)).over(before)) for in_month in months))
+
     # How much of the seasonal effects expected so far came true.
     track_record = F.try_divide(F.sum(season * surprise).over(before), F.sum(season * season).over(before))
     return (
         points.withColumns(
             {
                 "point_no": F.row_number().over(in_order),
-                "points": F.count("*").over(Window.partitionBy("series_id")),
+                "points": F.count("*").over(whole),
                 "step": F.col("value") - F.lag("value").over(in_order),
+                "month": F.month("obs_date"),
             }
         )
         .where(F.col("points") >= FEWEST_POINTS)
         .withColumn("scale", F.avg(F.abs(step)).over(so_far))
         .withColumn("usual_step", _within(step, _SPIKE_SCALES * scale))
         .withColumns({"drift": F.avg(usual).over(so_far), "next_step": F.lead(usual).over(in_order)})
-        .withColumn("season", F.sum(surprise).over(earlier_years) / (F.count(surprise).over(earlier_years) + 1))
+        .withColumn("season", earlier_in_same_month(F.sum) / (earlier_in_same_month(F.count) + 1))
         .withColumns(
             {
                 "points_to_go": F.col("points") - F.col("point_no"),

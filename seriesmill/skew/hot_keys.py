@@ -17,16 +17,21 @@ _PIECES_PER_SHARE = 4
 
 
 def pieces_per_key(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[str] | None = None, row_count: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str] | None = None,
+    row_count: int | None = None,
+    tasks: int = 1,
 ) -> Column | None:
     """An expression over ``keys`` for the number of pieces to cut a key into, or None if no key is hot.
 
     Keys are counted now, on a sample that decides only how work is divided, never what a result holds. Given
     ``identity``, the columns that tell a key's rows apart, the sample is drawn by their hash, which Spark can
     do before any aggregation that makes the rows. At most ``1 / share`` keys can be hot, and only their
-    hashes are collected. If ``row_count`` is known and too low for any key to be hot, nothing is run.
+    hashes are collected. If ``row_count`` is known and too low for any key to be hot, nothing is run. A caller
+    that deals the rows to more ``tasks`` than the session's shuffles have says so, as each then has a smaller share.
     """
-    fewest_rows, share = _hot_key_rows(rows.sparkSession), _hot_key_share(rows.sparkSession)
+    fewest_rows, share = _hot_key_rows(rows.sparkSession), _hot_key_share(rows.sparkSession, tasks)
     if row_count is not None and row_count < fewest_rows:
         return None
     stride = max(1, fewest_rows // _SAMPLED_ROWS_PER_HOT_KEY)
@@ -55,6 +60,6 @@ def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, None) or _DEFAULT_HOT_KEY_ROWS)
 
 
-def _hot_key_share(spark: SparkSession) -> float:
+def _hot_key_share(spark: SparkSession, tasks: int) -> float:
     """The share of all rows from which a key is hot: by default half of one task's fair share."""
-    return float(spark.conf.get(HOT_KEY_SHARE, None) or 0.5 / shuffle_partitions(spark))
+    return float(spark.conf.get(HOT_KEY_SHARE, None) or 0.5 / max(tasks, shuffle_partitions(spark)))

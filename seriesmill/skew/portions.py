@@ -19,6 +19,8 @@ from seriesmill.skew.hot_keys import pieces_per_key
 ROWS_PER_TASK = "spark.seriesmill.rowsPerTask"
 
 _DEFAULT_ROWS_PER_TASK = 1_000_000
+_UNBUFFERED_TASKS = "spark.shuffle.sort.bypassMergeThreshold"
+_DEFAULT_UNBUFFERED_TASKS = 200
 
 # Makes fewer rows of the rows of each key, without regard to any other key.
 Reduction = Callable[[DataFrame], DataFrame]
@@ -43,7 +45,7 @@ class Portions:
     def of(cls, table: DataFrame, key: str) -> Portions:
         """Count the table now and, if it is long, search a sample of it for hot keys. A stream counts as short."""
         tasks = None if table.isStreaming else tasks_to_hold(table.sparkSession, table.count())
-        pieces = pieces_per_key(table.select(key), [key]) if tasks else None
+        pieces = pieces_per_key(table.select(key), [key], tasks=tasks) if tasks else None
         return cls(key, tasks, None if pieces is None else pieces > 1)
 
     def reduce(self, rows: DataFrame, reduction: Reduction) -> DataFrame:
@@ -62,4 +64,14 @@ class Portions:
         return self._dealt(rows.where(~self.is_hot).union(shrink(rows.where(self.is_hot)).select(*rows.columns)))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.tasks, self.key) if self.tasks else rows
+        """The rows in ``tasks`` tasks by key.
+
+        A task that sends rows to very many others first buffers all of them, which for a file split is gigabytes.
+        The rows then go by way of a narrower shuffle, which needs no buffer and which Spark reads in small pieces.
+        """
+        if not self.tasks:
+            return rows
+        unbuffered = int(rows.sparkSession.conf.get(_UNBUFFERED_TASKS, None) or _DEFAULT_UNBUFFERED_TASKS)
+        if 0 < unbuffered < self.tasks:
+            rows = rows.hint("rebalance", unbuffered, self.key)
+        return rows.repartition(self.tasks, self.key)

@@ -67,6 +67,15 @@ def test_the_back_test_never_sees_a_held_out_value(spark, sample_dir):
     assert_same_rows(one, other, tolerance=0)
 
 
+@pytest.mark.parametrize("peak", [1, 6, 12])
+def test_a_forecast_expects_what_followed_the_same_month_in_earlier_years(spark, peak):
+    days = [date(year, month, 1) for year in range(2010, 2021) for month in range(1, 13)]
+    rows = [("S", day, 10.0 * (day.month == peak)) for day in days if day <= date(2020, peak, 1)]
+    series = frame(spark, "series_id string, obs_date date, value double", rows)
+    (row,) = forecast.forecast_next_values(series).collect()
+    assert row.predicted > row.naive + row.scale and row.next_value < row.actual - row.scale
+
+
 def true_shapes(data_dir: str) -> dict[str, np.ndarray]:
     everything = points_by_series(data_dir)
     tails = {name: np.array([value for _, value in series[-20:]]) for name, series in everything.items()}

@@ -1,5 +1,7 @@
 """A longer history takes more tasks rather than larger ones, and gives the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from seriesmill.operators import observations
 from seriesmill.operators.requests import select_series
 from seriesmill.plans import refresh
 from seriesmill.queries.listing import all_queries
-from seriesmill.skew.portions import ROWS_PER_TASK
+from seriesmill.skew.hot_keys import HOT_KEY_ROWS
+from seriesmill.skew.portions import ROWS_PER_TASK, tasks_to_hold
 from seriesmill.sources.tables import Tables
 from seriesmill.storage.scratch import checkpointed
 from tests.support import assert_same_rows, at, plan_of, tuples, write_tables
@@ -64,6 +67,25 @@ def test_a_much_revised_date_is_combined_before_its_series_is_gathered(spark, lo
     assert points.count() == 120 * len(DATES)
 
 
+def test_a_series_that_overfills_a_task_is_combined_though_its_share_is_small(spark, long_tables, setting):
+    setting(HOT_KEY_ROWS, 50)
+    points = observations.points(Tables(spark, long_tables(480, revisions=1500)).history())
+    assert plan_of(points).count("Exchange") == 2
+    assert tuples(points.where(f"series_id = 'S0' AND obs_date = '{DATES[0]}'").select("value")) == [(13_499 % 17,)]
+    assert points.count() == 480 * len(DATES)
+
+
+@pytest.mark.parametrize("settle", [observations.points, observations.current_rows])
+def test_no_file_split_is_buffered_on_its_way_to_very_many_tasks(spark, long_tables, setting, settle):
+    history = Tables(spark, long_tables(120, revisions=30)).history()
+    expected = tuples(settle(history))
+    setting(ROWS_PER_TASK, 15)
+    settled = settle(history)
+    widths = re.findall(r"Exchange hashpartitioning\(series_id#\d+, (\d+)\)", plan_of(settled))
+    assert list(map(int, widths)) == [tasks_to_hold(spark, history.count()), 200]
+    assert_same_rows(settled, expected, tolerance=0)
+
+
 @pytest.mark.parametrize("name", ["resample_series", "fill_missing_values"])
 def test_dividing_changes_no_point(assert_unchanged_by_dividing, name):
     assert_unchanged_by_dividing(name)
@@ -75,6 +97,14 @@ def test_forecasts_are_made_in_tasks_of_a_bounded_size(spark, long_tables, serie
     assert sum(sizes) == series and max(sizes) * len(DATES) < 1.5 * PORTION
 
 
+def test_a_forecast_sorts_its_rows_once(spark, long_tables, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    assert all_queries()["forecast_next_values"](spark, long_tables(120)).count() == 120
+    assert [plan.count("Sort [") for plan in plans] == [1]
+
+
 def test_dividing_changes_no_forecast(assert_unchanged_by_dividing):
     assert_unchanged_by_dividing("forecast_next_values")
 
