@@ -14,11 +14,14 @@ from pyspark.sql.types import StructType
 Routine = Callable[..., tuple[np.ndarray, np.ndarray]]
 
 
-def annotate_points(points: DataFrame, routine: Routine, inputs: Sequence[str], result: str) -> DataFrame:
+def annotate_points(
+    points: DataFrame, routine: Routine, inputs: Sequence[str], result: str, divide: bool = True
+) -> DataFrame:
     """The points that ``routine`` picks from each series, with the column declared by ``result`` added.
 
     A series has at most one point per calendar day, so its arrays stay small at any table size. Most series
     are short, so many share an Arrow batch instead of each paying for its own as with ``applyInArrow``.
+    A caller that has each series in one task already turns ``divide`` off.
     """
     (field,) = StructType.fromDDL(result)
     result_type = to_arrow_type(field.dataType)
@@ -34,7 +37,7 @@ def annotate_points(points: DataFrame, routine: Routine, inputs: Sequence[str],
             added = pa.array(np.concatenate(results), result_type)
             yield batch.take(np.concatenate(positions)).append_column(field.name, added)
 
-    in_order = points.repartition("series_id").sortWithinPartitions("series_id", "obs_date")
+    in_order = (points.repartition("series_id") if divide else points).sortWithinPartitions("series_id", "obs_date")
     return in_order.mapInArrow(annotate, StructType([*points.schema, field]))
 
 

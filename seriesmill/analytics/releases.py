@@ -3,16 +3,19 @@
 from bisect import bisect_left, bisect_right
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.analytics.per_series import annotate_points
 from seriesmill.functions.numbers import decimal_number
 from seriesmill.operators.observations import with_real_dates
+from seriesmill.skew.hot_keys import pieces_per_key
 from seriesmill.skew.ordering import OrderedGroups, running_max
 from seriesmill.storage.scratch import checkpointed
 
 _KEYS = ["series_id", "obs_date"]
+_PREDECESSOR = "before struct<obs_date: date, final_at: timestamp_ntz, final: double>"
+_PREDECESSOR_FIELDS = np.dtype([("obs_date", "datetime64[D]"), ("final_at", "datetime64[us]"), ("final", "float64")])
 
 
 def first_release_reliability(history: DataFrame) -> DataFrame:
@@ -22,39 +25,33 @@ def first_release_reliability(history: DataFrame) -> DataFrame:
     value. A step runs from the latest earlier date known at the release, and is reversed if its sign then and its
     sign in the final values are opposite.
     """
-    reading, release, final = F.struct("fetched_at", "value"), F.col("release"), F.col("final")
-    readings = (
-        with_real_dates(history)
-        .groupBy(*_KEYS, "fetched_at")
-        .agg(F.max_by(decimal_number(F.col("value_raw")), "record_id").alias("value"))
-    )
-    readings = checkpointed(readings)
-    dates = checkpointed(
-        readings.groupBy(*_KEYS).agg(
-            F.min("fetched_at").alias("known_at"),
-            F.min(F.when(F.col("value").isNotNull(), reading)).alias("release"),
-            F.max(reading).alias("final"),
-        )
-    )
+    dates, superseded = _dates_and_readings(history)
+    release, final = F.col("release"), F.col("final")
     is_compared = final["value"].isNotNull() & (final["fetched_at"] > release["fetched_at"])
     candidates = dates.select(
         *_KEYS,
         "known_at",
-        F.when(is_compared, release["fetched_at"]).alias("fetched_at"),
-        F.struct(release["value"].alias("first"), final["value"].alias("final")).alias("compared"),
+        F.when(is_compared, release["fetched_at"]).alias("released_at"),
+        release["value"].alias("first"),
+        final["fetched_at"].alias("final_at"),
+        final["value"].alias("final"),
     )
-    compared = annotate_points(candidates, _predecessors, ["obs_date", "known_at", "fetched_at"], "predecessor date")
+    inputs = ["obs_date", "known_at", "released_at", "final_at", "final"]
+    compared = annotate_points(candidates, _predecessors, inputs, _PREDECESSOR, divide=False)
 
-    # Each release joins the timeline of its predecessor: first that date's final value, then its readings in order.
-    timeline = (
-        compared.select("series_id", F.col("predecessor").alias("obs_date"), "fetched_at", "compared")
-        .unionByName(readings.select(*_KEYS, "fetched_at", reading.alias("reading")), allowMissingColumns=True)
-        .unionByName(dates.select(*_KEYS, "final"), allowMissingColumns=True)
-    )
+    # Each release joins the timeline of its predecessor, to find the value that stood there before the final one.
+    came_later = (F.col("before.final_at") > F.col("released_at")).alias("before_came_later")
+    timeline = compared.select(
+        "series_id",
+        "before.obs_date",
+        F.col("released_at").alias("fetched_at"),
+        F.struct("first", "final", F.col("before.final").alias("before"), came_later).alias("compared"),
+    ).unionByName(superseded, allowMissingColumns=True)
     groups = OrderedGroups.of(checkpointed(timeline), _KEYS, ["fetched_at", "compared"])
-    rows = groups.scan(before_then=running_max(F.col("reading")), before_now=running_max(final)).rows()
-    first, last = F.col("compared.first"), F.col("compared.final")
-    turned = F.signum(first - F.col("before_then.value")) * F.signum(last - F.col("before_now.value")) < 0
+    rows = groups.scan(standing=running_max(F.when(F.col("compared").isNull(), _reading()))).rows()
+    first, last, before_now = F.col("compared.first"), F.col("compared.final"), F.col("compared.before")
+    before_then = F.when(F.col("compared.before_came_later"), F.col("standing.value")).otherwise(before_now)
+    turned = F.signum(first - before_then) * F.signum(last - before_now) < 0
     return (
         rows.where(F.col("compared").isNotNull())
         .groupBy("series_id")
@@ -68,10 +65,59 @@ def first_release_reliability(history: DataFrame) -> DataFrame:
     )
 
 
-def _predecessors(days: np.ndarray, known_at: np.ndarray, released_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _dates_and_readings(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per date, with each series in one task, and at least the readings that set a value before the final one.
+
+    A series is shuffled once, and its readings and dates are settled where it lands. A hot one is aggregated
+    across tasks instead, and gathered only when it is down to one row per date.
+    """
+    value = F.col("value")
+    rows = with_real_dates(history).select(
+        *_KEYS, "fetched_at", "record_id", decimal_number(F.col("value_raw")).alias("value")
+    )
+    per_date = {
+        "known_at": F.min("fetched_at"),
+        "release": F.min(F.when(value.isNotNull(), _reading())),
+        "final": F.max(_reading()),
+    }
+    pieces = pieces_per_key(history.select("series_id"), ["series_id"])
+    ordinary = rows if pieces is None else rows.where(pieces == 1)
+
+    in_order = Window.partitionBy(*_KEYS).orderBy("fetched_at")
+    whole_date = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_final = F.col("fetched_at").eqNullSafe(F.col("final.fetched_at"))
+    readings = checkpointed(
+        _readings(ordinary.repartition("series_id"))
+        .withColumns({name: aggregate.over(whole_date) for name, aggregate in per_date.items()})
+        .withColumn("is_repeat", F.lag(value).over(in_order) == value)
+        .where(is_final | ~F.col("is_repeat").eqNullSafe(True))
+        .drop("is_repeat")
+    )
+    dates, superseded = readings.where(is_final).select(*_KEYS, *per_date), readings.where(~is_final).drop(*per_date)
+    if pieces is None:
+        return dates, superseded
+    hot = checkpointed(_readings(rows.where(pieces > 1)))
+    hot_dates = hot.groupBy(*_KEYS).agg(*(aggregate.alias(name) for name, aggregate in per_date.items()))
+    return dates.unionByName(hot_dates.repartition("series_id")), superseded.unionByName(hot)
+
+
+def _readings(rows: DataFrame) -> DataFrame:
+    """The value that each fetch left for a date: that of its last record."""
+    last = F.max(F.struct("record_id", "value"))["value"]
+    return rows.groupBy(*_KEYS, "fetched_at").agg(last.alias("value"))
+
+
+def _reading() -> Column:
+    return F.struct("fetched_at", "value")
+
+
+def _predecessors(
+    days: np.ndarray, known_at: np.ndarray, released_at: np.ndarray, final_at: np.ndarray, final: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each day with a release, the latest earlier day known by then. Without one it is its own: a step of zero.
 
     A day hides all earlier ones that became known no sooner, so the others form a stack ordered by that time.
+    The day comes with its final reading, whose missing value is NaN here and so reverses no step.
     """
     released, before = ~np.isnat(released_at), np.arange(len(days))
     stack, stack_times = [], []
@@ -80,4 +126,6 @@ def _predecessors(days: np.ndarray, known_at: np.ndarray, released_at: np.ndarra
             before[day] = stack[depth - 1]
         hidden = bisect_left(stack_times, known)
         stack[hidden:], stack_times[hidden:] = [day], [known]
-    return np.flatnonzero(released), days[before[released]]
+    described = np.empty(len(days), _PREDECESSOR_FIELDS)
+    described["obs_date"], described["final_at"], described["final"] = days, final_at, final
+    return np.flatnonzero(released), described[before[released]]
