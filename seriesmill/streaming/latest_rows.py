Spend less Python time per series in stream_latest_observations

Symptom: stream_latest_observations took 2,712 CPU s/GB, of which 2,026 were in Python.
Evidence: The stateful stage took 102 of 119 task seconds, only 14 of them in the JVM. For every series it converted four list columns to pandas, sorted anew after each offer and had pandas infer the types of a one-row frame.
Fix: A series' offers reach Python as one JSON column, are merged by date and sorted once, and leave in a frame whose columns and type are given. The stored state keeps its schema.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1290 -> 1170 s, shuffle 1.03 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7184 -> 5174 s, shuffle 6.18 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 4.45 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 306 -> 273 MB; with hot keys, at 1 GB of input CPU 1398 -> 1013 s, shuffle 0.98 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,5 +1,7 @@
 """Each series' latest current rows, held in Spark's state store."""
 
+import json
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,6 +20,7 @@ from seriesmill.functions.text import or_empty
 # In this order, the greatest of a date's rows is its current one.
 _ROW = {"date": "string", "fetched_at": "bigint", "record_id": "bigint", "value_raw": "string"}
 _STATE = ", ".join(f"{name} array<{kind}>" for name, kind in _ROW.items())
+_OUTPUT_COLUMNS = pd.Index(["series_id", *_ROW])
 
 
 def latest_rows(history: DataFrame, limit: int) -> DataFrame:
@@ -35,8 +38,10 @@ def latest_rows(history: DataFrame, limit: int) -> DataFrame:
         "value_raw",
     )
     per_series = f"series_id string, {_STATE}"
+    # Spark converts each series' columns to pandas one by one, and four lists cost several times as much as one text.
     held = (
         rows.mapInArrow(lambda batches: (_offers(batch, limit) for batch in batches), per_series)
+        .select("series_id", F.to_json(F.struct(*_ROW)).alias("offer"))
         .groupBy("series_id")
         .applyInPandasWithState(partial(_merge, limit=limit), per_series, _STATE, "update", GroupStateTimeout.NoTimeout)
     )
@@ -69,10 +74,20 @@ def _offers(batch: pa.RecordBatch, limit: int) -> pa.RecordBatch:
 def _merge(key: tuple, offers: Iterator[pd.DataFrame], state: GroupState, limit: int) -> Iterator[pd.DataFrame]:
     held = before = list(zip(*state.get)) if state.exists else []
     for frame in offers:
-        for offer in zip(*(frame[name].values for name in _ROW)):
-            candidates = sorted([*zip(*(column.tolist() for column in offer)), *held], key=lambda row: row[:3])
-            held = list({row[0]: row for row in candidates}.values())[::-1][:limit]
+        current = {row[0]: row for row in held}
+        for _, offer in frame.to_numpy():
+            for row in zip(*json.loads(offer).values()):
+                if row[0] not in current or _version(row) > _version(current[row[0]]):
+                    current[row[0]] = row
+        held = [current[date] for date in sorted(current, reverse=True)[:limit]]
     if held != before:
         columns = tuple(map(list, zip(*held)))
         state.update(columns)
-        yield pd.DataFrame([(*key, *columns)], columns=["series_id", *_ROW])
+        # Given plain rows and names, pandas would infer types and build an index anew for every series.
+        yield pd.DataFrame(np.array([(*key, *columns)], dtype=object), columns=_OUTPUT_COLUMNS, dtype=object)
+
+
+def _version(row: tuple) -> tuple:
+    """What orders the rows of one date. A null comes first, as in Spark."""
+    _, fetched_at, record_id, _ = row
+    return -math.inf if fetched_at is None else fetched_at, -math.inf if record_id is None else record_id

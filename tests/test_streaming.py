@@ -12,6 +12,7 @@ from seriesmill.queries.statements import statements
 from seriesmill.sources.tables import Tables
 from seriesmill.storage.tables import AppendTable
 from seriesmill.streaming import series, source_health, summaries
+from seriesmill.streaming.latest_rows import latest_rows
 from seriesmill.streaming.runner import StreamOptions
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, at, run_sql, sql_rows, tuples
@@ -140,6 +141,35 @@ def test_a_file_written_long_before_it_arrives_is_still_read(inbox, out):
         assert latest.count() == number
 
 
+def test_a_series_reaches_its_state_as_two_plain_columns(inbox, monkeypatch):
+    history, given = inbox.stream("raw_observations"), []
+    group = type(history).groupBy
+    monkeypatch.setattr(type(history), "groupBy", lambda rows, *keys: given.append(rows.dtypes) or group(rows, *keys))
+    latest_rows(history, 100)
+    assert given == [[("series_id", "string"), ("offer", "string")]]
+
+
+def test_odd_texts_nulls_and_repeats_are_held_unchanged(inbox, out):
+    def after(*rows: tuple) -> list[tuple]:
+        inbox.deliver(raw_observations=rows)
+        job = series.track_latest_observations(inbox.stream("raw_observations"), StreamOptions(out), limit=3)
+        return sorted(tuples(job.finish()))
+
+    # The date is made up for the test, of characters that JSON escapes.
+    odd, large = '"\\\n\x00\u2028\U0001f4c8', 2**63 - 1
+    first = [(large - 1, "A", odd, " 1 ", at(0.000001)), (1, "A", None, None, at(0)), (2, "B", "1", "2", None)]
+    held = [("A", 1, odd, 1.0, large - 1, at(0.000001)), ("A", 2, "", None, 1, at(0)), ("B", 1, "1", 2.0, 2, None)]
+    assert after(*first, *first) == held
+    assert after() == held
+    assert after(*first, (3, "A", odd, "late", at(0))) == held
+    assert after((large, "A", odd, ".", at(0.000001)), (4, "A", "8", "8", at(0)), (5, "A", "9", "9", at(0))) == [
+        ("A", 1, "9", 9.0, 5, at(0)),
+        ("A", 2, "8", 8.0, 4, at(0)),
+        ("A", 3, odd, None, large, at(0.000001)),
+        held[-1],
+    ]
+
+
 def test_a_continuous_job_picks_up_files_as_they_arrive(inbox, out):
     job = source_health.track_source_rate(inbox.stream("source_payloads"), StreamOptions(out, every="1 second"), 1)
     try:
