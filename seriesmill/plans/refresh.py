@@ -6,6 +6,7 @@ shuffles only the stored rows of the series concerned, unless these are too many
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,21 @@ from seriesmill.operators.merging import CATALOG_LAYOUT, HISTORY_LAYOUT, Layout
 from seriesmill.operators.payloads import sort_out_payloads
 from seriesmill.schemas import METADATA, OBSERVATIONS, PAYLOAD
 from seriesmill.skew.joins import narrowed
+from seriesmill.skew.portions import Portions
 from seriesmill.sources.stored import StoredSource
 from seriesmill.storage.scratch import checkpointed
 from seriesmill.storage.tables import AppendTable, KeyedTable
 
 
+class PlannedMerge(NamedTuple):
+    """A merge whose payloads are judged and whose input is measured, but of which nothing is written yet."""
+
+    table: KeyedTable
+    rows: DataFrame
+    unsound: DataFrame
+    portions: Portions
+
+
 def history_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The cleaned history, one row per series and date, that :func:`merge_observations` keeps in ``folder``."""
     return KeyedTable(spark, f"{folder}/history", f"{HISTORY_LAYOUT.schema}, action string", HISTORY_LAYOUT.keys)
@@ -43,20 +54,30 @@ def refreshed_source(spark: SparkSession, folder: str) -> StoredSource:
     return StoredSource(*(table.read().drop("value", "payload_id", "action") for table in tables))
 
 
-def refresh_store(source: StoredSource, payloads: DataFrame, folder: str) -> StoredSource:
-    """Bring both tables in ``folder`` up to date, and return them."""
+def refresh_store(
+    source: StoredSource, payloads: DataFrame, folder: str, planned: PlannedMerge | None = None
+) -> StoredSource:
+    """Bring both tables in ``folder`` up to date, and return them. ``planned`` is for :func:`merge_observations`."""
     upsert_catalog(source.catalog, payloads, folder)
-    merge_observations(source.history, payloads, folder)
+    merge_observations(source.history, payloads, folder, planned)
     return refreshed_source(payloads.sparkSession, folder)
 
 
-def merge_observations(history: DataFrame, payloads: DataFrame, folder: str) -> DataFrame:
+def plan_history_merge(history: DataFrame, payloads: DataFrame, folder: str) -> PlannedMerge:
+    """Prepare :func:`merge_observations`. The plan holds until the history table is next written to."""
+    table, raw = history_table(history.sparkSession, folder), merging.cleaned_history(history)
+    return _plan(table, HISTORY_LAYOUT, raw, merging.observation_updates, _other_than(METADATA, payloads))
+
+
+def merge_observations(
+    history: DataFrame, payloads: DataFrame, folder: str, planned: PlannedMerge | None = None
+) -> DataFrame:
     """Upsert the raw ``history`` and the records of the sound observations payloads into the history table.
 
     Returns the table with what this run's payloads did to each row as ``action``: inserted, updated, confirmed or kept.
+    A caller that has run :func:`plan_history_merge` on the same arguments passes its result as ``planned``.
     """
-    table, raw = history_table(history.sparkSession, folder), merging.cleaned_history(history)
-    rows = _refresh(table, HISTORY_LAYOUT, raw, merging.observation_updates, _other_than(METADATA, payloads), folder)
+    rows = _refresh(planned or plan_history_merge(history, payloads, folder), folder)
     return rows.select("series_id", F.col("date_raw").alias("date"), "value", "fetched_at", "action")
 
 
@@ -66,7 +87,7 @@ def upsert_catalog(catalog: DataFrame, payloads: DataFrame, folder: str) -> Data
     Returns the table with this run's ``action`` for each row.
     """
     table, payloads = catalog_table(catalog.sparkSession, folder), _other_than(OBSERVATIONS, payloads)
-    return _refresh(table, CATALOG_LAYOUT, catalog, merging.catalog_updates, payloads, folder).drop("payload_id")
+    return _refresh(_plan(table, CATALOG_LAYOUT, catalog, merging.catalog_updates, payloads), folder).drop("payload_id")
 
 
 def _other_than(kind: str, payloads: DataFrame) -> DataFrame:
@@ -74,25 +95,33 @@ def _other_than(kind: str, payloads: DataFrame) -> DataFrame:
     return payloads.where(F.col("kind") != kind)
 
 
-def _refresh(
+def _plan(
     table: KeyedTable,
     layout: Layout,
     raw: DataFrame,
     updates_from: Callable[[DataFrame], DataFrame],
     payloads: DataFrame,
-    folder: str,
-) -> DataFrame:
+) -> PlannedMerge:
     sound, unsound = sort_out_payloads(payloads)
+    stored, updates = table.read(), updates_from(sound)
+    if table.is_new():
+        portions = merging.portions_for(stored, raw, updates)
+    else:
+        concerned = checkpointed(raw.select("series_id").union(sound.select("series_id")).distinct())
+        # The commits are measured as they lie; leaving out their superseded rows would take a join.
+        portions = merging.portions_for(narrowed(table.written_since(0), concerned), raw, updates)
+        stored = narrowed(stored, concerned)
+    return PlannedMerge(table, merging.merged(stored, raw, updates, layout, portions), unsound, portions)
+
+
+def _refresh(planned: PlannedMerge, folder: str) -> DataFrame:
+    table = planned.table
     quarantine = quarantine_table(table.spark, folder)
-    quarantine.commit(unsound.join(quarantine.read(), "payload_id", "left_anti"))
+    quarantine.commit(planned.unsound.join(quarantine.read(), "payload_id", "left_anti"))
 
-    stored, updates = table.read(), updates_from(sound)
     if table.is_new():
-        return table.commit(merging.merged(stored, raw, updates, layout))
-    concerned = checkpointed(raw.select("series_id").union(sound.select("series_id")).distinct())
-    # The commits are measured as they lie; leaving out their superseded rows would take a join.
-    portions = merging.portions_for(narrowed(table.written_since(0), concerned), raw, updates)
-    rows = merging.merged(narrowed(stored, concerned), raw, updates, layout, portions)
-    changes = table.commit(rows.where("changed"))
-    untouched = stored.join(changes, list(layout.keys), "left_anti")
+        return table.commit(planned.rows)
+    stored = table.read()
+    changes = table.commit(planned.rows.where("changed"))
+    untouched = stored.join(changes, table.keys, "left_anti")
     return changes.unionByName(untouched.withColumn("action", F.lit(merging.KEPT)))

@@ -1,6 +1,6 @@
 """The whole flows for a reader: from a typed series ID to a report or an error, and a standing report per series."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill import status
@@ -15,7 +15,7 @@ from seriesmill.operators.reports import card_columns, preview_note, preview_tex
 from seriesmill.operators.requests import accepted_series, request_outcomes, select_series, validate_requests
 from seriesmill.operators.summaries import generate_summaries
 from seriesmill.plans.fetch import Source, fetch_results
-from seriesmill.plans.refresh import catalog_table, history_table, refresh_store
+from seriesmill.plans.refresh import catalog_table, history_table, plan_history_merge, refresh_store
 from seriesmill.schemas import OBSERVATION_LIST, SERIES_INFO
 from seriesmill.skew.dividing import spread_out, tasks_for
 from seriesmill.skew.joins import broadcast_size, keep_matching, narrowed
@@ -75,12 +75,19 @@ def refresh_reports(source: StoredSource, payloads: DataFrame, folder: str, mode
     """
     spark = payloads.sparkSession
     table, catalog, history = reports_table(spark, folder), catalog_table(spark, folder), history_table(spark, folder)
+    merge = plan_history_merge(source.history, payloads, folder)
     if table.is_new():
-        table.commit(_built_reports(source.catalog, _rows_to_report(source.history), table.read(), folder, model))
-    refresh_store(source, payloads, folder)
+        before = _rows_to_report(source.history, merge.portions.for_part(source.history))
+        table.commit(_built_reports(source.catalog, before, table.read(), folder, model))
+    # A first merge writes the whole table, which is measured on its way there instead of by further scans.
+    is_first_merge, written = history.is_new(), Observation()
+    if is_first_merge:
+        merge = merge._replace(rows=merge.rows.observe(written, *merge.portions.measures()))
+    refresh_store(source, payloads, folder, merge)
+    portions = merge.portions.for_reduced(spark, **written.get) if is_first_merge else None
 
     outdated, standing = checkpointed(outdated_series(spark, folder, model.name)), table.read()
-    current = _refreshed_rows_to_report(history, outdated)
+    current = _refreshed_rows_to_report(history, outdated, portions)
     rebuilt = _publish(outdated, current, narrowed(standing, outdated.select("series_id")), folder, model)
     runs, run = _finished_runs(spark, folder), (model.name, catalog.next_number(), history.next_number())
     runs.commit(spark.range(1, numPartitions=1).withColumns(dict(zip(runs.schema.names, map(F.lit, run)))))
@@ -107,19 +114,19 @@ def _finished_runs(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/runs", _FINISHED_RUN)
 
 
-def _rows_to_report(history: DataFrame) -> DataFrame:
+def _rows_to_report(history: DataFrame, portions: Portions) -> DataFrame:
     """At least the current rows that reports cover, settled in the tasks that go on to build the reports."""
 
     def covered(rows: DataFrame) -> DataFrame:
         return top_observations(current_rows(rows, divide=False)).withColumnRenamed("date", "date_raw")
 
     records = history.select("record_id", "series_id", "date_raw", "value_raw", "fetched_at")
-    return current_rows(Portions.of(history, "series_id").gather(records, covered), divide=False)
+    return current_rows(portions.gather(records, covered), divide=False)
 
 
-def _refreshed_rows_to_report(history: KeyedTable, outdated: DataFrame) -> DataFrame:
+def _refreshed_rows_to_report(history: KeyedTable, outdated: DataFrame, portions: Portions | None) -> DataFrame:
     """:func:`_rows_to_report` for the ``outdated`` series of the history table, whose rows are all current."""
-    portions = Portions.of(narrowed(history.written_since(0), outdated.select("series_id")), "series_id")
+    portions = portions or Portions.of(narrowed(history.written_since(0), outdated.select("series_id")), "series_id")
     current = select_series(history.read(), outdated).select("series_id", F.col("date_raw").alias("date"), "value")
     return portions.gather(current, top_observations)
 

@@ -55,6 +55,11 @@ def pieces_per_key(
     return F.coalesce(*(F.when(key_hash.isin(hashes), pieces) for pieces, hashes in tiers.items()), F.lit(1))
 
 
+def enough_to_be_hot(spark: SparkSession, key_rows: int, row_count: int, tasks: int) -> bool:
+    """Whether a key with so many of a table's rows is hot, for a caller that knows both counts."""
+    return key_rows >= max(_hot_key_rows(spark), _hot_key_share(spark, tasks) * row_count)
+
+
 def _hot_key_rows(spark: SparkSession) -> int:
     """The number of rows below which a key is never worth splitting."""
     return int(spark.conf.get(HOT_KEY_ROWS, None) or _DEFAULT_HOT_KEY_ROWS)

@@ -13,8 +13,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seriesmill.skew.hot_keys import pieces_per_key
+from seriesmill.skew.hot_keys import enough_to_be_hot, pieces_per_key
 
 ROWS_PER_TASK = "spark.seriesmill.rowsPerTask"
 
@@ -48,6 +49,25 @@ class Portions:
         pieces = pieces_per_key(table.select(key), [key], tasks=tasks) if tasks else None
         return cls(key, tasks, None if pieces is None else pieces > 1)
 
+    def for_part(self, part: DataFrame) -> Portions:
+        """The portions for a part of the table, which is counted only if fewer tasks could spare it a shuffle."""
+        spark = part.sparkSession
+        if (self.tasks or 0) <= int(spark.conf.get(_UNBUFFERED_TASKS, None) or _DEFAULT_UNBUFFERED_TASKS):
+            return self
+        tasks = tasks_to_hold(spark, part.count())
+        return Portions(self.key, tasks, self.is_hot if tasks else None)
+
+    def measures(self) -> list[Column]:
+        """What to observe while a reduction of the table is written, for :meth:`for_reduced`."""
+        is_hot = F.lit(False) if self.is_hot is None else self.is_hot
+        return [F.count("*").alias("row_count"), F.count_if(is_hot).alias("hot_rows")]
+
+    def for_reduced(self, spark: SparkSession, row_count: int, hot_rows: int) -> Portions:
+        """The portions for a reduction of the table. No key has grown, and the hot ones may be hot no longer."""
+        tasks = tasks_to_hold(spark, row_count)
+        still_hot = tasks and enough_to_be_hot(spark, hot_rows, row_count, tasks)
+        return Portions(self.key, tasks, self.is_hot if still_hot else None)
+
     def reduce(self, rows: DataFrame, reduction: Reduction) -> DataFrame:
         """``reduction(rows)``, for one that combines before it shuffles. No hot key is brought into one task."""
         if self.is_hot is None:

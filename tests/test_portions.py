@@ -1,19 +1,23 @@
 """A longer history takes more tasks rather than larger ones, and gives the same results."""
 
+import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from seriesmill.models.stand_ins import checksum_model
 from seriesmill.operators import observations
 from seriesmill.operators.requests import select_series
 from seriesmill.plans import refresh
+from seriesmill.plans.reports import refresh_reports
 from seriesmill.queries.listing import all_queries
 from seriesmill.skew.hot_keys import HOT_KEY_ROWS
-from seriesmill.skew.portions import ROWS_PER_TASK, tasks_to_hold
+from seriesmill.skew.portions import ROWS_PER_TASK, Portions, tasks_to_hold
+from seriesmill.sources.stored import StoredSource
 from seriesmill.sources.tables import Tables
 from seriesmill.storage.scratch import checkpointed
-from tests.support import assert_same_rows, at, plan_of, tuples, write_tables
+from tests.support import assert_same_rows, at, frame, plan_of, tuples, write_tables
 
 PORTION = 1000
 DATES = [f"{year}-01-01" for year in range(2000, 2025)]
@@ -167,6 +171,47 @@ def test_a_first_refresh_stores_and_shuffles_no_more_than_it_needs(spark, long_t
     assert sum("summary" in rows.columns for rows in stored) == 1
 
 
+def test_a_first_refresh_measures_the_history_once(spark, long_tables, monkeypatch):
+    measured, measure = [], Portions.of
+    monkeypatch.setattr(Portions, "of", lambda table, key: measured.append(table.inputFiles()) or measure(table, key))
+    assert all_queries()["refresh_reports"](spark, long_tables(120, revisions=20_000)).count() == 120
+
+    assert sum(any("raw_observations" in path for path in files) for files in measured) == 1
+    assert not any("/history/" in path for files in measured for path in files)
+
+
+def test_portions_are_fitted_to_a_part_or_a_reduction_of_their_table(spark, setting):
+    setting(ROWS_PER_TASK, PORTION)
+    whole, tasks = Portions("id", 300, F.col("id") == 0), tasks_to_hold(spark, 30_000)
+    part = whole.for_part(spark.range(30_000))
+    hot, cooled = (whole.for_reduced(spark, 30_000, hot_rows) for hot_rows in (20_000, 25))
+
+    assert (part.tasks, hot.tasks, cooled.tasks) == (tasks, tasks, tasks)
+    assert part.is_hot is whole.is_hot and hot.is_hot is whole.is_hot and cooled.is_hot is None
+
+
+def test_a_divided_refresh_takes_nulls_repeats_and_a_series_long_only_by_its_payload(spark, out, hot_keys, setting):
+    setting(ROWS_PER_TASK, 50)
+    catalog = frame(spark, "series_catalog", [(name, name, name, None, None, None, at(0)) for name in "ABC"])
+    rows = [(1, "A", None, "1", at(0)), (2, "A", "2024", None, at(0)), (3, None, "2024", "3", at(0))]
+    body = json.dumps({"observations": [{"date": str(year), "value": "7"} for year in range(1700, 2000)]})
+    payloads = frame(spark, "source_payloads", [(1, "B", "observations", 1, at(1), 200, body, None)] * 2)
+
+    source = StoredSource(catalog, frame(spark, "raw_observations", rows * 2))
+    reports = refresh_reports(source, payloads, out, checksum_model())
+    assert_same_rows(
+        reports.select("series_id", "action", "observation_count", F.get("basis.window", 0)["date"]),
+        [("A", "reused", 2, "2024"), ("B", "rewritten", 100, "1999"), ("C", "reused", 0, None)],
+    )
+
+
+def test_a_first_refresh_without_any_observations_reports_the_catalog(spark, out):
+    catalog = frame(spark, "series_catalog", [("A", "A", "A", None, None, None, at(0))])
+    source = StoredSource(catalog, frame(spark, "raw_observations", []))
+    reports = refresh_reports(source, frame(spark, "source_payloads", []), out, checksum_model())
+    assert tuples(reports.select("series_id", "action", "observation_count")) == [("A", "reused", 0)]
+
+
 @pytest.mark.parametrize("name", ["refresh_reports", "top_observations"])
 def test_dividing_changes_no_report(assert_unchanged_by_dividing, name):
     assert_unchanged_by_dividing(name)
